@@ -1,0 +1,35 @@
+"""What earlier batches produced, in a table that a replayed batch cannot spoil."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pulsemill.sources.tables import Table
+
+
+class Journal:
+    """One batch's entry in a table with a folder per day and batch.
+
+    Spark replays a batch that did not finish. The replay overwrites the same folders and reads only
+    those of earlier batches, so it ends as the first attempt would have.
+    """
+
+    def __init__(self, path: str, rows: DataFrame, batch_id: int, large: bool = False):
+        schema = f"{rows.schema.toDDL()}, batch_id BIGINT"
+        self.table = Table(rows.sparkSession, path, schema, ("event_date", "batch_id"), large)
+        self.rows, self.batch_id = rows, batch_id
+
+    def record(self) -> None:
+        """Store this batch's rows."""
+        self.table.replace_partitions(self.rows.withColumn("batch_id", F.lit(self.batch_id)))
+
+    def earlier(self, days: Collection[date], before: int = 0, after: int = 0) -> DataFrame:
+        """Earlier batches' rows on the given days and on so many days before and after each."""
+        near = [
+            held
+            for held in self.table.days()
+            if any(-before <= (held - day).days <= after for day in days)
+        ]
+        return self.table.read_days(near).where(F.col("batch_id") < self.batch_id).drop("batch_id")
