@@ -1,11 +1,20 @@
 """Alert runs over the quarter-hour metrics, and the studies that show how good the forecast is."""
 
+from collections.abc import Collection
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.operators.detectors import THRESHOLD, alerts_only, threshold_anomalies
+from pulsemill.operators.detectors import (
+    IQR_MULTIPLE,
+    THRESHOLD,
+    alerts_only,
+    day_over_day,
+    iqr_anomalies,
+    latest_points,
+    threshold_anomalies,
+)
 from pulsemill.operators.forecast import (
     BAND,
     INTERVAL,
@@ -23,33 +32,44 @@ from pulsemill.operators.intraday import METRICS, intraday_series
 from pulsemill.periods import Buckets, Days
 from pulsemill.scratch import pin
 from pulsemill.sources.outbox import ALERTS_CHANNEL, NOTICE_KEY, Outbox
-from pulsemill.sources.tables import Results
+from pulsemill.sources.tables import save_results
 from pulsemill.sources.warehouse import Warehouse
 
 STUDY_LOOKBACK_DAYS = 15
 
+# Each detector with its default setting: the band's width, the gap, or the interquartile ranges.
+DETECTORS = {
+    "forecast": (forecast_anomalies, INTERVAL),
+    "threshold": (threshold_anomalies, THRESHOLD),
+    "iqr": (iqr_anomalies, IQR_MULTIPLE),
+}
+
 
-def alert_on_forecast(
+def alert_on_latest(
     warehouse: Warehouse,
     now: datetime,
     outbox: str,
     output: str,
     channel: str = ALERTS_CHANNEL,
     link: str | None = None,
-    interval: float = INTERVAL,
+    detector: str = "forecast",
+    setting: float | None = None,
 ) -> DataFrame:
-    """Test the six metrics of the latest closed quarter hour against a forecast, and queue alerts.
+    """Test the six metrics of the latest closed quarter hour against two weeks, and queue alerts.
 
-    Yesterday's and today's curves of each alerting metric are stored first, so that the link in a
-    notice never leads to nothing. Returns the verdict on each metric.
+    The detector is ``forecast``, ``threshold`` or ``iqr``. Yesterday's and today's curves of each
+    alerting metric are stored first, so that the link in a notice never leads to nothing. Returns
+    the verdict on each metric.
     """
+    _require_one_of(detector, DETECTORS)
+    detect, default = DETECTORS[detector]
     buckets = Buckets.closed_at(now, LOOKBACK_DAYS)
-    scored = pin(forecast_anomalies(intraday_series(*warehouse.logs(), buckets), interval))
-    verdicts = scored.where("held_out").select(
-        "metric", "ts", "value", "diff", *BAND, "error_pct", "is_alert"
-    )
+    series = day_over_day(intraday_series(*warehouse.logs(), buckets))
+    scored = pin(detect(series, default if setting is None else setting))
+    verdicts = latest_points(scored)
+
     curves = day_overlay(scored, buckets.latest.date()).where("alerting").drop("alerting")
-    Results(output, _label(buckets)).save("alert_curves", curves, sort_by=["metric", "hm"])
+    save_results(output, _label(buckets), alert_curves=curves)
     Outbox(warehouse.spark, outbox).queue(with_notices(alerts_only(verdicts), link), channel, now)
     return verdicts
 
@@ -79,15 +99,15 @@ def study_forecast(
 
     Returns every bucket beside its forecast.
     """
-    if metric not in METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose from {', '.join(METRICS)}")
+    _require_one_of(metric, METRICS)
     buckets = Buckets.closed_at(now, STUDY_LOOKBACK_DAYS)
     series = intraday_series(*warehouse.logs(), buckets).where(F.col("metric") == metric)
     fitted = pin(forecast(hold_out(series, held_out)))
 
-    results = Results(output, f"{_label(buckets)}_{metric}")
-    results.save("holdout_accuracy", accuracy(fitted))
-    results.save("holdout_chart", forecast_chart(fitted), sort_by=["ts"])
+    run = f"{_label(buckets)}_{metric}"
+    save_results(
+        output, run, holdout_accuracy=accuracy(fitted), holdout_chart=forecast_chart(fitted)
+    )
     return with_errors(fitted)
 
 
@@ -100,10 +120,15 @@ def backtest_forecast(warehouse: Warehouse, days: Days, output: str) -> DataFram
     buckets = Buckets(datetime.combine(start, time()), datetime.combine(end, time()))
     predicted = pin(backtest(intraday_series(*warehouse.logs(), buckets), days))
 
-    fit = ["metric", "forecast_date"]
-    Results(output, str(days)).save("backtest_accuracy", accuracy(predicted, fit), sort_by=fit)
+    scores = accuracy(predicted, ["metric", "forecast_date"])
+    save_results(output, str(days), backtest_accuracy=scores)
     return predicted.select("metric", "ts", "value", *BAND)
 
 
+def _require_one_of(name: str, known: Collection[str]) -> None:
+    if name not in known:
+        raise ValueError(f"{name!r} is not one of {', '.join(known)}")
+
+
 def _label(buckets: Buckets) -> str:
     return f"{buckets.latest:%Y-%m-%dT%H%M}"

@@ -53,13 +53,13 @@ class EventStore:
         return Table(self.spark, f"{self.folder}/{form.service}_ledger", _LEDGER)
 
     def store(self, name: str, events: DataFrame) -> None:
-        """Replace the collected rows of the events' days, in time order for intraday scans."""
+        """Replace the collected rows of the events' days."""
         provenance = {
             "export_id": F.lit(None).cast("bigint"),
             "line_no": F.lit(None).cast("int"),
             "origin": F.lit(COLLECTED),
         }
-        self.log(name).replace_partitions(events.withColumns(provenance), sort_by=["event_time"])
+        self.log(name).replace_partitions(events.withColumns(provenance))
 
     def add_exports(self, deliveries: DataFrame, form: ExportFormat) -> None:
         """Load the exports that the ledger does not list, however often each was delivered.
@@ -86,7 +86,7 @@ class EventStore:
 
 
 def store_logs(warehouse: Warehouse, target: str, days: Days = ALL_DAYS) -> EventStore:
-    """Store every row of both logs by the day of its event, so jobs read only the days they need."""
+    """Store every row of both logs by the day of its event, so that jobs can skip other days."""
     store = EventStore(warehouse.spark, target)
     for name, events in zip((FEED, MESSAGES), warehouse.logs(days)):
         store.store(name, events)

@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from pulsemill.functions.measures import is_like, is_view, signed_in, totals
 from pulsemill.functions.times import day
 from pulsemill.operators.resampling import (
+    BOOTSTRAP_REPLICATES,
     SAMPLE_SIZE,
     SEED,
     SUBSAMPLE_REPLICATES,
+    poisson_bootstrap,
     side_sizes,
     subsample_tests,
     with_sample_size,
 )
-from pulsemill.operators.shapes import SEGMENT, by_metric, by_segment
+from pulsemill.operators.shapes import SEGMENT, by_metric, by_segment, literal_table
 from pulsemill.operators.significance import (
     SIZES,
     WELCH_COLUMNS,
@@ -60,10 +62,10 @@ def ctr_variants(units: DataFrame, buckets: DataFrame) -> DataFrame:
 
 def compare_ctr_variants(variants: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Welch (``t``, ``t_p``) and Mann-Whitney (``u``, ``u_p``) tests on each variant of CTR."""
-    key = [*PAIR, "metric"]
+    key, p_value = [*PAIR, "metric"], F.col("p_value")
     values = with_sides(variants, pairs)
-    means = welch_test(values, "value", key).select(*key, *SIZES, "t", F.col("p_value").alias("t_p"))
-    ranks = mann_whitney_test(values, "value", key).select(*key, "u", F.col("p_value").alias("u_p"))
+    means = welch_test(values, "value", key).select(*key, *SIZES, "t", p_value.alias("t_p"))
+    ranks = mann_whitney_test(values, "value", key).select(*key, "u", p_value.alias("u_p"))
     wanted = with_metrics(pair_table(variants.sparkSession, pairs), CTR_VARIANTS)
     return for_every(wanted, means.join(ranks, key, "left"))
 
@@ -77,7 +79,7 @@ def compare_linearized(linearized: DataFrame, comparisons: DataFrame) -> DataFra
 
 
 def segment_effects(feed: DataFrame, pair: Pair) -> DataFrame:
-    """Welch's test on user CTR within each segment. The p-values are not adjusted for their number."""
+    """Welch's test on user CTR within each segment, not adjusted for the number of tests."""
     units = with_sides(profiled_units(feed, pair).where(F.col("ctr").isNotNull()), [pair])
     return welch_test(by_segment(units), "ctr", SEGMENT).select(*SEGMENT, *WELCH_COLUMNS)
 
@@ -125,6 +127,20 @@ def before_after(feed: DataFrame, before: Days, after: Days, pairs: Sequence[Pai
     return _compare(changes, "change", pairs).select(*PAIR, *WELCH_COLUMNS)
 
 
+def bootstrap_pairs(
+    units: DataFrame,
+    pairs: Sequence[Pair],
+    replicates: int = BOOTSTRAP_REPLICATES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Every bootstrap replicate of each pair's pooled CTRs, null for an arm without views."""
+    idle = [(arm, 0, 0) for arm in arms_of(pairs)]
+    # A unit that did nothing changes no sum, and gives an arm without users its replicates.
+    stand_ins = literal_table(units.sparkSession, idle, "exp_group INT, likes BIGINT, views BIGINT")
+    sided = with_sides(units.select(stand_ins.columns).unionByName(stand_ins), pairs)
+    return poisson_bootstrap(sided, PAIR, replicates, seed)
+
+
 def sampling_pools(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The units that subsamples are drawn from: those with a CTR, on their sides."""
     return with_sides(units.where(F.col("ctr").isNotNull()), pairs)
@@ -142,7 +158,7 @@ def metric_sensitivity(
     Both metrics are tested on the same samples, so chance plays less part in the gap between them.
     """
     pools = linearize(sampling_pools(units, pairs))
-    tests = subsample_tests(pools, RATIO_METRICS, PAIR, replicates, size, seed)
+    tests = subsample_tests(pools, RATIO_METRICS, pairs, replicates, size, seed)
     sizes = for_every(pair_table(units.sparkSession, pairs), side_sizes(pools, PAIR))
     key = [*PAIR, "metric"]
     wanted = with_metrics(with_sample_size(sizes, size), RATIO_METRICS).drop(*SIZES)

@@ -21,7 +21,7 @@ TOLERANCE = 1e-9
 
 
 def relative_gap(value: Column, other: Column) -> Column:
-    """One minus the smaller over the larger: symmetric, from 0 to 1, null for nulls or two zeros."""
+    """One minus the smaller over the larger: from 0 to 1, and null for a null or two zeros."""
     gap = 1 - F.try_divide(F.least(value, other), F.greatest(value, other))
     return F.when(value.isNotNull() & other.isNotNull(), gap)
 

@@ -47,17 +47,21 @@ def in_both_logs() -> Column:
 
 
 def intraday_metrics(
-    feed: DataFrame, messages: DataFrame, buckets: Buckets, fill_gaps: bool = False
+    feed: DataFrame,
+    messages: DataFrame,
+    buckets: Buckets,
+    by: Sequence[str] = (),
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """The six metrics of each bucket with rows in both logs, with its ``date`` and ``hm``.
 
     That rule hides an outage of either log. ``fill_gaps`` gives every bucket a row instead, with
     zeros where a log was silent.
     """
-    metrics = metrics_per(bucketed(event_counts(feed, messages), buckets), ["ts"])
-    metrics = full_grid(metrics, buckets) if fill_gaps else metrics.where(in_both_logs())
-    ts = F.col("ts")
-    return metrics.select(ts, ts.cast("date").alias("date"), time_of_day(ts).alias("hm"), *METRICS)
+    metrics = metrics_per(bucketed(event_counts(feed, messages), buckets), [*by, "ts"])
+    metrics = full_grid(metrics, buckets, by) if fill_gaps else metrics.where(in_both_logs())
+    labels = F.col("ts").cast("date").alias("date"), time_of_day(F.col("ts")).alias("hm")
+    return metrics.select(*by, "ts", *labels, *METRICS)
 
 
 def intraday_series(feed: DataFrame, messages: DataFrame, buckets: Buckets) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.hashing import seeded_hash
 from pulsemill.functions.measures import pooled_ctr
-from pulsemill.operators.shapes import by_metric
-from pulsemill.operators.significance import SIZES, welch_test
+from pulsemill.operators.significance import SIZES, moments, welch_from_moments
+from pulsemill.operators.units import PAIR, Pair
 from pulsemill.scratch import broadcast_if_small
 
 SEED = 20220721
@@ -27,6 +27,8 @@ NUMBERING_BLOCKS = 1024
 # A side's bootstrap weights are drawn by up to this many tasks.
 BOOTSTRAP_SHARDS = 32
 
+_SIDE = (*PAIR, "treated")
+
 
 def sample_units(units: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """``size`` units of each arm, or all of a smaller one, uniformly and numbered by ``draw``.
@@ -63,7 +65,7 @@ def side_sizes(sided: DataFrame, by: Sequence[str]) -> DataFrame:
 def subsample_tests(
     sided: DataFrame,
     metrics: Sequence[str],
-    by: Sequence[str],
+    pairs: Sequence[Pair],
     replicates: int = SUBSAMPLE_REPLICATES,
     size: int = SAMPLE_SIZE,
     seed: int = SEED,
@@ -71,24 +73,26 @@ def subsample_tests(
     """Welch's test on each ``metric`` for every ``replicate`` of samples without replacement.
 
     The units of a side are numbered from 0. Each replicate draws numbers and a join fetches their
-    units, so the work is the units plus the draws. A comparison whose ``sample_size`` is under 2
-    has no rows. ``sided`` is read three times, so pin the units first.
+    units, so the work is the units plus the draws. A pair whose ``sample_size`` is under 2 has no
+    rows. ``sided`` is read three times, so pin the units first.
     """
-    side = [*by, "treated"]
-    sizes = with_sample_size(side_sizes(sided, by), size).where(F.col("sample_size") >= 2)
+    sample = [*_SIDE, "replicate"]
+    sizes = with_sample_size(side_sizes(sided, PAIR), size).where(F.col("sample_size") >= 2)
     pools = F.stack(F.lit(2), F.lit(False), "n_control", F.lit(True), "n_treatment")
     draw = F.arrow_udf(_draw_numbers, "array<bigint>")
-    numbers = draw("pool_size", "sample_size", seeded_hash(seed, *side, "replicate"))
+    numbers = draw("pool_size", "sample_size", seeded_hash(seed, *sample))
     draws = (
-        sizes.select(*by, "sample_size", pools.alias("treated", "pool_size"))
+        sizes.select(*PAIR, "sample_size", pools.alias("treated", "pool_size"))
         .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .repartition(sided.sparkSession.sparkContext.defaultParallelism, *by, "replicate")
-        .select(*side, "replicate", F.explode(numbers).alias("number"))
+        .repartition(sided.sparkSession.sparkContext.defaultParallelism, *PAIR, "replicate")
+        .withColumn("number", F.explode(numbers))
+        .select(*sample, _seat(pairs))
     )
-    numbered = _numbered(sided, side).select(*side, "number", *metrics)
-    samples = draws.join(broadcast_if_small(numbered), [*side, "number"])
-    values = by_metric(samples, [*side, "replicate"], metrics)
-    tests = welch_test(values, "value", [*by, "metric", "replicate"])
+    seated = broadcast_if_small(_numbered(sided).select(_seat(pairs), *metrics))
+    summaries = [moments(name).alias(name) for name in metrics]
+    samples = draws.join(seated, "seat").groupBy(*sample).agg(*summaries)
+    sides = samples.unpivot(sample, list(metrics), "metric", "moments")
+    tests = welch_from_moments(sides, [*PAIR, "metric", "replicate"])
     return tests.withColumn("sample_size", F.col("n_control").cast("int"))
 
 
@@ -138,17 +142,25 @@ def percentile_interval(
     )
 
 
-def _numbered(sided: DataFrame, side: Sequence[str]) -> DataFrame:
+def _numbered(sided: DataFrame) -> DataFrame:
     """Give the units of each side a ``number`` from 0 without gaps, block by block."""
-    block = [*side, "block"]
+    block = [*_SIDE, "block"]
     blocked = sided.withColumn("block", F.pmod(F.xxhash64("user_id"), NUMBERING_BLOCKS))
-    running = F.sum("count").over(Window.partitionBy(*side).orderBy("block"))
-    starts = blocked.groupBy(*block).count().select(*block, (running - F.col("count")).alias("start"))
+    before = F.sum("count").over(Window.partitionBy(*_SIDE).orderBy("block")) - F.col("count")
+    starts = blocked.groupBy(*block).count().select(*block, before.alias("start"))
     rank = F.row_number().over(Window.partitionBy(*block).orderBy("user_id"))
     placed = blocked.join(broadcast_if_small(starts), block)
     return placed.withColumn("number", F.col("start") + rank - 1)
 
 
+def _seat(pairs: Sequence[Pair]) -> Column:
+    """A side and a ``number`` as one integer, which joins several times faster than four keys."""
+    control, treatment = map(F.col, PAIR)
+    indexes = (F.when((control == c) & (treatment == t), n) for n, (c, t) in enumerate(pairs))
+    among_pairs = F.col("number") * len(pairs) + F.coalesce(*indexes)
+    return (2 * among_pairs + F.col("treated").cast("int")).alias("seat")
+
+
 def _generators(seeds: pa.Array) -> Iterator[np.random.Generator]:
     return map(np.random.default_rng, seeds.to_numpy().view(np.uint64))
 

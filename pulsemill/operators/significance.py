@@ -24,16 +24,31 @@ def welch_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     ``effect`` is treatment minus control, while ``t`` has the sign of control minus treatment.
     ``t``, ``df`` and ``p_value`` are null if a side has under two values or neither side varies.
     """
-    moments = rows.groupBy(*by).agg(
-        *_moments(F.when(~F.col("treated"), F.col(value)), "control"),
-        *_moments(F.when(F.col("treated"), F.col(value)), "treatment"),
-    )
+    return welch_from_moments(rows.groupBy(*by, "treated").agg(moments(value).alias("moments")), by)
+
+
+def moments(value: str) -> Column:
+    """An aggregate: a struct of the count ``n``, the ``mean`` and the sample variance ``var``."""
+    # Merging partial means leaves rounding dust in the variance of equal values.
+    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
+    variance = F.when(constant, 0.0).otherwise(F.var_samp(value))
+    return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), variance.alias("var"))
+
+
+def welch_from_moments(sides: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``welch_test`` from one row of ``moments`` for each side of a comparison."""
+    side_by_side = [
+        F.max(F.when(F.col("treated") == treated, F.col("moments")[name])).alias(f"{name}_{side}")
+        for side, treated in (("control", False), ("treatment", True))
+        for name in ("n", "mean", "var")
+    ]
+    comparisons = sides.groupBy(*by).agg(*side_by_side).fillna(0, SIZES)
     n_control, n_treatment = map(F.col, SIZES)
     control = F.try_divide("var_control", n_control)
     treatment = F.try_divide("var_treatment", n_treatment)
     noise = control + treatment
     spread = F.try_divide(control**2, n_control - 1) + F.try_divide(treatment**2, n_treatment - 1)
-    tested = moments.withColumns(
+    tested = comparisons.withColumns(
         {
             "effect": F.col("mean_treatment") - F.col("mean_control"),
             "t": F.try_divide(F.col("mean_control") - F.col("mean_treatment"), F.sqrt(noise)),
@@ -77,16 +92,6 @@ def rejection_rate(
     return tests.groupBy(*by).agg(percent(rejected, F.count("*")).alias("rejection_pct"))
 
 
-def _moments(value: Column, side: str) -> list[Column]:
-    # Merging partial means leaves rounding dust in the variance of equal values.
-    constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
-    return [
-        F.count(value).alias(f"n_{side}"),
-        F.avg(value).alias(f"mean_{side}"),
-        F.when(constant, 0.0).otherwise(F.var_samp(value)).alias(f"var_{side}"),
-    ]
-
-
 def _rank_sums(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """Control's wins and the tie term, without sorting a comparison in one task.
 

@@ -1,5 +1,7 @@
 """Estimates from mergeable summaries, which shuffle kilobytes where exact answers shuffle users."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +79,7 @@ def heavy_users(feed: DataFrame, messages: DataFrame, share: float = 0.002) -> D
     ]
     counters, most_listed = F.lit(round(28 / share)), F.lit(round(2 / share))
     partial = (
-        roles[0].unionByName(roles[1]).unionByName(roles[2])
+        reduce(DataFrame.unionByName, roles)
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("role", "merge_group")
         .agg(

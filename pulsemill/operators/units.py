@@ -64,7 +64,14 @@ def sides_of(comparisons: DataFrame) -> DataFrame:
 
 def with_sides(units: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """Each unit once for every side of a pair that its arm stands on."""
-    return units.join(F.broadcast(sides_of(pair_table(units.sparkSession, pairs))), "exp_group")
+    sides = [
+        F.lit(value)
+        for pair in sorted(set(pairs))
+        for side in ((*pair, False, pair.control), (*pair, True, pair.treatment))
+        for value in side
+    ]
+    candidates = F.stack(F.lit(2 * len(set(pairs))), *sides).alias(*PAIR, "treated", "arm")
+    return units.select("*", candidates).where(F.col("arm") == F.col("exp_group")).drop("arm")
 
 
 def enrolled(feed: DataFrame, arms: Collection[int] | None = None) -> DataFrame:
@@ -142,7 +149,7 @@ def bucket_metrics(
     """``users``, pooled ``bucket_ctr`` and ``ctr_quantile`` per arm and stable hash of the user id.
 
     Of a bucket's n sorted CTRs the quantile is the one at floor(quantile * n), counting from 0. It
-    is read off a running count over the distinct ratios, which are few however many users share them.
+    is read off a running count over the distinct ratios, which are far fewer than the users.
     """
     bucket = ["exp_group", "bucket"]
     ratios = (

@@ -88,10 +88,8 @@ class Buckets:
 
 
 def on_days(days: Collection[date]) -> Column:
-    """True for rows of the given days. The enclosing range lets Parquet skip row groups."""
-    if not days:
-        return F.lit(False)
-    return Days(min(days), max(days)).covers() & F.col("event_date").isin(*map(day, days))
+    """True for rows of the given days."""
+    return F.col("event_date").isin(*map(day, days)) if days else F.lit(False)
 
 
 def days_of(rows: DataFrame) -> list[date]:

@@ -19,7 +19,9 @@ def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return week_units(spark, data_dir)
 
 
-def week_units(spark: SparkSession, data_dir: str, arms: Collection[int] | None = None) -> DataFrame:
+def week_units(
+    spark: SparkSession, data_dir: str, arms: Collection[int] | None = None
+) -> DataFrame:
     """The experiment week's units in some arms, or in all."""
     return units.unit_metrics(Warehouse(spark, data_dir).feed(EXPERIMENT_WEEK), arms)
 

@@ -237,4 +237,5 @@ MESSAGE_CIRCLES = """
         JOIN recurring.reached held ON held.user_id = mutual.receiver_id
         WHERE changed.circle_id < held.circle_id GROUP BY mutual.receiver_id)
     SELECT user_id, links, circle_id, count(*) OVER (PARTITION BY circle_id) AS circle_size
-    FROM reached JOIN (SELECT user_id, count(*) AS links FROM mutual GROUP BY ALL) USING (user_id)"""
+    FROM reached
+    JOIN (SELECT user_id, count(*) AS links FROM mutual GROUP BY ALL) USING (user_id)"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pulsemill.functions.times import day
 from pulsemill.jobs.alerts import (
     STUDY_LOOKBACK_DAYS,
-    alert_on_forecast,
+    alert_on_latest,
     backtest_forecast,
     study_forecast,
 )
@@ -27,9 +27,10 @@ HELD_OUT_BUCKETS = 4
 
 def forecast_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecast alert job; return its verdict on each metric of the latest quarter hour."""
-    output = new_folder(spark, "alerts")
+    warehouse, output = Warehouse(spark, data_dir), new_folder(spark, "alerts")
     link = spark.conf.get("spark.pulsemill.dashboard", f"{output}/alert_curves")
-    return alert_on_forecast(Warehouse(spark, data_dir), NOW, f"{output}/outbox", output, link=link)
+    verdicts = alert_on_latest(warehouse, NOW, f"{output}/outbox", output, link=link)
+    return verdicts.select("metric", "ts", "value", "diff", *BAND, "error_pct", "is_alert")
 
 
 def segment_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,8 @@ def _parsed_lines(table: str, integers: dict[str, str], texts: list[str]) -> str
             FROM numbered WHERE line_no > 1 AND line <> '')
         SELECT *, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS event_time,
             CASE WHEN len(cells) <> len(header) THEN 'field_count'
-                WHEN event_time IS NULL OR len(time) <> 19 OR event_time::VARCHAR <> time THEN 'time'
+                WHEN event_time IS NULL OR len(time) <> 19 OR event_time::VARCHAR <> time
+                    THEN 'time'
                 WHEN {malformed} THEN 'integer' END AS reason
         FROM split)"""
 
@@ -76,8 +77,8 @@ EVENT_LOG_QUALITY = f"""
         count(*) FILTER (if(service = 'feed', coalesce(action NOT IN ('view', 'like'), true),
             receiver_id IS NULL)) AS bad_content,
         count(*) FILTER (age IS NULL OR gender IS NULL OR os IS NULL) AS no_attribute,
-        count(*) - count(DISTINCT (event_time, user_id, action, exp_group, receiver_id, age, gender, os))
-            AS repeated,
+        count(*) - count(DISTINCT (
+            event_time, user_id, action, exp_group, receiver_id, age, gender, os)) AS repeated,
         count(*) FILTER (arrived_at > event_time + INTERVAL 1 HOUR) AS late,
         count(*) FILTER (event_time > arrived_at) AS ahead
     FROM {_BOTH_LOGS} GROUP BY ALL"""

@@ -128,8 +128,9 @@ ALERT_DAY_OVERLAY = f"""
     SELECT metric, strftime(ts, '%H:%M') AS hm,
         max(value) FILTER (ts::DATE = '2022-07-20') AS yesterday,
         max(value) FILTER (ts::DATE = '2022-07-21') AS today,
-        metric IN (SELECT metric FROM gaps WHERE is_alert = 1 AND ts = (SELECT max(ts) FROM buckets))
-            AS alerting
+        metric IN (
+            SELECT metric FROM gaps WHERE is_alert = 1 AND ts = (SELECT max(ts) FROM buckets)
+        ) AS alerting
     FROM gaps GROUP BY metric, hm"""
 
 ALERT_EPISODES = f"""

@@ -19,7 +19,8 @@ DAILY_FEED_REPORT = f"""
 FEED_CHART_SERIES = f"""
     SELECT event_date, metric, value
     FROM (FROM {_WEEK}), LATERAL (VALUES
-        ('dau', dau::DOUBLE), ('likes', likes), ('views', views), ('ctr', ctr)) AS m(metric, value)"""
+        ('dau', dau::DOUBLE), ('likes', likes), ('views', views), ('ctr', ctr))
+        AS chart(metric, value)"""
 
 _PRODUCT_SERIES = f"""
     {SERVICE_DAYS},
@@ -55,7 +56,8 @@ _SNAPSHOT = f"""
     layout AS (
         SELECT section, unnest(metrics) AS metric FROM (VALUES
             ('feed', ['feed_dau', 'views_per_user', 'ctr', 'feed_stickiness']),
-            ('messages', ['message_dau', 'messages_sent', 'messages_per_user', 'message_stickiness']),
+            ('messages',
+                ['message_dau', 'messages_sent', 'messages_per_user', 'message_stickiness']),
             ('audience', ['both_dau', 'feed_only_dau'])) AS sections(section, metrics)),
     snapshot AS (
         SELECT section, metric, max(value) FILTER (event_date = '2022-07-21') AS latest,

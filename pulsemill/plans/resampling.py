@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsemill.jobs.experiments import check_split
 from pulsemill.operators import comparisons
 from pulsemill.operators.registry import planned_intervals
-from pulsemill.operators.resampling import poisson_bootstrap, sample_units, subsample_tests
-from pulsemill.operators.units import PAIR, arms_of, unit_metrics, with_sides
+from pulsemill.operators.resampling import sample_units, subsample_tests
+from pulsemill.operators.units import PAIR, arms_of, unit_metrics
 from pulsemill.plans.defaults import MAIN_PAIR, PAIRS, UNTREATED_PAIR, UNTREATED_WEEK
 from pulsemill.plans.experiments import week_units
 from pulsemill.scratch import new_folder, pin
@@ -29,7 +29,8 @@ def aa_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def aa_replicate_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The A/A study's 10,000 single tests, with the means and variances of their samples."""
     units = pin(unit_metrics(Warehouse(spark, data_dir).feed(UNTREATED_WEEK), UNTREATED_PAIR))
-    tests = subsample_tests(comparisons.sampling_pools(units, [UNTREATED_PAIR]), ["ctr"], PAIR)
+    pools = comparisons.sampling_pools(units, [UNTREATED_PAIR])
+    tests = subsample_tests(pools, ["ctr"], [UNTREATED_PAIR])
     names = {
         "mean_control": "mean_a",
         "mean_treatment": "mean_b",
@@ -47,8 +48,8 @@ def metric_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poisson_bootstrap_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """2,000 bootstrap replicates of control's and treatment's pooled CTR, and their difference."""
-    sided = with_sides(week_units(spark, data_dir, MAIN_PAIR), [MAIN_PAIR])
-    return poisson_bootstrap(sided, PAIR).drop(*PAIR)
+    units = week_units(spark, data_dir, MAIN_PAIR)
+    return comparisons.bootstrap_pairs(units, [MAIN_PAIR]).drop(*PAIR)
 
 
 def planned_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def feed_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_slices_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily load against a copy of the earlier loader's table; return yesterday's slices."""
+    """Run the daily load on a copy of the earlier loader's table; return yesterday's slices."""
     warehouse, target = Warehouse(spark, data_dir), new_folder(spark, "slices")
     adopt_slices(warehouse, target)
     return load_daily_slices(warehouse, target, TODAY, NOW).drop("loaded_at")
@@ -55,7 +55,7 @@ def slices_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slices_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch a copy of the earlier loader's table up; return all of it, marking ``refreshed`` days."""
+    """Catch a copy of the earlier loader's table up; return it with ``refreshed`` days marked."""
     warehouse, target = Warehouse(spark, data_dir), new_folder(spark, "slices")
     adopt_slices(warehouse, target)
     refreshed = on_days(refresh_slices(warehouse, target, NOW))

@@ -90,7 +90,8 @@ SLICE_LOADS_REPAIR = f"""
 
 SLICES_AS_WRITTEN = f"""
     WITH {_EVENTS},
-    browsed AS (SELECT event_date, user_id, age, gender, os, {ACTION_COUNTS} FROM feed GROUP BY ALL),
+    browsed AS (
+        SELECT event_date, user_id, age, gender, os, {ACTION_COUNTS} FROM feed GROUP BY ALL),
     sent AS (
         SELECT event_date, user_id,
             count(*) AS messages_sent, count(DISTINCT receiver_id) AS users_sent

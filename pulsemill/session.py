@@ -14,6 +14,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For trials on one machine. Spark's defaults give each tiny task tens of megabytes to clear.
+SMALL_DATA_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "3g",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(
     name: str = "pulsemill", overrides: Mapping[str, str] | None = None

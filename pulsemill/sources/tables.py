@@ -2,9 +2,11 @@
 
 import secrets
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -105,19 +107,22 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}")
 
 
-@dataclass(frozen=True)
-class Results:
-    """The result tables of a report or study, side by side in one folder.
+def save_results(folder: str, run: str, **results: DataFrame) -> None:
+    """Store the small result tables of a report or study under their names, sorted, all at once.
 
     Each is partitioned by ``run``, a label made from the job's parameters. Repeating a run replaces
     its own rows and keeps those of other runs.
     """
 
-    folder: str
-    run: str
-
-    def save(self, name: str, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
-        """Store a result whose size does not grow with the traffic."""
-        rows = rows.withColumn("run", F.lit(self.run))
-        table = Table(rows.sparkSession, f"{self.folder}/{name}", rows.schema.toDDL(), ("run",))
-        table.replace_partitions(rows, sort_by)
+    def save(name: str, rows: DataFrame) -> None:
+        labelled = rows.withColumn("run", F.lit(run))
+        table = Table(rows.sparkSession, f"{folder}/{name}", labelled.schema.toDDL(), ("run",))
+        table.replace_partitions(labelled, sort_by=rows.columns)
+
+    with ThreadPoolExecutor() as threads:
+        writes = [
+            threads.submit(inheritable_thread_target(rows.sparkSession)(save), name, rows)
+            for name, rows in results.items()
+        ]
+    for write in writes:
+        write.result()

@@ -17,7 +17,8 @@ class Warehouse:
 
     Every read is checked against the declared schema, so a job stops before it writes anything if
     a column is missing or mistyped. The logs come with an ``event_date`` column; where they are
-    stored by day it is the partition column, and a period reads only its own folders.
+    stored by day it is the partition column, and a period reads only its own folders. Store large
+    logs that way: Spark does not use Parquet's statistics on zone-less timestamps to skip data.
     """
 
     spark: SparkSession

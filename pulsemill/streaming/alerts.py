@@ -34,7 +34,8 @@ from pulsemill.streaming.journal import Journal
 from pulsemill.streaming.pace import CATCH_UP, Pace
 
 _GAP_ALERTS = "metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, day_ago_value DOUBLE, diff DOUBLE"
-_QUARTILE_ALERTS = "os STRING, metric STRING, ts TIMESTAMP_NTZ, value BIGINT, q25 DOUBLE, q75 DOUBLE"
+_QUARTILE_ALERTS = """
+    os STRING, metric STRING, ts TIMESTAMP_NTZ, value BIGINT, q25 DOUBLE, q75 DOUBLE"""
 _FORECAST_ALERTS = """
     metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, diff DOUBLE,
     yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, error_pct DOUBLE"""

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pulsemill.functions.times import epoch_seconds, moment, seconds
 from pulsemill.sources.tables import Table
-from pulsemill.streaming.pace import Pace
+from pulsemill.sources.warehouse import Warehouse
+from pulsemill.streaming.pace import CATCH_UP, Pace
 
 CLOSES_AT = "closes_at"
 
@@ -63,6 +64,11 @@ class ArrivalClock:
         self.pace.run(self.spark, self.folder, sinks)
 
 
+def send_heartbeat(warehouse: Warehouse, folder: str, now: datetime) -> None:
+    """Tell the stream in ``folder`` that everything which arrived before ``now`` has landed."""
+    ArrivalClock(warehouse.spark, folder, CATCH_UP).beat(now)
+
+
 def _instant(timestamp: Column) -> Column:
     """Watermarks need a zoned timestamp; this one does not depend on the session's zone."""
     return F.timestamp_seconds(epoch_seconds(timestamp))

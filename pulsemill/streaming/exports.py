@@ -11,10 +11,10 @@ from pulsemill.streaming.pace import CATCH_UP, Pace
 def follow_exports(
     warehouse: Warehouse, target: str, service: ExportFormat, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Add each delivered export to the stored log once, whenever it comes again. Returns the ledger.
+    """Add each delivered export to the stored log once, however often it comes again.
 
     The ledger, not the stream's state, remembers what is loaded, so batch loads of the same store
-    and this stream can take turns.
+    and this stream can take turns. Returns the ledger.
     """
     store = EventStore(warehouse.spark, target)
     (deliveries,) = pace.streams(warehouse, service.deliveries)

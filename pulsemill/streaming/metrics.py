@@ -99,7 +99,8 @@ def track_user_activity(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.replace_partitions(tally.settle(tally.changes(updates), f"{folder}/changes", batch_id))
+        user_days = tally.settle(tally.changes(updates), f"{folder}/changes", batch_id)
+        table.replace_partitions(user_days)
 
     rows = _expiring(rows, _end_of_day(), max_lateness, logs, folder, pace)
     _run_updates(tally.updates(rows), upsert, folder, pace)
@@ -125,12 +126,13 @@ def publish_closed_buckets(
 
     accepted = clock.in_time(feed_counts(rows), deadline, logs)
     closed = metrics_per(accepted, [CLOSES_AT, "event_date", "ts"]).select(table.columns)
-    too_late = rows.where(F.col("arrived_at") >= deadline)
+    published = closed.repartition(*BY_DAY).writeStream.partitionBy(*BY_DAY)
+    set_aside = rows.where(F.col("arrived_at") >= deadline).writeStream
     sinks = {
-        "closed_buckets": closed.repartition(*BY_DAY).writeStream.partitionBy(*BY_DAY),
-        "too_late": too_late.writeStream,
+        "closed_buckets": published.format("parquet").option("path", table.path),
+        "too_late": set_aside.format("parquet").option("path", f"{folder}/too_late"),
     }
-    clock.run({n: s.format("parquet").option("path", f"{folder}/{n}") for n, s in sinks.items()}, now)
+    clock.run(sinks, now)
     return table.read().drop("event_date")
 
 
