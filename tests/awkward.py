@@ -41,7 +41,7 @@ def build(tables: Tables, seed: int = 11) -> Tables:
     feed = [_feed_event(rng) for _ in range(4000)]
     messages = [_message(rng) for _ in range(1500)]
     for name, rows in ((schemas.FEED, feed), (schemas.MESSAGES, messages)):
-        resent = [row | {"arrived_at": row["arrived_at"] + timedelta(minutes=5)} for row in rows[:50]]
+        resent = [r | {"arrived_at": r["arrived_at"] + timedelta(minutes=5)} for r in rows[:50]]
         tables.add(name, rows[::2] + rows[:80])
         tables.add(name, rows[1::2] + resent)
     tables.add(schemas.FEED_EXPORTS, _exports(rng, ["action", "exp_group"]))
@@ -54,7 +54,8 @@ def build(tables: Tables, seed: int = 11) -> Tables:
 
 
 def _event(rng: random.Random) -> dict:
-    seconds = rng.choice([rng.randrange(7200), 900 * rng.randrange(8), 900 * rng.randrange(8) - 1e-6])
+    anywhere, on_edge = rng.randrange(7200), 900 * rng.randrange(8)
+    seconds = rng.choice([anywhere, on_edge, 900 * rng.randrange(8) - 1e-6])
     happened = at(rng.choice(SPELLS)) + timedelta(seconds=seconds)
     return {
         "event_time": happened,
@@ -141,8 +142,9 @@ def _rules() -> list[dict]:
 
 
 def _outbox() -> list[dict]:
+    queued = at("2022-07-21 19:00")
     return [
-        {"channel": channel, "message_key": f"{metric}/2022-07-21 18:{minute}", "ts": at("2022-07-21")}
+        {"channel": channel, "message_key": f"{metric}/2022-07-21 18:{minute}", "ts": queued}
         for channel, metric in [("alerts", "likes"), ("Alerts", "views"), ("alerts", "CTR")] * 2
         for minute in ("00", "15", "30", "45")
     ]

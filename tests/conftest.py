@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from pulsemill.session import build_session
+from pulsemill.session import SMALL_DATA_SETTINGS, build_session
 from tests import awkward
 from tests.support import Tables
 
@@ -11,11 +11,9 @@ from tests.support import Tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
         # An odd offset with daylight saving: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
     }

@@ -1,20 +1,28 @@
 """Building small warehouses, and comparing Spark's results with DuckDB's."""
 
+import itertools
 import math
 import os
 import time
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.sources.schemas import SCHEMAS
+from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
 
+UNITS = "exp_group INT, user_id BIGINT, likes BIGINT, views BIGINT, ctr DOUBLE"
 ARROW_TYPES = {
+    "BOOLEAN": pa.bool_(),
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
     "DOUBLE": pa.float64(),
@@ -40,11 +48,55 @@ def message_row(when, user_id, receiver_id, arrived=None, **others) -> dict:
     return {"user_id": user_id, "receiver_id": receiver_id, **times, **profile, **others}
 
 
-def arrow_schema(name: str) -> pa.Schema:
-    columns = (column.split() for column in SCHEMAS[name].split(","))
+def arrow_schema(declared: str) -> pa.Schema:
+    columns = (column.split() for column in declared.split(","))
     return pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], declared: str) -> DataFrame:
+    schema = arrow_schema(declared)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), declared)
+
+
+def units_frame(spark: SparkSession, arms: dict[int, Iterable[tuple[int, int]]]) -> DataFrame:
+    """Experiment units from each arm's (likes, views), with user ids counted from 0."""
+    counts = [(arm, int(likes), int(views)) for arm, rows in arms.items() for likes, views in rows]
+    rows = [
+        (arm, user, likes, views, likes / views if views else None)
+        for user, (arm, likes, views) in enumerate(counts)
+    ]
+    return frame(spark, rows, UNITS)
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stopped_at_write(number: int) -> Iterator[None]:
+    """Expect the block to die as it begins its so-manyth write to any table."""
+    begun = itertools.count(1)
+
+    def failing(write):
+        def attempt(*arguments, **options):
+            if next(begun) == number:
+                raise Stopped("stopped for the test")
+            return write(*arguments, **options)
+
+        return attempt
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("replace_partitions", "append"):
+            patch.setattr(Table, name, failing(getattr(Table, name)))
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
+            yield
+
+
+def data_files(folder: str) -> set[Path]:
+    return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
 class Tables:
     """A warehouse on disk in which every table starts empty and grows by one file at a time."""
 
@@ -61,7 +113,7 @@ class Tables:
         """Land a file. Each is dated after the last, since streams take files oldest first."""
         self.files += 1
         path = f"{self.warehouse.path(name)}/part-{self.files:04}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(name)), path)
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name])), path)
         os.utime(path, (self.began + self.files,) * 2)
 
     def rows(self, name: str) -> list[dict]:
