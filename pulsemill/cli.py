@@ -14,7 +14,7 @@ from pulsemill.jobs import alerts, experiments, handover, ingestion, reports, sk
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans.catalog import named_queries
-from pulsemill.session import build_session
+from pulsemill.session import SMALL_DATA_SETTINGS, build_session
 from pulsemill.sources.database import SETTINGS_PREFIX, Database
 from pulsemill.sources.exports import FORMATS, ExportFormat
 from pulsemill.sources.warehouse import Warehouse
@@ -120,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--warehouse", required=True, help="the folder of input tables")
+        command.add_argument("--small-data", action="store_true", help="tune Spark for a trial")
         _add_options(command, job)
     return parser
 
@@ -128,7 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that returns rows has the first of them shown."""
     options = vars(build_parser().parse_args(arguments))
     job = options.pop("job")
-    spark = build_session(f"pulsemill {job.__name__}")
+    settings = SMALL_DATA_SETTINGS if options.pop("small_data") else {}
+    spark = build_session(f"pulsemill {job.__name__}", settings)
     options["warehouse"] = Warehouse(spark, options["warehouse"])
     wanted = inspect.signature(job).parameters
     if "pace" in wanted:

@@ -79,21 +79,25 @@ def segment_grid(counts: DataFrame, buckets: Buckets) -> DataFrame:
 def full_grid(metrics: DataFrame, buckets: Buckets, by: Sequence[str] = ()) -> DataFrame:
     """Give each series a row for every bucket of the period, with zero counts in the new ones.
 
-    Each bucket emits the silent ones that follow it, and a series' first also those before it.
+    Each bucket emits the silent ones that follow it, and a series' first also those before it, so
+    the series need not be listed in a second pass. The one series without keys exists even if it
+    has no bucket at all.
     """
     if buckets.start is None:
         raise ValueError("A full grid needs a period with a start")
+    names, start, step = [*USER_COUNTS, *COUNTS], moment(buckets.start), F.lit(buckets.width)
     if not by:
-        origin = literal_table(metrics.sparkSession, [[str(buckets.start)]], "ts TIMESTAMP_NTZ")
-        metrics = metrics.join(origin, "ts", "full")
+        slots = metrics.sparkSession.range((buckets.end - buckets.start) // buckets.width)
+        grid = slots.select((start + F.col("id") * step).alias("ts"))
+        return grid.join(metrics, "ts", "left").fillna(0, names)
     series = Window.partitionBy(*by).orderBy("ts")
-    first = F.when(F.row_number().over(series) == 1, moment(buckets.start)).otherwise(F.col("ts"))
-    last = F.coalesce(F.lead("ts").over(series), moment(buckets.end)) - buckets.width
+    first = F.when(F.row_number().over(series) == 1, start).otherwise(F.col("ts"))
+    last = F.coalesce(F.lead("ts").over(series), moment(buckets.end)) - step
     spread = metrics.withColumns({"first": first, "last": last}).withColumn(
-        "slot", F.explode(F.sequence("first", "last", F.lit(buckets.width)))
+        "slot", F.explode(F.sequence("first", "last", step))
     )
     own = F.col("slot") == F.col("ts")
-    counts = [F.zeroifnull(F.when(own, F.col(n))).alias(n) for n in (*USER_COUNTS, *COUNTS)]
+    counts = [F.when(own, F.col(name)).otherwise(0).alias(name) for name in names]
     return spread.select(*by, F.col("slot").alias("ts"), *counts).withColumn("ctr", ctr())
 
 

@@ -96,11 +96,17 @@ def _coarse_picture(cells: DataFrame) -> np.ndarray:
     return np.array(sorted(bins.agg(*means, total(users)).drop("size", "rate").collect()), float)
 
 
-def _best_start(likes: np.ndarray, views: np.ndarray, users: np.ndarray) -> Mixture:
-    """Climb at once from splits of the users at many levels of CTR, and keep the highest end."""
+def _splits(likes: np.ndarray, views: np.ndarray) -> np.ndarray:
+    """Ways to part the users: at many levels of CTR, and around each of the busiest accounts."""
     ratios = likes / views
-    cuts = np.quantile(np.unique(ratios), np.linspace(0, 1, 17)[:-1])
-    in_high = np.where(ratios > cuts[:, None], 0.999, 0.001)
+    cuts = np.quantile(np.unique(ratios), np.linspace(0, 1, 13)[:-1])[:, None]
+    busiest = ratios[np.argsort(views)[-3:], None]
+    return np.concatenate([ratios > cuts, ratios > busiest, ratios >= busiest])
+
+
+def _best_start(likes: np.ndarray, views: np.ndarray, users: np.ndarray) -> Mixture:
+    """Climb from all the splits at once, and keep the highest end."""
+    in_high = np.where(_splits(likes, views), 1 - _EDGE, _EDGE)
     membership, reached = np.stack([1 - in_high, in_high]), -np.inf
     for _ in range(_SEARCH_STEPS):
         rates = (membership @ (users * likes)) / np.maximum(membership @ (users * views), _EDGE)

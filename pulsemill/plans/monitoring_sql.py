@@ -149,14 +149,14 @@ ALERT_EPISODES = f"""
 ALERT_SEGMENT_BREAKDOWN = f"""
     WITH {_EVENTS}, {_scored(CLOSED)},
     counted AS (
-        SELECT *, unnest([ts, ts + INTERVAL 1 DAY]) AS judged,
+        SELECT *, unnest([ts, ts + INTERVAL 1 DAY]) AS serves,
             CASE WHEN action = 'like' THEN 'likes' WHEN action = 'view' THEN 'views'
                 WHEN service = 'messages' AND user_id IS NOT NULL THEN 'messages_sent' END AS metric
         FROM logged),
     split AS (
         SELECT g.metric, g.ts, dimension, dimension_value, count(*) FILTER (c.ts = g.ts) AS value,
             count(*) FILTER (c.ts < g.ts) AS day_ago_value
-        FROM gaps g JOIN counted c ON c.metric = g.metric AND c.judged = g.ts, {EACH_SEGMENT}
+        FROM gaps g JOIN counted c ON c.metric = g.metric AND c.serves = g.ts, {EACH_SEGMENT}
         WHERE is_alert = 1 GROUP BY ALL)
     FROM split QUALIFY row_number() OVER (
         PARTITION BY metric, ts, dimension

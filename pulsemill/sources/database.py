@@ -6,6 +6,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.session import runs_in_one_process
+
 SETTINGS_PREFIX = "spark.pulsemill.jdbc."
 
 
@@ -36,6 +38,8 @@ class Database:
     @classmethod
     def embedded(cls, spark: SparkSession, name: str) -> Self:
         """An in-memory Derby database for trials. Executors in other processes cannot see it."""
+        if not runs_in_one_process(spark):
+            raise RuntimeError(f"A cluster needs a real database: set {SETTINGS_PREFIX}url")
         spark._jvm.System.setProperty(
             "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         )

@@ -32,10 +32,14 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     _map_text(rows, _escape).write.options(**_FORMAT).csv(folder)
 
 
-def read_tsv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """Read the files; a header or a value that disagrees with ``schema`` stops the job."""
-    reader = spark.read.options(**_FORMAT, enforceSchema=False, mode="FAILFAST")
-    return _map_text(reader.option("columnPruning", False).csv(folder, schema), _unescape)
+def read_tsv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read the files; a header or a value that disagrees with ``schema`` stops the job.
+
+    Without a schema the types are inferred, at the cost of a second pass.
+    """
+    strict = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False}
+    rows = spark.read.options(**_FORMAT, **strict).csv(folder, schema, inferSchema=schema is None)
+    return _map_text(rows, _unescape)
 
 
 def _map_text(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Live alerts: each quarter hour is judged once, when it ends, on what has arrived by then.
+"""Live alerts: each quarter hour is tested once, when it ends, on what has arrived by then.
 
 ``now`` is a heartbeat: it closes the buckets up to that time even if no later row has come.
 """
@@ -31,7 +31,7 @@ from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
 from pulsemill.streaming.journal import Journal
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
 
 _GAP_ALERTS = "metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, day_ago_value DOUBLE, diff DOUBLE"
 _QUARTILE_ALERTS = """
@@ -69,7 +69,7 @@ def watch_gaps(
     )
     readings = metrics_per(clock.in_time(rows, _bucket_end(), logs), [CLOSES_AT, "ts", "baseline"])
 
-    def judge(closed: DataFrame, _batch_id: int) -> None:
+    def detect(closed: DataFrame, _batch_id: int) -> None:
         alerts = pin(
             by_metric(closed.where(in_both_logs()), ["ts", "baseline"], METRICS)
             .groupBy("metric", "ts")
@@ -82,7 +82,7 @@ def watch_gaps(
         )
         _announce(alerts, table, outbox, channel, link)
 
-    clock.run({"gap_alerts": readings.writeStream.foreachBatch(judge)}, now)
+    clock.run({"gap_alerts": each_batch(readings, detect)}, now)
     return table.read()
 
 
@@ -105,13 +105,13 @@ def watch_quartiles(
     key, metrics = ["event_date", "os", "ts"], ["likes", "views"]
     points = by_metric(rows.groupBy(CLOSES_AT, *key).agg(*totals(metrics)), key, metrics, "bigint")
 
-    def judge(closed: DataFrame, batch_id: int) -> None:
+    def detect(closed: DataFrame, batch_id: int) -> None:
         series = _with_history(closed, f"{folder}/history", batch_id, lookback_days=2)
         if series is not None:
             alerts = alerts_only(iqr_anomalies(series, multiple, ["os", "metric"])).where("due")
             table.append_missing(alerts, ["os", "metric", "ts"])
 
-    clock.run({"quartile_alerts": points.writeStream.foreachBatch(judge)}, now)
+    clock.run({"quartile_alerts": each_batch(points, detect)}, now)
     return table.read()
 
 
@@ -128,7 +128,7 @@ def watch_forecasts(
 ) -> DataFrame:
     """Queue an alert when a metric leaves a forecast band refitted on the two weeks before it.
 
-    The history is each bucket as it stood when it ended, like the value being judged. Buckets
+    The history is each bucket as it stood when it ended, like the value being tested. Buckets
     before ``since`` only build that history. Returns all alerts so far.
     """
     table = Table(warehouse.spark, f"{folder}/forecast_alerts", _FORECAST_ALERTS)
@@ -139,13 +139,13 @@ def watch_forecasts(
     points = by_metric(buckets, ["event_date", "ts"], METRICS)
     wanted = F.col("due") & (F.col("ts") >= moment(since or datetime.min))
 
-    def judge(closed: DataFrame, batch_id: int) -> None:
+    def detect(closed: DataFrame, batch_id: int) -> None:
         series = _with_history(closed, f"{folder}/history", batch_id, LOOKBACK_DAYS)
         if series is not None:
             scored = one_step_anomalies(series.withColumn("held_out", wanted), interval)
             _announce(pin(alerts_only(scored)), table, outbox, channel, link)
 
-    clock.run({"forecast_alerts": points.writeStream.foreachBatch(judge)}, now)
+    clock.run({"forecast_alerts": each_batch(points, detect)}, now)
     return table.read()
 
 

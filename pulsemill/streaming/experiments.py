@@ -11,7 +11,7 @@ from pulsemill.scratch import pin
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
 
 _RESULTS = """
     plan_id BIGINT, n_control BIGINT, n_treatment BIGINT, mean_control DOUBLE,
@@ -37,6 +37,5 @@ def monitor_experiments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
         results = for_every(plans.select(PLAN), pin(welch_test(all_units, "ctr", PLAN)))
         table.replace_partitions(results.withColumn("edition", F.lit(edition)))
 
-    sink = units.writeStream.outputMode("complete").foreachBatch(refresh)
-    pace.run(warehouse.spark, folder, {f"units-{edition}": sink})
+    pace.run(warehouse.spark, folder, {f"units-{edition}": each_batch(units, refresh, "complete")})
     return table.read().where(F.col("edition") == edition).select(*PLAN, *WELCH_COLUMNS_WITH_MEANS)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pulsemill.jobs.ingestion import EventStore
 from pulsemill.sources.exports import ExportFormat
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
 
 
 def follow_exports(
@@ -18,6 +18,6 @@ def follow_exports(
     """
     store = EventStore(warehouse.spark, target)
     (deliveries,) = pace.streams(warehouse, service.deliveries)
-    sink = deliveries.writeStream.foreachBatch(lambda batch, _: store.add_exports(batch, service))
+    sink = each_batch(deliveries, lambda batch, _: store.add_exports(batch, service))
     pace.run(warehouse.spark, target, {service.deliveries: sink})
     return store.ledger(service).read()

@@ -23,7 +23,7 @@ from pulsemill.sources.tables import BY_DAY, Table
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
 from pulsemill.streaming.journal import Journal
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
 from pulsemill.streaming.tally import Tally
 
 _FEED_BUCKETS = """
@@ -86,6 +86,7 @@ def track_user_activity(
         ("event_date", "user_id"),
         ("views", "likes", "messages_sent", "messages_received"),
         ("users_sent", "users_received"),
+        large=True,
     )
     feed, messages = logs = pace.streams(warehouse, FEED, MESSAGES)
     one, none = F.lit(1), F.lit(None)
@@ -173,5 +174,4 @@ def _expiring(
 def _run_updates(
     updates: DataFrame, upsert: Callable[[DataFrame, int], None], folder: str, pace: Pace
 ) -> None:
-    sink = updates.writeStream.outputMode("update").foreachBatch(upsert)
-    pace.run(updates.sparkSession, folder, {"updates": sink})
+    pace.run(updates.sparkSession, folder, {"updates": each_batch(updates, upsert, "update")})

@@ -1,17 +1,22 @@
 """Starting streams, either to work off what has landed or to run on."""
 
-from collections.abc import Iterator, Mapping
+import logging
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemill.functions.times import seconds
+from pulsemill.session import runs_in_one_process
 from pulsemill.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _STATE = "spark.sql.streaming.stateStore"
 # State is kept per user, so it belongs on disk rather than on the heap. The session may differ.
 _PREFERRED = {
@@ -26,11 +31,13 @@ _REQUIRED = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
 }
+_POLL_SECONDS = 15
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream is cut into batches. No job's result depends on it.
+    """How a stream is cut into batches.
 
     With ``every``, a batch starts at that interval until the job is stopped. Without, the job works
     off the files that have landed and returns. ``files_per_batch`` bounds a batch in a backlog.
@@ -56,13 +63,12 @@ class Pace:
             trigger = {"processingTime": f"{seconds(self.every)} seconds"}
         queries = []
         try:
-            with _stream_settings(spark):
+            # A stream copies the session's settings as it starts, so they are needed no longer.
+            with _starting, _settings(spark, _stream_settings(spark)):
                 for name, sink in sinks.items():
                     checkpoint = f"{folder}/checkpoints/{name}"
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            _watch(queries)
         finally:
             for query in queries:
                 query.stop()
@@ -71,12 +77,50 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataStreamWriter:
+    """A sink that passes every batch and its number to ``handle``, with adaptive execution on.
+
+    Spark turns that off for a stateful stream and for all that its sink does. The sink's own joins
+    and writes are plain batch work, though, and need it to split skew and to avoid tiny files.
+    """
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            handle(batch, batch_id)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
+
+
+def _watch(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end, and report rows that a watermark would drop in silence."""
+    running, reported = queries, {}
+    while running:
+        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        for batch in (progress for query in queries for progress in query.recentProgress):
+            dropped = any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+            if dropped and batch.batchId > reported.get(batch.id, -1):
+                reported[batch.id] = batch.batchId
+                logger.warning(
+                    "Batch %d left out rows whose file landed after their bucket had closed; "
+                    "allow for more disorder",
+                    batch.batchId,
+                )
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    preferred = dict(_PREFERRED)
+    if runs_in_one_process(spark):
+        # Every shuffle partition opens a state store, and the default 200 would swamp one machine.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: spark.conf.get(key, value) for key, value in preferred.items()} | _REQUIRED
+
+
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in (*_PREFERRED, *_REQUIRED)}
-    unset = {key: value for key, value in _PREFERRED.items() if earlier[key] is None}
-    for key, value in (unset | _REQUIRED).items():
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield

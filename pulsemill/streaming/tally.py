@@ -21,12 +21,13 @@ class Tally:
     Spark allows neither a distinct count on a stream nor a second aggregation in update mode. One
     aggregation therefore keeps a row per key for the sums and a row per key and id. A batch touches
     only the state of its own rows, and tasks combine those before the shuffle, so a busy account
-    costs no more than any other.
+    costs no more than any other. ``large`` says that the number of keys grows with the traffic.
     """
 
     by: tuple[str, ...]
     sums: tuple[str, ...]
     distinct: tuple[str, ...]
+    large: bool = False
 
     def updates(self, rows: DataFrame) -> DataFrame:
         """A stream, for update mode, of each touched key's sums and each id on its first sighting.
@@ -54,7 +55,7 @@ class Tally:
     def settle(self, changes: DataFrame, path: str, batch_id: int) -> DataFrame:
         """Journal a batch's changes, and return the full tally of the days that they touch."""
         changes = pin(changes)
-        journal = Journal(path, changes, batch_id, large="user_id" in self.by)
+        journal = Journal(path, changes, batch_id, self.large)
         journal.record()
         increments = changes.drop(*self.by, *self.sums).columns
         history = journal.earlier(days_of(changes)).unionByName(changes)

@@ -1,4 +1,4 @@
-"""The forecast, judged on planted signals and on data that it has not seen."""
+"""The forecast, tried on planted signals and on data that it has not seen."""
 
 import numpy as np
 import pandas as pd
@@ -91,7 +91,7 @@ def test_wild_series_get_finite_ordered_bands(spark):
     assert np.isfinite(fitted[list(BAND)]).all(axis=None)
 
 
-def test_judging_many_points_equals_judging_each_when_it_was_the_latest(spark):
+def test_scoring_many_points_equals_scoring_each_when_it_was_the_latest(spark):
     values = noisy(1)[:300]
     together = one_step_anomalies(hold_out(series_frame(spark, values), 20))
     singly = forecast_anomalies(series_frame(spark, *(values[:end] for end in range(281, 301))))

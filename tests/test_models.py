@@ -130,8 +130,9 @@ def test_planted_clusters_are_recovered(spark):
         [(3, 3), (0, 9)],
         [(1, 4)],
         [(2 * 10**8, 10**9), *((n % 7, 10) for n in range(200))],
+        [(21 * 10**7, 10**9), (22 * 10**6, 10**8), *((n % 7, 10 + n) for n in range(200))],
     ],
-    ids=["no likes", "all or nothing", "one user", "one huge account"],
+    ids=["no likes", "all or nothing", "one user", "one huge account", "two huge accounts"],
 )
 def test_the_mixture_stays_finite_on_extreme_arms(spark, counts):
     check_mixture(mixture_clusters(units_frame(spark, {2: counts})))

@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from pulsemill.plans.catalog import named_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import Tables, assert_same_rows, run_sql
 
 QUERIES = named_queries()
 
@@ -22,23 +23,28 @@ WITH_SQL = [name for name in QUERIES if sql_of(name)]
 WITHOUT_SQL = [name for name in QUERIES if not sql_of(name)]
 
 
-def check(spark, name: str, folder: str) -> None:
-    assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_of(name)))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark, samples, awkward_tables, tmp_path_factory):
+    """The selected comparisons, run a few at a time: on tables this small one leaves Spark idle."""
+    folder = {
+        "sample": str(samples / "sf0.01"),
+        "awkward": awkward_tables.folder,
+        "empty": Tables(spark, tmp_path_factory.mktemp("empty")).folder,
+    }[request.param]
 
+    def compare(name: str) -> None:
+        assert_same_rows(QUERIES[name](spark, folder), run_sql(folder, sql_of(name)))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, samples, name):
-    check(spark, name, str(samples / "sf0.01"))
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    check(spark, name, awkward_tables.folder)
+    cases = [t.callspec.params for t in request.session.items if "comparisons" in t.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    threads = ThreadPoolExecutor(4)
+    yield {name: threads.submit(compare, name) for name in names}
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, tables, name):
-    check(spark, name, tables.folder)
+def test_query_equals_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

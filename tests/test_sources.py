@@ -97,6 +97,7 @@ def test_every_tsv_file_has_a_header_and_a_line_per_record(spark, out):
     files = [path.read_text().splitlines() for path in Path(out).glob("part-*")]
     assert [lines[0] for lines in files] == ["number\ttext"] * 2
     assert sum(len(lines) - 1 for lines in files) == 6
+    assert tuples(read_tsv(spark, out)) == [(n, "a\nb") for n in range(6)]
 
 
 @pytest.mark.parametrize("content", ["number\tname\n1\ta\n", "number\ttext\none\ta\n"])
@@ -138,7 +139,11 @@ def test_scratch_space_follows_the_session_setting(spark, out):
     assert first != second and first.startswith(f"{out}/")
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_folder_or_database(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        scratch.shared_folder(cluster)
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.embedded(cluster, "trial")

@@ -153,6 +153,16 @@ def test_only_arrivals_and_heartbeats_close_a_bucket(spark, tables, out):
     assert state_rows(spark, f"{out}/checkpoints/closed_buckets", operator=1) == 1
 
 
+@pytest.mark.parametrize(("disorder", "views"), [(timedelta(), 1), (2 * HOUR, 2)])
+def test_a_file_out_of_order_counts_or_is_reported(tables, out, caplog, disorder, views):
+    for when in (NOON, NOON + 2 * HOUR, NOON + 2 * HOUR, NOON):
+        tables.add(FEED, [feed_row(when, 1)])
+    pace = Pace(files_per_batch=1, disorder=disorder)
+    published = publish_closed_buckets(tables.warehouse, out, NOW, pace=pace)
+    assert tuples(published, "ts", "views")[0] == (NOON, views)
+    assert ("left out rows" in caplog.text) == (views == 1)
+
+
 def test_a_live_stream_publishes_as_files_and_heartbeats_land(spark, tables, out):
     pace = Pace(every=timedelta(seconds=1))
     job = threading.Thread(target=lambda: publish_closed_buckets(tables.warehouse, out, pace=pace))
