@@ -5,7 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import PROFILE, action_counts, ctr, percent, total, totals
+from pulsemill.functions.measures import (
+    PROFILE,
+    action_counts,
+    ctr,
+    percent,
+    signed_in,
+    total,
+    totals,
+)
 from pulsemill.operators.events import event_counts, feed_counts, user_totals
 from pulsemill.operators.shapes import SEGMENT, by_segment
 from pulsemill.periods import ALL_DAYS, Days
@@ -38,7 +46,7 @@ def rolling_users(
     sums: Sequence[str] = (),
     window_days: int = MONTH_DAYS,
 ) -> DataFrame:
-    """Exact ``dau`` and ``mau`` from one row per key, user and day, with daily ``sums``.
+    """Exact ``dau`` and ``mau`` from a row or a few per key, user and day, with daily ``sums``.
 
     A visit keeps its user in the window until their next visit or until it ages out, whichever
     comes first. Those spans never overlap, so they can be added up; visits are first collapsed by
@@ -52,11 +60,12 @@ def rolling_users(
     spans = (
         user_days.withColumn("span", F.least(until_next, F.lit(window_days)))
         .groupBy(*by, "event_date", "span")
-        .agg(F.count("user_id").alias("users"), *totals(sums))
+        .agg(F.count_if(signed_in() & (F.col("span") > 0)).alias("users"), *totals(sums))
     )
+    covered = F.sequence(F.lit(0), F.greatest(F.col("span") - 1, F.lit(0)))
     same_day = F.col("days_later") == 0
     return (
-        spans.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+        spans.withColumn("days_later", F.explode(covered))
         .groupBy(*by, F.date_add("event_date", "days_later").alias("event_date"))
         .agg(
             F.bool_or(same_day).alias("active"),
@@ -90,10 +99,8 @@ def service_stickiness(
 def segment_feed_kpis(feed: DataFrame, window_days: int = MONTH_DAYS) -> DataFrame:
     """Users, CTR and stickiness per day and segment. Each row counts under its own attributes."""
     profile_days = user_totals(feed_counts(feed), ["event_date", *PROFILE])
-    # One shuffle by user serves both the aggregation by segment and each user's calendar.
-    segment_days = user_totals(
-        by_segment(profile_days.repartition("user_id")), ["event_date", *SEGMENT]
-    )
+    # Shuffling by user before the rows are tripled moves a third of the data.
+    segment_days = by_segment(profile_days.repartition("user_id"))
     return stickiness(segment_days, SEGMENT, ["likes", "views"], window_days).select(
         "event_date", *SEGMENT, "dau", "mau", "likes", "views", ctr().alias("ctr"), "stickiness"
     )

@@ -73,7 +73,8 @@ def parse_exports(exports: DataFrame, form: ExportFormat) -> DataFrame:
         .when(F.col("event_time").isNull(), "time")
         .when(reduce(operator.or_, unreadable), "integer")
     )
-    return typed.withColumn("reason", reason).select(
+    # Spark would copy all the parsing into any filter on the reason; it cannot see past a stack.
+    return typed.withColumn("reason", F.stack(F.lit(1), reason)).select(
         *LINE_KEY,
         *(column.name for column in fields),
         "arrived_at",

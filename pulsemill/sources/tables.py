@@ -16,6 +16,7 @@ from pulsemill.sources.files import has_data, visible_names
 
 BY_DAY = ("event_date",)
 _DAY_FOLDER = "event_date="
+_SMALL_WRITE_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,10 @@ class Table:
         self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if paths:
-            reader = reader.option("basePath", self.path)
+        if not paths:
+            # The limit tells the optimiser that there are no rows, so joins to them disappear.
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.columns)
 
     def _writer(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -95,7 +97,7 @@ class Table:
         if self.large or not self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         else:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            rows = rows.repartition(_SMALL_WRITE_TASKS, *self.partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
         return rows.write.partitionBy(*self.partition_by)

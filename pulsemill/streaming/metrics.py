@@ -65,8 +65,10 @@ def track_daily_kpis(
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
         updates = pin(updates)
-        visits = updates.select("event_date", F.col("dau").alias("user_id")).where(signed_in())
-        gains = _monthly_gains(Journal(f"{folder}/visits", visits, batch_id, large=True))
+        first_seen = updates.select("event_date", F.col("dau").alias("user_id")).where(signed_in())
+        visits = Journal(f"{folder}/visits", first_seen, batch_id, large=True)
+        visits.record()
+        gains = _monthly_gains(visits)
         changes = tally.changes(updates).unionByName(gains, allowMissingColumns=True)
         days = tally.settle(changes, f"{folder}/changes", batch_id).dropna(subset=["views"])
         rates = {"ctr": ctr(), "stickiness": percent("dau", "mau")}
@@ -138,11 +140,10 @@ def publish_closed_buckets(
 
 
 def _monthly_gains(visits: Journal) -> DataFrame:
-    """Record a batch's new user-days, and return what they add to each day's ``mau``.
+    """What a batch's new user-days add to each day's ``mau``.
 
     Only the calendars of those users matter, and only within a month of the new days.
     """
-    visits.record()
     new, reach = visits.rows, MONTH_DAYS - 1
     known = visits.earlier(days_of(new), reach, reach).join(
         broadcast_if_small(new.select("user_id").distinct()), "user_id", "left_semi"
