@@ -71,6 +71,15 @@ def test_a_spike_or_a_drop_alerts_and_does_not_move_its_own_forecast(spark):
     assert len(set(tuples(verdicts, *BAND))) == 1
 
 
+def test_an_earlier_flood_with_a_third_of_all_events_does_not_move_the_forecast(spark):
+    series = [noisy(2) for _ in range(3)]
+    a_bucket, a_week_ago, yesterday = slice(700, 701), slice(672, 768), slice(1248, 1344)
+    for values, flood in zip(series, (a_bucket, a_week_ago, yesterday)):
+        values[flood] *= values.sum() / 2 / values[flood].sum()
+    verdicts = forecast_anomalies(series_frame(spark, *series)).where("held_out").toPandas()
+    assert list(verdicts.yhat) == pytest.approx([SIGNAL[-1]] * 3, rel=0.1)
+
+
 def test_short_flat_and_missing_series(spark):
     series = [[5, 9], [None, 5, 9], [0.1] * 9, [0, 0, 0], [0, 0, 1], [3, 3, None]]
     verdicts = forecast_anomalies(series_frame(spark, *series)).where("held_out")
