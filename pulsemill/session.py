@@ -14,13 +14,16 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# For trials on one machine. Spark's defaults give each tiny task tens of megabytes to clear.
+# For trials on one machine, where the fixed costs of each task and plan outweigh the data.
 SMALL_DATA_SETTINGS = {
     "spark.buffer.pageSize": "1m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "3g",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -6,9 +6,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.scratch import pin
 from pulsemill.session import runs_in_one_process
 
 SETTINGS_PREFIX = "spark.pulsemill.jdbc."
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,14 +47,23 @@ class Database:
         )
         return cls("jdbc:derby:memory:{db};create=true", name)
 
-    def write(self, rows: DataFrame, table: str, replace: bool = True) -> None:
-        """Load a table, creating it from the rows' types if need be.
+    def append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to a table, creating it from their types if need be."""
+        self._save(rows, table, "append")
 
-        Replacing empties the table but keeps its definition, so a second load leaves each row once.
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Make a table hold exactly these rows. A table that exists keeps its definition.
+
+        A task that is lost just after its commit runs again and inserts its rows twice, so the
+        table is counted afterwards and loaded anew if the count is off.
         """
-        writer = rows.write.format("jdbc").options(**self._options(table), truncate=True)
-        writer = writer.options(numPartitions=self.connections, batchsize=10_000)
-        writer.mode("overwrite" if replace else "append").save()
+        rows = pin(rows)
+        for _ in range(LOAD_ATTEMPTS):
+            self._save(rows, table, "overwrite")
+            (stored,) = self.read(rows.sparkSession, f"SELECT COUNT(*) AS n FROM {table}").first()
+            if stored == rows.count():
+                return
+        raise RuntimeError(f"{table} holds {stored} rows after a load of {rows.count()}")
 
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query.
@@ -61,7 +72,7 @@ class Database:
         one task fetches everything.
         """
         options = self._options(f"({query}) result_rows")
-        reader = spark.read.format("jdbc").options(**options, fetchsize=10_000)
+        reader = spark.read.format("jdbc").option("fetchsize", 10_000).options(**options)
         whole = reader.load()
         if split_by is None:
             return whole
@@ -74,6 +85,10 @@ class Database:
         ranges = {"lowerBound": lowest, "upperBound": highest, "numPartitions": self.connections}
         return reader.options(partitionColumn=split_by, **ranges).load()
 
+    def _save(self, rows: DataFrame, table: str, mode: str) -> None:
+        tuning = {"truncate": True, "numPartitions": self.connections, "batchsize": 10_000}
+        rows.write.format("jdbc").options(**tuning | self._options(table)).mode(mode).save()
+
     def _options(self, table: str) -> dict[str, str]:
         named = {"url": self.url, "dbtable": table}
         return {**self.options, **{k: v.replace("{db}", self.name) for k, v in named.items()}}

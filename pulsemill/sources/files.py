@@ -1,5 +1,6 @@
-"""Folder listings on whichever file system a path names."""
+"""Folders on whichever file system a path names."""
 
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,12 @@ def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or a folder with something to read in it."""
     return any(visible_names(spark, path))
+
+
+def own_attempt() -> dict[str, int]:
+    """Writer options that keep an append from publishing what a killed one left behind.
+
+    Hadoop's committer publishes every finished task that it finds under its attempt number, and by
+    default all writes share one number.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

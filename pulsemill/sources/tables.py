@@ -1,6 +1,5 @@
 """Output tables in plain Parquet, with the two kinds of write that are safe to repeat."""
 
-import secrets
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.scratch import pin
-from pulsemill.sources.files import has_data, visible_names
+from pulsemill.sources.files import has_data, own_attempt, visible_names
 
 BY_DAY = ("event_date",)
 _DAY_FOLDER = "event_date="
@@ -79,10 +78,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, whatever the table holds."""
-        # Under the default attempt number, Hadoop's committer would also publish the files that
-        # a killed write left in the table's temporary folder.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
+        self._writer(rows).options(**own_attempt()).mode("append").parquet(self.path)
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsemill.sources.files import has_data, own_attempt
+
 _FORMAT = {
     "sep": "\t",
     "header": True,
@@ -28,8 +30,10 @@ _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r", "\0": r"\0", "\ufeff": r"\z"}
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Write one file per partition into a folder that does not exist yet."""
-    _map_text(rows, _escape).write.options(**_FORMAT).csv(folder)
+    """Write one file per partition. A folder that holds files already is refused."""
+    if has_data(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    _map_text(rows, _escape).write.options(**_FORMAT, **own_attempt()).csv(folder, mode="append")
 
 
 def read_tsv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:

@@ -82,7 +82,7 @@ def test_the_outbox_queues_a_key_once_per_channel(spark, out):
     assert tuples(outbox.table.read(), "ts") == [(now,)] * 4
 
 
-@settings(max_examples=6, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text('\\Nbtnrz0"\t\n\r\0\ufeff #,é') | st.text(), min_size=150, max_size=150))
 def test_any_text_survives_tsv(spark, tmp_path, texts):
     fixed = [None, "", r"\N", '""', '"', " ", "\\", r"\\n", "#", "\x1f", "\u2028", "x" * 100_000]
@@ -98,6 +98,8 @@ def test_every_tsv_file_has_a_header_and_a_line_per_record(spark, out):
     assert [lines[0] for lines in files] == ["number\ttext"] * 2
     assert sum(len(lines) - 1 for lines in files) == 6
     assert tuples(read_tsv(spark, out)) == [(n, "a\nb") for n in range(6)]
+    with pytest.raises(FileExistsError):
+        write_tsv(frame(spark, [], NUMBERED), out)
 
 
 @pytest.mark.parametrize("content", ["number\tname\n1\ta\n", "number\ttext\none\ta\n"])
@@ -112,14 +114,27 @@ def test_database_loads_replace_or_append(spark):
     texts = [None, "", "iOS ", "星舟", "x" * 40_000]
     rows = frame(spark, [(date(2022, 7, 1 + 5 * n), t) for n, t in enumerate(texts)], DATED)
     for _ in range(2):
-        database.write(rows, "{db}.names")
+        database.replace(rows, "{db}.names")
     stored = database.read(spark, "SELECT * FROM {db}.names", split_by="event_date")
     assert stored.select(F.spark_partition_id()).distinct().count() == database.connections
     assert_same_rows(stored, rows)
-    database.write(rows, "{db}.names", replace=False)
+    database.append(rows, "{db}.names")
     assert tuples(database.read(spark, "SELECT COUNT(*) AS n FROM {db}.names")) == [(10,)]
 
 
+def test_a_database_load_that_doubled_rows_is_done_again(spark, monkeypatch):
+    save, loads = Database._save, []
+
+    def doubling_at_first(database, rows, *where):
+        loads.append(rows)
+        save(database, rows.union(rows) if len(loads) == 1 else rows, *where)
+
+    monkeypatch.setattr(Database, "_save", doubling_at_first)
+    database = Database.embedded(spark, f"test_{uuid4().hex}")
+    database.replace(frame(spark, [(1, "a")], NUMBERED), "names")
+    assert tuples(database.read(spark, "SELECT * FROM names")) == [(1, "a")]
+
+
 def test_database_settings_come_from_the_session_and_stay_out_of_logs(spark):
     session = spark.newSession()
     assert Database.from_session(session) is None
