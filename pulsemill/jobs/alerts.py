@@ -116,7 +116,8 @@ def backtest_forecast(warehouse: Warehouse, days: Days, output: str) -> DataFram
 
     Returns the predicted buckets.
     """
-    start, end = days.first - timedelta(LOOKBACK_DAYS), days.last + timedelta(1)
+    dates = days.dates()
+    start, end = dates[0] - timedelta(LOOKBACK_DAYS), dates[-1] + timedelta(1)
     buckets = Buckets(datetime.combine(start, time()), datetime.combine(end, time()))
     predicted = pin(backtest(intraday_series(*warehouse.logs(), buckets), days))
 

@@ -88,8 +88,10 @@ class Buckets:
 
 
 def on_days(days: Collection[date]) -> Column:
-    """True for rows of the given days."""
-    return F.col("event_date").isin(*map(day, days)) if days else F.lit(False)
+    """True for rows of the given days. Spark can hand their enclosing range down to any scan."""
+    if not days:
+        return F.lit(False)
+    return Days(min(days), max(days)).covers() & F.col("event_date").isin(*map(day, days))
 
 
 def days_of(rows: DataFrame) -> list[date]:

@@ -18,11 +18,17 @@ from pulsemill.streaming.metrics import (
     track_intraday_metrics,
     track_user_activity,
 )
+from pulsemill.streaming.pace import Pace
+
+# For the jobs that take files in any order. Those that close buckets take a backlog whole, since
+# nothing says that the files of an arbitrary folder are dated in order of arrival.
+IN_STEPS = Pace(files_per_batch=10_000)
 
 
 def stream_intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics of every closed quarter hour, corrected by every late row."""
-    return _within(track_intraday_metrics(Warehouse(spark, data_dir), new_folder(spark, "stream")))
+    folder = new_folder(spark, "stream")
+    return _within(track_intraday_metrics(Warehouse(spark, data_dir), folder, pace=IN_STEPS))
 
 
 def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +39,13 @@ def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's feed users, CTR and 30-day stickiness, today's included."""
-    return track_daily_kpis(Warehouse(spark, data_dir), new_folder(spark, "stream"))
+    return track_daily_kpis(Warehouse(spark, data_dir), new_folder(spark, "stream"), pace=IN_STEPS)
 
 
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six daily measures of every user."""
-    return track_user_activity(Warehouse(spark, data_dir), new_folder(spark, "stream"))
+    folder = new_folder(spark, "stream")
+    return track_user_activity(Warehouse(spark, data_dir), folder, pace=IN_STEPS)
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +67,13 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test on user CTR for every registered comparison, after the last event."""
-    return monitor_experiments(Warehouse(spark, data_dir), new_folder(spark, "stream"))
+    return monitor_experiments(Warehouse(spark, data_dir), new_folder(spark, "stream"), IN_STEPS)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of feed exports, each loaded once as it was delivered."""
-    return follow_exports(Warehouse(spark, data_dir), new_folder(spark, "events"), FEED_FORMAT)
+    target = new_folder(spark, "events")
+    return follow_exports(Warehouse(spark, data_dir), target, FEED_FORMAT, IN_STEPS)
 
 
 def _within(rows: DataFrame, buckets: Buckets = CLOSED_BUCKETS) -> DataFrame:

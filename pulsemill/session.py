@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,7 +10,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
-    # Recording a Python call site for every column expression doubles the time to build a plan.
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -39,3 +40,20 @@ def build_session(
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether tasks share the session's own JVM, as they do with a ``local[n]`` master."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put back those that it changed."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if earlier[key] != settings[key]]
+    for key in changed:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in changed:
+            if earlier[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, earlier[key])

@@ -1,4 +1,4 @@
-"""Output tables in plain Parquet, with the two kinds of write that are safe to repeat."""
+"""Output tables in plain Parquet, with writes that are safe to repeat."""
 
 from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -6,16 +6,20 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.scratch import pin
+from pulsemill.session import using_settings
 from pulsemill.sources.files import has_data, own_attempt, visible_names
+from pulsemill.sources.schemas import require_columns
 
 BY_DAY = ("event_date",)
 _DAY_FOLDER = "event_date="
 _SMALL_WRITE_TASKS = 8
+# A task holds only a few days, so it keeps a file open for each instead of sorting all its rows.
+_LARGE_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
 
 
 @dataclass(frozen=True)
@@ -57,8 +61,7 @@ class Table:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
         if not self.partition_by:
             raise ValueError(f"{self.path} has no partitions to replace")
-        writer = self._writer(rows, sort_by).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        self._write(self._arranged(rows, sort_by), "overwrite", partitionOverwriteMode="dynamic")
 
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
@@ -78,7 +81,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Append rows, whatever the table holds."""
-        self._writer(rows).options(**own_attempt()).mode("append").parquet(self.path)
+        self._write(self._arranged(rows), "append", **own_attempt())
 
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
@@ -87,16 +90,20 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).select(self.columns)
 
-    def _writer(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         self._require_layout()
-        rows = rows.select(self.columns)
+        with using_settings(self.spark, _LARGE_WRITE_SETTINGS if self.large else {}):
+            rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
+
+    def _arranged(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> DataFrame:
+        require_columns(rows.schema, StructType.fromDDL(self.schema), f"rows for {self.path}")
         if self.large or not self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         else:
             rows = rows.repartition(_SMALL_WRITE_TASKS, *self.partition_by)
-        if sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *sort_by)
-        return rows.write.partitionBy(*self.partition_by)
+        # Selecting after the shuffle lets Spark keep constant columns out of it.
+        rows = rows.select(self.columns)
+        return rows.sortWithinPartitions(*self.partition_by, *sort_by) if sort_by else rows
 
     def _require_layout(self) -> None:
         """Spark would silently ignore plain files that lie beside partition folders."""

@@ -23,7 +23,8 @@ class Journal:
 
     def record(self) -> None:
         """Store this batch's rows."""
-        self.table.replace_partitions(self.rows.withColumn("batch_id", F.lit(self.batch_id)))
+        batch_id = F.lit(self.batch_id).cast("bigint")
+        self.table.replace_partitions(self.rows.withColumn("batch_id", batch_id))
 
     def earlier(self, days: Collection[date], before: int = 0, after: int = 0) -> DataFrame:
         """Earlier batches' rows on the given days and on so many days before and after each."""

@@ -2,8 +2,7 @@
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulsemill.functions.times import seconds
-from pulsemill.session import runs_in_one_process
+from pulsemill.session import runs_in_one_process, using_settings
 from pulsemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -64,7 +63,7 @@ class Pace:
         queries = []
         try:
             # A stream copies the session's settings as it starts, so they are needed no longer.
-            with _starting, _settings(spark, _stream_settings(spark)):
+            with _starting, using_settings(spark, _stream_settings(spark)):
                 for name, sink in sinks.items():
                     checkpoint = f"{folder}/checkpoints/{name}"
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -87,7 +86,7 @@ def each_batch(
     """
 
     def adaptively(batch: DataFrame, batch_id: int) -> None:
-        with _settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+        with using_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             handle(batch, batch_id)
 
     return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
@@ -115,18 +114,3 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
         # Every shuffle partition opens a state store, and the default 200 would swamp one machine.
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return {key: spark.conf.get(key, value) for key, value in preferred.items()} | _REQUIRED
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

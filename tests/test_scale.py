@@ -1,6 +1,7 @@
 """What decides a job's cost on a cluster: what it reads, broadcasts and sends to one task."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from pulsemill import scratch
 from pulsemill.jobs.ingestion import store_logs
 from pulsemill.plans.catalog import named_queries
+from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
-from tests.support import assert_same_rows, data_files
+from tests.support import Tables, assert_same_rows, at, data_files, feed_row, message_row
 
 QUERIES = named_queries()
 ONE_SCAN_OF_EACH_LOG = [
@@ -44,6 +46,33 @@ def stored_by_day(awkward_tables, tmp_path_factory) -> str:
     return store_logs(awkward_tables.warehouse, str(tmp_path_factory.mktemp("store"))).folder
 
 
+@pytest.fixture(scope="module")
+def flooded(spark, awkward_tables, tmp_path_factory) -> str:
+    """Logs in which one account has 20,000 rows each, in a single quarter hour."""
+    tables = Tables(spark, tmp_path_factory.mktemp("flooded"))
+    times = [at("2022-07-19 12:00") + timedelta(milliseconds=n) for n in range(20_000)]
+    users = [*range(2, 20), *[1] * len(times)]
+    tables.add(FEED, [feed_row(when, user) for when, user in zip(times, users)])
+    tables.add(MESSAGES, [message_row(when, user, 2) for when, user in zip(times, users)])
+    tables.add(EXPERIMENT_PLANS, awkward_tables.rows(EXPERIMENT_PLANS))
+    return tables.folder
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("daily_feed_kpis", "segment_daily_kpis", "audience_split", "period_comparison"),
+        *("user_activity_all", "slices_as_written", "late_data_revisions", "iqr_anomalies"),
+        *("experiment_segment_effects", "experiment_message_guardrail", "planned_split_audit"),
+    ],
+)
+def test_a_busy_account_is_summed_before_any_shuffle(spark, flooded, plan_of, name):
+    rows = QUERIES[name](spark, flooded)
+    rows.collect()
+    moved = re.findall(r"QueryStage .*rowCount=([\d.E+]+)", plan_of(rows))
+    assert 0 < max(map(float, moved)) < 500
+
+
 @pytest.mark.parametrize("name", ONE_SCAN_OF_EACH_LOG)
 def test_one_scan_per_log_all_in_the_jvm(spark, awkward_tables, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_tables.folder))

@@ -49,6 +49,12 @@ def test_a_flat_folder_is_not_taken_for_a_partitioned_table(spark, out):
         Table(spark, out, DATED).replace_partitions(rows)
 
 
+def test_rows_of_the_wrong_type_are_not_written(spark, out):
+    with pytest.raises(SchemaError, match="number is bigint, not int"):
+        Table(spark, out, NUMBERED).append(frame(spark, [(1, "a")], "number BIGINT, text STRING"))
+    assert not data_files(out)
+
+
 def test_append_missing_treats_null_as_a_key(spark, out):
     table = Table(spark, out, NUMBERED)
     table.append_missing(frame(spark, [(1, None), (2, "a")], NUMBERED), ["text"])

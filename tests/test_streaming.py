@@ -114,6 +114,13 @@ def test_a_lateness_limit_drops_old_state_and_the_rows_beyond_it(spark, tables,
     assert state_rows(spark, f"{out}/checkpoints/updates") == 3
 
 
+@pytest.mark.parametrize("job", [track_daily_kpis, track_user_activity])
+def test_daily_tables_count_lateness_from_the_end_of_the_day(tables, out, job):
+    arrivals = [NOON, "2022-07-21 00:59:59", "2022-07-21 01:00"]
+    tables.add(FEED, [feed_row(NOON, 1, arrived=arrived) for arrived in arrivals])
+    assert tuples(job(tables.warehouse, out, max_lateness=HOUR), "views") == [(2,)]
+
+
 def test_a_new_plan_sees_the_past(tables, out):
     tables.add(FEED, [feed_row(NOON, user, exp_group=user % 2) for user in range(5)])
     for number in (1, 2):
