@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pulsemill.operators.activity import addressed
 from pulsemill.scratch import spill
 
-# The links of one user, or the members of one circle, are spread over this many tasks.
-SALTS = 64
+# The links of one user, or the members of one circle, are spread over up to this many tasks.
+SALTS = 4096
 
 
 def mutual_links(messages: DataFrame) -> DataFrame:

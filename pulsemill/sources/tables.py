@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsemill.periods import days_of
 from pulsemill.scratch import pin
 from pulsemill.session import using_settings
 from pulsemill.sources.files import has_data, own_attempt, visible_names
@@ -69,10 +70,13 @@ class Table:
         """Append the rows whose key the table lacks, and return them.
 
         A write that stopped halfway is completed by the next. ``among`` narrows the stored rows
-        that can hold those keys, so that the rest are not read.
+        that can hold those keys, and in a table kept by day only the rows' own days are searched.
         """
         if has_data(self.spark, self.path):
-            stored = self.read() if among is None else self.read().where(among)
+            by_day = self.partition_by[:1] == BY_DAY
+            stored = self.read_days(days_of(rows)) if by_day else self.read()
+            if among is not None:
+                stored = stored.where(among)
             keys = stored.select(*key).distinct().alias("stored")
             same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
             rows = pin(rows.alias("new").join(keys, same, "left_anti"))
