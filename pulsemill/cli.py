@@ -142,6 +142,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(**options)
     if isinstance(result, DataFrame):
         result.show(truncate=60)
+    elif isinstance(result, list):
+        print(*result, sep="\n")
 
 
 def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:

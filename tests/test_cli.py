@@ -6,7 +6,8 @@ from pulsemill import cli
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans import engagement_sql, slices_sql, streams_sql
-from tests.support import assert_same_rows, run_sql
+from pulsemill.sources.schemas import FEED
+from tests.support import assert_same_rows, feed_row, run_sql
 
 
 def test_options_are_read_by_the_types_of_the_jobs_parameters():
@@ -48,3 +49,9 @@ def test_commands_write_their_tables(spark, awkward_tables, out, command, table,
     cli.main([*command.split(), out, "--warehouse", awkward_tables.folder])
     rows = run_sql(awkward_tables.folder, expected)
     assert_same_rows(spark.read.parquet(f"{out}/{table}").select(rows.column_names), rows)
+
+
+def test_a_refresh_prints_the_days_that_it_reloaded(tables, out, capsys):
+    tables.add(FEED, [feed_row(day, 1) for day in ("2022-07-19", "2022-07-20", "2022-07-21")])
+    cli.main(["refresh-slices", "--warehouse", tables.folder, "--target", out, "--now=2022-07-21"])
+    assert capsys.readouterr().out.split() == ["2022-07-19", "2022-07-20"]

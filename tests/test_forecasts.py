@@ -18,6 +18,7 @@ from pulsemill.plans import forecasts
 from pulsemill.plans.defaults import LAST_WEEK, NOW
 from pulsemill.plans.monitoring_sql import SEGMENT_INTRADAY_GRID, THRESHOLD_ANOMALIES
 from pulsemill.sources.warehouse import Warehouse
+from tests.awkward import SYSTEMS
 from tests.support import assert_same_rows, at, frame, run_sql, tuples
 
 SERIES = "metric INT, ts TIMESTAMP_NTZ, value DOUBLE"
@@ -184,3 +185,21 @@ def test_every_segment_gets_its_own_forecast(spark, folder):
         assert lower <= yhat <= upper and coverage >= 0.7
         assert is_alert == (not lower <= value <= upper)
         assert usual < 200 or yhat == pytest.approx(usual, rel=0.4)
+
+
+@pytest.mark.parametrize("name", ["forecast_alert_run", "forecast_backtest", "forecast_charts"])
+def test_awkward_logs_give_true_values_and_sound_bands(spark, awkward_tables, name):
+    rows = getattr(forecasts, name)(spark, awkward_tables.folder).toArrow()
+    point = "metric", "ts", "value"
+    known = set(tuples(run_sql(awkward_tables.folder, THRESHOLD_ANOMALIES), *point))
+    assert set(tuples(rows, *point)) <= known
+    predicted = rows.to_pandas().dropna(subset="yhat")
+    covered(predicted)
+    assert len(predicted) >= 6 and np.isfinite(predicted[list(BAND)]).all(axis=None)
+
+
+def test_nearly_silent_and_oddly_named_segments_get_forecasts(spark, awkward_tables):
+    rows = forecasts.segment_forecast_alerts(spark, awkward_tables.folder).toPandas()
+    assert set(rows.dimension_value[rows.dimension == "os"]) == set(SYSTEMS)
+    assert (rows.is_alert == ~covered(rows)).all() and (rows.coverage >= 0.7).all()
+    assert np.isfinite(rows[list(BAND)]).all(axis=None)

@@ -1,18 +1,21 @@
 """Random draws, set against the plain one-machine versions in NumPy."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pulsemill import scratch
-from pulsemill.operators.comparisons import bootstrap_pairs, sampling_pools
+from pulsemill.operators.comparisons import bootstrap_pairs, metric_sensitivity, sampling_pools
 from pulsemill.operators.resampling import sample_units, subsample_tests
+from pulsemill.operators.significance import rejection_rate, welch_test
 from pulsemill.operators.units import Pair, unit_metrics
 from pulsemill.plans import resampling
 from pulsemill.plans.defaults import UNTREATED_WEEK
 from pulsemill.plans.experiments_sql import EXPERIMENT_UNITS, PLAN_UNITS
 from pulsemill.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, run_sql, tuples, units_frame
+from tests.support import assert_same_rows, frame, run_sql, tuples, units_frame
 
 PAIRS = [Pair(1, 2)]
 # The 97.5% point of Student's t with about a thousand degrees of freedom.
@@ -158,3 +161,24 @@ def test_planned_intervals_agree_with_a_weight_for_every_unit(spark, awkward_tab
         assert difference == pytest.approx(observed)
         assert np.quantile(plain, 0.01) <= low <= np.quantile(plain, 0.04)
         assert np.quantile(plain, 0.96) <= high <= np.quantile(plain, 0.99)
+
+
+def test_sensitivity_on_tiny_arms_equals_a_test_of_every_possible_sample(spark):
+    control = [(1, 10), (2, 10), (2, 10), (0, 3), (9, 40), (3, 2)]
+    treatment = [(5, 10), (6, 10), (19, 30), (1, 1), (14, 20), (4, 8), (5, 10)]
+    units = units_frame(spark, {1: [*control, (4, 0), (0, 0)], 2: treatment})
+    rate = sum(likes for likes, _ in control) / sum(views for _, views in control)
+    every_sample = itertools.product(*(itertools.combinations(a, 3) for a in (control, treatment)))
+    values = [
+        (metric, number, bool(treated), value)
+        for number, sides in enumerate(every_sample)
+        for treated, side in enumerate(sides)
+        for likes, views in side
+        for metric, value in (("ctr", likes / views), ("linearized_likes", likes - rate * views))
+    ]
+    samples = frame(spark, values, "metric STRING, sample INT, treated BOOLEAN, value DOUBLE")
+    exact = rejection_rate(welch_test(samples, "value", ["metric", "sample"]), ["metric"])
+    drawn = metric_sensitivity(units, PAIRS)
+    assert tuples(drawn, "metric", "sample_size", "rejection_pct") == [
+        (metric, 3, pytest.approx(chance, abs=2)) for metric, chance in tuples(exact)
+    ]
