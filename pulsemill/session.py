@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A writing task holds only a few days, so it keeps a file open for each instead of sorting.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
     # Recording a Python call site for every column expression slows down building a plan.
