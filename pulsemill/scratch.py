@@ -6,10 +6,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.session import runs_in_one_process
+from pulsemill.session import runs_in_one_process, using_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 500_000
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,10 +42,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Like ``pin``, through a Parquet table. Loops need this: it resets Spark's size estimates."""
+    """Like ``pin``, through a Parquet table. Loops need this: it resets Spark's size estimates.
+
+    Nothing reads the shuffles behind the table again, so Spark is told to free their disk at once.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    with using_settings(spark, _FREE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
