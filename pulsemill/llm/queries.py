@@ -6,12 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsemill.llm.decontamination import flag_contaminated
 from pulsemill.llm.embeddings import embedding_groups
 from pulsemill.llm.language import fit_language_model, identify_language
+from pulsemill.llm.line_dedup import remove_similar_lines
 from pulsemill.llm.packing import pack_documents
+from pulsemill.llm.passage_dedup import remove_repeated_passages
 from pulsemill.llm.quality import fit_quality_model, score_quality
 from pulsemill.llm.simhash import simhash_groups
+from pulsemill.llm.suffix_dedup import remove_repeated_strings
 from pulsemill.llm.tokens import Vocabulary
+from pulsemill.llm.toxicity import fit_dictionaries, toxicity_scores
 
 GOOD_QUALITY = 0.7
 
@@ -39,6 +44,19 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", held_out, "lang_pred", F.col("lang_score").alias("score"))
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the lines whose words are 80% those of an earlier line."""
+    cleaned = remove_similar_lines(read_table(spark, data_dir, "documents"))
+    n_removed = F.size("removed_lines").cast("long").alias("n_removed")
+    return cleaned.select("doc_id", n_removed, "removed_lines", "text")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text without the passages of 50 words that an earlier document has, or nearly has."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed", _n_spans(), "removed_spans", "text")
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), word_vocabulary())
@@ -57,6 +75,14 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out, score.alias("score"), predicted)
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, as they are or with their slots changed."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    n_items = F.size("leaked_items").cast("long").alias("n_items")
+    flagged = flag_contaminated(docs, items)
+    return flagged.select("doc_id", "contaminated", n_items, "leaked_items", "reparameterised")
+
+
 def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of three-word shingles, and its group at two differing bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"))
@@ -68,5 +94,24 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each text loses to 100-byte strings that start earlier too, and a digest of the rest."""
+    cleaned = remove_repeated_strings(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", _n_spans(), digest)
+
+
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is toxic. A fifth is held out from training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    labels = read_labels(spark, data_dir, "toxic").where(~held_out)
+    scores = toxicity_scores(docs, labels, fit_dictionaries(docs, labels))
+    return scores.select("doc_id", held_out, "score", F.col("toxic").cast("int").alias("predicted"))
+
+
+def _n_spans() -> Column:
+    return F.size("removed_spans").cast("long").alias("n_spans")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
