@@ -198,7 +198,7 @@ class _SuffixSort:
         copies = heads[heads[_PLACE] != heads[first[new.cumsum() - 1]][_PLACE]]
         bounds = run_offsets(ranges[first])
         shares = np.array_split(_spans(copies, copies["before"], copies["length"]), len(bounds) - 1)
-        compressor, packed = zstandard.ZstdCompressor(level=1), []
+        compressor, packed = zstandard.ZstdCompressor(level=2), []
         for members, repeats in zip(np.split(first, bounds[1:-1]), shares):
             own, (after, _, before) = heads[members], np.hsplit(rows[members], [self.span, self.span + 2])
             _, shared, tails = front_code(after, own["length"])
@@ -230,7 +230,7 @@ class _SuffixSort:
 
 
 def _anchor_bytes(span: int) -> int:
-    return max(1, span // 4)
+    return max(1, span // 5)
 
 
 def _anchor_hashes(data: np.ndarray, span: int) -> np.ndarray:
