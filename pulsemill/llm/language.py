@@ -1,5 +1,6 @@
 """Language identification: a recurrent network labels every byte, and the labels are pooled."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -52,14 +53,14 @@ def fit_language_model(
     docs: DataFrame,
     labels: DataFrame,
     sample: Sample = Sample(rows=8_000, chars=512),
-    units: int = 16,
-    steps: int = 300,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on a bounded ``sample`` of the documents that ``labels`` gives a language as ``label``.
 
-    The network has ``units`` in each direction and takes ``steps`` batches of windows; both should
-    grow with the number of languages. Without examples, the only language it knows is ``und``.
+    The network has ``units`` in each direction and takes ``steps`` batches of windows; by default
+    both grow with the number of languages. Without examples, the only language it knows is ``und``.
     """
     texts, names = sample.draw(docs, labels)
     random = np.random.default_rng(seed)
@@ -67,13 +68,14 @@ def fit_language_model(
         return LanguageModel((UNDETERMINED,), Network.untrained(1, 1, random))
     languages, codes = np.unique(names, return_inverse=True)
     windows, text_of = byte_windows(texts)
-    network = Network.untrained(units, len(languages), random)
+    scale = max(len(languages), 4)
+    network = Network.untrained(units or 4 * math.isqrt(scale), len(languages), random)
 
     def batch_gradients() -> Network:
         batch = random.integers(len(windows), size=_TRAINING_BATCH)
         return network.gradients(windows[batch].T, codes[text_of[batch]])
 
-    descend(network, batch_gradients, steps, rate=0.03)
+    descend(network, batch_gradients, steps or 60 * scale, rate=0.04)
     return LanguageModel(tuple(languages), network)
 
 
