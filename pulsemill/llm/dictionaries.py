@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import zstandard
 
 from pulsemill.llm.ragged import changes, offsets_of, owners, scramble, window_hashes
-from pulsemill.llm.texts import byte_view, coded_words, list_array, split_words
+from pulsemill.llm.texts import byte_view, list_array, split_words, word_hashes
 
 _WINDOW_BYTES, _STRIDE = 60, 52
 # Evidence is summed over this many windows, about 800 words, wherever in a text it is strongest.
@@ -83,10 +83,10 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _first_of_near_copies(texts: pa.Array) -> np.ndarray:
     """Many copies of one toxic text would make all its words look telling, so one speaks for all."""
-    hashes, codes, offsets = coded_words(texts)
+    hashes, offsets = word_hashes(texts)
     seen, first = set(), np.ones(len(texts), bool)
     for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
-        shingles = scramble(window_hashes(hashes[codes[start:stop]], min(5, stop - start)))
+        shingles = scramble(window_hashes(hashes[start:stop], min(5, stop - start)))
         sketch = set(np.sort(shingles)[:_SKETCH_SHINGLES].tolist())
         first[row] = 2 * len(sketch & seen) <= len(sketch)
         seen |= sketch

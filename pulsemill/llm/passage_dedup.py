@@ -21,7 +21,7 @@ from pulsemill.llm.compact_windows import compact_windows, compare_passages
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
 from pulsemill.llm.ragged import owners, run_offsets, scramble, window_hashes
 from pulsemill.llm.spans import covered, merged_per_document, total_length
-from pulsemill.llm.texts import coded_words, edit_texts, list_array, map_texts, text_chunks
+from pulsemill.llm.texts import edit_texts, list_array, map_texts, text_chunks, word_hashes
 from pulsemill.scratch import broadcast_if_small, spill
 
 _WORD_AND_SPACE = re.compile(r"\s*\S+\s*", re.ASCII)
@@ -195,8 +195,8 @@ def _strays(links: DataFrame, verified: DataFrame, words: DataFrame, passages: P
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, codes, offsets = coded_words(texts)
-    return hashes.astype(np.int32)[codes], offsets
+    hashes, offsets = word_hashes(texts)
+    return hashes.astype(np.int32), offsets
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:

@@ -11,10 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import text_or_empty
-from pulsemill.llm.ragged import offsets_of, portions
+from pulsemill.llm.ragged import offsets_of, owners, portions, positions, scramble
 
 # Working arrays are several times the size of their text, so a task takes this much at a time.
 CHUNK_BYTES = 2 << 20
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,6 +33,19 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in _chunk_rows(batch["text"]))
 
 
+def gathered(parts: Iterable, limit: int, size: Callable[..., int] = len) -> Iterator[list]:
+    """Consecutive parts, in lists that each end once they reach ``limit`` in all. None is empty."""
+    held, total = [], 0
+    for part in parts:
+        held.append(part)
+        total += size(part)
+        if total >= limit:
+            yield held
+            held, total = [], 0
+    if total:
+        yield held
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from chunks of ``text``, with null taken as empty."""
 
@@ -73,6 +87,28 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded))
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of ``split_words``, with A to Z as lower case, and the offsets."""
+    data, offsets = byte_view(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    goes_on = np.zeros(len(data) + 1, bool)
+    goes_on[1:-1] = in_word[1:] & in_word[:-1]
+    goes_on[offsets] = False
+    starts = np.flatnonzero(in_word > goes_on[:-1])
+    lengths = np.flatnonzero(in_word > goes_on[1:]) + 1 - starts
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    hashes = scramble(eight_bytes[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    hashes += lengths.view(np.uint64)
+    # Longer words add the rest in further pieces of eight bytes, the last of which may overlap.
+    longer = np.flatnonzero(lengths > 8)
+    pieces = offsets_of((lengths[longer] - 1) >> 3)
+    word = longer[owners(pieces)]
+    at = np.minimum(8 * positions(pieces) + 8, lengths[word] - 8)
+    rest = scramble(scramble(eight_bytes[starts[word] + at]) + at.view(np.uint64))
+    hashes[longer] += np.add.reduceat(rest, pieces[:-1])
+    return scramble(scramble(hashes)), starts.searchsorted(offsets)
+
+
 def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the distinct words, each word's index among those, and each text's offset.
 
