@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import total
+from pulsemill.operators.convergence import ConvergenceError
 from pulsemill.operators.units import binomial_units
 from pulsemill.scratch import pin
 
@@ -15,8 +16,8 @@ from pulsemill.scratch import pin
 # 64-bit counts that makes at most 63 * 16 * 129 rows, however many users there are.
 _VIEW_STEPS, _CTR_STEPS = 16, 128
 _EDGE = 1e-15
-_SEARCH_STEPS, _SEARCH_TOLERANCE = 2_000, 1e-10
-_EXACT_STEPS, _EXACT_TOLERANCE = 200, 1e-8
+_SEARCH_STEPS, _SEARCH_TOLERANCE = 200_000, 1e-10
+_EXACT_STEPS, _EXACT_TOLERANCE = 2_000, 1e-8
 
 
 class Mixture(NamedTuple):
@@ -44,6 +45,8 @@ def fit_mixture(units: DataFrame) -> Mixture | None:
         if log_likelihood - reached <= _EXACT_TOLERANCE * abs(log_likelihood):
             break
         reached = log_likelihood
+    else:
+        raise ConvergenceError("mixture", _EXACT_STEPS)
     low, high, share = mixture
     return mixture if low <= high else Mixture(high, low, 1 - share)
 
@@ -118,5 +121,7 @@ def _best_start(likes: np.ndarray, views: np.ndarray, users: np.ndarray) -> Mixt
         if np.all(fits - reached <= _SEARCH_TOLERANCE * np.abs(fits)):
             break
         reached = fits
+    else:
+        raise ConvergenceError("coarse mixture", _SEARCH_STEPS)
     best = np.argmax(fits)
     return Mixture(*rates[:, best, 0].tolist(), shares[1, best, 0].item())

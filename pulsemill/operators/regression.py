@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import totals
+from pulsemill.operators.convergence import ConvergenceError
 from pulsemill.operators.shapes import literal_table
 from pulsemill.operators.units import binomial_units
 
@@ -76,4 +77,4 @@ def _maximise(design: np.ndarray, likes: np.ndarray, views: np.ndarray) -> list[
         while log_likelihood(coefficients + step) < floor:
             step /= 2
         coefficients += step
-    return None
+    raise ConvergenceError("regression", _NEWTON_STEPS)
