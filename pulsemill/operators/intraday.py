@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import ctr, signed_in, total, totals
+from pulsemill.functions.measures import PROFILE, ctr, signed_in, total, totals
 from pulsemill.functions.times import bucket_start, moment, seconds, time_of_day
 from pulsemill.operators.events import (
     COUNTS,
@@ -72,7 +72,9 @@ def intraday_series(feed: DataFrame, messages: DataFrame, buckets: Buckets) -> D
 
 def segment_grid(counts: DataFrame, buckets: Buckets) -> DataFrame:
     """The six metrics in every bucket for each segment seen in the period, silence as zeros."""
-    metrics = metrics_per(by_segment(bucketed(counts, buckets)), [*SEGMENT, "ts"])
+    # Shuffling by user and bucket before the rows are tripled moves a third of the data.
+    profiles = user_totals(bucketed(counts, buckets), ["ts", *PROFILE]).repartition("user_id", "ts")
+    metrics = metrics_per(by_segment(profiles), [*SEGMENT, "ts"])
     return full_grid(metrics, buckets, SEGMENT).select(*SEGMENT, "ts", *METRICS)
 
 
