@@ -8,9 +8,10 @@ from datetime import date, datetime, timedelta
 from types import UnionType
 from typing import Any, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs import alerts, experiments, handover, ingestion, reports, sketches, slices
+from pulsemill.jobs.users import merge_user_registry
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans.catalog import named_queries
@@ -23,6 +24,7 @@ from pulsemill.streaming import metrics as live_metrics
 from pulsemill.streaming.clock import send_heartbeat
 from pulsemill.streaming.experiments import monitor_experiments
 from pulsemill.streaming.exports import follow_exports
+from pulsemill.streaming.outages import watch_outages
 from pulsemill.streaming.pace import Pace
 
 _UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -48,15 +50,18 @@ JOBS = (
     handover.publish_feed_kpis,
     slices.adopt_slices,
     slices.load_daily_slices,
+    slices.load_slices_into_database,
     slices.backfill_slices,
     slices.refresh_slices,
     slices.repair_slices,
     sketches.store_user_sketches,
+    merge_user_registry,
     reports.report_feed,
     reports.report_product,
     experiments.check_split,
     experiments.report_ab_test,
     experiments.report_linearized_likes,
+    experiments.report_from_database,
     alerts.alert_on_latest,
     alerts.alert_on_gaps,
     alerts.study_forecast,
@@ -68,6 +73,7 @@ JOBS = (
     live_alerts.watch_gaps,
     live_alerts.watch_quartiles,
     live_alerts.watch_forecasts,
+    watch_outages,
     monitor_experiments,
     follow_exports,
     send_heartbeat,
@@ -106,6 +112,7 @@ _READERS = {
     Pair: (Pair.parse, "1v2"),
     Sequence[Pair]: (pairs, "0v3,1v2"),
     ExportFormat: (service, "|".join(FORMATS)),
+    slices.Population: (slices.Population, "|".join(slices.Population)),
 }
 
 
@@ -119,7 +126,6 @@ def build_parser() -> argparse.ArgumentParser:
             job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
         )
         command.set_defaults(job=job)
-        command.add_argument("--warehouse", required=True, help="the folder of input tables")
         command.add_argument("--small-data", action="store_true", help="tune Spark for a trial")
         _add_options(command, job)
     return parser
@@ -131,8 +137,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job = options.pop("job")
     settings = SMALL_DATA_SETTINGS if options.pop("small_data") else {}
     spark = build_session(f"pulsemill {job.__name__}", settings)
-    options["warehouse"] = Warehouse(spark, options["warehouse"])
     wanted = inspect.signature(job).parameters
+    if "warehouse" in wanted:
+        options["warehouse"] = Warehouse(spark, options["warehouse"])
+    if "spark" in wanted:
+        options["spark"] = spark
     if "pace" in wanted:
         options["pace"] = Pace(**{field.name: options.pop(field.name) for field in fields(Pace)})
     if "database" in wanted:
@@ -151,7 +160,9 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any])
         kind = parameter.annotation
         if kind is Pace:
             _add_options(command, Pace)
-        elif kind not in (Warehouse, Database):
+        elif kind is Warehouse:
+            command.add_argument("--warehouse", required=True, help="the folder of input tables")
+        elif kind not in (SparkSession, Database):
             read, shown = _READERS[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
             required = parameter.default is parameter.empty
             command.add_argument(

@@ -31,6 +31,11 @@ def epoch_seconds(timestamp: Column) -> Column:
     return (timestamp - moment(EPOCH)).cast("bigint")
 
 
+def instant(timestamp: Column) -> Column:
+    """Watermarks need a zoned timestamp; this one does not depend on the session's zone."""
+    return F.timestamp_seconds(epoch_seconds(timestamp))
+
+
 def bucket_start(width: timedelta = QUARTER_HOUR) -> Column:
     """The start of the bucket that holds ``event_time``."""
     return F.window("event_time", f"{seconds(width)} seconds")["start"]

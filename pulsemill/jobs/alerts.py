@@ -6,6 +6,7 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.functions.times import moment
 from pulsemill.operators.detectors import (
     IQR_MULTIPLE,
     THRESHOLD,
@@ -28,7 +29,8 @@ from pulsemill.operators.forecast import (
     with_errors,
 )
 from pulsemill.operators.incidents import day_overlay, with_notices
-from pulsemill.operators.intraday import METRICS, intraday_series
+from pulsemill.operators.intraday import BOTH_SERVICES, METRICS, intraday_series, silent_periods
+from pulsemill.operators.outages import outage_notices
 from pulsemill.periods import Buckets, Days
 from pulsemill.scratch import pin
 from pulsemill.sources.outbox import ALERTS_CHANNEL, NOTICE_KEY, Outbox
@@ -54,23 +56,32 @@ def alert_on_latest(
     link: str | None = None,
     detector: str = "forecast",
     setting: float | None = None,
+    silent_for: timedelta | None = None,
 ) -> DataFrame:
     """Test the six metrics of the latest closed quarter hour against two weeks, and queue alerts.
 
     The detector is ``forecast``, ``threshold`` or ``iqr``. Yesterday's and today's curves of each
     alerting metric are stored first, so that the link in a notice never leads to nothing. Returns
     the verdict on each metric.
+
+    Only a bucket with rows in both logs can be tested. With ``silent_for``, a log whose latest
+    buckets have been empty for that long gets a notice of its own, once per outage.
     """
     _require_one_of(detector, DETECTORS)
     detect, default = DETECTORS[detector]
+    setting = default if setting is None else setting
     buckets = Buckets.closed_at(now, LOOKBACK_DAYS)
-    series = day_over_day(intraday_series(*warehouse.logs(), buckets))
-    scored = pin(detect(series, default if setting is None else setting))
+    logs = warehouse.logs(buckets)
+    scored = pin(detect(day_over_day(intraday_series(*logs, buckets)), setting))
     verdicts = latest_points(scored)
 
     curves = day_overlay(scored, buckets.latest.date()).where("alerting").drop("alerting")
-    save_results(output, _label(buckets), alert_curves=curves)
-    Outbox(warehouse.spark, outbox).queue(with_notices(alerts_only(verdicts), link), channel, now)
+    save_results(output, f"{_label(buckets)}_{detector}_{setting}", alert_curves=curves)
+    notices = with_notices(alerts_only(verdicts), link)
+    if silent_for is not None:
+        dead = outage_notices(_dead_logs(*logs, buckets, silent_for))
+        notices = notices.unionByName(dead, allowMissingColumns=True)
+    Outbox(warehouse.spark, outbox).queue(notices, channel, now)
     return verdicts
 
 
@@ -86,7 +97,8 @@ def alert_on_gaps(
 
     Returns the alerts that this run added.
     """
-    series = intraday_series(*warehouse.logs(), Buckets.closed_at(now, LOOKBACK_DAYS))
+    buckets = Buckets.closed_at(now, LOOKBACK_DAYS)
+    series = intraday_series(*warehouse.logs(buckets), buckets)
     alerts = pin(with_notices(alerts_only(threshold_anomalies(series, threshold)), link))
     added = Outbox(warehouse.spark, outbox).queue(alerts, channel, now).select(NOTICE_KEY)
     return added.join(alerts, "message_key").select(*NOTICE_KEY, "ts", "value", "diff", "text")
@@ -101,10 +113,10 @@ def study_forecast(
     """
     _require_one_of(metric, METRICS)
     buckets = Buckets.closed_at(now, STUDY_LOOKBACK_DAYS)
-    series = intraday_series(*warehouse.logs(), buckets).where(F.col("metric") == metric)
+    series = intraday_series(*warehouse.logs(buckets), buckets).where(F.col("metric") == metric)
     fitted = pin(forecast(hold_out(series, held_out)))
 
-    run = f"{_label(buckets)}_{metric}"
+    run = f"{_label(buckets)}_{metric}_held{held_out}"
     save_results(
         output, run, holdout_accuracy=accuracy(fitted), holdout_chart=forecast_chart(fitted)
     )
@@ -119,13 +131,23 @@ def backtest_forecast(warehouse: Warehouse, days: Days, output: str) -> DataFram
     dates = days.dates()
     start, end = dates[0] - timedelta(LOOKBACK_DAYS), dates[-1] + timedelta(1)
     buckets = Buckets(datetime.combine(start, time()), datetime.combine(end, time()))
-    predicted = pin(backtest(intraday_series(*warehouse.logs(), buckets), days))
+    predicted = pin(backtest(intraday_series(*warehouse.logs(buckets), buckets), days))
 
     scores = accuracy(predicted, ["metric", "forecast_date"])
     save_results(output, str(days), backtest_accuracy=scores)
     return predicted.select("metric", "ts", "value", *BAND)
 
 
+def _dead_logs(
+    feed: DataFrame, messages: DataFrame, buckets: Buckets, silent_for: timedelta
+) -> DataFrame:
+    return silent_periods(feed, messages, buckets).where(
+        (F.col("service") != BOTH_SERVICES)
+        & (F.col("start_ts") <= moment(buckets.end - silent_for))
+        & (F.col("end_ts") == moment(buckets.end))
+    )
+
+
 def _require_one_of(name: str, known: Collection[str]) -> None:
     if name not in known:
         raise ValueError(f"{name!r} is not one of {', '.join(known)}")

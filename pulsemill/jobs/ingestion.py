@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.periods import ALL_DAYS, Days
-from pulsemill.scratch import pin
+from pulsemill.scratch import join_side, pin
 from pulsemill.sources.exports import (
     LINE_KEY,
     ExportFormat,
@@ -17,9 +17,7 @@ from pulsemill.sources.exports import (
 )
 from pulsemill.sources.schemas import FEED, MESSAGES, SCHEMAS
 from pulsemill.sources.tables import Table
-from pulsemill.sources.warehouse import Warehouse
-
-COLLECTED, EXPORTED = "collector", "export"
+from pulsemill.sources.warehouse import COLLECTED, EXPORTED, Warehouse
 
 _PROVENANCE = "export_id BIGINT, line_no INT, event_date DATE, origin STRING"
 _QUARANTINE = "service STRING, export_id BIGINT, line_no INT, line STRING, reason STRING"
@@ -32,7 +30,8 @@ _LEDGER = """
 class EventStore:
     """The logs kept by day, with the record of the exports that were added to them.
 
-    The folder is laid out as a ``Warehouse``, so every other job can read from it.
+    The folder is laid out as a ``Warehouse``, so every batch job can read from it. Streams
+    refuse a log with collected rows, whose files are replaced whenever their day is stored anew.
     """
 
     spark: SparkSession
@@ -68,14 +67,14 @@ class EventStore:
         those of their lines that had not been stored yet are added.
         """
         ledger = self.ledger(form)
-        fresh = pin(
-            deliveries.dropDuplicates(["export_id"]).join(ledger.read(), "export_id", "left_anti")
-        )
+        loaded = ledger.read().select("export_id", F.lit(True).alias("loaded"))
+        ids = pin(deliveries.groupBy("export_id").count().join(loaded, "export_id", "left"))
+        fresh = ids.where(F.col("loaded").isNull())
         lowest, highest = fresh.agg(F.min("export_id"), F.max("export_id")).first()
         if lowest is None:
             return
         same_exports = F.col("export_id").between(lowest, highest)
-        lines = pin(parse_exports(fresh, form))
+        lines = pin(parse_exports(_fresh_bodies(deliveries, ids), form))
         events = good_lines(lines).withColumns(
             {"event_date": F.col("event_time").cast("date"), "origin": F.lit(EXPORTED)}
         )
@@ -102,7 +101,26 @@ def load_exports(warehouse: Warehouse, target: str, service: ExportFormat) -> Ev
 
 def check_exports(warehouse: Warehouse, target: str, service: ExportFormat) -> DataFrame:
     """Quarantine the bad lines of a service's exports without loading the good ones."""
-    exports = warehouse.table(service.deliveries).dropDuplicates(["export_id"])
+    refused = bad_lines(parse_exports(warehouse.table(service.deliveries), service), service)
     quarantine = EventStore(warehouse.spark, target).quarantine(service)
-    quarantine.append_missing(bad_lines(parse_exports(exports, service), service), LINE_KEY)
+    quarantine.append_missing(refused.distinct(), LINE_KEY)
     return quarantine.read()
+
+
+def _fresh_bodies(deliveries: DataFrame, ids: DataFrame) -> DataFrame:
+    """One delivery of each export that is not ``loaded``. Only repeated ones are shuffled.
+
+    The others are picked at the scan, by their own ids or by all the rest, whichever are fewer.
+    """
+    fresh, repeated = F.col("loaded").isNull(), F.col("count") > 1
+    plain = fresh & ~repeated
+    singles, others, twice = ids.agg(*map(F.count_if, (plain, ~plain, fresh & repeated))).first()
+
+    def picked(wanted: Column, size: int, how: str = "left_semi") -> DataFrame:
+        keys = join_side(ids.where(wanted).select("export_id"), size)
+        return deliveries.join(keys, "export_id", how)
+
+    once = picked(plain, singles) if singles < others else picked(~plain, others, "left_anti")
+    if not twice:
+        return once
+    return once.union(picked(fresh & repeated, twice).dropDuplicates(["export_id"]))

@@ -30,17 +30,12 @@ def planned_days(plans: DataFrame) -> Days:
     return Days(*plans.agg(F.min("start_date"), last).first())
 
 
-def plan_totals(counts: DataFrame, plans: DataFrame) -> DataFrame:
-    """Sum dated likes and views, a batch or a stream, per plan, side and user."""
+def on_plan_sides(rows: DataFrame, plans: DataFrame) -> DataFrame:
+    """Dated rows, a batch or a stream, once for each plan and side that covers them."""
     sides = sides_of(plans).select(*PLAN, "treated", "exp_group", "start_date", "end_date")
     date = F.col("event_date")
-    return (
-        counts.join(broadcast_if_small(sides), "exp_group")
-        .where(date.between(F.col("start_date"), F.coalesce("end_date", date)))
-        .groupBy(*PLAN, "treated", "user_id")
-        .agg(*totals(["likes", "views"]))
-        .withColumn("ctr", ctr())
-    )
+    covered = date.between(F.col("start_date"), F.coalesce("end_date", date))
+    return rows.join(broadcast_if_small(sides), "exp_group").where(covered)
 
 
 def plan_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
@@ -50,7 +45,8 @@ def plan_units(feed: DataFrame, plans: DataFrame) -> DataFrame:
     shuffles do not grow with the number of plans.
     """
     days = unit_days(feed.where(planned_days(plans).covers()))
-    return plan_totals(days.repartition("user_id"), plans)
+    units = on_plan_sides(days.repartition("user_id"), plans).groupBy(*PLAN, "treated", "user_id")
+    return units.agg(*totals(["likes", "views"])).withColumn("ctr", ctr())
 
 
 def planned_welch_tests(feed: DataFrame, plans: DataFrame) -> DataFrame:

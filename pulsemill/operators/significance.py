@@ -35,6 +35,17 @@ def moments(value: str) -> Column:
     return F.struct(F.count(value).alias("n"), F.avg(value).alias("mean"), variance.alias("var"))
 
 
+def weighted_moments(cells: DataFrame, value: str, units: str, by: Sequence[str]) -> DataFrame:
+    """The ``moments`` per key of a small table in which each value stands for so many ``units``."""
+    number, weight = F.col(value), F.when(F.col(value).isNotNull(), F.col(units))
+    group, n = Window.partitionBy(*by), total(weight)
+    mean = F.sum(weight * number).over(group) / F.sum(weight).over(group)
+    squares = F.sum(weight * (number - F.col("mean")) ** 2)
+    variance = F.try_divide(F.when(F.min(value) == F.max(value), 0.0).otherwise(squares), n - 1)
+    summary = F.struct(n.alias("n"), F.max("mean").alias("mean"), variance.alias("var"))
+    return cells.withColumn("mean", mean).groupBy(*by).agg(summary.alias("moments"))
+
+
 def welch_from_moments(sides: DataFrame, by: Sequence[str]) -> DataFrame:
     """``welch_test`` from one row of ``moments`` for each side of a comparison."""
     side_by_side = [

@@ -33,6 +33,9 @@ class Days:
     def __str__(self) -> str:
         return f"{self.first or ''}..{self.last or ''}"
 
+    def __contains__(self, value: date) -> bool:
+        return (self.first or date.min) <= value <= (self.last or date.max)
+
     def dates(self) -> list[date]:
         """Every day of a range that is closed at both ends."""
         if self.first is None or self.last is None:
@@ -79,9 +82,14 @@ class Buckets:
         """The start of the last bucket."""
         return self.end - self.width
 
+    @property
+    def days(self) -> Days:
+        """The days that hold a bucket."""
+        return Days(self.start and self.start.date(), self.latest.date())
+
     def covers(self) -> Column:
         """True for rows in a bucket. It names the day too, so that day partitions are pruned."""
-        inside = Days(self.start and self.start.date(), self.latest.date()).covers()
+        inside = self.days.covers()
         if self.start:
             inside &= F.col("event_time") >= moment(self.start)
         return inside & (F.col("event_time") < moment(self.end))

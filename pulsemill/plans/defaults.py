@@ -18,6 +18,7 @@ RECENT_BUCKETS = Buckets.closed_at(NOW, LOOKBACK_DAYS)
 # The week in which all arms were treated alike, and the two arms whose split is checked.
 UNTREATED_WEEK = Days(date(2022, 7, 6), date(2022, 7, 12))
 UNTREATED_PAIR = Pair(2, 3)
+UNTREATED_HISTORY = Days(LOGGING_BEGAN.date(), UNTREATED_WEEK.last)
 
 # The week of the two experiments, and their arms.
 EXPERIMENT_WEEK = Days(date(2022, 7, 13), date(2022, 7, 19))

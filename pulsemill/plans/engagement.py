@@ -1,8 +1,14 @@
 """Daily product metrics over the whole history."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.operators import audience, engagement
+from pulsemill.jobs.users import merge_user_registry
+from pulsemill.operators import audience, engagement, lifetimes
+from pulsemill.periods import Days
+from pulsemill.plans.defaults import LOGGING_BEGAN, TODAY, YESTERDAY
+from pulsemill.scratch import new_folder
 from pulsemill.sources.warehouse import Warehouse
 
 
@@ -34,3 +40,17 @@ def audience_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily feed engagement of users who also send messages, beside that of feed-only users."""
     return audience.audience_engagement(*Warehouse(spark, data_dir).logs())
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's new users were active, and had not left, on every later day."""
+    days = Days(LOGGING_BEGAN.date(), YESTERDAY)
+    return lifetimes.cohort_retention(*Warehouse(spark, data_dir).logs(days), days)
+
+
+def user_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's lifetime, merged from three loads: the history, yesterday, and the rest."""
+    warehouse, target = Warehouse(spark, data_dir), new_folder(spark, "users")
+    for day in (YESTERDAY, TODAY):
+        merge_user_registry(warehouse, target, datetime.combine(day, time()))
+    return merge_user_registry(warehouse, target, datetime.max)

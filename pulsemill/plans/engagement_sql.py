@@ -71,3 +71,35 @@ AUDIENCE_ENGAGEMENT = f"""
     WITH {rolling_days(_FEED_WITH_AUDIENCE, "audience")}
     SELECT event_date, audience, dau, mau, likes, views, ctr, views_per_user, stickiness
     FROM days"""
+
+_USER_EVENTS = """
+    user_events AS (
+        SELECT service, user_id, action, event_time::DATE AS day FROM (
+            SELECT 'feed' AS service, user_id, action, event_time FROM feed_actions
+            UNION ALL SELECT 'messages', user_id, NULL, event_time FROM message_actions)
+        WHERE user_id IS NOT NULL)"""
+
+COHORT_RETENTION = f"""
+    WITH {_USER_EVENTS},
+    users AS (
+        SELECT service, min(day) AS cohort_date, max(day) AS last_day, list(DISTINCT day) AS days
+        FROM user_events WHERE day BETWEEN '2022-06-01' AND '2022-07-20' GROUP BY service, user_id),
+    calendar AS (SELECT DATE '2022-06-01' + n::INTEGER AS event_date FROM range(50) AS steps(n))
+    SELECT service, cohort_date, event_date, (event_date - cohort_date)::INTEGER AS day_offset,
+        count(*) AS cohort_size, count(*) FILTER (list_contains(days, event_date)) AS active_users,
+        count(*) FILTER (last_day >= event_date) AS remaining_users,
+        active_users / cohort_size AS retention
+    FROM users JOIN calendar ON event_date >= cohort_date
+    GROUP BY service, cohort_date, event_date"""
+
+USER_REGISTRY_MERGE = f"""
+    WITH {_USER_EVENTS}
+    SELECT user_id, if(min(service) = max(service), min(service) || '_only', 'both') AS audience,
+        min(day) FILTER (service = 'feed') AS first_feed_date,
+        max(day) FILTER (service = 'feed') AS last_feed_date,
+        min(day) FILTER (service = 'messages') AS first_sent_date,
+        max(day) FILTER (service = 'messages') AS last_sent_date,
+        count(DISTINCT day) AS active_days, count(*) FILTER (action = 'view') AS views,
+        count(*) FILTER (action = 'like') AS likes,
+        count(*) FILTER (service = 'messages') AS messages_sent
+    FROM user_events GROUP BY user_id"""

@@ -5,10 +5,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from pulsemill.jobs.experiments import report_ab_test, report_linearized_likes
-from pulsemill.operators import circles, comparisons, registry, units
+from pulsemill.operators import circles, comparisons, planning, registry, units
 from pulsemill.operators.histograms import histogram
 from pulsemill.operators.shapes import by_metric
-from pulsemill.plans.defaults import EXPERIMENT_WEEK, MAIN_PAIR, PAIRS, UNTREATED_WEEK
+from pulsemill.plans.defaults import (
+    EXPERIMENT_WEEK,
+    MAIN_PAIR,
+    PAIRS,
+    UNTREATED_HISTORY,
+    UNTREATED_WEEK,
+)
 from pulsemill.scratch import new_folder, pin
 from pulsemill.sources.schemas import EXPERIMENT_PLANS
 from pulsemill.sources.warehouse import Warehouse
@@ -119,3 +125,9 @@ def planned_split_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Circles of users who write to each other: the units for an experiment on the messenger."""
     return circles.message_circles(Warehouse(spark, data_dir).messages())
+
+
+def experiment_duration_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest change that an experiment of each duration could detect, from the history."""
+    feed = Warehouse(spark, data_dir).feed(UNTREATED_HISTORY)
+    return planning.detectable_effects(feed, UNTREATED_HISTORY, units.arms_of(PAIRS))

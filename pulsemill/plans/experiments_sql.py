@@ -239,3 +239,22 @@ MESSAGE_CIRCLES = """
     SELECT user_id, links, circle_id, count(*) OVER (PARTITION BY circle_id) AS circle_size
     FROM reached
     JOIN (SELECT user_id, count(*) AS links FROM mutual GROUP BY ALL) USING (user_id)"""
+
+EXPERIMENT_DURATION_PLAN = f"""
+    WITH {_ENROLLED},
+    durations AS (SELECT n::INTEGER AS duration_days FROM range(1, 43) AS steps(n)),
+    users AS (
+        SELECT duration_days, user_id, {ACTION_COUNTS} FROM enrolled, durations
+        WHERE exp_group BETWEEN 0 AND 3
+            AND DATE '2022-07-12' - event_date BETWEEN 0 AND duration_days - 1
+        GROUP BY ALL),
+    rated AS (
+        SELECT *, likes / nullif(views, 0) AS ctr,
+            likes - sum(likes) OVER w / nullif(sum(views) OVER w, 0) * views AS linearized_likes
+        FROM users WINDOW w AS (PARTITION BY duration_days))
+    SELECT metric, duration_days, count(value) AS n, var_samp(value) AS variance,
+        2.801585 * sqrt(8 * variance / n) AS mde,
+        100 * mde / nullif(if(metric = 'ctr', avg(value), avg(likes)), 0) AS mde_pct
+    FROM (SELECT *, {_RATIO_METRICS} FROM durations)
+    LEFT JOIN ({_RATIO_VALUES} FROM rated) USING (metric, duration_days)
+    GROUP BY metric, duration_days"""

@@ -36,7 +36,8 @@ def forecast_alert_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest quarter hour of each feed metric in every segment, against its own forecast."""
     key = [*SEGMENT, "metric"]
-    grid = segment_grid(feed_counts(Warehouse(spark, data_dir).feed()), RECENT_BUCKETS)
+    feed = Warehouse(spark, data_dir).feed(RECENT_BUCKETS)
+    grid = segment_grid(feed_counts(feed), RECENT_BUCKETS)
     series = by_metric(grid, [*SEGMENT, "ts"], FEED_METRICS, "bigint")
     verdicts = forecast.verdicts_at(series, RECENT_BUCKETS.latest, key)
     return verdicts.select(*key, "value", *BAND, "coverage", "is_alert")

@@ -15,23 +15,25 @@ from pulsemill.sources.warehouse import Warehouse
 
 def metric_series(spark: SparkSession, data_dir: str, buckets: Buckets) -> DataFrame:
     """The six quarter-hour metrics of a period as one long table."""
-    return intraday.intraday_series(*Warehouse(spark, data_dir).logs(), buckets)
+    return intraday.intraday_series(*Warehouse(spark, data_dir).logs(buckets), buckets)
 
 
 def intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metrics of each closed quarter hour of today and the 14 days before."""
-    return intraday.intraday_metrics(*Warehouse(spark, data_dir).logs(), RECENT_BUCKETS)
+    logs = Warehouse(spark, data_dir).logs(RECENT_BUCKETS)
+    return intraday.intraday_metrics(*logs, RECENT_BUCKETS)
 
 
 def intraday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """``intraday_metrics`` with a row for every quarter hour, so that an outage shows as zeros."""
-    logs = Warehouse(spark, data_dir).logs()
+    logs = Warehouse(spark, data_dir).logs(RECENT_BUCKETS)
     return intraday.intraday_metrics(*logs, RECENT_BUCKETS, fill_gaps=True)
 
 
 def segment_intraday_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same full grid for every os, gender and age."""
-    return intraday.segment_grid(event_counts(*Warehouse(spark, data_dir).logs()), RECENT_BUCKETS)
+    logs = Warehouse(spark, data_dir).logs(RECENT_BUCKETS)
+    return intraday.segment_grid(event_counts(*logs), RECENT_BUCKETS)
 
 
 def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:

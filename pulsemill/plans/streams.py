@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pulsemill.functions.times import HOUR, moment
 from pulsemill.periods import Buckets
-from pulsemill.plans.defaults import CLOSED_BUCKETS, NOW
+from pulsemill.plans.defaults import CLOSED_BUCKETS, LOGGING_BEGAN, NOW
 from pulsemill.scratch import new_folder
 from pulsemill.sources.exports import FEED_FORMAT
 from pulsemill.sources.warehouse import Warehouse
@@ -18,10 +18,10 @@ from pulsemill.streaming.metrics import (
     track_intraday_metrics,
     track_user_activity,
 )
+from pulsemill.streaming.outages import watch_outages
 from pulsemill.streaming.pace import Pace
 
-# For the jobs that take files in any order. Those that close buckets take a backlog whole, since
-# nothing says that the files of an arbitrary folder are dated in order of arrival.
+# A long backlog is read in batches of this size, each of which outlasts a stop.
 IN_STEPS = Pace(files_per_batch=10_000)
 
 
@@ -33,7 +33,8 @@ def stream_intraday_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed metrics of each quarter hour as they were published, an hour after it ended."""
-    published = publish_closed_buckets(Warehouse(spark, data_dir), new_folder(spark, "stream"), NOW)
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    published = publish_closed_buckets(warehouse, folder, NOW, pace=IN_STEPS)
     return _within(published, Buckets.closed_at(NOW - HOUR))
 
 
@@ -50,19 +51,26 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-over-day alerts, each judged at its bucket's end on what had arrived by then."""
-    folder = new_folder(spark, "stream")
-    return _within(watch_gaps(Warehouse(spark, data_dir), folder, f"{folder}/outbox", NOW))
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    return _within(watch_gaps(warehouse, folder, f"{folder}/outbox", NOW, pace=IN_STEPS))
 
 
 def stream_iqr_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter hours in which an operating system left yesterday's quartile band."""
-    return _within(watch_quartiles(Warehouse(spark, data_dir), new_folder(spark, "stream"), NOW))
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    return _within(watch_quartiles(warehouse, folder, NOW, pace=IN_STEPS))
 
 
 def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter hours in which a metric left a forecast band that was refitted for each."""
-    folder = new_folder(spark, "stream")
-    return _within(watch_forecasts(Warehouse(spark, data_dir), folder, f"{folder}/outbox", NOW))
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    return _within(watch_forecasts(warehouse, folder, f"{folder}/outbox", NOW, pace=IN_STEPS))
+
+
+def stream_outage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells in which a log delivered nothing, and how many of their rows came afterwards."""
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    return watch_outages(warehouse, folder, f"{folder}/outbox", LOGGING_BEGAN, NOW, pace=IN_STEPS)
 
 
 def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

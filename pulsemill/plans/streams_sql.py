@@ -49,6 +49,28 @@ STREAM_IQR_ALERTS = f"""
     {quartiles("os, metric")}
     SELECT os, metric, ts, value, q25, q75 FROM quartiles WHERE is_alert = 1"""
 
+STREAM_OUTAGE_NOTICES = f"""
+    WITH events AS (
+        SELECT 'feed' AS service, {QUARTER_HOUR} AS ts, arrived_at FROM feed_actions
+        UNION ALL SELECT 'messages', {QUARTER_HOUR}, arrived_at FROM message_actions),
+    down AS (
+        SELECT service, ts
+        FROM (VALUES ('feed'), ('messages')) AS services(service),
+            range(TIMESTAMP '2022-06-01', TIMESTAMP '2022-07-21 19:00', INTERVAL 15 MINUTE) AS g(ts)
+        EXCEPT SELECT service, ts FROM events
+        WHERE arrived_at >= ts AND arrived_at < ts + INTERVAL 15 MINUTE),
+    numbered AS (
+        SELECT *, epoch(ts) - 900 * row_number() OVER (PARTITION BY service ORDER BY ts) AS run
+        FROM down),
+    runs AS (
+        SELECT service, min(ts) AS start_ts, max(ts) + INTERVAL 15 MINUTE AS stop
+        FROM numbered GROUP BY service, run)
+    SELECT service, start_ts, nullif(stop, TIMESTAMP '2022-07-21 19:00') AS end_ts, (
+        SELECT count(*) FROM events e
+        WHERE e.service = runs.service AND ts >= start_ts AND ts < stop
+            AND arrived_at >= ts + INTERVAL 15 MINUTE) AS recovered_rows
+    FROM runs"""
+
 STREAM_EXPERIMENT_MONITOR = f"""
     WITH {PLAN_UNITS},
     wanted AS (SELECT plan_id FROM experiment_plans),

@@ -56,4 +56,9 @@ def spill(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Pin a join side of narrow rows and count it: broadcast when small, shuffle when not."""
     pinned = pin(rows)
-    return F.broadcast(pinned) if pinned.count() <= BROADCAST_ROWS else pinned.hint("merge")
+    return join_side(pinned, pinned.count())
+
+
+def join_side(rows: DataFrame, size: int) -> DataFrame:
+    """Like ``broadcast_if_small``, for stored rows that have been counted already."""
+    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows.hint("merge")

@@ -1,13 +1,19 @@
 """SQL databases over JDBC. The address and credentials always come from the caller."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
+from datetime import date, timedelta
 from typing import Self
+from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from pulsemill.periods import Days
 from pulsemill.scratch import pin
 from pulsemill.session import runs_in_one_process
+from pulsemill.sources.schemas import SchemaError
 
 SETTINGS_PREFIX = "spark.pulsemill.jdbc."
 LOAD_ATTEMPTS = 3
@@ -65,6 +71,40 @@ class Database:
                 return
         raise RuntimeError(f"{table} holds {stored} rows after a load of {rows.count()}")
 
+    def replace_day(self, rows: DataFrame, table: str, day: date) -> None:
+        """Make these the table's rows of one ``event_date``, and leave its other rows as they are.
+
+        Tasks load a table of their own, from which one transaction swaps the day. So readers never
+        see half a day, and a retry after any stop leaves it loaded once.
+        """
+        spark, staging = rows.sparkSession, f"{table}_{uuid4().hex[:12]}"
+        self.append(rows.limit(0), table)
+        self.replace(rows, staging)
+        try:
+            targets, sources = (self.quoted(spark, name, rows.columns) for name in (table, staging))
+            self._execute(
+                spark,
+                f"DELETE FROM {table} WHERE {targets[rows.columns.index('event_date')]} = '{day}'",
+                f"INSERT INTO {table} ({', '.join(targets)}) "
+                f"SELECT {', '.join(sources)} FROM {staging}",
+            )
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
+    def quoted(self, spark: SparkSession, table: str, columns: Sequence[str]) -> list[str]:
+        """Columns of a table as its database wants them written, whatever their case there."""
+        stored = {name.lower(): name for name in self.read(spark, f"SELECT * FROM {table}").columns}
+        if missing := [name for name in columns if name.lower() not in stored]:
+            raise SchemaError(f"{table}: {', '.join(missing)} is missing")
+        return [self._dialect(spark).quoteIdentifier(stored[name.lower()]) for name in columns]
+
+    def read_parts(self, spark: SparkSession, table: str, conditions: Sequence[str]) -> DataFrame:
+        """The rows of a table that meet any of some disjoint conditions, fetched in parallel."""
+        options = {"fetchsize": "10000", **self._options(table)}
+        url, name = options.pop("url"), options.pop("dbtable")
+        parts = spark.read.jdbc(url, name, predicates=list(conditions), properties=options)
+        return parts.coalesce(self.connections)
+
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query.
 
@@ -76,8 +116,7 @@ class Database:
         whole = reader.load()
         if split_by is None:
             return whole
-        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options["url"])
-        column = dialect.quoteIdentifier(split_by)
+        column = self._dialect(spark).quoteIdentifier(split_by)
         extremes = f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {options['dbtable']}"
         lowest, highest = self.read(spark, extremes).first()
         if lowest is None:
@@ -89,6 +128,38 @@ class Database:
         tuning = {"truncate": True, "numPartitions": self.connections, "batchsize": 10_000}
         rows.write.format("jdbc").options(**tuning | self._options(table)).mode(mode).save()
 
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
+        settings = spark._jvm.PythonUtils.toScalaMap(self._options("unused"))
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement.replace("{db}", self.name))
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _options(self, table: str) -> dict[str, str]:
         named = {"url": self.url, "dbtable": table}
         return {**self.options, **{k: v.replace("{db}", self.name) for k, v in named.items()}}
+
+
+def read_feed(
+    spark: SparkSession, database: Database, table: str, days: Days, arms: Collection[int]
+) -> DataFrame:
+    """The arm, user and action of a table's feed events. The database picks the days and arms.
+
+    Actions are left for Spark to compare, since a database may ignore case or trailing spaces.
+    """
+    time, arm, *_ = database.quoted(spark, table, ["event_time", "exp_group", "user_id", "action"])
+    in_arms = f"{arm} IN ({', '.join(str(int(number)) for number in arms)})"
+    parts = [
+        f"{time} >= '{day} 00:00:00' AND {time} < '{day + timedelta(1)} 00:00:00' AND {in_arms}"
+        for day in days.dates()
+    ]
+    return database.read_parts(spark, table, parts).select("exp_group", "user_id", "action")

@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 
 def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The entries of a folder that Spark would read; none if the folder does not exist."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return
     entries = file_system.listStatusIterator(path)
@@ -24,6 +23,18 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(visible_names(spark, path))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Make an empty file, and its folder, unless it exists."""
+    file_system, path = _locate(spark, file)
+    file_system.createNewFile(path)
+
+
 def own_attempt() -> dict[str, int]:
     """Writer options that keep an append from publishing what a killed one left behind.
 
@@ -31,3 +42,8 @@ def own_attempt() -> dict[str, int]:
     default all writes share one number.
     """
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
+def _locate(spark: SparkSession, name: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

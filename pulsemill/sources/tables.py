@@ -16,7 +16,7 @@ from pulsemill.sources.files import has_data, own_attempt, visible_names
 from pulsemill.sources.schemas import require_columns
 
 BY_DAY = ("event_date",)
-_DAY_FOLDER = "event_date="
+DAY_FOLDER = "event_date="
 _SMALL_WRITE_TASKS = 8
 
 
@@ -48,12 +48,12 @@ class Table:
     def days(self) -> list[date]:
         """The days that a table kept by day holds, from its folder names alone."""
         folders = visible_names(self.spark, self.path)
-        return sorted(date.fromisoformat(name.removeprefix(_DAY_FOLDER)) for name in folders)
+        return sorted(date.fromisoformat(name.removeprefix(DAY_FOLDER)) for name in folders)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days, without even listing the files of the others."""
         held = sorted(set(days).intersection(self.days()))
-        return self._read([f"{self.path}/{_DAY_FOLDER}{day}" for day in held])
+        return self._read([f"{self.path}/{DAY_FOLDER}{day}" for day in held])
 
     def replace_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
@@ -61,6 +61,10 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
         self._write(self._arranged(rows, sort_by), "overwrite", partitionOverwriteMode="dynamic")
 
+    def replace(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
+        """Make the table hold just these rows, even if there are none."""
+        self._write(self._arranged(rows, sort_by), "overwrite", partitionOverwriteMode="static")
+
     def append_missing(
         self, rows: DataFrame, key: Sequence[str], among: Column | None = None
     ) -> DataFrame:
@@ -116,13 +120,12 @@ def save_results(folder: str, run: str, **results: DataFrame) -> None:
     """Store the small result tables of a report or study under their names, sorted, all at once.
 
     Each is partitioned by ``run``, a label made from the job's parameters. Repeating a run replaces
-    its own rows and keeps those of other runs.
+    its own rows, also by none, and keeps those of other runs.
     """
 
     def save(name: str, rows: DataFrame) -> None:
-        labelled = rows.withColumn("run", F.lit(run))
-        table = Table(rows.sparkSession, f"{folder}/{name}", labelled.schema.toDDL(), ("run",))
-        table.replace_partitions(labelled, sort_by=rows.columns)
+        table = Table(rows.sparkSession, f"{folder}/{name}/run={run}", rows.schema.toDDL())
+        table.replace(rows, sort_by=rows.columns)
 
     with ThreadPoolExecutor() as threads:
         writes = [

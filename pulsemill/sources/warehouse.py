@@ -2,23 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.periods import ALL_DAYS, Buckets, Days
-from pulsemill.sources.files import has_data
-from pulsemill.sources.schemas import FEED, MESSAGES, SCHEMAS, require_columns
+from pulsemill.sources.files import any_match, has_data, visible_names
+from pulsemill.sources.schemas import FEED, MESSAGES, SCHEMAS
+from pulsemill.sources.tables import BY_DAY, DAY_FOLDER, Table
+from pulsemill.sources.validation import (
+    check_files,
+    marking_absent_columns,
+    stopping_at_absent_columns,
+)
+
+# The two origins of a stored log's rows. Collected rows are replaced whenever a day is stored anew.
+COLLECTED, EXPORTED = "collector", "export"
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder in which each table is a Parquet file or directory called ``NAME.parquet``.
 
-    Every read is checked against the declared schema, so a job stops before it writes anything if
-    a column is missing or mistyped. The logs come with an ``event_date`` column; where they are
-    stored by day it is the partition column, and a period reads only its own folders. Store large
-    logs that way: Spark does not use Parquet's statistics on zone-less timestamps to skip data.
+    Every file that is read is checked against the declared schema, so a job stops before it writes
+    anything if a column is missing or mistyped. The logs come with an ``event_date`` column; where
+    they are stored by day it is the partition column, and a period lists only its own folders. Store
+    large logs that way: Spark does not use Parquet's statistics on zone-less timestamps to skip data.
     """
 
     spark: SparkSession
@@ -30,15 +39,13 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of a table."""
-        stored, columns = self._checked(name)
-        return stored.select(columns)
+        return self._checked(name, ALL_DAYS).select(StructType.fromDDL(SCHEMAS[name]).names)
 
     def log(self, name: str, period: Days | Buckets = ALL_DAYS) -> DataFrame:
         """The rows of an event log in a period."""
-        stored, columns = self._checked(name)
-        if ("event_date", "date") not in stored.dtypes:
-            stored = _with_event_date(stored)
-        return stored.select(*columns, "event_date").where(period.covers())
+        stored = self._checked(name, period if isinstance(period, Days) else period.days)
+        dated = stored if "event_date" in stored.columns else _with_event_date(stored)
+        return dated.where(period.covers())
 
     def feed(self, period: Days | Buckets = ALL_DAYS) -> DataFrame:
         """Views and likes in a period."""
@@ -52,23 +59,51 @@ class Warehouse:
         """The feed and the messages, in that order."""
         return self.feed(period), self.messages(period)
 
+    def landed(self, name: str) -> DataFrame | None:
+        """What a stream of the table would find now, with ``landed_at``; None if there is no file."""
+        if not has_data(self.spark, self.path(name)):
+            return None
+        reader = self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        return reader.parquet(self.path(name)).select("*", _landed_at())
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of the files that land in it, oldest first. It may still be empty."""
-        if has_data(self.spark, self.path(name)):
-            self._checked(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+        """A table as a stream of the files that land in it, in the order of their ``landed_at``.
+
+        It may still be empty, and files may only ever be added to it. Those that have landed are
+        checked now; a later one stops its batch if it lacks or mistypes a column that is used.
+        """
+        if any_match(self.spark, f"{self.path(name)}/{DAY_FOLDER}*/origin={COLLECTED}"):
+            raise ValueError(
+                f"The days of {self.path(name)} get replaced, and a stream would count them again. "
+                "Stream from the folder in which the collector's files land."
+            )
+        declared, landed = StructType.fromDDL(SCHEMAS[name]), self.landed(name)
+        if landed is not None:
+            check_files(self.spark, landed.inputFiles(), declared)
+        reader = self.spark.readStream.schema(marking_absent_columns(declared))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path must be a directory; a pattern may match a single file as well.
-        rows = reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        rows = reader.parquet(f"{self.folder}/{{{name}}}.parquet", recursiveFileLookup=True)
+        rows = rows.select(*stopping_at_absent_columns(rows), _landed_at())
         return _with_event_date(rows) if name in (FEED, MESSAGES) else rows
 
-    def _checked(self, name: str) -> tuple[DataFrame, list[str]]:
-        declared = StructType.fromDDL(SCHEMAS[name])
-        stored = self.spark.read.parquet(self.path(name))
-        require_columns(stored.schema, declared, self.path(name))
-        return stored, declared.names
+    def _checked(self, name: str, days: Days) -> DataFrame:
+        path, declared = self.path(name), StructType.fromDDL(SCHEMAS[name])
+        if next(visible_names(self.spark, path), "").startswith(DAY_FOLDER):
+            declared = StructType([field for field in declared if field.name not in BY_DAY])
+            table = Table(self.spark, path, f"{declared.toDDL()}, event_date DATE", BY_DAY)
+            stored = table.read_days([day for day in table.days() if day in days])
+        else:
+            stored = self.spark.read.schema(declared).parquet(path).select(declared.names)
+        check_files(self.spark, stored.inputFiles(), declared)
+        return stored
 
 
 def _with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", F.col("event_time").cast("date"))
+
+
+def _landed_at() -> Column:
+    """When a row's file was written, in milliseconds."""
+    return F.unix_millis("_metadata.file_modification_time").alias("landed_at")

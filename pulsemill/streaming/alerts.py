@@ -3,7 +3,7 @@
 ``now`` is a heartbeat: it closes the buckets up to that time even if no later row has come.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,12 @@ from pulsemill.operators.intraday import METRICS, in_both_logs, metrics_per
 from pulsemill.operators.shapes import by_metric
 from pulsemill.periods import days_of
 from pulsemill.scratch import pin
+from pulsemill.sources.journal import Journal
 from pulsemill.sources.outbox import ALERTS_CHANNEL, Outbox
 from pulsemill.sources.schemas import FEED, MESSAGES
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
-from pulsemill.streaming.journal import Journal
 from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
 
 _GAP_ALERTS = "metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, day_ago_value DOUBLE, diff DOUBLE"
@@ -38,7 +38,10 @@ _QUARTILE_ALERTS = """
     os STRING, metric STRING, ts TIMESTAMP_NTZ, value BIGINT, q25 DOUBLE, q75 DOUBLE"""
 _FORECAST_ALERTS = """
     metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, diff DOUBLE,
-    yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, error_pct DOUBLE"""
+    yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, error_pct DOUBLE, training_points BIGINT"""
+# A bucket is counted again at the start of these days after its own. Hardly a row is later.
+_RECOUNT_DAYS = (1, 6)
+_THREE_DAYS_OF_BUCKETS = 3 * DAY // QUARTER_HOUR
 
 
 def watch_gaps(
@@ -58,16 +61,15 @@ def watch_gaps(
     state holds about a day.
     """
     table = Table(warehouse.spark, f"{folder}/gap_alerts", _GAP_ALERTS)
-    clock = ArrivalClock(warehouse.spark, folder, pace)
-    logs = pace.streams(warehouse, FEED, MESSAGES)
+    clock = ArrivalClock(warehouse, folder, pace, FEED, MESSAGES)
     baseline, ts, value = F.col("baseline"), F.col("ts"), F.col("value")
     rows = (
-        event_counts(*logs)
+        event_counts(*clock.logs)
         .withColumn("ts", bucket_start())
         .withColumn("baseline", F.explode(F.lit([False, True])))
         .withColumn("ts", F.when(baseline, ts + DAY).otherwise(ts))
     )
-    readings = metrics_per(clock.in_time(rows, _bucket_end(), logs), [CLOSES_AT, "ts", "baseline"])
+    readings = metrics_per(clock.in_time(rows, _bucket_end()), [CLOSES_AT, "ts", "baseline"])
 
     def detect(closed: DataFrame, _batch_id: int) -> None:
         alerts = pin(
@@ -99,9 +101,8 @@ def watch_quartiles(
     compared with like. Returns all alerts so far.
     """
     table = Table(warehouse.spark, f"{folder}/quartile_alerts", _QUARTILE_ALERTS)
-    clock = ArrivalClock(warehouse.spark, folder, pace)
-    logs = pace.streams(warehouse, FEED)
-    rows = clock.in_time(feed_counts(*logs).withColumn("ts", bucket_start()), _bucket_end(), logs)
+    clock = ArrivalClock(warehouse, folder, pace, FEED)
+    rows = clock.in_time(feed_counts(*clock.logs).withColumn("ts", bucket_start()), _bucket_end())
     key, metrics = ["event_date", "os", "ts"], ["likes", "views"]
     points = by_metric(rows.groupBy(CLOSES_AT, *key).agg(*totals(metrics)), key, metrics, "bigint")
 
@@ -124,26 +125,32 @@ def watch_forecasts(
     channel: str = ALERTS_CHANNEL,
     link: str | None = None,
     interval: float = INTERVAL,
+    min_training_points: int = _THREE_DAYS_OF_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Queue an alert when a metric leaves a forecast band refitted on the two weeks before it.
 
-    The history is each bucket as it stood when it ended, like the value being tested. Buckets
-    before ``since`` only build that history. Returns all alerts so far.
+    The history is recounted with its late rows when each day ends, and again five days later. An
+    alert gives its number of ``training_points``, and none is raised on fewer than the minimum.
+    Buckets before ``since`` only build the history. Returns all alerts so far.
     """
     table = Table(warehouse.spark, f"{folder}/forecast_alerts", _FORECAST_ALERTS)
-    clock = ArrivalClock(warehouse.spark, folder, pace)
-    logs = pace.streams(warehouse, FEED, MESSAGES)
-    rows = clock.in_time(event_counts(*logs).withColumn("ts", bucket_start()), _bucket_end(), logs)
-    buckets = metrics_per(rows, [CLOSES_AT, "event_date", "ts"]).where(in_both_logs())
-    points = by_metric(buckets, ["event_date", "ts"], METRICS)
-    wanted = F.col("due") & (F.col("ts") >= moment(since or datetime.min))
+    clock = ArrivalClock(warehouse, folder, pace, FEED, MESSAGES)
+    age = F.col("age_days")
+    rows = event_counts(*clock.logs).withColumn("ts", bucket_start())
+    rows = rows.withColumn("age_days", F.explode(F.lit([0, *_RECOUNT_DAYS])))
+    midnight = F.date_add("event_date", age).cast("timestamp_ntz")
+    counted = clock.in_time(rows, F.greatest(_bucket_end(), midnight))
+    key = ["event_date", "ts", "age_days"]
+    points = by_metric(metrics_per(counted, [CLOSES_AT, *key]).where(in_both_logs()), key, METRICS)
+    wanted = F.col("due") & (age == 0) & (F.col("ts") >= moment(since or datetime.min))
 
     def detect(closed: DataFrame, batch_id: int) -> None:
         series = _with_history(closed, f"{folder}/history", batch_id, LOOKBACK_DAYS)
         if series is not None:
             scored = one_step_anomalies(series.withColumn("held_out", wanted), interval)
-            _announce(pin(alerts_only(scored)), table, outbox, channel, link)
+            alerts = alerts_only(scored).where(F.col("training_points") >= min_training_points)
+            _announce(pin(alerts), table, outbox, channel, link)
 
     clock.run({"forecast_alerts": each_batch(points, detect)}, now)
     return table.read()
@@ -158,12 +165,12 @@ def _with_history(
 ) -> DataFrame | None:
     """Store newly closed points, if any, and return them as ``due`` among the days before."""
     closed = pin(closed)
-    days = days_of(closed)
+    journal = Journal(closed.sparkSession, path, closed.schema.toDDL())
+    journal.record(closed, batch_id)
+    days = {day - timedelta(back) for day in days_of(closed) for back in range(lookback_days + 1)}
     if not days:
         return None
-    journal = Journal(path, closed, batch_id)
-    journal.record()
-    history = journal.earlier(days, before=lookback_days).withColumn("due", F.lit(False))
+    history = journal.through(batch_id - 1, days).withColumn("due", F.lit(False))
     return history.unionByName(closed.withColumn("due", F.lit(True)))
 
 

@@ -4,7 +4,7 @@ A watermark on event time cannot be trusted: one device whose clock runs three d
 close three days of buckets. Arrival times come from the collector, so they drive the watermark.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -12,66 +12,79 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulsemill.functions.times import epoch_seconds, moment, seconds
+from pulsemill.functions.times import instant, moment, seconds
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.backlog import Backlog
+from pulsemill.streaming.pace import Pace
 
 CLOSES_AT = "closes_at"
 
 
 class ArrivalClock:
-    """The latest arrival of the slowest log, or the latest heartbeat if that is later.
+    """The latest arrival of the slowest of some ``logs``, or the latest heartbeat if that is later.
 
-    Files are expected in order of arrival, give or take the pace's ``disorder``. A heartbeat says
+    Files that have landed when the job starts may be in any order, since the clock never passes an
+    arrival that is still unread among them. Later files must land in order of arrival, give or take
+    the pace's ``disorder``; one that brings rows for a closed bucket fails the job. A heartbeat says
     that everything which arrived before it has landed; it keeps time moving while a log is silent.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, pace: Pace):
-        self.spark, self.folder, self.pace = spark, folder, pace
-        self.heartbeats = Table(spark, f"{folder}/heartbeats", "arrived_at TIMESTAMP_NTZ")
+    def __init__(self, warehouse: Warehouse, folder: str, pace: Pace, *names: str):
+        self.spark, self.folder, self.pace = warehouse.spark, folder, pace
+        self.logs = pace.streams(warehouse, *names)
+        self.backlog = Backlog(warehouse, names, f"{folder}/backlogs", pace.files_per_batch)
+        self.heartbeats = _heartbeats(self.spark, folder)
 
-    def beat(self, now: datetime) -> None:
-        """Move the clock on to ``now``. This works from outside while the stream runs."""
-        self.heartbeats.append(self.spark.range(0, 1, 1, 1).select(moment(now).alias("arrived_at")))
-
-    def in_time(self, rows: DataFrame, deadline: Column, logs: Sequence[DataFrame]) -> DataFrame:
+    def in_time(self, rows: DataFrame, deadline: Column) -> DataFrame:
         """The rows that arrived before their deadline, which becomes the column ``closes_at``.
 
         An aggregation grouped by that column finishes a group, and drops its state, once the clock
         reaches it. Spark's watermark is the least of a query's branches, so each log adds a branch
         whose deadline is the arrival itself: it holds the watermark back and passes no row on.
         """
-        table = self.heartbeats
-        beats = self.spark.readStream.schema(table.schema).parquet(f"{table.path}/*.parquet")
-        arrival = _instant(F.col("arrived_at"))
-        beats = beats.withColumn(CLOSES_AT, arrival)
-        branches = [
-            rows.withColumn(CLOSES_AT, _instant(deadline)),
-            *(log.select("arrived_at", arrival.alias(CLOSES_AT)) for log in logs),
-        ]
+        arrival = instant(F.col("arrived_at"))
+        beats = self._beats().withColumn(CLOSES_AT, arrival)
+        branches = [rows.withColumn(CLOSES_AT, instant(deadline))]
+        for log, first_unread in zip(self.logs, self.backlog.first_unread_arrivals()):
+            reached = F.least(arrival, instant(first_unread))
+            branches.append(log.select("arrived_at", reached.alias(CLOSES_AT)))
         delay = f"{seconds(self.pace.disorder)} seconds"
         timed = [_union(branch, beats).withWatermark(CLOSES_AT, delay) for branch in branches]
         return reduce(_union, timed).where(arrival < F.col(CLOSES_AT))
 
     def run(self, sinks: Mapping[str, DataStreamWriter], now: datetime | None = None) -> None:
         """Run the sinks and, given ``now``, close everything that is due by then."""
+        if self.backlog:
+            self.pace.until_caught_up().run(self.spark, self.folder, sinks)
+            held_back = self.heartbeats.read().unionByName(self.backlog.clock_at_end())
+            self.heartbeats.append(held_back.agg(F.max("arrived_at").alias("arrived_at")).dropna())
+            self.backlog.mark_done()
         if now is not None:
-            if self.pace.files_per_batch:
-                # A heartbeat would overtake a backlog that is read a few files at a time.
-                self.pace.until_caught_up().run(self.spark, self.folder, sinks)
-            self.beat(now)
+            _beat(self.heartbeats, now)
         self.pace.run(self.spark, self.folder, sinks)
 
+    def _beats(self) -> DataFrame:
+        """Heartbeats sent so far would overtake a backlog, so they count only once it is read."""
+        table = self.heartbeats
+        beats = self.spark.readStream.schema(table.schema).parquet(f"{table.path}/*.parquet")
+        if not self.backlog:
+            return beats
+        sent = [file.rpartition("/")[2] for file in table.read().inputFiles()]
+        return beats.where(~F.col("_metadata.file_name").isin(sent)).select("arrived_at")
+
 
 def send_heartbeat(warehouse: Warehouse, folder: str, now: datetime) -> None:
     """Tell the stream in ``folder`` that everything which arrived before ``now`` has landed."""
-    ArrivalClock(warehouse.spark, folder, CATCH_UP).beat(now)
+    _beat(_heartbeats(warehouse.spark, folder), now)
+
+
+def _heartbeats(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/heartbeats", "arrived_at TIMESTAMP_NTZ")
 
 
-def _instant(timestamp: Column) -> Column:
-    """Watermarks need a zoned timestamp; this one does not depend on the session's zone."""
-    return F.timestamp_seconds(epoch_seconds(timestamp))
+def _beat(heartbeats: Table, now: datetime) -> None:
+    heartbeats.append(heartbeats.spark.range(0, 1, 1, 1).select(moment(now).alias("arrived_at")))
 
 
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:

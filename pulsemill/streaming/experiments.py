@@ -3,26 +3,36 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.functions.measures import ctr, total, totals
 from pulsemill.operators.events import feed_counts
-from pulsemill.operators.registry import PLAN, plan_totals
-from pulsemill.operators.significance import WELCH_COLUMNS_WITH_MEANS, for_every, welch_test
+from pulsemill.operators.registry import PLAN, on_plan_sides
+from pulsemill.operators.significance import (
+    WELCH_COLUMNS_WITH_MEANS,
+    for_every,
+    weighted_moments,
+    welch_from_moments,
+)
 from pulsemill.operators.units import enrolled
 from pulsemill.scratch import pin
+from pulsemill.sources.journal import Journal
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
+from pulsemill.streaming.pace import CATCH_UP, Pace
 
 _RESULTS = """
     plan_id BIGINT, n_control BIGINT, n_treatment BIGINT, mean_control DOUBLE,
     mean_treatment DOUBLE, t DOUBLE, df DOUBLE, p_value DOUBLE, edition STRING"""
+_CELLS = "plan_id BIGINT, treated BOOLEAN, likes BIGINT, views BIGINT, units BIGINT"
+_SIDE, _COUNTERS = [*PLAN, "treated"], ["likes", "views"]
 
 
 def monitor_experiments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep Welch's test on user CTR current for every plan, counting rows however late they are.
 
-    The state is two counters per plan and unit. After a batch each task reduces its share of them
-    to means and variances, so earlier events are neither read nor shuffled again.
+    The state is two counters per plan and unit. Beside it, each side's units are counted by their
+    likes and views. A batch moves just its own units from their old count to their new one, and the
+    tests follow exactly from that small table, so other units are never read.
 
     The plans are read at the start. A changed set of plans is a new ``edition``, which reads the
     log from its beginning, since a new plan may reach into the past.
@@ -30,12 +40,32 @@ def monitor_experiments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
     plans = pin(warehouse.table(EXPERIMENT_PLANS).drop("title"))
     (edition,) = plans.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*plans.columns))))).first()
     table = Table(warehouse.spark, f"{folder}/experiment_results", _RESULTS, ("edition",))
+    cells = Journal(warehouse.spark, f"{folder}/editions/{edition}/cells", _CELLS, _add_up)
     (feed,) = pace.streams(warehouse, FEED)
-    units = plan_totals(feed_counts(enrolled(feed)), plans)
+    added = on_plan_sides(feed_counts(enrolled(feed)), plans).select(*_SIDE, "user_id", *_COUNTERS)
+    so_far = added.groupBy(*_SIDE, "user_id").agg(*totals(_COUNTERS))
+    updates = so_far.withColumn("so_far", F.lit(True)).union(added.withColumn("so_far", F.lit(False)))
 
-    def refresh(all_units: DataFrame, _batch_id: int) -> None:
-        results = for_every(plans.select(PLAN), pin(welch_test(all_units, "ctr", PLAN)))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        cells.record(_moves(batch), batch_id)
+        counted = _add_up(cells.through(batch_id)).withColumn("ctr", ctr())
+        tests = welch_from_moments(weighted_moments(counted, "ctr", "units", _SIDE), PLAN)
+        results = for_every(plans.select(PLAN), tests)
         table.replace_partitions(results.withColumn("edition", F.lit(edition)))
 
-    pace.run(warehouse.spark, folder, {f"units-{edition}": each_batch(units, refresh, "complete")})
+    pace.run_updates(updates, refresh, f"{folder}/editions/{edition}")
     return table.read().where(F.col("edition") == edition).select(*PLAN, *WELCH_COLUMNS_WITH_MEANS)
+
+
+def _moves(batch: DataFrame) -> DataFrame:
+    """Each touched unit leaves the cell of its counters less this batch, and enters its new one."""
+    so_far = F.col("so_far")
+    new = [total(name, so_far).alias(name) for name in _COUNTERS]
+    old = [(total(name, so_far) - total(name, ~so_far)).alias(name) for name in _COUNTERS]
+    moves = [F.struct(*cell, F.lit(sign).alias("units")) for cell, sign in ((new, 1), (old, -1))]
+    units = batch.groupBy(*_SIDE, "user_id").agg(F.array(*moves).alias("moves"))
+    return _add_up(units.select(*_SIDE, F.inline("moves")).where(F.col("views") > 0))
+
+
+def _add_up(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_SIDE, *_COUNTERS).agg(*totals(["units"])).where(F.col("units") != 0)

@@ -17,7 +17,7 @@ def follow_exports(
     and this stream can take turns. Returns the ledger.
     """
     store = EventStore(warehouse.spark, target)
-    (deliveries,) = pace.streams(warehouse, service.deliveries)
+    deliveries = warehouse.stream(service.deliveries, pace.files_per_batch).drop("landed_at")
     sink = each_batch(deliveries, lambda batch, _: store.add_exports(batch, service))
     pace.run(warehouse.spark, target, {service.deliveries: sink})
     return store.ledger(service).read()

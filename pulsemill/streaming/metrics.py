@@ -1,29 +1,31 @@
 """Tables of metrics that stay current as events stream in.
 
-In the jobs that take ``max_lateness``, every row counts however late it is, and the state grows
-with the history. Setting it bounds the state; rows later than that are left to a batch backfill.
+In the ``track_`` jobs every row counts, however late it is and in whatever order files land. State
+is kept for ``keep_state`` after a period ends, which must stay the same for one folder; later rows
+are checked against the ids stored for their own day.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import ctr, percent, signed_in, total
+from pulsemill.functions.measures import ctr, percent, signed_in
 from pulsemill.functions.times import DAY, HOUR, QUARTER_HOUR, bucket_start
 from pulsemill.operators.activity import MEASURES, addressed
-from pulsemill.operators.engagement import MONTH_DAYS, rolling_users
 from pulsemill.operators.events import COUNTS, event_counts, feed_counts
 from pulsemill.operators.intraday import USER_COUNTS, in_both_logs, metrics_per
 from pulsemill.periods import days_of
-from pulsemill.scratch import broadcast_if_small, pin
+from pulsemill.scratch import pin
+from pulsemill.sources.journal import Head, Journal
 from pulsemill.sources.schemas import FEED, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
 from pulsemill.sources.warehouse import Warehouse
+from pulsemill.streaming.calendars import add_up_days, calendar_updates, daily_changes
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
-from pulsemill.streaming.journal import Journal
-from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
+from pulsemill.streaming.memory import KEEP_STATE, Memory
+from pulsemill.streaming.pace import CATCH_UP, Pace
 from pulsemill.streaming.tally import Tally
 
 _FEED_BUCKETS = """
@@ -33,10 +35,15 @@ _DAYS = """
     event_date DATE, dau BIGINT, mau BIGINT, likes BIGINT, views BIGINT,
     ctr DOUBLE, stickiness DOUBLE"""
 _USER_DAYS = ", ".join(["event_date DATE", *(f"{n} BIGINT" for n in ("user_id", *MEASURES))])
+_USER_TALLY = Tally(
+    ("event_date", "user_id"),
+    ("views", "likes", "messages_received", "messages_sent"),
+    ("users_received", "users_sent"),
+)
 
 
 def track_intraday_metrics(
-    warehouse: Warehouse, folder: str, max_lateness: timedelta | None = None, pace: Pace = CATCH_UP
+    warehouse: Warehouse, folder: str, keep_state: timedelta = KEEP_STATE, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the six metrics of every quarter hour with rows in both logs, the open one included."""
     table = Table(warehouse.spark, f"{folder}/intraday_metrics", _BUCKETS, BY_DAY)
@@ -46,51 +53,41 @@ def track_intraday_metrics(
     rows = event_counts(*logs).withColumns({"ts": bucket_start(), **users})
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        buckets = tally.settle(tally.changes(updates), f"{folder}/changes", batch_id)
+        changes = tally.changes(updates, f"{folder}/ids", batch_id)
+        buckets = _settled_days(changes, tally.add_up, f"{folder}/changes", batch_id)
         table.replace_partitions(buckets.where(in_both_logs()).withColumn("ctr", ctr()))
 
-    rows = _expiring(rows, F.col("ts") + QUARTER_HOUR, max_lateness, logs, folder, pace)
-    _run_updates(tally.updates(rows), upsert, folder, pace)
+    memory = Memory(F.col("ts") + QUARTER_HOUR, keep_state)
+    pace.run_updates(tally.updates(rows, memory), upsert, folder)
     return table.read().drop("event_date")
 
 
 def track_daily_kpis(
-    warehouse: Warehouse, folder: str, max_lateness: timedelta | None = None, pace: Pace = CATCH_UP
+    warehouse: Warehouse, folder: str, keep_state: timedelta = KEEP_STATE, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each day's feed users, CTR and exact 30-day stickiness, today's included."""
     table = Table(warehouse.spark, f"{folder}/daily_kpis", _DAYS, BY_DAY)
-    tally = Tally(BY_DAY, ("likes", "views"), ("dau",))
-    logs = pace.streams(warehouse, FEED)
-    rows = feed_counts(*logs).withColumn("dau", F.col("user_id"))
+    counts = feed_counts(*pace.streams(warehouse, FEED))
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        updates = pin(updates)
-        first_seen = updates.select("event_date", F.col("dau").alias("user_id")).where(signed_in())
-        visits = Journal(f"{folder}/visits", first_seen, batch_id, large=True)
-        visits.record()
-        gains = _monthly_gains(visits)
-        changes = tally.changes(updates).unionByName(gains, allowMissingColumns=True)
-        days = tally.settle(changes, f"{folder}/changes", batch_id).dropna(subset=["views"])
+        changes = daily_changes(updates, f"{folder}/calendars", batch_id)
+        days = _settled_days(changes, add_up_days, f"{folder}/changes", batch_id)
         rates = {"ctr": ctr(), "stickiness": percent("dau", "mau")}
-        table.replace_partitions(days.withColumns(rates))
+        table.replace_partitions(days.dropna(subset=["views"]).withColumns(rates))
 
-    rows = _expiring(rows, _end_of_day(), max_lateness, logs, folder, pace)
-    _run_updates(tally.updates(rows), upsert, folder, pace)
+    pace.run_updates(calendar_updates(counts, keep_state), upsert, folder)
     return table.read()
 
 
 def track_user_activity(
-    warehouse: Warehouse, folder: str, max_lateness: timedelta | None = None, pace: Pace = CATCH_UP
+    warehouse: Warehouse, folder: str, keep_state: timedelta = KEEP_STATE, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the six daily measures of everyone who used the feed, sent a message or received one."""
-    table = Table(warehouse.spark, f"{folder}/user_activity", _USER_DAYS, BY_DAY, large=True)
-    tally = Tally(
-        ("event_date", "user_id"),
-        ("views", "likes", "messages_sent", "messages_received"),
-        ("users_sent", "users_received"),
-        large=True,
-    )
-    feed, messages = logs = pace.streams(warehouse, FEED, MESSAGES)
+    """Keep the six daily measures of everyone who used the feed, sent a message or received one.
+
+    A batch writes only the user-days that it changes. Read them with ``user_activity_table``.
+    """
+    table = user_activity_table(warehouse.spark, folder)
+    feed, messages = pace.streams(warehouse, FEED, MESSAGES)
     one, none = F.lit(1), F.lit(None)
     sides = F.stack(
         F.lit(2),
@@ -98,18 +95,23 @@ def track_user_activity(
         *("receiver_id", none, none, one, "user_id"),
     ).alias("user_id", "messages_sent", "users_sent", "messages_received", "users_received")
     rows = feed_counts(feed.where(signed_in())).unionByName(
-        addressed(messages).select("event_date", "arrived_at", sides), allowMissingColumns=True
+        addressed(messages).select("event_date", sides), allowMissingColumns=True
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        user_days = tally.settle(tally.changes(updates), f"{folder}/changes", batch_id)
-        table.replace_partitions(user_days)
+        table.record(_USER_TALLY.changes(updates, f"{folder}/contacts", batch_id), batch_id)
+        table.publish(Head(batch_id))
 
-    rows = _expiring(rows, _end_of_day(), max_lateness, logs, folder, pace)
-    _run_updates(tally.updates(rows), upsert, folder, pace)
+    memory = Memory(F.col("event_date").cast("timestamp_ntz") + DAY, keep_state)
+    pace.run_updates(_USER_TALLY.updates(rows, memory), upsert, folder)
     return table.read()
 
 
+def user_activity_table(spark: SparkSession, folder: str) -> Journal:
+    """The table that ``track_user_activity`` keeps in ``folder``."""
+    return Journal(spark, f"{folder}/user_activity", _USER_DAYS, _USER_TALLY.add_up, large=True)
+
+
 def publish_closed_buckets(
     warehouse: Warehouse,
     folder: str,
@@ -122,12 +124,11 @@ def publish_closed_buckets(
     Rows that arrive later go to the ``too_late`` table, for a backfill.
     """
     table = Table(warehouse.spark, f"{folder}/closed_buckets", _FEED_BUCKETS, BY_DAY)
-    clock = ArrivalClock(warehouse.spark, folder, pace)
-    (feed,) = logs = pace.streams(warehouse, FEED)
-    rows = feed.withColumn("ts", bucket_start())
+    clock = ArrivalClock(warehouse, folder, pace, FEED)
+    rows = clock.logs[0].drop("landed_at").withColumn("ts", bucket_start())
     deadline = F.col("ts") + (QUARTER_HOUR + grace)
 
-    accepted = clock.in_time(feed_counts(rows), deadline, logs)
+    accepted = clock.in_time(feed_counts(rows), deadline)
     closed = metrics_per(accepted, [CLOSES_AT, "event_date", "ts"]).select(table.columns)
     published = closed.repartition(*BY_DAY).writeStream.partitionBy(*BY_DAY)
     set_aside = rows.where(F.col("arrived_at") >= deadline).writeStream
@@ -139,40 +140,11 @@ def publish_closed_buckets(
     return table.read().drop("event_date")
 
 
-def _monthly_gains(visits: Journal) -> DataFrame:
-    """What a batch's new user-days add to each day's ``mau``.
-
-    Only the calendars of those users matter, and only within a month of the new days.
-    """
-    new, reach = visits.rows, MONTH_DAYS - 1
-    known = visits.earlier(days_of(new), reach, reach).join(
-        broadcast_if_small(new.select("user_id").distinct()), "user_id", "left_semi"
-    )
-    before_and_after = known.withColumn("sign", F.explode(F.lit([-1, 1])))
-    calendars = before_and_after.unionByName(new.withColumn("sign", F.lit(1)))
-    gains = rolling_users(calendars, ["sign"]).groupBy("event_date")
-    return gains.agg(total(F.col("sign") * F.col("mau")).alias("mau")).where(F.col("mau") > 0)
-
-
-def _end_of_day() -> Column:
-    return F.col("event_date").cast("timestamp_ntz") + DAY
-
-
-def _expiring(
-    rows: DataFrame,
-    period_end: Column,
-    max_lateness: timedelta | None,
-    logs: Sequence[DataFrame],
-    folder: str,
-    pace: Pace,
+def _settled_days(
+    changes: DataFrame, add_up: Callable[[DataFrame], DataFrame], path: str, batch_id: int
 ) -> DataFrame:
-    if max_lateness is None:
-        return rows
-    clock = ArrivalClock(rows.sparkSession, folder, pace)
-    return clock.in_time(rows, period_end + max_lateness, logs)
-
-
-def _run_updates(
-    updates: DataFrame, upsert: Callable[[DataFrame, int], None], folder: str, pace: Pace
-) -> None:
-    pace.run(updates.sparkSession, folder, {"updates": each_batch(updates, upsert, "update")})
+    """Journal a batch's changes, a few rows a day, and return the totals of the days they touch."""
+    changes = pin(changes)
+    journal = Journal(changes.sparkSession, path, changes.schema.toDDL(), add_up)
+    journal.record(changes, batch_id)
+    return add_up(journal.through(batch_id, days_of(changes)))

@@ -1,6 +1,5 @@
 """Starting streams, either to work off what has landed or to run on."""
 
-import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -14,8 +13,6 @@ from pulsemill.functions.times import seconds
 from pulsemill.session import runs_in_one_process, using_settings
 from pulsemill.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 _STATE = "spark.sql.streaming.stateStore"
 # State is kept per user, so it belongs on disk rather than on the heap. The session may differ.
 _PREFERRED = {
@@ -25,22 +22,24 @@ _PREFERRED = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Closing buckets by arrival time depends on these, which are Spark's defaults.
-_REQUIRED = {
-    "spark.sql.streaming.multipleWatermarkPolicy": "min",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
-}
-_POLL_SECONDS = 15
+# Every stream here relies on this default of Spark's.
+_REQUIRED = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+_BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
+_POLL_SECONDS = 10
 _starting = threading.Lock()
 
 
+class MissedRowsError(RuntimeError):
+    """A file landed so far out of order that some of its rows found their buckets closed."""
+
+
 @dataclass(frozen=True)
 class Pace:
     """How a stream is cut into batches.
 
     With ``every``, a batch starts at that interval until the job is stopped. Without, the job works
     off the files that have landed and returns. ``files_per_batch`` bounds a batch in a backlog.
-    ``disorder`` is how far files may land out of arrival order; buckets close that much later.
+    ``disorder`` is how far new files may land out of arrival order; buckets close that much later.
     """
 
     every: timedelta | None = None
@@ -55,15 +54,32 @@ class Pace:
         """The named tables as streams at this pace."""
         return [warehouse.stream(name, self.files_per_batch) for name in names]
 
-    def run(self, spark: SparkSession, folder: str, sinks: Mapping[str, DataStreamWriter]) -> None:
-        """Run the named sinks side by side. If one fails, stop the others and raise its error."""
+    def run_updates(
+        self, updates: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
+    ) -> None:
+        """Pass each batch of a stream in update mode, and its number, to ``handle``."""
+        sinks = {"updates": each_batch(updates, handle, "update")}
+        self.run(updates.sparkSession, folder, sinks, closing=False)
+
+    def run(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sinks: Mapping[str, DataStreamWriter],
+        closing: bool = True,
+    ) -> None:
+        """Run the named sinks side by side. If one fails, stop the others and raise its error.
+
+        Sinks that are ``closing`` buckets also get a batch when only the watermark has moved.
+        """
+        settings = _stream_settings(spark) | {_BATCHES_WITHOUT_DATA: str(closing).lower()}
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": f"{seconds(self.every)} seconds"}
         queries = []
         try:
             # A stream copies the session's settings as it starts, so they are needed no longer.
-            with _starting, using_settings(spark, _stream_settings(spark)):
+            with _starting, using_settings(spark, settings):
                 for name, sink in sinks.items():
                     checkpoint = f"{folder}/checkpoints/{name}"
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -93,18 +109,16 @@ def each_batch(
 
 
 def _watch(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end, and report rows that a watermark would drop in silence."""
-    running, reported = queries, {}
+    """Wait for the queries to end, and fail on rows that a watermark would drop in silence."""
+    running = queries
     while running:
         running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         for batch in (progress for query in queries for progress in query.recentProgress):
-            dropped = any(state.numRowsDroppedByWatermark for state in batch.stateOperators)
-            if dropped and batch.batchId > reported.get(batch.id, -1):
-                reported[batch.id] = batch.batchId
-                logger.warning(
-                    "Batch %d left out rows whose file landed after their bucket had closed; "
-                    "allow for more disorder",
-                    batch.batchId,
+            if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+                raise MissedRowsError(
+                    f"Batch {batch.batchId} had rows for buckets that had closed by "
+                    f"{batch.eventTime['watermark']}. Those buckets lack them: backfill them, or "
+                    "start again in a new folder, and allow for more disorder."
                 )
 
 

@@ -10,58 +10,56 @@ from pyspark.sql import functions as F
 from pulsemill.functions.measures import totals
 from pulsemill.periods import days_of
 from pulsemill.scratch import pin
-from pulsemill.streaming.clock import CLOSES_AT
-from pulsemill.streaming.journal import Journal
+from pulsemill.sources.journal import Journal
+from pulsemill.streaming.memory import FORGET_AT, Memory
 
 
 @dataclass(frozen=True)
 class Tally:
     """Per key: the total of each of ``sums``, and the number of different ids in each ``distinct``.
 
-    Spark allows neither a distinct count on a stream nor a second aggregation in update mode. One
-    aggregation therefore keeps a row per key for the sums and a row per key and id. A batch touches
-    only the state of its own rows, and tasks combine those before the shuffle, so a busy account
-    costs no more than any other. ``large`` says that the number of keys grows with the traffic.
+    Spark allows no distinct count on a stream, so its state only spots each id's first sighting,
+    and a batch's sums and sightings are added to a journal. Tasks combine their rows before any
+    shuffle, so a busy account costs no more than any other.
     """
 
     by: tuple[str, ...]
     sums: tuple[str, ...]
     distinct: tuple[str, ...]
-    large: bool = False
 
-    def updates(self, rows: DataFrame) -> DataFrame:
-        """A stream, for update mode, of each touched key's sums and each id on its first sighting.
-
-        If the rows have a ``closes_at``, a key's state is dropped at that time.
-        """
-        copies = F.when(self._has_id(), F.lit([False, True])).otherwise(F.lit([False]))
-        ids = [F.when(F.col("for_id"), F.col(name)).alias(name) for name in self.distinct]
-        expiry = [CLOSES_AT] if CLOSES_AT in rows.columns else []
-        # On a stream the current time is that of the batch, and a replay gets the same again.
-        one_batch_only = F.min("batch_time") == F.max("batch_time")
-        return (
-            rows.withColumns({"for_id": F.explode(copies), "batch_time": F.current_timestamp()})
-            .groupBy(*expiry, *self.by, *ids)
-            .agg(*totals(self.sums), one_batch_only.alias("is_new"))
-            .where(F.col("is_new") | ~self._has_id())
-            .select(*self.by, *self.sums, *self.distinct)
+    def updates(self, rows: DataFrame, memory: Memory) -> DataFrame:
+        """A stream, for update mode, of amounts, of ids known to be ``new``, and of unchecked ids."""
+        first_sightings = (
+            memory.recent(rows.where(self._has_id()))
+            .groupBy(FORGET_AT, *self.by, *self.distinct)
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("new"))
+            .where("new")
+            .drop(FORGET_AT)
         )
+        unchecked = [F.when(~memory.holds(), F.col(name)).alias(name) for name in self.distinct]
+        others = memory.passing(rows).select(*self.by, *self.sums, *unchecked)
+        return others.unionByName(first_sightings, allowMissingColumns=True)
 
-    def changes(self, updates: DataFrame) -> DataFrame:
-        """One row per key of a batch of updates: its sums so far, and its numbers of new ids."""
-        sums = [F.max(F.when(~self._has_id(), F.col(name))).alias(name) for name in self.sums]
-        return updates.groupBy(*self.by).agg(*sums, *(F.count(n).alias(n) for n in self.distinct))
+    def changes(self, updates: DataFrame, ids_path: str, batch_id: int) -> DataFrame:
+        """What a batch of updates adds to each key. Its new ids are journalled at ``ids_path``."""
+        key = [*self.by, *self.distinct]
+        batch = pin(updates.groupBy(*key, "new").agg(*totals(self.sums)))
+        ids = Journal(batch.sparkSession, ids_path, batch.select(key).schema.toDDL(), large=True)
+        sightings = batch.where(self._has_id())
+        forgotten = days_of(sightings.where(F.col("new").isNull())) if batch_id else []
+        new = sightings.select(key)
+        if forgotten:
+            stored = ids.through(batch_id - 1, forgotten).alias("stored")
+            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in key]
+            new = pin(new.alias("new").join(stored, same, "left_anti"))
+        ids.record(new, batch_id)
+        ones = [F.col(name).isNotNull().cast("bigint").alias(name) for name in self.distinct]
+        amounts = batch.select(*self.by, *self.sums)
+        return self.add_up(amounts.unionByName(new.select(*self.by, *ones), allowMissingColumns=True))
 
-    def settle(self, changes: DataFrame, path: str, batch_id: int) -> DataFrame:
-        """Journal a batch's changes, and return the full tally of the days that they touch."""
-        changes = pin(changes)
-        journal = Journal(path, changes, batch_id, self.large)
-        journal.record()
-        increments = changes.drop(*self.by, *self.sums).columns
-        history = journal.earlier(days_of(changes)).unionByName(changes)
-        return history.groupBy(*self.by).agg(
-            *(F.max(name).alias(name) for name in self.sums), *totals(increments)
-        )
+    def add_up(self, changes: DataFrame) -> DataFrame:
+        """One row per key, from the changes of any number of batches."""
+        return changes.groupBy(*self.by).agg(*totals(self.sums + self.distinct))
 
     def _has_id(self) -> Column:
         return reduce(operator.or_, (F.col(name).isNotNull() for name in self.distinct))

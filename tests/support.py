@@ -87,7 +87,7 @@ def stopped_at_write(number: int) -> Iterator[None]:
         return attempt
 
     with pytest.MonkeyPatch.context() as patch:
-        for name in ("replace_partitions", "append"):
+        for name in ("replace_partitions", "replace", "append"):
             patch.setattr(Table, name, failing(getattr(Table, name)))
         with pytest.raises((Stopped, StreamingQueryException), match="stopped for the test"):
             yield
@@ -109,11 +109,11 @@ class Tables:
             os.makedirs(self.warehouse.path(name))
             self.add(name, [])
 
-    def add(self, name: str, rows: list[dict]) -> None:
+    def add(self, name: str, rows: list[dict], declared: str | None = None) -> None:
         """Land a file. Each is dated after the last, since streams take files oldest first."""
         self.files += 1
         path = f"{self.warehouse.path(name)}/part-{self.files:04}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name])), path)
+        pq.write_table(pa.Table.from_pylist(rows, arrow_schema(declared or SCHEMAS[name])), path)
         os.utime(path, (self.began + self.files,) * 2)
 
     def rows(self, name: str) -> list[dict]:

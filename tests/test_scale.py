@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pulsemill import scratch
-from pulsemill.jobs.ingestion import store_logs
+from pulsemill.jobs import ingestion
+from pulsemill.jobs.ingestion import load_exports, store_logs
 from pulsemill.plans.catalog import named_queries
-from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, MESSAGES
+from pulsemill.sources.exports import FEED_FORMAT
+from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
 from tests.support import Tables, assert_same_rows, at, data_files, feed_row, message_row
 
@@ -114,3 +116,14 @@ def test_a_crowded_day_is_written_by_several_tasks(spark, out):
     Table(session, out, "id BIGINT, event_date DATE", BY_DAY, large=True).replace_partitions(rows)
     assert len(data_files(f"{out}/event_date=1970-01-01")) > 2
     assert session.read.parquet(out).count() == 150_000
+
+
+def test_bodies_delivered_once_are_neither_shuffled_nor_pinned(tables, out, monkeypatch, plan_of):
+    export = {"fetched_at": at("2022-07-20"), "body": "time\n2022-07-19 12:00:00"}
+    tables.add(FEED_EXPORTS, [{"export_id": n, **export} for n in (*range(500), 7)])
+    pinned = []
+    monkeypatch.setattr(ingestion, "pin", lambda rows: pinned.append(rows) or scratch.pin(rows))
+    assert load_exports(tables.warehouse, out, FEED_FORMAT).log(FEED).read().count() == 500
+    assert not any("body" in rows.columns for rows in pinned)
+    (parsed,) = (rows for rows in pinned if "line_no" in rows.columns)
+    assert set(re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(parsed))) == {"1"}

@@ -2,22 +2,27 @@
 
 import threading
 import time
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from pulsemill.functions.times import HOUR, QUARTER_HOUR
-from pulsemill.jobs.ingestion import EventStore
+from pulsemill.jobs.ingestion import EventStore, store_logs
 from pulsemill.operators.detectors import alerts_only
 from pulsemill.operators.forecast import one_step_anomalies
 from pulsemill.operators.intraday import bucketed, intraday_series
+from pulsemill.periods import Buckets
 from pulsemill.plans import ingestion_sql, streams_sql
 from pulsemill.plans.defaults import CLOSED_BUCKETS, NOW
 from pulsemill.plans.shared_sql import bucket_metrics
 from pulsemill.sources.exports import FEED_FORMAT
-from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES
+from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES, SCHEMAS
+from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.alerts import watch_forecasts, watch_gaps, watch_quartiles
 from pulsemill.streaming.clock import send_heartbeat
 from pulsemill.streaming.experiments import monitor_experiments
@@ -28,7 +33,7 @@ from pulsemill.streaming.metrics import (
     track_intraday_metrics,
     track_user_activity,
 )
-from pulsemill.streaming.pace import Pace
+from pulsemill.streaming.pace import MissedRowsError, Pace
 from tests.support import (
     assert_same_rows,
     at,
@@ -42,6 +47,13 @@ from tests.support import (
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 NOON = at("2022-07-20 12:00")
+MINUTE, CENTURY = timedelta(minutes=1), timedelta(days=36_500)
+# Each tracking job, its SQL, and a write in the middle of its second batch.
+TRACKERS = [
+    ("intraday", track_intraday_metrics, f"WITH {bucket_metrics('true')} FROM buckets", 6),
+    ("daily", track_daily_kpis, streams_sql.STREAM_DAILY_KPIS, 6),
+    ("users", track_user_activity, streams_sql.STREAM_USER_ACTIVITY, 5),
+]
 # Where each log is cut into files. The cuts fall inside buckets, and the two logs lag in turn.
 CUTS = {
     FEED: ["2022-05-01", "2022-07-19 18:40", "2022-07-21 18:20", "2022-07-21 19:07"],
@@ -72,12 +84,13 @@ def state_rows(spark, checkpoint: str, operator: int = 0) -> int:
 @pytest.mark.parametrize(
     ("job", "expected", "write"),
     [
-        (track_intraday_metrics, f"WITH {bucket_metrics('true')} FROM buckets", 4),
-        (track_daily_kpis, streams_sql.STREAM_DAILY_KPIS, 6),
-        (track_user_activity, streams_sql.STREAM_USER_ACTIVITY, 4),
-        (monitor_experiments, streams_sql.STREAM_EXPERIMENT_MONITOR, 2),
+        *(
+            pytest.param(partial(job, keep_state=keep), expected, write, id=f"{name}-{where}")
+            for name, job, expected, write in TRACKERS
+            for where, keep in (("in-state", CENTURY), ("in-storage", HOUR))
+        ),
+        pytest.param(monitor_experiments, streams_sql.STREAM_EXPERIMENT_MONITOR, 4, id="plans"),
     ],
-    ids=["intraday", "daily", "users", "experiments"],
 )
 def test_tables_survive_any_order_and_a_stop(awkward_tables, tables, out, job, expected, write):
     tables.add(EXPERIMENT_PLANS, awkward_tables.rows(EXPERIMENT_PLANS))
@@ -100,25 +113,39 @@ def test_a_late_row_rewrites_only_the_days_that_it_changes(tables, out):
     assert rewritten == {"event_date=2022-06-02", "event_date=2022-06-30"}
 
 
-def test_a_lateness_limit_drops_old_state_and_the_rows_beyond_it(spark, tables, out):
-    def land(*rows):
-        tables.add(FEED, [feed_row(when, user, arrived=arrived) for when, user, arrived in rows])
-        tables.add(MESSAGES, [message_row(when, user, 9, arrived) for when, user, arrived in rows])
+def test_old_periods_hold_no_state_and_their_late_rows_still_count(spark, tables, out):
+    recent = Buckets.closed_at(datetime.now()).latest
+    for users in ([1, 2], [2, 3]):
+        tables.add(FEED, [feed_row(when, user) for when in (NOON, recent) for user in users])
+        tables.add(MESSAGES, [message_row(when, 1, 9) for when in (NOON, recent)])
+        metrics = track_intraday_metrics(tables.warehouse, out)
+    counted = tuples(metrics, "ts", "feed_users", "views", "message_users")
+    assert counted == [(NOON, 3, 4, 1), (recent, 3, 4, 1)]
+    assert state_rows(spark, f"{out}/checkpoints/updates") == 4
 
-    evening = NOON + 8 * HOUR
-    land(*((NOON, user, NOON) for user in range(20)))
-    land((NOON, 0, NOON + HOUR), (NOON, 20, NOON + HOUR), (evening, 1, evening))
-    land((NOON, 21, evening))
-    metrics = track_intraday_metrics(tables.warehouse, out, max_lateness=HOUR, pace=ONE_BY_ONE)
-    assert tuples(metrics, "ts", "feed_users", "views") == [(NOON, 21, 22), (evening, 1, 1)]
-    assert state_rows(spark, f"{out}/checkpoints/updates") == 3
 
+def test_three_events_among_many_user_days_write_a_handful_of_rows(tables, out):
+    tables.add(FEED, [feed_row(NOON, user) for user in range(60_000)])
+    track_user_activity(tables.warehouse, out)
+    before = data_files(out)
+    tables.add(FEED, [feed_row(NOON, user) for user in (1, 2, -3)])
+    activity = track_user_activity(tables.warehouse, out)
+    assert tuples(activity.groupBy("views").count()) == [(1, 59_999), (2, 2)]
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(out) - before) <= 5
 
-@pytest.mark.parametrize("job", [track_daily_kpis, track_user_activity])
-def test_daily_tables_count_lateness_from_the_end_of_the_day(tables, out, job):
-    arrivals = [NOON, "2022-07-21 00:59:59", "2022-07-21 01:00"]
-    tables.add(FEED, [feed_row(NOON, 1, arrived=arrived) for arrived in arrivals])
-    assert tuples(job(tables.warehouse, out, max_lateness=HOUR), "views") == [(2,)]
+
+def test_a_store_whose_days_get_replaced_is_refused(tables, out):
+    tables.add(FEED, [feed_row(NOON, 1)])
+    store = store_logs(tables.warehouse, f"{out}/store")
+    with pytest.raises(ValueError, match="would count them again"):
+        track_daily_kpis(Warehouse(store.spark, store.folder), f"{out}/kpis")
+
+
+def test_a_file_that_lands_without_a_column_stops_its_batch(tables, out):
+    views = tables.warehouse.stream(FEED).where("action = 'view'").select("user_id")
+    tables.add(FEED, [feed_row(NOON, 1)], SCHEMAS[FEED].replace("action STRING,", ""))
+    with pytest.raises(StreamingQueryException, match="action is missing"):
+        Pace().run_updates(views, lambda batch, _: batch.collect(), out)
 
 
 def test_a_new_plan_sees_the_past(tables, out):
@@ -160,14 +187,31 @@ def test_only_arrivals_and_heartbeats_close_a_bucket(spark, tables, out):
     assert state_rows(spark, f"{out}/checkpoints/closed_buckets", operator=1) == 1
 
 
-@pytest.mark.parametrize(("disorder", "views"), [(timedelta(), 1), (2 * HOUR, 2)])
-def test_a_file_out_of_order_counts_or_is_reported(tables, out, caplog, disorder, views):
-    for when in (NOON, NOON + 2 * HOUR, NOON + 2 * HOUR, NOON):
-        tables.add(FEED, [feed_row(when, 1)])
-    pace = Pace(files_per_batch=1, disorder=disorder)
-    published = publish_closed_buckets(tables.warehouse, out, NOW, pace=pace)
-    assert tuples(published, "ts", "views")[0] == (NOON, views)
-    assert ("left out rows" in caplog.text) == (views == 1)
+@pytest.mark.parametrize("order", [[0, 1, 2, 3], [3, 2, 1, 0], [1, 3, 0, 2]], ids=str)
+def test_a_backlog_in_any_order_loses_nothing_under_a_cap(spark, tables, out, order):
+    for step in order:
+        when = NOON + 2 * step * HOUR
+        tables.add(FEED, [feed_row(when, 1), feed_row(when, 2, arrived=when + 90 * MINUTE)])
+    send_heartbeat(tables.warehouse, out, NOW)
+    published = publish_closed_buckets(tables.warehouse, out, pace=ONE_BY_ONE)
+    assert tuples(published, "ts", "views") == [(NOON + 2 * n * HOUR, 1) for n in range(4)]
+    assert tuples(spark.read.parquet(f"{out}/too_late"), "user_id") == [(2,)] * 4
+    batches = Path(out, "closed_buckets", "_spark_metadata").glob("[0-9]*")
+    closed_on_the_way = sum("parquet" in batch.read_text() for batch in batches) > 1
+    assert closed_on_the_way == (order[-1] > 0)
+
+
+@pytest.mark.parametrize("disorder", [timedelta(), 2 * HOUR], ids=str)
+def test_a_file_that_lands_out_of_order_counts_or_fails_the_job(tables, out, disorder):
+    publish = partial(publish_closed_buckets, tables.warehouse, out, pace=Pace(disorder=disorder))
+    tables.add(FEED, [feed_row(NOON, 1), feed_row(NOON + 2 * HOUR, 1)])
+    publish()
+    tables.add(FEED, [feed_row(NOON, 1)])
+    if disorder:
+        assert tuples(publish(NOW), "ts", "views")[0] == (NOON, 2)
+    else:
+        with pytest.raises(MissedRowsError):
+            publish(NOW)
 
 
 def test_a_live_stream_publishes_as_files_and_heartbeats_land(spark, tables, out):
@@ -189,7 +233,7 @@ def test_a_live_stream_publishes_as_files_and_heartbeats_land(spark, tables, out
 
 
 def test_gap_alerts_are_queued_once_across_a_stop(spark, awkward_tables, tables, out):
-    land_by_arrival(awkward_tables, tables, 0, 1)
+    land_by_arrival(awkward_tables, tables, 1, 0)
     with stopped_at_write(4):
         watch_gaps(tables.warehouse, out, f"{out}/outbox", pace=ONE_BY_ONE)
     land_by_arrival(awkward_tables, tables, 2)
@@ -200,7 +244,7 @@ def test_gap_alerts_are_queued_once_across_a_stop(spark, awkward_tables, tables,
 
 
 def test_quartile_alerts_keep_their_history_across_a_stop(awkward_tables, tables, out):
-    land_by_arrival(awkward_tables, tables, 0, 1, 2)
+    land_in_any_order(awkward_tables, tables, 0, 1, 2)
     with stopped_at_write(4):
         watch_quartiles(tables.warehouse, out, NOW, pace=ONE_BY_ONE)
     alerts = watch_quartiles(tables.warehouse, out, NOW, pace=ONE_BY_ONE)
@@ -209,20 +253,40 @@ def test_quartile_alerts_keep_their_history_across_a_stop(awkward_tables, tables
 
 def test_forecast_alerts_equal_batch_verdicts_across_a_stop(spark, awkward_tables, tables, out):
     since = at("2022-07-06")
-    land_by_arrival(awkward_tables, tables, 0, 1)
-    with stopped_at_write(6):
-        watch_forecasts(tables.warehouse, out, f"{out}/outbox", since=since, pace=ONE_BY_ONE)
+    watch = partial(watch_forecasts, tables.warehouse, out, f"{out}/outbox", min_training_points=2)
+    land_by_arrival(awkward_tables, tables, 1, 0)
+    with stopped_at_write(3):
+        watch(since=since, pace=ONE_BY_ONE)
     land_by_arrival(awkward_tables, tables, 2)
-    alerts = watch_forecasts(tables.warehouse, out, f"{out}/outbox", NOW, since)
+    alerts = watch(NOW, since, pace=Pace(files_per_batch=2))
+
+    def reading(age: int):
+        midnight = F.date_add("event_date", age).cast("timestamp_ntz")
+        known = F.col("arrived_at") < F.greatest(F.col("ts") + QUARTER_HOUR, midnight)
+        logs = (bucketed(log, CLOSED_BUCKETS).where(known) for log in tables.warehouse.logs())
+        return intraday_series(*logs, CLOSED_BUCKETS).withColumn("age_days", F.lit(age))
 
-    on_time = F.col("arrived_at") < F.col("ts") + QUARTER_HOUR
-    logs = (bucketed(log, CLOSED_BUCKETS).where(on_time) for log in tables.warehouse.logs())
-    series = intraday_series(*logs, CLOSED_BUCKETS)
-    verdicts = one_step_anomalies(series.withColumn("held_out", F.col("ts") >= str(since)))
-    assert_same_rows(alerts, alerts_only(verdicts).select(alerts.columns))
+    tested = (F.col("age_days") == 0) & (F.col("ts") >= str(since))
+    series = reading(0).union(reading(1)).union(reading(6)).withColumn("held_out", tested)
+    assert_same_rows(alerts, alerts_only(one_step_anomalies(series)).select(alerts.columns))
     assert spark.read.parquet(f"{out}/outbox").count() == alerts.count() > 0
 
 
+def test_forecasts_learn_from_the_rows_of_a_stalled_collector(tables, out):
+    """For two days 8 of every 10 views came an hour late. Then the traffic really falls to 2."""
+    incident = at("2022-07-21 00:00")
+    history = [incident - n * HOUR for n in range(48, 1, -1)]
+    late = [feed_row(when, user, arrived=when + HOUR) for when in history for user in range(2, 10)]
+    tables.add(FEED, late + [feed_row(when, user) for when in (*history, incident) for user in (0, 1)])
+    tables.add(MESSAGES, [message_row(when, 1, 2) for when in (*history, incident)])
+    alerts = watch_forecasts(
+        tables.warehouse, out, f"{out}/outbox", NOW, since=history[30], min_training_points=47
+    )
+    found = tuples(alerts, "metric", "ts", "value", "training_points")
+    assert found == [("feed_users", incident, 2, 47), ("views", incident, 2, 47)]
+    assert min(tuples(alerts, "yhat"))[0] > 8
+
+
 def test_exports_delivered_again_in_later_batches_load_once(spark, awkward_tables, tables, out):
     deliveries = awkward_tables.rows(FEED_EXPORTS)
     for part in (deliveries[:15], deliveries[10:30], deliveries[25:]):
