@@ -6,9 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pulsemill.llm.texts import gathered
 from pulsemill.operators.circles import connected_components
 from pulsemill.scratch import spill
 
+LINKS = "high long, low long"
 _LINKS_IN_MEMORY = 1_000_000
 
 
@@ -18,20 +20,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     That least node is its ``root``. Groups of copies are dense, so each task first replaces the
     links that it holds by stars, which leaves few links and few steps for the distributed search.
     """
-    stars = links.select("high", "low").hint("rebalance").mapInArrow(_stars, "high long, low long")
+    stars = links.select("high", "low").hint("rebalance").mapInArrow(_stars, LINKS)
     return connected_components(spill(stars.distinct())).toDF("node", "root")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
-    for batch in batches:
-        held.append(np.array([batch["high"], batch["low"]]))
-        size += len(batch)
-        if size >= _LINKS_IN_MEMORY:
-            yield _contract(np.hstack(held))
-            held, size = [], 0
-    if held:
-        yield _contract(np.hstack(held))
+    for held in gathered(batches, _LINKS_IN_MEMORY):
+        yield _contract(np.array(pa.concat_batches(held).columns))
 
 
 def _contract(links: np.ndarray) -> pa.RecordBatch:

@@ -5,14 +5,14 @@ bits. Close vectors tend to share a long prefix, so each is compared only with i
 """
 
 import math
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.llm.components import component_roots
+from pulsemill.llm.components import LINKS, component_roots
 from pulsemill.llm.texts import list_array
 from pulsemill.scratch import broadcast_if_small, spill
 
@@ -121,12 +121,11 @@ def _compare(distinct: DataFrame, ranks: DataFrame, threshold: float, window: in
     """Cut each order into equal blocks that overlap by a window, and link within them."""
     rows = window * _WINDOWS_PER_BLOCK
     own, earlier = (F.floor(F.greatest(F.col("rank") - by, F.lit(0)) / rows) for by in (0, window))
-    link = partial(_link_neighbours, threshold=threshold, window=window)
     return (
         ranks.join(distinct.select("node", "embedding"), "node")
         .withColumn("block", F.explode(F.sequence(earlier, own)))
         .groupBy("turn", "block")
-        .applyInArrow(lambda block: link(block), "high long, low long")
+        .applyInArrow(lambda block: _link_neighbours(block, threshold, window), LINKS)
     )
 
 

@@ -75,8 +75,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     key = unused_name(docs)
     firsts = groups.groupBy("root").agg(F.min("key").alias(key)).select(key)
     kept = docs.withColumn(key, F.struct(*key_columns())).join(firsts, key, "left_semi")
-    whole_row = F.struct(*(docs[at] for at in range(len(docs.columns))))
-    repeats = Window.partitionBy(key).orderBy(F.xxhash64(whole_row.cast("string")))
+    repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     return kept.withColumn(key, F.row_number().over(repeats)).where(F.col(key) == 1).drop(key)
 
 

@@ -131,15 +131,8 @@ class _SuffixSort:
 
     def make_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn texts that come in key order into sorted runs of bounded size."""
-        held, size = [], 0
-        for suffixes in self._suffixes(batches):
-            held.append(suffixes)
-            size += len(suffixes.heads)
-            if size >= _SUFFIXES_PER_RUN:
-                yield self._sorted_run(held)
-                held, size = [], 0
-        if size:
-            yield self._sorted_run(held)
+        parts = gathered(self._suffixes(batches), _SUFFIXES_PER_RUN, lambda part: len(part.heads))
+        return map(self._sorted_run, parts)
 
     def merge_range(self, packed: pa.Table) -> pa.Table:
         decompressor = zstandard.ZstdDecompressor()

@@ -42,8 +42,8 @@ class Sample:
         known = labels.select("doc_id", "label").dropna()
         sizes = broadcast_if_small(known.groupBy("label").count())
         turn = F.pmod(F.xxhash64("doc_id"), F.col("count"))
-        in_turn = known.join(sizes, "label").orderBy(turn, "doc_id", "label")
-        return in_turn.limit(self.rows).select("doc_id", "label")
+        thinned = known.join(sizes, "label").where(turn < self.rows)
+        return thinned.orderBy(turn, "doc_id", "label").limit(self.rows).select("doc_id", "label")
 
 
 def descend(
