@@ -30,7 +30,8 @@ def compact_windows(
         left, right = subtrees.T
         least = np.minimum.reduceat(ranked[: right[-1] + 1], subtrees.ravel())[::2]
         root = (least.astype(np.uint32) * _UNSHUFFLE).astype(np.int64)
-        nodes.append([root, np.maximum(left, root - width + 1), np.minimum(root, right - width) + 1])
+        first, last = np.maximum(left, root - width + 1), np.minimum(root, right - width)
+        nodes.append([root, first, last + 1])
         subtrees = np.column_stack([left, root, root + 1, right]).reshape(-1, 2)
     found = np.hstack(nodes)
     roots, starts, stops = found[:, found[0].argsort()]
@@ -61,7 +62,8 @@ def compare_passages(
             aligned = (starts + found[anchor] - anchor).clip(0, len(source) - width)
             others = sliding_window_view(source, width)[aligned]
             union = _distinct(np.hstack([passages, others]))
-            similar[starts] |= (_distinct(passages) + _distinct(others) - union) / union >= threshold
+            overlap = _distinct(passages) + _distinct(others) - union
+            similar[starts] |= overlap / union >= threshold
     return verbatim, similar
 
 

@@ -32,7 +32,8 @@ _UNIT_NOUNS = """
 _UNITS = [
     *_UNIT_NOUNS,
     *(f"{noun}s" for noun in _UNIT_NOUNS),
-    *"inch inches foot feet mm cm m km ft mg g kg oz lb lbs ml l min hr hrs mph yen percent".split(),
+    *"inch inches foot feet yen percent".split(),
+    *"mm cm m km ft mph mg g kg oz lb lbs ml l min hr hrs".split(),
 ]
 # Words that often open an English sentence and are no names, capital or not.
 _OPENERS = """
@@ -134,11 +135,10 @@ def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFra
     # A copy in a single case shows no names, so each item is also looked for in that form.
     forms = F.array("tokens", F.transform("tokens", lambda token: F.lower(token)))
     width, needed = (F.least(F.size("tokens"), F.lit(n)) for n in (overlap.window, overlap.tokens))
-    wanted = broadcast_if_small(
-        _windows(items.select("item", F.explode(forms).alias("tokens")), width)
-        .select("window", "item", F.col("at").alias("first"), width.alias("width"), needed.alias("needed"))
-        .distinct()
-    )
+    variants = _windows(items.select("item", F.explode(forms).alias("tokens")), width)
+    sizes = width.alias("width"), needed.alias("needed")
+    listed = variants.select("window", "item", F.col("at").alias("first"), *sizes)
+    wanted = broadcast_if_small(listed.distinct())
     widths = {overlap.window, *(row.width for row in wanted.select("width").distinct().collect())}
     tokenised = texts.select(*KEY, tokens().alias("tokens"))
     windows = reduce(DataFrame.union, (_windows(tokenised, F.lit(n)) for n in sorted(widths)))
@@ -162,11 +162,15 @@ def _check_slots(alignments: DataFrame, texts: DataFrame, items: DataFrame) -> D
         return F.size(F.array_distinct(values))
 
     match = F.struct("item_id", "shift", "places", "tokens")
-    matches = alignments.join(items, "item").groupBy(KEY).agg(F.collect_list(match).alias("matches"))
+    matches = alignments.join(items, "item").groupBy(KEY).agg(
+        F.collect_list(match).alias("matches")
+    )
     slots, size = F.col("slots"), F.size("places")
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     changed = F.size(F.filter(slots, lambda slot: slot["given"] != slot["found"]))
-    filled = F.filter(F.transform("places", beside), lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT))
+    filled = F.filter(
+        F.transform("places", beside), lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT)
+    )
     return (
         texts.join(broadcast_if_small(alignments.select(KEY)), KEY, "left_semi")
         .join(matches, KEY)

@@ -1,6 +1,6 @@
 """Zstandard dictionaries of toxic and ordinary text, and how much better the former compresses.
 
-A toxic text is mostly ordinary words, and an insult saves only a few bytes. So that these stand out:
+A toxic text is mostly ordinary words, and an insult saves only a few bytes. To make these show:
 
 - the toxic dictionary is trained on just the words that set toxic texts apart, and the ordinary one
   on the words of ordinary texts that resemble them;
@@ -52,12 +52,13 @@ class Dictionaries:
         telling, in_toxic = _telling_words(codes, text_of, toxic)[codes], toxic[text_of]
         trained = _train(words.filter(telling & in_toxic), toxic_bytes)
         saving = cls(trained, b"")._saving()
-        alike = [saving(b" %b " % word) > 0 for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+        alike = [saving(b" %b " % word) > 0 for word in distinct]
         resembling = np.array(alike, bool)[codes] & ~telling & ~in_toxic
         return cls(trained, _train(words.filter(resembling), ordinary_bytes))
 
     def evidence(self, texts: pa.Array) -> pa.Array:
-        """Per text, the bytes that the toxic dictionary saves, over the root of the windows used."""
+        """Per text, the bytes saved in its strongest stretch, over the root of its windows."""
         words, offsets = _plain_words(texts)
         saving, strongest = self._saving(), []
         for joined in pc.binary_join(list_array(offsets, words), _TEXT_FENCE).cast(pa.binary()):
@@ -82,7 +83,7 @@ def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _first_of_near_copies(texts: pa.Array) -> np.ndarray:
-    """Many copies of one toxic text would make all its words look telling, so one speaks for all."""
+    """Many copies of one toxic text would make all its words look telling, so one is kept."""
     hashes, offsets = word_hashes(texts)
     seen, first = set(), np.ones(len(texts), bool)
     for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):

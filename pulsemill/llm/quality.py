@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pulsemill.llm.crf import Field
 from pulsemill.llm.ragged import changes, offsets_of, owners, positions, run_offsets

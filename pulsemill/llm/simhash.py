@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash (Charikar, 2002) and pigeonhole blocks (Manku et al., 2007)."""
+"""Near duplicates by SimHash (Charikar, 2002) and pigeonhole blocks (Manku et al., 2007)."""
 
 from functools import partial, reduce
 from itertools import combinations
@@ -69,7 +69,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep exactly one row of each group of ``simhash_groups``: that of its first document."""
     groups = _groups(_fingerprint_table(docs, shingle_words), max_distance)
     key = unused_name(docs)

@@ -23,12 +23,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty, with_findings
-from pulsemill.llm.ragged import changes, fold_windows, offsets_of, run_offsets, scramble
-from pulsemill.llm.ragged import window_hashes
+from pulsemill.llm.ragged import (
+    changes,
+    fold_windows,
+    offsets_of,
+    run_offsets,
+    scramble,
+    window_hashes,
+)
 from pulsemill.llm.spans import merged_per_document, total_length
-from pulsemill.llm.suffix_runs import FrontCoded, common_prefixes, front_code, merge_runs
-from pulsemill.llm.suffix_runs import sorted_order
-from pulsemill.llm.texts import byte_view, edit_texts
+from pulsemill.llm.suffix_runs import (
+    FrontCoded,
+    common_prefixes,
+    front_code,
+    merge_runs,
+    sorted_order,
+)
+from pulsemill.llm.texts import byte_view, edit_texts, gathered
 from pulsemill.scratch import spill
 
 _STRINGS_AT_ONCE = 1 << 17
@@ -90,7 +101,7 @@ def repeated_spans(docs: DataFrame, span: int, range_bytes: int) -> DataFrame:
 
 
 class _Suffixes(NamedTuple):
-    """Each of ``rows`` has a suffix, its length, the bytes before it backwards, and their number."""
+    """A row has a suffix, its length, the bytes before it backwards, and their number."""
 
     heads: np.ndarray
     ranges: np.ndarray
@@ -177,8 +188,9 @@ class _SuffixSort:
         heads = np.rec.fromarrays([*keys, *sizes], dtype=_HEAD).view(np.ndarray)
         around = sliding_window_view(np.pad(data, (self.reach, self.span)), self.reach + self.span)
         before, after = np.hsplit(around[anchors], [self.reach])
-        rows = [*_with_length(after, heads["length"]), *_with_length(before[:, ::-1], heads["before"])]
-        return _Suffixes(heads, scramble(hashes[anchors]) % self.ranges, np.hstack(rows))
+        ahead = _with_length(after, heads["length"])
+        rows = np.hstack([*ahead, *_with_length(before[:, ::-1], heads["before"])])
+        return _Suffixes(heads, scramble(hashes[anchors]) % self.ranges, rows)
 
     def _sorted_run(self, parts: list[_Suffixes]) -> pa.RecordBatch:
         """Sort, and send only the first of equal suffixes, so that no passage floods a range."""
@@ -193,13 +205,18 @@ class _SuffixSort:
         shares = np.array_split(_spans(copies, copies["before"], copies["length"]), len(bounds) - 1)
         compressor, packed = zstandard.ZstdCompressor(level=2), []
         for members, repeats in zip(np.split(first, bounds[1:-1]), shares):
-            own, (after, _, before) = heads[members], np.hsplit(rows[members], [self.span, self.span + 2])
+            own = heads[members]
+            after, _, before = np.hsplit(rows[members], [self.span, self.span + 2])
             _, shared, tails = front_code(after, own["length"])
             preceding = before[_leading(own["before"], before.shape[1])]
             packed.append(_Run(own, shared, tails, preceding, repeats).to_bytes(compressor))
-        return pa.record_batch({"range": ranges[first[bounds[:-1]]].astype(np.int32), "run": packed})
+        return pa.record_batch(
+            {"range": ranges[first[bounds[:-1]]].astype(np.int32), "run": packed}
+        )
 
-    def _later_strings(self, heads: np.ndarray, common: np.ndarray, before: np.ndarray) -> np.ndarray:
+    def _later_strings(
+        self, heads: np.ndarray, common: np.ndarray, before: np.ndarray
+    ) -> np.ndarray:
         """The spans of the strings that have an earlier equal, among suffixes in sorted order.
 
         Two strings that begin ``back`` bytes before their anchors are equal if they agree that far

@@ -33,7 +33,7 @@ def common_prefixes(rows: np.ndarray) -> np.ndarray:
 
 
 def front_code(rows: np.ndarray, lengths: np.ndarray) -> FrontCoded:
-    """Code sorted strings, given as the first ``lengths`` bytes of rows that are zero after that."""
+    """Code sorted strings, given as rows that are zero behind their ``lengths``."""
     shared = np.minimum(common_prefixes(rows), np.minimum(lengths, np.roll(lengths, 1)))
     shared, column = shared.astype(lengths.dtype), np.arange(rows.shape[1], dtype=lengths.dtype)
     in_tail = (column >= shared[:, None]) & (column < lengths[:, None])

@@ -35,7 +35,9 @@ def prose(seed: int, length: int, vocabulary: int = 100_000) -> list[str]:
     """Random lower-case words."""
     draw = random.Random(seed)
     numbers = (draw.randrange(vocabulary) for _ in range(length))
-    return ["w" + str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in numbers]
+    return [
+        "w" + str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in numbers
+    ]
 
 
 def text(seed: int, length: int) -> str:

@@ -17,7 +17,10 @@ def benchmark(spark, rows):
 
 
 def test_leaks_are_caught_with_consistent_slots_only(spark):
-    changed = "Mia walks twelve km to meet Raj. Then Mia and Raj walk 1,200 km home. How far does Mia walk?"
+    changed = (
+        "Mia walks twelve km to meet Raj. Then Mia and Raj walk 1,200 km home. "
+        "How far does Mia walk?"
+    )
     cases = [
         (f"{text(1, 30)}\n{WALK} {text(2, 30)}", [1], False),
         (WALK.upper().replace(" ", "\n "), [1], False),
@@ -55,7 +58,9 @@ def test_empty_tables(spark):
 
 def test_the_query_flags_the_documents_that_quote_an_item(spark, samples):
     folder = str(samples / "sf0.001")
-    docs, items = (queries.read_table(spark, folder, n).collect() for n in ("documents", "benchmark"))
+    docs, items = (
+        queries.read_table(spark, folder, n).collect() for n in ("documents", "benchmark")
+    )
 
     def runs(content):
         words = re.findall(r"\w+", content.lower())

@@ -22,7 +22,9 @@ def test_pairs_on_both_sides_of_the_threshold_match_brute_force(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(500, 32))
     crowd = points[0] + 0.02 * random.normal(size=(12, 32))
-    points = np.vstack([points, points[1:200] + 0.33 * random.normal(size=(199, 32)), crowd, points[:9]])
+    points = np.vstack(
+        [points, points[1:200] + 0.33 * random.normal(size=(199, 32)), crowd, points[:9]]
+    )
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
     least = least_reachable(range(len(points)), lambda a, b: linked[a, b])
@@ -38,7 +40,8 @@ def test_odd_rows(spark):
     rows = with_clashing_columns(vectors(spark, [*enumerate(unusable), *chain, *others]))
     expected = [(n, 0, n, True) for n in (*range(len(unusable)), 25, None)]
     expected += [(n, 2, 20, n == 20) for n in (20, 22, 23, 24)] + [(21, 4, 20, False)] * 3
-    assert sorted(map(tuple, embedding_groups(rows).collect()), key=str) == sorted(expected, key=str)
+    found = map(tuple, embedding_groups(rows).collect())
+    assert sorted(found, key=str) == sorted(expected, key=str)
 
 
 def test_no_vectors(spark):

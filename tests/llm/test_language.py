@@ -48,7 +48,9 @@ def test_odd_rows_and_whole_texts(spark):
     latin = [text(n, 40) for n in range(10)]
     greek = [content.translate(TO_GREEK) for content in latin]
     known = labels(spark, enumerate(["la"] * 10 + ["el"] * 10 + ["xx", None]), "STRING")
-    model = fit_language_model(documents(spark, enumerate([*latin, *greek, None, "z"])), known, steps=40)
+    model = fit_language_model(
+        documents(spark, enumerate([*latin, *greek, None, "z"])), known, steps=40
+    )
     cases = {None: "und", "": "und", "12 + 3": "und", "δε": "el", latin[0] + greek[0] * 2_000: "el"}
     rows = [*enumerate(cases), (None, latin[0]), (1, latin[0]), (1, latin[0])]
     found = identify_language(with_clashing_columns(documents(spark, rows)), model).collect()

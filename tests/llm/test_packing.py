@@ -98,12 +98,15 @@ def test_no_documents(spark, vocabulary):
 
 def test_the_query_places_every_token_once(spark, samples, whole):
     folder = str(samples / "sf0.001")
-    ids = {row.doc_id: whole(row.text) for row in queries.read_table(spark, folder, "documents").collect()}
+    docs = queries.read_table(spark, folder, "documents").collect()
+    ids = {doc.doc_id: whole(doc.text) for doc in docs}
     pieces, filled, placed = queries.sequence_packing(spark, folder).collect(), defaultdict(int), []
     for row in sorted(pieces, key=lambda row: row.offset):
         assert (row.offset, row.doc_tokens) == (filled[row.sequence_id], len(ids[row.doc_id]))
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
         filled[row.sequence_id] += row.length
         placed += [(row.doc_id, row.start + at) for at in range(row.length)]
-    assert sorted(placed) == [(doc_id, at) for doc_id in sorted(ids) for at in range(len(ids[doc_id]))]
+    assert sorted(placed) == [
+        (doc_id, at) for doc_id in sorted(ids) for at in range(len(ids[doc_id]))
+    ]
     assert max(filled.values()) <= 2048 and len(placed) > 0.98 * 2048 * len(filled)

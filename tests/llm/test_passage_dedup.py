@@ -30,13 +30,13 @@ def brute_force(ordered: list[tuple]) -> tuple[set, set]:
             if passage in seen:
                 verbatim.update(places)
             elif sum(shingle in holding for shingle in own) >= 0.8 * len(own):
-                others = (set(other) for shingle in own for other in holding.get(shingle, ()))
-                if any(len(own & other) >= 0.8 * len(own | other) for other in others):
+                others = {other for shingle in own for other in holding.get(shingle, ())}
+                if any(5 * len(own & other) >= 4 * len(own | other) for other in others):
                     near.update(places)
-        for passage in set(passages) - seen:
-            seen.add(passage)
-            for shingle in sorted(set(passage))[:10]:
+        for passage in map(frozenset, set(passages) - seen):
+            for shingle in passage:
                 holding[shingle].append(passage)
+        seen.update(passages)
     return verbatim, verbatim | near
 
 
@@ -85,9 +85,13 @@ def test_odd_rows(spark):
 
 def test_repeats_whose_shingles_all_occur_earlier_elsewhere_are_found(spark):
     words = prose(1, 70)
-    scraps = [f"{text(n, 40)} {' '.join(words[n : n + 12])} {text(-n, 45)}" for n in range(2, 60, 6)]
+    scraps = [
+        f"{text(n, 40)} {' '.join(words[n : n + 12])} {text(-n, 45)}" for n in range(2, 60, 6)
+    ]
     pieces = [" ".join(words[:40] + prose(91, 60)), " ".join(prose(92, 60) + words[30:])]
-    loops = ["again " * 60, "again " * 300, text(5, 7) + f" {text(5, 7)}" * 30, f"{text(5, 7)} " * 40]
+    loops = [
+        "again " * 60, "again " * 300, text(5, 7) + f" {text(5, 7)}" * 30, f"{text(5, 7)} " * 40
+    ]
     crowd = [f"{text(100 + n, 20)} {' '.join(words)} {text(300 + n, 20)}" for n in range(60)]
     docs = documents(spark, enumerate(scraps + pieces + loops + crowd), partitions=3)
     verbatim, near = brute_force(in_corpus_order(docs))

@@ -18,7 +18,9 @@ from tests.support import frame
 
 LONG = text(1, 50_000)
 ODD_ROWS = [
-    *enumerate([None, "", " \x0b\n", "One", "Two\twords", " two WORDS ", "É a\xa0b c d", "é a\xa0b c d"]),
+    *enumerate(
+        [None, "", " \x0b\n", "One", "Two\twords", " two WORDS ", "É a\xa0b c d", "é a\xa0b c d"]
+    ),
     (8, LONG),
     (8, LONG),
     (8, "another text with that id"),
@@ -38,7 +40,9 @@ def plain_fingerprint(content: str | None) -> int:
 def test_odd_rows(spark):
     found = simhash_groups(with_clashing_columns(documents(spark, ODD_ROWS))).collect()
     least = [0, 0, 0, 3, 4, 4, 6, 7, 8, 8, 8, 8, 3, None]
-    expected = [(doc_id, plain_fingerprint(own), root) for (doc_id, own), root in zip(ODD_ROWS, least)]
+    expected = [
+        (doc_id, plain_fingerprint(own), root) for (doc_id, own), root in zip(ODD_ROWS, least)
+    ]
     unsigned = [(doc_id, bits % 2**64, root) for doc_id, bits, root in found]
     assert sorted(unsigned, key=str) == sorted(expected, key=str)
 

@@ -68,7 +68,9 @@ def test_dense_overlapping_repeats_across_many_runs(spark, monkeypatch, span, al
     monkeypatch.setattr(suffix_dedup, "_STRINGS_AT_ONCE", 500)
     monkeypatch.setattr(suffix_dedup, "_SUFFIXES_PER_RUN", 200)
     draw = random.Random(span)
-    rows = [(n * 37 % 101, "".join(draw.choices(alphabet, k=draw.randrange(90)))) for n in range(80)]
+    rows = [
+        (n * 37 % 101, "".join(draw.choices(alphabet, k=draw.randrange(90)))) for n in range(80)
+    ]
     assert_exact(documents(spark, rows), span)
 
 
@@ -88,7 +90,7 @@ def test_odd_rows(spark):
         (11, ""),
         (12, "a" * 5_000),
         (-3, text(4, 50_000) + text(4, 30)),
-        *((100 + n, f"{text(100 + n, 20)} {header} {text(n, 3)} {text(200 + n, 20)}") for n in range(30)),
+        *((n, f"{text(n, 20)} {header} {text(100 + n, 23)}") for n in range(100, 130)),
     ]
     found = assert_exact(with_clashing_columns(documents(spark, rows)), 100)
     assert kept_clashing_columns(found)

@@ -29,7 +29,9 @@ def test_odd_rows_and_an_insulting_passage_at_the_end_of_a_long_text(spark):
     marks = labels(spark, [(n, int(n < 60)) for n in range(120)] + [(0, 1), (None, 1), (1, None)])
     clean = [(200, None), (201, ""), (202, text(0, 60)), (203, text(1, 40_000)), (None, "?!")]
     clean += [(204, "twice"), (204, "twice")]
-    toxic = [(204, insulting(50)), (None, insulting(51)), (205, f"{text(2, 40_000)} {insulting(52) * 3}")]
+    toxic = [
+        (204, insulting(50)), (None, insulting(51)), (205, f"{text(2, 40_000)} {insulting(52) * 3}")
+    ]
     docs = with_clashing_columns(documents(spark, [*enumerate(known), *clean, *toxic]))
     kept = drop_toxic(docs, marks, fit_dictionaries(docs, marks)).collect()
     assert kept_clashing_columns(kept)
