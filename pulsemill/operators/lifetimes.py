@@ -51,7 +51,7 @@ def describe_lifetimes(users: DataFrame) -> DataFrame:
 
 
 def cohort_retention(feed: DataFrame, messages: DataFrame, days: Days) -> DataFrame:
-    """Follow each service's users from their first active day, the ``cohort_date``, to the last day.
+    """Follow each service's users from their first active day, the ``cohort_date``, to the end.
 
     ``active_users`` were active on the day, ``remaining_users`` on it or later, and ``retention``
     is the former's share of the ``cohort_size``. Days on which nobody returned have a row too.
@@ -79,12 +79,13 @@ def cohort_retention(feed: DataFrame, messages: DataFrame, days: Days) -> DataFr
     )
     silent = F.col("day") > date
     active = F.when(silent, 0).otherwise(F.col("active"))
+    remaining = F.col("remaining") - F.when(silent, F.col("leaving")).otherwise(0)
     return spans.withColumn("day", F.explode(F.sequence(date, "until"))).select(
         *cohort,
         F.col("day").alias("event_date"),
         F.datediff("day", "cohort_date").alias("day_offset"),
         "cohort_size",
         active.alias("active_users"),
-        (F.col("remaining") - F.when(silent, F.col("leaving")).otherwise(0)).alias("remaining_users"),
+        remaining.alias("remaining_users"),
         (active / F.col("cohort_size")).alias("retention"),
     )

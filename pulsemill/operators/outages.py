@@ -49,5 +49,7 @@ def outage_notices(found: DataFrame) -> DataFrame:
     return found.select(
         F.format_string("outage-%s/%s", "service", began).alias("message_key"),
         (F.col("start_ts") + QUARTER_HOUR).alias("ts"),
-        F.format_string("The %s log has delivered nothing since %s", "service", began).alias("text"),
+        F.format_string(
+            "The %s log has delivered nothing since %s", "service", began
+        ).alias("text"),
     )

@@ -19,7 +19,7 @@ _KEY, _COUNTERS = ["metric", "duration_days"], ["likes", "views"]
 
 
 def detectable_effects(feed: DataFrame, days: Days, arms: Collection[int]) -> DataFrame:
-    """For each ``duration_days`` that ends with ``days``, the smallest effect that a test would find.
+    """For each ``duration_days`` that ends with ``days``, the smallest effect that a test finds.
 
     The users of the ``arms`` are pooled and imagined in as many equal arms. ``mde`` is the
     difference between two of those, and ``mde_pct`` its share of the mean CTR or the mean likes.

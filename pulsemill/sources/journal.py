@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulsemill.operators.shapes import literal_table
 from pulsemill.sources.tables import BY_DAY, Table
 
 FAN_IN = 8
@@ -60,14 +61,15 @@ class Journal:
 
     def publish(self, head: Head) -> None:
         """Show readers a batch that has been recorded in full."""
-        values = F.lit(head.batch_id).cast("bigint"), F.lit(str(head.until)), F.lit(head.batch_id % 2)
-        row = self.spark.range(0, 1, 1, 1).select(*values).toDF(*self._heads.columns)
-        self._heads.replace_partitions(row)
+        row = head.batch_id, str(head.until), head.batch_id % 2
+        self._heads.replace_partitions(literal_table(self.spark, [row], self._heads.schema))
 
     def head(self) -> Head:
         """The batch that was published last."""
         rows = self._heads.read().collect()
-        return max([Head(), *(Head(row.batch_id, datetime.fromisoformat(row.until)) for row in rows)])
+        return max(
+            [Head(), *(Head(row.batch_id, datetime.fromisoformat(row.until)) for row in rows)]
+        )
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The combined rows of all published batches, on some days or on all."""

@@ -73,4 +73,6 @@ def _layout(file: str) -> str:
         columns = pq.read_metadata(file).schema
     except (OSError, pa.ArrowException):
         return file
-    return str([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+    return str(
+        [(column.path, column.physical_type, str(column.logical_type)) for column in columns]
+    )

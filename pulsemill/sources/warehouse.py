@@ -26,8 +26,9 @@ class Warehouse:
 
     Every file that is read is checked against the declared schema, so a job stops before it writes
     anything if a column is missing or mistyped. The logs come with an ``event_date`` column; where
-    they are stored by day it is the partition column, and a period lists only its own folders. Store
-    large logs that way: Spark does not use Parquet's statistics on zone-less timestamps to skip data.
+    they are stored by day it is the partition column, and a period lists only its own folders.
+    Store large logs that way: Spark does not use Parquet's statistics on zone-less timestamps to
+    skip data.
     """
 
     spark: SparkSession
@@ -60,7 +61,7 @@ class Warehouse:
         return self.feed(period), self.messages(period)
 
     def landed(self, name: str) -> DataFrame | None:
-        """What a stream of the table would find now, with ``landed_at``; None if there is no file."""
+        """What a stream of the table would find now, with ``landed_at``; None without a file."""
         if not has_data(self.spark, self.path(name)):
             return None
         reader = self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", True)

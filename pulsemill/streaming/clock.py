@@ -26,8 +26,9 @@ class ArrivalClock:
 
     Files that have landed when the job starts may be in any order, since the clock never passes an
     arrival that is still unread among them. Later files must land in order of arrival, give or take
-    the pace's ``disorder``; one that brings rows for a closed bucket fails the job. A heartbeat says
-    that everything which arrived before it has landed; it keeps time moving while a log is silent.
+    the pace's ``disorder``; one that brings rows for a closed bucket fails the job. A heartbeat
+    says that everything which arrived before it has landed; it keeps time moving while a log is
+    silent.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, pace: Pace, *names: str):

@@ -44,7 +44,9 @@ def monitor_experiments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP
     (feed,) = pace.streams(warehouse, FEED)
     added = on_plan_sides(feed_counts(enrolled(feed)), plans).select(*_SIDE, "user_id", *_COUNTERS)
     so_far = added.groupBy(*_SIDE, "user_id").agg(*totals(_COUNTERS))
-    updates = so_far.withColumn("so_far", F.lit(True)).union(added.withColumn("so_far", F.lit(False)))
+    updates = so_far.withColumn("so_far", F.lit(True)).union(
+        added.withColumn("so_far", F.lit(False))
+    )
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         cells.record(_moves(batch), batch_id)

@@ -34,8 +34,8 @@ def watch_outages(
 ) -> DataFrame:
     """Queue one notice per outage of a log, as soon as it begins. Returns all outages so far.
 
-    A log is down in a quarter hour unless one of its rows both happened and arrived in it. Rows that
-    turn up afterwards are counted as ``recovered_rows`` and never withdraw a verdict.
+    A log is down in a quarter hour unless one of its rows both happened and arrived in it. Rows
+    that turn up afterwards are counted as ``recovered_rows`` and never withdraw a verdict.
 
     Silence moves no watermark. So whenever the streams have caught up, the quarter hours from
     ``since`` are judged up to ``now``, by default the wall clock, less the pace's ``disorder``.

@@ -28,7 +28,7 @@ class Tally:
     distinct: tuple[str, ...]
 
     def updates(self, rows: DataFrame, memory: Memory) -> DataFrame:
-        """A stream, for update mode, of amounts, of ids known to be ``new``, and of unchecked ids."""
+        """A stream, for update mode, of amounts, ids known to be ``new``, and unchecked ids."""
         first_sightings = (
             memory.recent(rows.where(self._has_id()))
             .groupBy(FORGET_AT, *self.by, *self.distinct)
@@ -55,7 +55,9 @@ class Tally:
         ids.record(new, batch_id)
         ones = [F.col(name).isNotNull().cast("bigint").alias(name) for name in self.distinct]
         amounts = batch.select(*self.by, *self.sums)
-        return self.add_up(amounts.unionByName(new.select(*self.by, *ones), allowMissingColumns=True))
+        return self.add_up(
+            amounts.unionByName(new.select(*self.by, *ones), allowMissingColumns=True)
+        )
 
     def add_up(self, changes: DataFrame) -> DataFrame:
         """One row per key, from the changes of any number of batches."""

@@ -20,9 +20,13 @@ def database(spark) -> Database:
 
 
 def test_a_day_is_loaded_once_and_other_days_stay(tables, database):
-    old = [{"event_date": day, "dimension": "os", "views": 9} for day in (date(2022, 7, 1), YESTERDAY)]
+    old = [
+        {"event_date": day, "dimension": "os", "views": 9} for day in (date(2022, 7, 1), YESTERDAY)
+    ]
     tables.add(SLICE_LOADS, old * 2)
-    tables.add(FEED, [feed_row(str(YESTERDAY), user, os=os) for user, os in enumerate(["", "é ", None])])
+    tables.add(
+        FEED, [feed_row(str(YESTERDAY), user, os=os) for user, os in enumerate(["", "é ", None])]
+    )
     database.replace(tables.warehouse.table(SLICE_LOADS), "slices")
     for _ in range(2):
         stored = load_slices_into_database(tables.warehouse, database, "slices", TODAY)

@@ -96,7 +96,9 @@ def test_latest_detector_verdicts(spark, tables):
 
 
 def test_experiment_daily_progress(tables, result):
-    tables.add(FEED, [*two_users_an_arm("2022-07-14"), feed_row("2022-07-16", 3, "like", exp_group=2)])
+    tables.add(
+        FEED, [*two_users_an_arm("2022-07-14"), feed_row("2022-07-16", 3, "like", exp_group=2)]
+    )
     days = [row[3:] for row in result("experiment_daily_progress", "control_group = 1")]
     unopened, no_likes = (0, 0, None, None, None, None), (2, 2, 0, None, None, None)
     assert days == [unopened, no_likes, no_likes, *[(2, 2, *ONE_OF_TWO)] * 4]
@@ -104,9 +106,13 @@ def test_experiment_daily_progress(tables, result):
 
 def test_experiment_before_after(tables, result):
     weeks = "2022-07-12", "2022-07-13"
-    tables.add(FEED, [row for day in weeks for row in (*two_users_an_arm(day), feed_row(day, 0, "like"))])
+    tables.add(
+        FEED, [row for day in weeks for row in (*two_users_an_arm(day), feed_row(day, 0, "like"))]
+    )
     tables.add(FEED, [feed_row(weeks[1], 3, "like", exp_group=2), feed_row(weeks[1], 9)])
-    assert result("experiment_before_after") == [(0, 3, 0, 0, *[None] * 4), (1, 2, 2, 2, *ONE_OF_TWO)]
+    assert result("experiment_before_after") == [
+        (0, 3, 0, 0, *[None] * 4), (1, 2, 2, 2, *ONE_OF_TWO)
+    ]
 
 
 def test_experiment_message_guardrail(tables, result):
@@ -150,7 +156,9 @@ def test_experiment_duration_plan(tables, result):
 
 def test_audience_split_and_engagement(tables, result):
     tables.add(FEED, [feed_row(NOON, user) for user in (1, 1, 2, 3, None)])
-    tables.add(FEED, [feed_row(NOON, 2, "like"), feed_row("2022-06-21", 4), feed_row("2022-06-20", 5)])
+    tables.add(
+        FEED, [feed_row(NOON, 2, "like"), feed_row("2022-06-21", 4), feed_row("2022-06-20", 5)]
+    )
     sent = [(NOON, 1, None), (NOON, None, 3), ("2022-07-21", 2, 3)]
     tables.add(MESSAGES, [message_row(*message) for message in sent])
     assert result("audience_split")[-1] == (DAY, 3, 2, 1, 1, 2)
@@ -164,7 +172,9 @@ def test_period_comparison(tables, result):
     users = {"2022-06-20": [1, 2, 3], "2022-07-13": [1, 4], "2022-07-20": [1]}
     tables.add(FEED, [feed_row(day, user) for day, ids in users.items() for user in ids])
     tables.add(MESSAGES, [message_row("2022-07-13", 4, 1)] * 2)
-    assert {row[1]: row[2:] for row in result("period_comparison", "event_date = '2022-07-20'")} == {
+    assert {
+        row[1]: row[2:] for row in result("period_comparison", "event_date = '2022-07-20'")
+    } == {
         "feed_dau": (1, 2, 3),
         "views_per_user": (1, 1, 1),
         "ctr": (0, 0, 0),
@@ -179,7 +189,9 @@ def test_period_comparison(tables, result):
 
 
 def test_segment_daily_kpis(tables, result):
-    tables.add(FEED, [feed_row(DAY_BEFORE, 2), feed_row(NOON, 1), feed_row(NOON, 1, "like", os=None)])
+    tables.add(
+        FEED, [feed_row(DAY_BEFORE, 2), feed_row(NOON, 1), feed_row(NOON, 1, "like", os=None)]
+    )
     tables.add(FEED, [feed_row(NOON, None, os="")])
     assert [row[2:] for row in result("segment_daily_kpis", "dimension = 'os'")[1:]] == [
         (None, 1, 1, 1, 0, None, 100),

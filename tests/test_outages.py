@@ -30,7 +30,9 @@ def test_an_outage_is_announced_once_while_open_and_never_withdrawn(spark, table
 
 def test_an_alert_run_can_report_a_dead_log(spark, tables, out):
     def queued(now, **options):
-        alert_on_latest(tables.warehouse, now, f"{out}/outbox", out, detector="threshold", **options)
+        alert_on_latest(
+            tables.warehouse, now, f"{out}/outbox", out, detector="threshold", **options
+        )
         return tuples(Outbox(spark, f"{out}/outbox").table.read(), "text")
 
     tables.add(FEED, [feed_row(NOON, 1)])

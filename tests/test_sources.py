@@ -78,6 +78,8 @@ def test_results_of_other_runs_are_kept(spark, out):
     for run, text in (("first", "a"), ("second", "b"), ("first", "c")):
         save_results(out, run, notes=frame(spark, [(1, text)], NUMBERED))
     assert tuples(spark.read.parquet(f"{out}/notes")) == [(1, "b", "second"), (1, "c", "first")]
+    save_results(out, "first", notes=frame(spark, [], NUMBERED))
+    assert tuples(spark.read.parquet(f"{out}/notes")) == [(1, "b", "second")]
 
 
 def test_the_outbox_queues_a_key_once_per_channel(spark, out):

@@ -277,7 +277,9 @@ def test_forecasts_learn_from_the_rows_of_a_stalled_collector(tables, out):
     incident = at("2022-07-21 00:00")
     history = [incident - n * HOUR for n in range(48, 1, -1)]
     late = [feed_row(when, user, arrived=when + HOUR) for when in history for user in range(2, 10)]
-    tables.add(FEED, late + [feed_row(when, user) for when in (*history, incident) for user in (0, 1)])
+    tables.add(
+        FEED, late + [feed_row(when, user) for when in (*history, incident) for user in (0, 1)]
+    )
     tables.add(MESSAGES, [message_row(when, 1, 2) for when in (*history, incident)])
     alerts = watch_forecasts(
         tables.warehouse, out, f"{out}/outbox", NOW, since=history[30], min_training_points=47
