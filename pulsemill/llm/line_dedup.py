@@ -1,7 +1,7 @@
 """Removal of lines that nearly repeat an earlier line, by an exact set-similarity join.
 
 1. Words are counted over the whole corpus, and each line is described by its rarest words.
-2. Lines with the very same words are settled by a grouping, and only the first goes on.
+2. Lines with the very same words are settled at once, and only the first goes on.
 3. The filters run once without forming pairs, which clears most lines.
 4. The rest are joined under the same filters, and each pair's Jaccard similarity is verified.
 """
@@ -14,22 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
-from pulsemill.llm.ragged import changes, offsets_of, owners, ranges, run_offsets
-from pulsemill.llm.set_filters import BITMAP, Threshold, bitmaps
-from pulsemill.llm.texts import coded_words, edit_texts, list_array, map_texts, split_lines
-from pulsemill.llm.texts import text_chunks
-from pulsemill.scratch import broadcast_if_small, spill
-
-# Words are counted in this many hashed slots. Any common order is exact; rarity makes it fast.
-_COUNT_SLOTS = 1 << 21
-# A longer line is dealt by hash into parts of about this many words, which a bitmap can still tell
-# apart. If two lines reach the threshold, so does at least one pair of their matching parts.
-_PART_WORDS = 128
-# A word in more prefixes than this skips step 3, so that no task has to hold its lines.
-_SCREENED_LINES = 4096
+from pulsemill.llm.documents import KEY, keyed_texts, with_findings
+from pulsemill.llm.prefix_index import PLACE, distinct_words, screened_entries
+from pulsemill.llm.set_filters import BITMAP, Threshold
+from pulsemill.llm.texts import edit_texts, list_array, map_texts
+from pulsemill.scratch import spill
+
 _FIRST_POOL, _POOL_GROWTH = 4, 32
-_PARTS = f"{KEY_SCHEMA}, line int, digest binary, size int, low long, high long, prefix array<int>"
 
 
 def remove_similar_lines(
@@ -38,8 +29,9 @@ def remove_similar_lines(
     """Remove each line whose words have a Jaccard similarity of ``threshold`` with an earlier one.
 
     Lines lie between line feeds, and their words between ASCII white space, with A to Z as lower
-    case. Earlier means in an earlier document or higher up in the same one, whether or not that line
-    stays. ``text`` is replaced, and ``removed_column`` lists the numbers, from 0, of those that went.
+    case. Earlier means in an earlier document or higher up in the same one, whether or not that
+    line stays. ``text`` is replaced, and ``removed_column`` lists the numbers, from 0, of those
+    that went.
 
     Blank lines stay, so null and empty texts are unchanged, and a document that loses every line
     keeps its row. Rows without an id come last, and repeated rows are one document, whose result
@@ -60,99 +52,52 @@ def remove_similar_lines(
 def similar_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """The document key and ``line`` number of every line that has an earlier match."""
     texts, threshold = keyed_texts(docs), Threshold.of(similarity)
-    parts = spill(_describe_lines(texts, threshold)).withColumn("place", F.struct(*KEY, "line"))
-    copies = spill(_copies(parts))
-    originals = parts.join(broadcast_if_small(copies), "place", "left_anti")
-    suspects = spill(_suspects(originals, threshold))
-    matches = _match(suspects, spill(_word_sets(texts, suspects)), threshold)
-    return reduce(DataFrame.union, matches, copies).select("place.*")
-
-
-def _describe_lines(texts: DataFrame, threshold: Threshold) -> DataFrame:
-    totals = (
-        texts.select("text")
-        .mapInArrow(_count_words, "slot int, count long")
-        .groupBy("slot")
-        .agg((F.log2(F.sum("count")) * 3).cast("byte").alias("level"))
-        .toArrow()
-    )
-    levels = np.zeros(_COUNT_SLOTS, np.int8)
-    levels[totals["slot"].to_numpy()] = totals["level"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(levels)
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_parts(batch, shared.value, threshold) for batch in text_chunks(batches))
-
-    return texts.mapInArrow(describe, _PARTS)
-
-
-def _copies(parts: DataFrame) -> DataFrame:
-    """The places of the lines that have the same set of words as an earlier one."""
-    lines = parts.select("digest", "place")
-    ends = [F.min("place").alias("first"), F.max("place").alias("last")]
-    repeated = lines.groupBy("digest").agg(*ends).where("first != last")
-    return lines.join(repeated, "digest").where("place != first").select("place")
-
-
-def _entries(parts: DataFrame) -> DataFrame:
-    prefix = F.posexplode("prefix").alias("position", "token")
-    return parts.select("place", "size", *BITMAP, prefix)
-
-
-def _suspects(parts: DataFrame, threshold: Threshold) -> DataFrame:
-    """The parts that may pass the filters with another. Their bitmaps stand in for their places."""
-    entries = _entries(parts).drop("place")
-    lines = entries.groupBy("token").count()
-    crowded = broadcast_if_small(spill(lines.where(F.col("count") > _SCREENED_LINES)))
-    passed = spill(
-        entries.join(crowded, "token", "left_anti")
-        .repartition("token")
-        .sortWithinPartitions("token", "size")
-        .mapInArrow(threshold.screen, "low long, high long")
-        .union(entries.join(crowded, "token", "left_semi").select(BITMAP))
-        .distinct()
-    )
-    return parts.join(broadcast_if_small(passed), BITMAP, "left_semi")
-
-
-def _word_sets(texts: DataFrame, parts: DataFrame) -> DataFrame:
-    """The hashed ``words`` of the line at each place that ``parts`` has."""
-    wanted = parts.groupBy(KEY).agg(F.collect_set("line").alias("wanted"))
+    screened = spill(screened_entries(texts, threshold))
+    suspects = screened.where("NOT copy")
+    shared = suspects.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    entries = spill(suspects.join(spill(shared), "token"))
+    matches = _match(entries, spill(_word_sets(texts, entries)), threshold)
+    return reduce(DataFrame.union, matches, screened.where("copy").select(PLACE))
+
+
+def _word_sets(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """The hashed ``words`` of each line with entries, and the most ``holders`` that one has."""
+    lines = entries.groupBy(PLACE).agg(F.max("holders").alias("holders"))
+    wanted = lines.groupBy(KEY).agg(F.collect_list(F.struct("line", "holders")).alias("wanted"))
+    words = map_texts(_sets, "array<long>").alias("words")
     return (
         texts.join(wanted, KEY)
         .select(*KEY, "wanted", F.split("text", "\n").alias("lines"))
-        .select(*KEY, "lines", F.explode("wanted").alias("line"))
-        .select(*KEY, "line", F.col("lines")[F.col("line")].alias("text"))
-        .select(F.struct(*KEY, "line").alias("place"), map_texts(_sets, "array<long>").alias("words"))
+        .select(*KEY, "lines", F.inline("wanted"))
+        .select(*PLACE, "holders", F.col("lines")[F.col("line")].alias("text"))
+        .select(F.struct(*PLACE).alias("place"), words, "holders")
     )
 
 
-def _match(parts: DataFrame, sets: DataFrame, threshold: Threshold) -> Iterator[DataFrame]:
+def _match(entries: DataFrame, sets: DataFrame, threshold: Threshold) -> Iterator[DataFrame]:
     """Yield the places of lines with a verified earlier match.
 
     One match settles a line. So lines first meet a few early holders of each word, and only those
     that stay unsettled meet a larger pool, until they have met all. A crowd of near copies is thus
     settled in a few pairs per line, and no match is missed.
     """
-    entry = F.struct("place", "size", "position", *BITMAP).alias("entry")
-    entries = _entries(parts).select("token", entry)
-    shared = spill(entries.groupBy("token").count().where("count > 1"))
-    largest = shared.agg(F.max("count")).first()[0] or 0
-    unsettled, met, pool = entries, 1, _FIRST_POOL
-    while met < largest:
-        draw = F.xxhash64("entry.place")
-        seat = F.when(F.col("count") <= pool, draw).otherwise(F.pmod(draw, pool))
-        holders = entries.join(shared.where(F.col("count") > met), "token")
-        partners = holders.groupBy("token", seat).agg(F.min("entry").alias("partner"))
-        own, partner = F.col("entry"), F.col("partner")
+    holders, own, partner = F.col("holders"), F.col("entry"), F.col("partner")
+    entry = F.struct(F.struct(*PLACE).alias("place"), "size", "position", *BITMAP).alias("entry")
+    unsettled = entries = entries.select("token", holders, entry)
+    most, met, pool = entries.agg(F.max(holders)).first()[0] or 0, 1, _FIRST_POOL
+    while met < most:
+        draw = F.xxhash64(own["place"])
+        seat = F.when(holders <= pool, draw).otherwise(F.pmod(draw, pool))
+        seated = entries.where(holders > met).groupBy("token", seat)
         pairs = (
-            unsettled.join(partners, "token")
+            unsettled.where(holders > met)
+            .join(seated.agg(F.min(own).alias("partner")), "token")
             .where(threshold.passes_filters(own, partner) & (partner["place"] < own["place"]))
             .select(own["place"].alias("place"), partner["place"].alias("earlier"))
             .distinct()
         )
-        matched = spill(_verified(pairs, sets, threshold))
-        yield matched
+        matched = spill(_verified(pairs, sets.where(holders > met).drop("holders"), threshold))
+        yield matched.select("place.*")
         unsettled = unsettled.join(matched, own["place"] == F.col("place"), "left_anti")
         met, pool = pool, pool * _POOL_GROWTH
 
@@ -167,70 +112,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(_COUNT_SLOTS, np.int64)
-    for batch in text_chunks(batches):
-        hashes, codes, _ = coded_words(batch["text"])
-        np.add.at(counts, hashes % _COUNT_SLOTS, np.bincount(codes))
-    slots = np.flatnonzero(counts).astype(np.int32)
-    yield pa.record_batch({"slot": slots, "count": counts[slots]})
-
-
-def _distinct_words(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each line's distinct word hashes, the rarest first, and the lines' offsets among them."""
-    hashes, codes, offsets = coded_words(lines)
-    by_hash = hashes.argsort()
-    order = by_hash[levels[hashes[by_hash] % len(levels)].argsort(kind="stable")]
-    in_line = np.sort(owners(offsets) << 32 | order.argsort()[codes])
-    in_line = in_line[changes(in_line)]
-    sizes = np.bincount(in_line >> 32, minlength=len(lines))
-    return hashes[order][in_line & 0xFFFFFFFF], offsets_of(sizes)
-
-
 def _sets(lines: pa.Array) -> pa.Array:
-    words, offsets = _distinct_words(lines, levels=np.zeros(1, np.int8))
+    words, offsets = distinct_words(lines, levels=np.zeros(1, np.uint8))
     return list_array(offsets, words.view(np.int64))
 
 
-def _parts(batch: pa.RecordBatch, levels: np.ndarray, threshold: Threshold) -> pa.RecordBatch:
-    lines, line_offsets = split_lines(batch["text"])
-    words, offsets = _distinct_words(lines, levels)
-    sizes = np.diff(offsets)
-    line, ways = _ways_to_deal(sizes, threshold)
-    deals = offsets_of(sizes[line])
-    words, deal = words[ranges(offsets[line], sizes[line])], owners(deals)
-    digests = np.column_stack([fold.reduceat(words, deals[:-1]) for fold in (np.add, np.bitwise_xor)])
-
-    part = offsets_of(ways)[deal] + ((words >> 32).view(np.int64) & (ways[deal] - 1))
-    order = part.argsort(kind="stable")
-    words, bounds = words[order], run_offsets(part[order])
-    starts, lengths = bounds[:-1], threshold.prefix_lengths(np.diff(bounds))
-    deal = deal[starts]
-    # Parts meet only if their lines were dealt in as many ways.
-    prefixes = words[ranges(starts, lengths)].view(np.int64) + np.repeat(ways[deal], lengths)
-    text = owners(line_offsets)[line[deal]]
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(text) for name in KEY},
-            "line": (line[deal] - line_offsets[text]).astype(np.int32),
-            "digest": pa.array(digests[deal].view("V16").ravel().tolist(), pa.binary()),
-            "size": np.diff(bounds).astype(np.int32),
-            **bitmaps(words, starts),
-            "prefix": list_array(offsets_of(lengths), prefixes.astype(np.int32)),
-        }
-    )
-
-
-def _ways_to_deal(sizes: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray]:
-    """Lines with their numbers of parts: every power of two that a shorter partner might use."""
-    fewest, most = (
-        np.ceil(np.log2(np.maximum(size / _PART_WORDS, 1))).astype(np.int64)
-        for size in (threshold.smallest_partner(sizes), sizes)
-    )
-    counts = (most - fewest + 1) * (sizes > 0)
-    return owners(offsets_of(counts)), 1 << ranges(fewest, counts)
-
-
 def _drop_lines(text: str, numbers: list[int]) -> str:
     dropped = set(numbers)
     return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped)

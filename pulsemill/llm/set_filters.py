@@ -6,12 +6,10 @@ a bitmap of the set in ``low`` and ``high``. The prefix, length and positional f
 Xiao et al. (2008), and the bitmap filter is that of Sandes et al. (2020).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,8 +28,8 @@ class Threshold:
 
     @classmethod
     def of(cls, similarity: float) -> "Threshold":
-        if not 0 < similarity <= 1:
-            raise ValueError("the threshold must lie in (0, 1]")
+        if not 0.01 <= similarity <= 1:
+            raise ValueError("the threshold must lie between 0.01 and 1")
         return cls(*Fraction(similarity).limit_denominator(1_000_000).as_integer_ratio())
 
     def smallest_partner(self, sizes: np.ndarray) -> np.ndarray:
@@ -53,22 +51,11 @@ class Threshold:
         by_bitmap = F.shiftright(sum(sizes) - differing, 1)
         return self.reached(F.least(by_length, by_position, by_bitmap), *sizes)
 
-    def screen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bitmaps of the entries that pass the filters with any other, and no pairs.
-
-        Entries must come ordered by ``token`` and ``size``.
-        """
-        unfinished = []
-        for batch in batches:
-            entries = pa.concat_batches([*unfinished, batch])
-            last_token = np.flatnonzero(changes(entries["token"].to_numpy()))[-1]
-            unfinished = [entries[last_token:]]
-            yield self._with_partner(entries[:last_token])
-        yield from map(self._with_partner, unfinished)
-
-    def _with_partner(self, entries: pa.RecordBatch) -> pa.RecordBatch:
+    def have_partner(self, entries: np.ndarray) -> np.ndarray:
+        """Which entries, ordered by token and size, pass the filters with any other."""
         names = ["token", "size", "position", *BITMAP]
-        token, size, position, low, high = (np.asarray(entries[name], np.int64) for name in names)
+        token, size, position, low, high = (entries[name].astype(np.int64) for name in names)
+        low, high = low.view(np.uint64), high.view(np.uint64)
         # Length and position bound a partner's size, so the partners follow an entry in a row.
         largest = (size - position) * (self.shared + self.union) // self.shared - size
         group, after = changes(token).cumsum() << 32, np.arange(1, len(size) + 1)
@@ -82,7 +69,7 @@ class Threshold:
             overlap = np.minimum((sizes - differing) >> 1, size[other] - position[other])
             passes = overlap * (self.shared + self.union) >= sizes * self.shared
             passed[one[passes]] = passed[other[passes]] = True
-        return entries.select(BITMAP).filter(passed)
+        return passed
 
 
 def bitmaps(tokens: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:

@@ -81,7 +81,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(~empty), offsets - np.searchsorted(np.flatnonzero(empty), offsets)
 
 
-def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
+def hash_strings(strings: pa.Array, seed: int) -> np.ndarray:
     """The unsigned XXH64 of each string's UTF-8 bytes."""
     encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded))
@@ -109,16 +109,6 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return scramble(scramble(hashes)), starts.searchsorted(offsets)
 
 
-def coded_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words, each word's index among those, and each text's offset.
-
-    The letters A to Z count as lower case.
-    """
-    words, offsets = split_words(pc.ascii_lower(texts))
-    coded = words.dictionary_encode()
-    return hash_strings(coded.dictionary), coded.indices.to_numpy(), offsets
-
-
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -1,7 +1,7 @@
 import random
 from fractions import Fraction
 
-from pulsemill.llm import line_dedup, queries
+from pulsemill.llm import prefix_index, queries
 from pulsemill.llm.line_dedup import remove_similar_lines
 from pulsemill.llm.queries_sql import LINES_REMOVED_AS_SIMILAR
 from tests.llm.corpora import (
@@ -62,7 +62,8 @@ def test_odd_rows_and_lines_of_every_length(spark):
 
 
 def test_crowds_of_near_copies_and_few_words_lose_no_match(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_SCREENED_LINES", 40)
+    monkeypatch.setattr(prefix_index, "_CROWD_IN_STEP", 25)
+    monkeypatch.setattr(prefix_index, "_CROWD_IN_ALL", 40)
     lines = variations(1, 24, 300) + [" ".join(prose(n, 2 + n % 9, 25)) for n in range(400)]
     assert_exact(documents(spark, [(n * 13 % 701, line) for n, line in enumerate(lines)]), 0.7)
 
