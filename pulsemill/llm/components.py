@@ -20,7 +20,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     That least node is its ``root``. Groups of copies are dense, so each task first replaces the
     links that it holds by stars, which leaves few links and few steps for the distributed search.
     """
-    stars = links.select("high", "low").hint("rebalance").mapInArrow(_stars, LINKS)
+    # The sort makes a task that runs again, after its executor was lost, give the same stars.
+    held = links.select("high", "low").hint("rebalance").sortWithinPartitions("low", "high")
+    stars = held.mapInArrow(_stars, LINKS)
     return connected_components(spill(stars.distinct())).toDF("node", "root")
 
 

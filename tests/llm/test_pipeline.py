@@ -2,8 +2,14 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsemill.scratch import spill
-from tests.llm.corpora import documents, kept_clashing_columns, prose, text, with_clashing_columns
-from tests.llm.test_toxicity import insulting
+from tests.llm.corpora import (
+    documents,
+    insulting,
+    kept_clashing_columns,
+    prose,
+    text,
+    with_clashing_columns,
+)
 from tests.support import frame
 
 

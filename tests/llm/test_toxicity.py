@@ -1,27 +1,17 @@
-import random
-
 import numpy as np
 
 from pulsemill.llm import queries
 from pulsemill.llm.toxicity import calibrate, drop_toxic, fit_dictionaries, toxicity_scores
 from tests.llm.corpora import (
     documents,
+    insulting,
     kept_clashing_columns,
     labels,
-    prose,
     text,
     with_clashing_columns,
 )
 from tests.support import frame
 
-# Insults that are made up for the test.
-INSULTS = ["Snollygoster!", "mumpsimus,", "POLTROON", "nincompoop."]
-
-
-def insulting(seed: int) -> str:
-    words = prose(seed, 60) + random.Random(seed).choices(INSULTS, k=4)
-    return " ".join(random.Random(seed).sample(words, len(words)))
-
 
 def test_odd_rows_and_an_insulting_passage_at_the_end_of_a_long_text(spark):
     near_copies = [f"{insulting(0)} {n}" for n in range(30)]
