@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulsemill.llm.documents import text_or_empty
 from pulsemill.llm.texts import text_chunks
-from pulsemill.llm.tokens import ID_TYPE, Vocabulary
+from pulsemill.llm.tokens import ID_BYTES, Vocabulary
 from pulsemill.scratch import spill
 
 # A sequence id is its partition's number followed by this many bits. The upper half of a
@@ -41,7 +41,7 @@ class Piece(NamedTuple):
 
     @property
     def length(self) -> int:
-        return len(self.ids) // ID_TYPE.itemsize
+        return len(self.ids) // ID_BYTES
 
 
 @dataclass
@@ -52,7 +52,7 @@ class Window:
     def take(self, piece: Piece) -> Piece:
         """Append as much of ``piece`` as there is room for, and return the rest."""
         length = min(self.room, piece.length)
-        size = length * ID_TYPE.itemsize
+        size = length * ID_BYTES
         self.pieces.append(piece._replace(ids=piece.ids[:size]))
         self.room -= length
         return piece._replace(start=piece.start + length, ids=piece.ids[size:])
@@ -125,7 +125,7 @@ def pack_documents(
         for batch in text_chunks(batches):
             closed = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"])):
-                whole = Piece(doc_id, 0, len(ids) // ID_TYPE.itemsize, memoryview(ids))
+                whole = Piece(doc_id, 0, len(ids) // ID_BYTES, memoryview(ids))
                 closed += packer.place(whole)
             yield _to_rows(closed, numbers)
         yield _to_rows(packer.windows, numbers, leftover=True)
@@ -171,5 +171,7 @@ def _from_rows(rows: list[dict], capacity: int) -> Iterator[Window]:
     for _, members in groupby(rows, itemgetter("sequence_id")):
         window = Window(capacity)
         for row in members:
-            window.take(Piece(row["doc_id"], row["start"], row["doc_tokens"], memoryview(row["ids"])))
+            window.take(
+                Piece(row["doc_id"], row["start"], row["doc_tokens"], memoryview(row["ids"]))
+            )
         yield window

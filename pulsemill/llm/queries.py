@@ -33,7 +33,7 @@ def read_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
 def word_vocabulary(folder: str | None = None) -> Vocabulary:
     """The word-level BPE in ``folder``, by default ``$TOKENIZER_DIR``. Id 1 ends a document."""
     path = Path(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary.from_file(path, end_id=1, drops_white_space=True)
+    return Vocabulary.from_file(path, end_id=1, word_level=True)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

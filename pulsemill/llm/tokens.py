@@ -1,75 +1,89 @@
 """Token ids of texts, by a tokenizer file of the ``tokenizers`` library."""
 
+import re
+import struct
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Self
 
-import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pulsemill.llm.ragged import offsets_of
 from pulsemill.llm.texts import byte_view, split_words
 
-# Ids are stored as little-endian unsigned 32-bit integers.
-ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 1_000
+# Ids are stored as little-endian unsigned integers of this many bytes.
+ID_BYTES = 4
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 700_000, 64
+# Latin-1 letters, and anything that follows them after an ASCII character of another kind.
+_LETTERS_AND_REST = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]++)([!-~].*)?", re.DOTALL)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, which travels with the tasks, and the id that ends a document.
 
-    Set ``drops_white_space`` for a tokenizer to which white space only separates words. It then
-    sees each distinct word once instead of every text, for the same ids at a fraction of the cost.
+    Set ``word_level`` for a tokenizer that folds case, drops white space and keeps runs of letters
+    apart from all else. It then sees each distinct word once instead of every text, which gives
+    the same ids at a fraction of the cost.
     """
 
     definition: str
     end_id: int
-    drops_white_space: bool = False
+    word_level: bool = False
 
     @classmethod
-    def from_file(cls, path: str | Path, end_id: int, drops_white_space: bool = False):
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, drops_white_space)
+    def from_file(cls, path: str | Path, end_id: int, word_level: bool = False) -> Self:
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, word_level)
 
     def encoder(self) -> Callable[[pa.Array], list[bytes]]:
         """A function from texts to their stored ids, end included, for one task to keep."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        end, known = _stored([self.end_id]), {}
-
-        def encode(texts: pa.Array) -> list[bytes]:
-            if self.drops_white_space:
-                return [ids + end for ids in _encode_by_word(tokenizer, texts, known)]
-            encodings = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-            return [_stored(encoding.ids) + end for encoding in encodings]
-
-        return encode
+        end = _stored([self.end_id])
+        if self.word_level:
+            known = _KnownWords(tokenizer)
+            return lambda texts: [ids + end for ids in known.encode(texts)]
+        return lambda texts: [_encode(tokenizer, text.as_py()) + end for text in texts]
+
+
+class _KnownWords(dict):
+    """The stored ids of a bounded number of words, each worked out when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+        letters = filter(_LETTERS_AND_REST.fullmatch, map(chr, range(256)))
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.alphabet = {ord(letter): split(letter)[0][0] for letter in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        parts = _LETTERS_AND_REST.fullmatch(word)
+        if parts is None:
+            ids = _encode(self.tokenizer, word)
+        elif word != (letters := parts[1].lower()):
+            ids = self[letters] + self[parts[2] or ""]
+        else:
+            tokens = self.model.tokenize(word.translate(self.alphabet))
+            ids = _stored([token.id for token in tokens])
+        if len(word) <= _REMEMBERED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        if len(self) > _REMEMBERED_WORDS:
+            self.clear()
+        words, offsets = split_words(texts)
+        coded = words.dictionary_encode()
+        distinct = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        data, word_offsets = byte_view(pa.array(distinct, pa.large_binary()).take(coded.indices))
+        bounds = word_offsets[offsets].tolist()
+        return [data[start:stop].tobytes() for start, stop in zip(bounds, bounds[1:])]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> bytes:
+    return _stored(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
 def _stored(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
-
-
-def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    bounds = offsets.tolist()
-    return [data[start:stop] for start, stop in zip(bounds, bounds[1:])]
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    words, offsets = split_words(texts)
-    coded = words.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    unknown = [word for word in distinct if word not in known]
-    for first in range(0, len(unknown), _WORDS_PER_CALL):
-        some = unknown[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-        known.update(zip(some, _cut(_stored(encoding.ids), offsets_of(counts) * ID_TYPE.itemsize)))
-    by_word = pa.array([known[word] for word in distinct], pa.large_binary()).take(coded.indices)
-    data, word_offsets = byte_view(by_word)
-    return _cut(data.tobytes(), word_offsets[offsets])
+    return struct.pack(f"<{len(ids)}I", *ids)
