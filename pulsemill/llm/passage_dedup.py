@@ -22,10 +22,11 @@ from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
 from pulsemill.llm.ragged import owners, run_offsets, scramble, window_hashes
 from pulsemill.llm.spans import covered, merged_per_document, total_length
 from pulsemill.llm.texts import edit_texts, list_array, map_texts, text_chunks, word_hashes
-from pulsemill.scratch import broadcast_if_small, spill
+from pulsemill.scratch import spill
 
 _WORD_AND_SPACE = re.compile(r"\s*\S+\s*", re.ASCII)
 _STARTS = [*KEY, "start", "stop"]
+_SOURCE_KEY = [f"source_{name}" for name in KEY]
 _STARTS_SCHEMA = f"{KEY_SCHEMA}, start int, stop int"
 # How a window stands to those of its chunk that have the same min-hash.
 _ALONE, _FIRST, _LATER = range(3)
@@ -59,6 +60,7 @@ class Passages:
         for batch in text_chunks(batches):
             words, offsets = _word_codes(batch["text"])
             shingles, ends = self._shingle_hashes(words), offsets[1:] - self.shingle_words + 1
+            names = batch["doc"].to_numpy().astype(np.int32) ^ batch["variant"].to_numpy()
             for function in range(self.hashes):
                 shingles = scramble(shingles + function)
                 values, starts, stops = compact_windows(shingles, offsets[:-1], ends, self.shingles)
@@ -71,12 +73,12 @@ class Passages:
                         "stop": (stops - offsets[text]).astype(np.int32),
                         "min_hash": values.view(np.int64),
                         "role": role,
-                        "via": batch["variant"].to_numpy()[text[first]] * (role != _ALONE),
+                        "via": names[text[first]] * (role != _ALONE),
                     }
                 )
 
     def verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From the ``words`` and ``source_words`` of pairs, the starts of the passages that match."""
+        """From the ``words`` and ``source_words`` of pairs, the starts of matching passages."""
         for batch in batches:
             found = [np.empty((0, 4), np.int64)]
             for row, pair in enumerate(zip(batch["words"], batch["source_words"])):
@@ -123,11 +125,13 @@ def repeated_passages(docs: DataFrame, passages: Passages) -> DataFrame:
     """Per document key, overlapping spans that cover just the words to remove."""
     texts = keyed_texts(docs)
     links = spill(_links(texts, passages))
-    linked = spill(links.select(KEY).union(links.select("source.*").select(KEY)).distinct())
-    involved = texts.join(broadcast_if_small(linked), KEY, "left_semi")
+    pairs = spill(_candidates(links, passages))
+    contested = spill(covered(links, KEY, at_least=passages.hashes - passages.agreeing + 1))
+    keys = pairs.select(KEY).union(pairs.select(_SOURCE_KEY)).union(contested.select(KEY))
+    involved = texts.join(keys.distinct(), KEY, "left_semi")
     words = spill(involved.select(*KEY, map_texts(_word_lists, "array<int>").alias("words")))
-    verified = spill(_verify(_candidates(links, passages), words, passages))
-    starts = verified.select(_STARTS).union(_strays(links, verified, words, passages))
+    verified = spill(_verify(pairs, words, passages))
+    starts = verified.select(_STARTS).union(_strays(contested, verified, words, passages.words))
     return starts.withColumn("stop", F.col("stop") + passages.words - 1)
 
 
@@ -143,7 +147,6 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
     return (
         texts.sortWithinPartitions(KEY)
         .mapInArrow(passages.windows, schema)
-        .repartition("min_hash", F.when(role == _LATER, F.col("via")))
         .withColumn("source", F.min(own).over(across_chunks))
         .where((role != _ALONE) | (F.col("source") != own))
         .withColumn("source", F.min("source").over(Window.partitionBy("min_hash", "via")))
@@ -153,14 +156,15 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _candidates(links: DataFrame, passages: Passages) -> DataFrame:
-    """Pairs of documents with a passage that agrees under enough hashes, and all their links span."""
-    pair = [*KEY, "source_doc", "source_variant"]
-    links = links.select(*_STARTS, *(F.col("source")[name].alias(f"source_{name}") for name in _STARTS))
-    links = links.where("doc != source_doc OR variant != source_variant")
+    """Pairs of documents whose links overlap under enough hashes, and the starts those reach."""
+    pair = [*KEY, *_SOURCE_KEY]
+    source = [F.col("source")[name].alias(f"source_{name}") for name in _STARTS]
+    links = links.select(*_STARTS, *source).where("doc != source_doc OR variant != source_variant")
+    overlaps = covered(links, pair, at_least=passages.agreeing)
+    agreed = overlaps.groupBy(pair).agg(F.min("start").alias("first"), F.max("stop").alias("last"))
     hulls = [F.min(name).alias(name) for name in ("start", "source_start")]
     hulls += [F.max(name).alias(name) for name in ("stop", "source_stop")]
-    agreed = covered(links, pair, at_least=passages.agreeing)
-    return links.groupBy(pair).agg(*hulls).join(agreed, pair, "left_semi")
+    return links.join(agreed, pair).where("start < last AND stop > first").groupBy(pair).agg(*hulls)
 
 
 def _verify(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
@@ -172,16 +176,17 @@ def _verify(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame
     return pairs.mapInArrow(passages.verify, f"{_STARTS_SCHEMA}, verbatim boolean")
 
 
-def _strays(links: DataFrame, verified: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
+def _strays(contested: DataFrame, verified: DataFrame, words: DataFrame, length: int) -> DataFrame:
     """The starts of the verbatim repeats that the links did not lead to.
 
     If a passage's first copy is the source under ``agreeing`` hashes, all later ones are verified
-    against it. Otherwise it has links under more than all the other hashes, and so have they.
+    against it. Otherwise it is ``contested``: it has links under so many hashes that too few are
+    left. So are the later copies, and they find it among the contested passages.
     """
-    settled = verified.where("verbatim").select(*_STARTS, F.lit(-passages.hashes))
-    weighted = links.select(*_STARTS, F.lit(1).alias("weight")).union(settled)
-    open_starts = covered(weighted, KEY, passages.hashes - passages.agreeing + 1, "weight")
-    content = F.xxhash64(F.slice("words", F.col("at") + 1, passages.words)).alias("content")
+    settled = verified.where("verbatim").select(*_STARTS, F.lit(-1))
+    weighted = contested.withColumn("weight", F.lit(1)).union(settled)
+    open_starts = covered(weighted, KEY, weight="weight")
+    content = F.xxhash64(F.slice("words", F.col("at") + 1, length)).alias("content")
     strays = spill(
         open_starts.join(words, KEY)
         .withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
