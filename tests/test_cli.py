@@ -14,9 +14,9 @@ def test_options_are_read_by_the_types_of_the_jobs_parameters():
     command = "report-linearized-likes --warehouse w --output o --days 2022-07-13.. --pairs 0v3,1v2"
     options = cli.build_parser().parse_args(command.split())
     assert (options.days, options.pairs) == (Days(date(2022, 7, 13)), [Pair(0, 3), Pair(1, 2)])
-    command = "track-daily-kpis --warehouse w --folder f --max-lateness 7d --every 30s"
+    command = "track-daily-kpis --warehouse w --folder f --keep-state 7d --every 30s"
     options = cli.build_parser().parse_args(command.split())
-    assert (options.max_lateness, options.every) == (timedelta(7), timedelta(seconds=30))
+    assert (options.keep_state, options.every) == (timedelta(7), timedelta(seconds=30))
 
 
 @pytest.mark.parametrize(

@@ -248,7 +248,9 @@ def test_quartile_alerts_keep_their_history_across_a_stop(awkward_tables, tables
     with stopped_at_write(4):
         watch_quartiles(tables.warehouse, out, NOW, pace=ONE_BY_ONE)
     alerts = watch_quartiles(tables.warehouse, out, NOW, pace=ONE_BY_ONE)
-    assert_same_rows(alerts, run_sql(tables.folder, streams_sql.STREAM_IQR_ALERTS))
+    # Some of these rows arrive after ``NOW`` and close further buckets, which the SQL leaves out.
+    due = alerts.where(F.col("ts") < str(CLOSED_BUCKETS.end))
+    assert_same_rows(due, run_sql(tables.folder, streams_sql.STREAM_IQR_ALERTS))
 
 
 def test_forecast_alerts_equal_batch_verdicts_across_a_stop(spark, awkward_tables, tables, out):
