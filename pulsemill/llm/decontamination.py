@@ -81,6 +81,9 @@ def flag_contaminated(
     Null and empty texts are clean, null and empty items match nothing, and an item without an id
     contaminates but is not listed. Each row is judged by its whole text, so ids may be null or
     repeat.
+
+    Texts of any length are read whole. No rows give no rows, and other columns stay unless a result
+    has their name.
     """
     ids, changed = F.sort_array(F.collect_set("item_id")), F.max("changed_slots") > 0
     leaks = find_leaks(docs, benchmark, overlap)

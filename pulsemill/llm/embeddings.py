@@ -40,7 +40,8 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     nor do vectors of different lengths. A row without an id links with nothing and is kept. Rows
-    that share an id count once, by their greatest usable vector. Other columns are ignored.
+    that share an id count once, by their greatest usable vector. No rows give no rows, and other
+    columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1 and window > 0):
         raise ValueError("threshold must lie in (0, 1], recall in (0, 1), and window be positive")

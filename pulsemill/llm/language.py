@@ -82,9 +82,10 @@ def fit_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, its probability ``lang_score``, and the map ``lang_probabilities``.
 
-    Each row is judged from its whole text alone and nothing is shuffled, so ids may be null or
-    repeat. A text that is null or has no letter gets ``und``, 0 and a null map. Of equally likely
-    languages, the first in alphabetical order wins.
+    Each row is judged from its whole text alone, however long, and nothing is shuffled, so ids may
+    be null or repeat. A text that is null, empty or has no letter gets ``und``, 0 and a null map.
+    Of equally likely languages, the first in alphabetical order wins. No rows give no rows, and
+    other columns stay unless a result has their name.
     """
     pooled = map_texts(model.pooled_probabilities, "array<double>")
     languages, best = F.lit(list(model.languages)), F.array_max(pooled)

@@ -36,6 +36,9 @@ def remove_similar_lines(
     Blank lines stay, so null and empty texts are unchanged, and a document that loses every line
     keeps its row. Rows without an id come last, and repeated rows are one document, whose result
     each of them gets.
+
+    Texts of any length are read whole. No rows give no rows, and other columns stay unless a result
+    has their name.
     """
     numbers = F.sort_array(F.collect_set("line")).alias("lines")
     removed = spill(similar_lines(docs, threshold).groupBy(KEY).agg(numbers))

@@ -107,6 +107,9 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 
     Null, empty and short texts are unchanged, and a document that loses every word keeps its row.
     Rows without an id come last, and repeated rows are one document, whose result each gets.
+
+    Texts of any length are read whole. No rows give no rows, and other columns stay unless a result
+    has their name.
     """
 
     def outputs(found: Column) -> dict[str, Column]:

@@ -91,7 +91,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     The score is the mean of those probabilities, weighted by the lines' lengths in bytes. Blank
     lines have a null probability and no weight; a null, empty or blank text scores 0. Each row is
-    judged from its whole text alone and nothing is shuffled, so ids may be null or repeat.
+    judged from its whole text alone, however long, and nothing is shuffled, so ids may be null or
+    repeat. No rows give no rows, and other columns stay unless a result has their name.
     """
     judged = map_texts(model.judge, "score double, lines array<double>")
     return docs.withColumns({"quality_score": judged["score"], "line_quality": judged["lines"]})

@@ -60,7 +60,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Documents link if their fingerprints differ in at most ``max_distance`` bits. Equal
     fingerprints are searched for once. Null and blank texts have fingerprint zero and link like
     any other. Repeated rows each get the same result. A row without an id links too, and a group
-    of only such rows has a null ``component_id``. Other columns are ignored.
+    of only such rows has a null ``component_id``. Texts of any length are read whole. No rows give
+    no rows, and other columns are ignored.
     """
     prints = _fingerprint_table(docs, shingle_words)
     groups = _groups(prints, max_distance)
@@ -72,7 +73,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """Keep exactly one row of each group of ``simhash_groups``: that of its first document."""
+    """Keep exactly one row, unchanged, of each group of ``simhash_groups``: its first document's.
+
+    Among repeated rows of that document, a hash of the whole row makes the choice repeatable.
+    """
     groups = _groups(_fingerprint_table(docs, shingle_words), max_distance)
     key = unused_name(docs)
     firsts = groups.groupBy("root").agg(F.min("key").alias(key)).select(key)

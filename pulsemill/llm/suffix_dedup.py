@@ -67,6 +67,9 @@ def remove_repeated_strings(
 
     A null text counts as empty and stays null. Rows without an id come last, and repeated rows are
     one document, whose result each of them gets.
+
+    Texts of any length are read whole. No rows give no rows, and other columns stay unless a result
+    has their name.
     """
 
     def outputs(found: Column) -> dict[str, Column]:

@@ -69,9 +69,11 @@ def calibrate(measured: DataFrame, labels: DataFrame) -> Calibration:
 def toxicity_scores(docs: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> DataFrame:
     """Per row: ``doc_id``, the document key, ``evidence``, ``score`` and whether it is ``toxic``.
 
-    Every whole text is measured once, and the labelled ones among them then set the threshold. Null
-    and empty texts have no evidence and are never toxic, nor is any text if no label says toxic. A
-    score depends on the text alone, so ids may be null or repeat. Other columns are ignored.
+    Every text is measured once and whole, however long, and the labelled ones among them then set
+    the threshold. Null and empty texts have no evidence and are never toxic. A score depends on the
+    text alone, so ids may be null or repeat. Null labels are ignored, repeated ones each count, and
+    dictionaries fitted without toxic examples find nothing. No rows give no rows, and other columns
+    are ignored.
     """
     evidence = map_texts(dictionaries.evidence, "double").alias("evidence")
     measured = spill(docs.select("doc_id", *key_columns(), evidence))
