@@ -1,7 +1,9 @@
 """From raw documents to training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes the session, the documents that the stage before it kept, and the warehouse folder.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given, whatever their names. Texts of any length
+are read whole, and no rows give no rows. A row without an id counts as the latest document, and
+repeated rows are treated alike until the SimHash stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
