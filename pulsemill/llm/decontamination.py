@@ -110,24 +110,28 @@ def tokens() -> Column:
     return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
 
 
-def canonical(token: Column) -> Column:
-    """The placeholder for a number, unit or capitalised name; any other word in lower case."""
-    lower = F.lower(token)
-    return (
-        F.when((token < "A") | lower.isin(_NUMERALS), NUMBER)
-        .when(lower.isin(_UNITS), UNIT)
-        .when(token == lower, token)
-        .when(token.rlike(r"^\p{Lu}\p{Ll}") & ~lower.isin(_OPENERS), NAME)
-        .otherwise(lower)
+def template() -> Column:
+    """``tokens`` with placeholders for numbers, units and capitalised names, all in lower case."""
+
+    def among(words: list[str]) -> str:
+        return f"lower(token) IN ({', '.join(map(repr, words))})"
+
+    return F.expr(
+        rf"""transform(tokens, token -> CASE
+            WHEN token < 'A' OR {among(_NUMERALS)} THEN '{NUMBER}'
+            WHEN {among(_UNITS)} THEN '{UNIT}'
+            WHEN token = lower(token) THEN token
+            WHEN token RLIKE r'^\p{{Lu}}\p{{Ll}}' AND NOT {among(_OPENERS)} THEN '{NAME}'
+            ELSE lower(token)
+        END)"""
     )
 
 
 def _windows(rows: DataFrame, width: Column) -> DataFrame:
     """Per row of ``tokens``, the hash of the template ``window`` that begins ``at`` each token."""
-    template = F.transform("tokens", lambda token: F.xxhash64(canonical(token)))
     last = F.size("template") - width
     return (
-        rows.withColumn("template", template)
+        rows.withColumn("template", F.transform(template(), lambda token: F.xxhash64(token)))
         .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
         .withColumn("window", F.xxhash64(F.slice("template", F.col("at") + 1, width)))
     )
@@ -159,12 +163,12 @@ def _check_slots(alignments: DataFrame, texts: DataFrame, items: DataFrame) -> D
     def beside(place: Column) -> Column:
         given, found = F.col("tokens")[place], F.col("found")[place + F.col("shift")]
         values = F.lower(given).alias("given"), F.lower(found).alias("found")
-        return F.struct(canonical(given).alias("kind"), *values)
+        return F.struct(F.col("kinds")[place].alias("kind"), *values)
 
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
-    match = F.struct("item_id", "shift", "places", "tokens")
+    match = F.struct("item_id", "shift", "places", "tokens", template().alias("kinds"))
     matches = alignments.join(items, "item").groupBy(KEY).agg(
         F.collect_list(match).alias("matches")
     )
