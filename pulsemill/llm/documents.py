@@ -54,5 +54,6 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _join(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
+    """Findings grow with the corpus, so they are shuffled. Hashing spares sorting the texts."""
     same_key = [F.col(name)[field] == own for field, own in zip(KEY, key_columns())]
-    return docs.join(findings.select(F.struct("*").alias(name)), same_key, how)
+    return docs.join(findings.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_key, how)

@@ -146,11 +146,13 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
     """
     schema = f"{_STARTS_SCHEMA}, min_hash long, role byte, via int"
     own, role = F.struct(*_STARTS), F.col("role")
-    across_chunks = Window.partitionBy("min_hash", F.when(role == _LATER, F.col("via")))
+    askers = ["min_hash", F.when(role == _LATER, F.col("via"))]
     return (
         texts.sortWithinPartitions(KEY)
         .mapInArrow(passages.windows, schema)
-        .withColumn("source", F.min(own).over(across_chunks))
+        # Shuffling before the window keeps its computed columns out of the exchange.
+        .repartition(*askers)
+        .withColumn("source", F.min(own).over(Window.partitionBy(*askers)))
         .where((role != _ALONE) | (F.col("source") != own))
         .withColumn("source", F.min("source").over(Window.partitionBy("min_hash", "via")))
         .where(F.col("source") != own)
