@@ -41,7 +41,8 @@ _FORECAST_ALERTS = """
     yhat DOUBLE, yhat_lower DOUBLE, yhat_upper DOUBLE, error_pct DOUBLE, training_points BIGINT"""
 # A bucket is counted again at the start of these days after its own. Hardly a row is later.
 _RECOUNT_DAYS = (1, 6)
-_THREE_DAYS_OF_BUCKETS = 3 * DAY // QUARTER_HOUR
+# Enough for one daily cycle. Much more would keep a quiet log, which skips buckets, from alerting.
+_A_DAY_OF_BUCKETS = DAY // QUARTER_HOUR
 
 
 def watch_gaps(
@@ -125,7 +126,7 @@ def watch_forecasts(
     channel: str = ALERTS_CHANNEL,
     link: str | None = None,
     interval: float = INTERVAL,
-    min_training_points: int = _THREE_DAYS_OF_BUCKETS,
+    min_training_points: int = _A_DAY_OF_BUCKETS,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Queue an alert when a metric leaves a forecast band refitted on the two weeks before it.
