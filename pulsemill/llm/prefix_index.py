@@ -54,11 +54,10 @@ def screened_entries(texts: DataFrame, threshold: Threshold) -> DataFrame:
 
     A line with the very same words as an earlier one has only entries that are marked ``copy``.
     """
-    spark, counts = texts.sparkSession, _word_counts(texts)
-    levels = spark.sparkContext.broadcast((2 * np.log2(counts.clip(1, 2**31))).astype(np.uint8))
+    spark, (levels, words) = texts.sparkSession, _frequency_levels(texts)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(tasks, int(threshold.prefix_lengths(counts.sum())) // _ENTRIES_AT_ONCE)
-    index = _PrefixIndex(threshold, levels, buckets)
+    buckets = max(tasks, threshold.prefix_lengths(words) // _ENTRIES_AT_ONCE)
+    index = _PrefixIndex(threshold, spark.sparkContext.broadcast(levels), buckets)
     return (
         texts.sortWithinPartitions(KEY)
         .mapInArrow(index.blocks, "bucket int, entries binary")
@@ -177,8 +176,8 @@ def _without_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries.take(kept[by_token]), copies
 
 
-def _word_counts(texts: DataFrame) -> np.ndarray:
-    """How often the words of each slot occur in the whole corpus."""
+def _frequency_levels(texts: DataFrame) -> tuple[np.ndarray, int]:
+    """How common each slot's words are in the whole corpus, in six bits; and how many it has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_COUNT_SLOTS, np.int64)
@@ -192,10 +191,13 @@ def _word_counts(texts: DataFrame) -> np.ndarray:
         total = 0
         for batch in batches:
             total += sum(np.frombuffer(block.as_buffer(), np.int64) for block in batch["counts"])
-        yield pa.record_batch({"block": batch["block"][:1], "counts": [total.tobytes()]})
-
-    schema, totals = "block long, counts binary", np.zeros(_COUNT_SLOTS, np.int64)
-    blocks = texts.select("text").mapInArrow(count, schema).groupBy("block")
-    for number, counts in blocks.applyInArrow(add_up, schema).collect():
-        np.split(totals, _COUNT_BLOCKS)[number][:] = np.frombuffer(counts, np.int64)
-    return totals
+        levels = (2 * np.log2(total.clip(1, 2**31))).astype(np.uint8).tobytes()
+        number = batch["block"][:1]
+        yield pa.record_batch({"block": number, "levels": [levels], "words": [total.sum()]})
+
+    counted = texts.select("text").mapInArrow(count, "block long, counts binary")
+    totals = counted.groupBy("block").applyInArrow(add_up, "block long, levels binary, words long")
+    blocks, levels = totals.collect(), np.zeros(_COUNT_SLOTS, np.uint8)
+    for row in blocks:
+        levels.reshape(_COUNT_BLOCKS, -1)[row.block] = np.frombuffer(row.levels, np.uint8)
+    return levels, sum(row.words for row in blocks)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,10 @@ def fit_dictionaries(
 ) -> Dictionaries:
     """Train on a bounded ``sample`` of the documents whose ``label`` is 1 (toxic) or 0."""
     texts, marks = sample.draw(docs, labels)
-    return Dictionaries.train(texts, marks == 1, toxic_bytes, ordinary_bytes)
+    dictionaries = Dictionaries.train(texts, marks == 1, toxic_bytes, ordinary_bytes)
+    # Arrow would hold on to the training's working memory for the rest of the session.
+    pa.default_memory_pool().release_unused()
+    return dictionaries
 
 
 def calibrate(measured: DataFrame, labels: DataFrame) -> Calibration:
