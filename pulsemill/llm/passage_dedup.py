@@ -4,13 +4,14 @@
 2. Each window is linked to the first window of the corpus with the same min-hash.
 3. An interval join finds the pairs of documents whose links overlap under enough hash functions.
 4. The linked passages of each pair are verified by their Jaccard similarity.
-5. A min-hash may first occur in an unrelated text and lead a link astray. Passages to which that
-   happened too often for step 3 are compared among themselves, so no verbatim repeat is missed.
+5. A min-hash may first occur in a text that does not match. Passages that are still unsettled
+   meet the other earlier holders of their min-hashes in an exact join.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from pulsemill.llm.compact_windows import compact_windows, compare_passages
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
-from pulsemill.llm.ragged import owners, run_offsets, scramble, window_hashes
+from pulsemill.llm.passage_join import PassageJoin
+from pulsemill.llm.ragged import offsets_of, owners, ranges, run_offsets, scramble, window_hashes
+from pulsemill.llm.set_filters import Threshold
 from pulsemill.llm.spans import covered, merged_per_document, total_length
 from pulsemill.llm.texts import edit_texts, list_array, map_texts, text_chunks, word_hashes
 from pulsemill.scratch import spill
@@ -30,6 +33,8 @@ _SOURCE_KEY = [f"source_{name}" for name in KEY]
 _STARTS_SCHEMA = f"{KEY_SCHEMA}, start int, stop int"
 # How a window stands to those of its chunk that have the same min-hash.
 _ALONE, _FIRST, _LATER = range(3)
+# Longer stretches are dealt into several excerpts, which bounds the work on one pair of them.
+_STARTS_PER_EXCERPT = 256
 
 
 @dataclass(frozen=True)
@@ -94,6 +99,22 @@ class Passages:
                 {**keys, "start": origin + starts, "stop": origin + stops, "verbatim": verbatim > 0}
             )
 
+    def excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles of the passages in each of a text's ``runs`` of starts."""
+        for batch in text_chunks(batches):
+            words, offsets = _word_codes(batch["text"])
+            text = owners(offsets_of(batch["runs"].value_lengths().to_numpy()))
+            starts, stops = (field.to_numpy() for field in batch["runs"].flatten().flatten())
+            lengths = stops - starts + self.shingles - 1
+            shingles = self._shingle_hashes(words)[ranges(offsets[text] + starts, lengths)]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(text) for name in KEY},
+                    "origin": starts,
+                    "shingles": list_array(offsets_of(lengths), shingles.view(np.int64)),
+                }
+            )
+
     def _shingle_hashes(self, words: np.ndarray) -> np.ndarray:
         return window_hashes(scramble(words.astype(np.uint64)), self.shingle_words)
 
@@ -129,13 +150,15 @@ def repeated_passages(docs: DataFrame, passages: Passages) -> DataFrame:
     texts = keyed_texts(docs)
     links = spill(_links(texts, passages))
     pairs = spill(_candidates(links, passages))
-    contested = spill(covered(links, KEY, at_least=passages.hashes - passages.agreeing + 1))
-    keys = pairs.select(KEY).union(pairs.select(_SOURCE_KEY)).union(contested.select(KEY))
+    keys = pairs.select(KEY).union(pairs.select(_SOURCE_KEY))
     involved = texts.join(keys.distinct(), KEY, "left_semi")
     words = spill(involved.select(*KEY, map_texts(_word_lists, "array<int>").alias("words")))
     verified = spill(_verify(pairs, words, passages))
-    starts = verified.select(_STARTS).union(_strays(contested, verified, words, passages.words))
-    return starts.withColumn("stop", F.col("stop") + passages.words - 1)
+    unsettled = spill(_unsettled(links, verified, passages))
+    excerpts = _excerpts(texts, _holders(links, unsettled, verified, passages), passages)
+    join = PassageJoin(passages.shingles, Threshold.of(passages.threshold))
+    starts = reduce(DataFrame.union, join.matches(excerpts, unsettled), verified.select(_STARTS))
+    return _extended(starts, passages.words - 1)
 
 
 def _links(texts: DataFrame, passages: Passages) -> DataFrame:
@@ -156,7 +179,7 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
         .where((role != _ALONE) | (F.col("source") != own))
         .withColumn("source", F.min("source").over(Window.partitionBy("min_hash", "via")))
         .where(F.col("source") != own)
-        .select(*_STARTS, "source")
+        .select(*_STARTS, "min_hash", "source")
     )
 
 
@@ -181,27 +204,55 @@ def _verify(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame
     return pairs.mapInArrow(passages.verify, f"{_STARTS_SCHEMA}, verbatim boolean")
 
 
-def _strays(contested: DataFrame, verified: DataFrame, words: DataFrame, length: int) -> DataFrame:
-    """The starts of the verbatim repeats that the links did not lead to.
+def _unsettled(links: DataFrame, verified: DataFrame, passages: Passages) -> DataFrame:
+    """The starts of passages that still have words, and enough min-hashes of earlier documents."""
+    foreign = links.where("doc != source.doc OR variant != source.variant")
+    removed = covered(_extended(verified, passages.words - 1), KEY)
+    gone = _extended(removed, 1 - passages.words)
+    return _apart_from(covered(foreign, KEY, at_least=passages.agreeing), gone)
+
 
-    If a passage's first copy is the source under ``agreeing`` hashes, all later ones are verified
-    against it. Otherwise it is ``contested``: it has links under so many hashes that too few are
-    left. So are the later copies, and they find it among the contested passages.
+def _holders(
+    links: DataFrame, unsettled: DataFrame, verified: DataFrame, passages: Passages
+) -> DataFrame:
+    """The starts of all passages with enough min-hashes of unsettled ones, including those.
+
+    A verbatim repeat is left out, since whatever matches it matches its first copy too.
     """
-    settled = verified.where("verbatim").select(*_STARTS, F.lit(-1))
-    weighted = contested.withColumn("weight", F.lit(1)).union(settled)
-    open_starts = covered(weighted, KEY, weight="weight")
-    content = F.xxhash64(F.slice("words", F.col("at") + 1, length)).alias("content")
-    strays = spill(
-        open_starts.join(words, KEY)
-        .withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
-        .select(*KEY, "at", content)
+    wanted = spill(
+        links.join(unsettled.toDF(*KEY, "first", "last"), KEY)
+        .where("start < last AND stop > first")
+        .select("min_hash", "source.*")
+        .distinct()
+    )
+    later = links.join(wanted.select("min_hash"), "min_hash", "left_semi")
+    windows = later.select(_STARTS).union(wanted.select(_STARTS))
+    held = covered(windows, KEY, at_least=passages.agreeing)
+    return _apart_from(held, verified.where("verbatim"))
+
+
+def _excerpts(texts: DataFrame, starts: DataFrame, passages: Passages) -> DataFrame:
+    """The shingles of these passages. Runs that overlap in the text are read as one."""
+    tail = passages.shingles - 1
+    firsts = F.sequence("start", F.col("stop") - 1, F.lit(_STARTS_PER_EXCERPT))
+    run = F.struct("first", F.least("stop", F.col("first") + _STARTS_PER_EXCERPT).alias("last"))
+    runs = (
+        _extended(covered(_extended(starts, tail), KEY), -tail)
+        .withColumn("first", F.explode(firsts))
+        .groupBy(KEY)
+        .agg(F.collect_list(run).alias("runs"))
     )
-    repeated = strays.groupBy("content").count().where("count > 1")
-    shared = strays.join(repeated, "content", "left_semi")
-    firsts = shared.groupBy("content").agg(F.min(F.struct(*KEY)).alias("first"))
-    later = shared.join(firsts, "content").where(F.struct(*KEY) != F.col("first"))
-    return later.select(*KEY, "at", F.col("at") + 1)
+    schema = f"{KEY_SCHEMA}, origin int, shingles array<long>"
+    return texts.join(runs.hint("shuffle_hash"), KEY).mapInArrow(passages.excerpts, schema)
+
+
+def _extended(spans: DataFrame, by: int) -> DataFrame:
+    return spans.withColumn("stop", F.col("stop") + by)
+
+
+def _apart_from(disjoint: DataFrame, others: DataFrame) -> DataFrame:
+    weighted = disjoint.withColumn("weight", F.lit(1)).union(others.select(*_STARTS, F.lit(-1)))
+    return covered(weighted, KEY, weight="weight")
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -98,6 +98,24 @@ def test_repeats_whose_shingles_all_occur_earlier_elsewhere_are_found(spark):
     assert verbatim <= removed_words(remove_repeated_passages(docs).collect()) <= near
 
 
+def test_near_copies_are_found_behind_a_first_holder_that_does_not_match(spark):
+    def variant(seed: int, name: str, *places: int) -> str:
+        return " ".join(name if at in places else word for at, word in enumerate(prose(seed, 60)))
+
+    # The edits are made up for the test.
+    groups = [
+        variant(seed, name, *places)
+        for seed in range(40)
+        for name, *places in (("first", 18, 40), ("second",), ("third", 29))
+    ]
+    crowd = [variant(99, f"edit{n}", 14 + n % 2 * 26) for n in range(150)]
+    crowd += [text(99, 60), variant(99, "last", 27)]
+    docs = documents(spark, enumerate(groups + crowd), partitions=3)
+    _, near = brute_force(in_corpus_order(docs))
+    found = removed_words(remove_repeated_passages(docs).collect())
+    assert len(found) == len(near) and found == near
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
