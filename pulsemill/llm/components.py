@@ -28,10 +28,10 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in gathered(batches, _LINKS_IN_MEMORY):
-        yield _contract(np.array(pa.concat_batches(held).columns))
+        yield contract(np.array(pa.concat_batches(held).columns))
 
 
-def _contract(links: np.ndarray) -> pa.RecordBatch:
+def contract(links: np.ndarray) -> pa.RecordBatch:
     """Hook the greater root of every link onto the lesser, until no link joins two roots."""
     nodes, ends = np.unique(links.ravel(), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))

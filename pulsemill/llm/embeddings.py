@@ -2,6 +2,7 @@
 
 Each pass writes on which side of 64 random planes a vector lies and sorts all vectors by these
 bits. Close vectors tend to share a long prefix, so each is compared only with its next neighbours.
+Where more vectors share the prefix than a window holds, the window grows to take in all of them.
 """
 
 import math
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.llm.components import LINKS, component_roots
+from pulsemill.llm.components import component_roots, contract
 from pulsemill.llm.texts import list_array
 from pulsemill.scratch import broadcast_if_small, spill
 
@@ -35,8 +36,8 @@ def embedding_groups(
     Returns per row: ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     least id that it can reach) and ``kept`` (whether that is its own). There are enough passes to
     find a pair at the threshold with about probability ``recall``, and every link is verified in
-    double precision. Equal vectors are searched for once and always link. A crowd of distinct
-    vectors far larger than ``window`` is joined up, but counts only the links that were compared.
+    double precision. Equal vectors are searched for once and always link. The recall also holds
+    in a crowd far larger than ``window``, whose pairs are counted in tiles and never listed.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     nor do vectors of different lengths. A row without an id links with nothing and is kept. Rows
@@ -48,12 +49,14 @@ def embedding_groups(
     members, distinct = _collapse_copies(vectors)
     size = distinct.count()
     passes = range(passes_needed(size, threshold, window, recall))
+    windows = _windows(_ranks(distinct, size, passes, seed), size, window)
+    placed = spill(distinct.join(windows, "node"))
     found = [
-        spill(_compare(distinct, _ranks(distinct, size, some, seed), threshold, window))
-        for some in (passes[at : at + _PASSES_AT_ONCE] for at in passes[::_PASSES_AT_ONCE])
+        spill(_compare(placed, passes[at : at + _PASSES_AT_ONCE], threshold, window))
+        for at in passes[::_PASSES_AT_ONCE]
     ]
-    links = spill(reduce(DataFrame.union, found).distinct())
-    results = members.join(_summarise(distinct.select("node", "copies"), links), "node")
+    tallies = reduce(DataFrame.union, found)
+    results = members.join(_summarise(distinct.select("node", "copies"), tallies), "node")
     component = F.coalesce("root", "node", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
@@ -95,7 +98,7 @@ def _collapse_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _ranks(distinct: DataFrame, size: int, passes: range, seed: int) -> DataFrame:
-    """Each node's ``rank`` in the order of each ``turn``, which numbers these passes from 0."""
+    """Each node's ``signature`` and ``rank`` in each ``turn``, which numbers the passes from 0."""
 
     @F.arrow_udf("array<long>")
     def signatures(embeddings: pa.Array) -> pa.Array:
@@ -108,33 +111,51 @@ def _ranks(distinct: DataFrame, size: int, passes: range, seed: int) -> DataFram
         signed.select("node", F.posexplode("signatures").alias("turn", "signature"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("node", "turn", F.spark_partition_id().alias("part"))
+        .select("node", "turn", "signature", F.spark_partition_id().alias("part"))
         .withColumn("row", F.monotonically_increasing_id())
     )
     parts = numbered.groupBy("part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
     before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
     shifts = broadcast_if_small(parts.select("part", (before - F.col("first")).alias("shift")))
     rank = F.col("row") + F.col("shift") - F.col("turn").cast("long") * size
-    return numbered.join(shifts, "part").select("node", "turn", rank.alias("rank"))
+    return numbered.join(shifts, "part").select("node", "turn", "signature", rank.alias("rank"))
 
 
-def _compare(distinct: DataFrame, ranks: DataFrame, threshold: float, window: int) -> DataFrame:
-    """Cut each order into equal blocks that overlap by a window, and link within them."""
-    rows = window * _WINDOWS_PER_BLOCK
-    own, earlier = (F.floor(F.greatest(F.col("rank") - by, F.lit(0)) / rows) for by in (0, window))
+def _windows(ranks: DataFrame, size: int, window: int) -> DataFrame:
+    """Per node, its ``windows``: in each pass its rank, and the first and last rank that it meets.
+
+    They take in every vector with the prefix that ``passes_needed`` counts on, however many.
+    """
+    bits = int(math.log2(max(size / window, 1)))
+    prefix = F.shiftright("signature", 64 - bits) if bits else F.lit(0)
+    ranks, rank = ranks.withColumn("prefix", prefix), F.col("rank")
+    runs = ranks.groupBy("turn", "prefix").agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
+    first = F.least("low", F.greatest(rank - window, F.lit(0))).alias("first")
+    last = F.greatest("high", F.least(rank + window, F.lit(size - 1))).alias("last")
+    in_order = F.sort_array(F.collect_list(F.struct("turn", rank, first, last)))
+    joined = ranks.join(broadcast_if_small(runs), ["turn", "prefix"])
+    return joined.groupBy("node").agg(in_order.alias("windows"))
+
+
+def _compare(placed: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
+    """Cut each order into equal blocks, and tally each tile of two blocks that a window joins."""
+    rows, turn = window * _WINDOWS_PER_BLOCK, F.col("turn")
+    own, first, last = (F.floor(F.col(name) / rows) for name in ("rank", "first", "last"))
+    tile = F.least(own, "other").alias("lower"), F.greatest(own, "other").alias("upper")
+    so_far = [F.slice(f"windows.{name}", 1, turn + 1).alias(name) for name in ("rank", "last")]
     return (
-        ranks.join(distinct.select("node", "embedding"), "node")
-        .withColumn("block", F.explode(F.sequence(earlier, own)))
-        .groupBy("turn", "block")
-        .applyInArrow(lambda block: _link_neighbours(block, threshold, window), LINKS)
+        placed.select("*", F.inline(F.slice("windows", passes.start + 1, len(passes))))
+        .withColumn("other", F.explode(F.sequence(first, last)))
+        .select("node", "copies", "embedding", turn, own.alias("block"), *tile, *so_far)
+        .groupBy("turn", "lower", "upper")
+        .applyInArrow(lambda held: _tally(held, threshold), "node long, linked long, root long")
     )
 
 
-def _summarise(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _summarise(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """Per node: its ``n_links`` with all copies counted, and its ``root`` unless it is one."""
-    ends = links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "other"))
-    weighted = ends.join(nodes.toDF("other", "copies"), "other")
-    linked = weighted.groupBy("node").agg(F.sum("copies").alias("linked"))
+    linked = tallies.groupBy("node").agg(F.sum("linked").alias("linked"))
+    links = tallies.where("node != root").select("node", "root").toDF("high", "low")
     n_links = F.col("copies") - 1 + F.coalesce("linked", F.lit(0))
     joined = nodes.join(linked, "node", "left").join(component_roots(links), "node", "left")
     return joined.select("node", "root", n_links.alias("n_links"))
@@ -160,15 +181,29 @@ def _signatures(embeddings: pa.Array, passes: range, seed: int) -> pa.Array:
     return list_array(np.arange(len(embeddings) + 1) * len(passes), values)
 
 
-def _link_neighbours(block: pa.Table, threshold: float, window: int) -> pa.Table:
-    block = block.sort_by("rank")
-    nodes = block["node"].to_numpy()
-    rows, sizes = _unit_rows(block["embedding"].combine_chunks())
-    pairs = []
-    for first in range(0, min(len(rows), window * _WINDOWS_PER_BLOCK), window):
-        cosines = rows[first : first + window] @ rows[first : first + 2 * window].T
-        one, other = np.array(np.nonzero(cosines >= threshold)) + first
-        close = (one < other) & (other <= one + window) & (sizes[one] == sizes[other])
-        pairs.append([nodes[one[close]], nodes[other[close]]])
-    ends = np.hstack(pairs)
-    return pa.table({"high": ends.max(axis=0), "low": ends.min(axis=0)})
+def _tally(tile: pa.Table, threshold: float) -> pa.Table:
+    """Per node with links here: the copies ``linked`` to it, and the least node that it reaches.
+
+    A pair counts only in the first pass in which it meets, so the tallies of all tiles add up.
+    """
+    tile = tile.sort_by("node")
+    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    ranks, lasts = (
+        tile[name].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1).T
+        for name in ("rank", "last")
+    )
+    rows, sizes = _unit_rows(tile["embedding"].combine_chunks())
+    lower, upper = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("lower", "upper"))
+    close = (rows[lower] @ rows[upper].T >= threshold) & (sizes[lower, None] == sizes[upper])
+    close &= ranks[-1, lower, None] < ranks[-1, upper]
+    close &= ranks[-1, upper] <= lasts[-1, lower, None]
+    one, other = (side[at] for side, at in zip((lower, upper), np.nonzero(close)))
+    for rank, last in zip(ranks[:-1], lasts[:-1]):
+        apart = (rank[one] > last[other]) | (rank[other] > last[one])
+        one, other = one[apart], other[apart]
+    linked, roots = np.zeros(len(nodes), np.int64), nodes.copy()
+    np.add.at(linked, one, copies[other])
+    np.add.at(linked, other, copies[one])
+    high, low = (end.to_numpy() for end in contract(np.array([one, other])).columns)
+    roots[high] = nodes[low]
+    return pa.table({"node": nodes, "linked": linked, "root": roots}).filter(linked > 0)

@@ -33,6 +33,20 @@ def test_pairs_on_both_sides_of_the_threshold_match_brute_force(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_a_crowd_far_larger_than_the_window_has_all_its_links(spark):
+    random = np.random.default_rng(1)
+    points = random.normal(size=(300, 32))
+    crowd = points[0] + 0.1 * random.normal(size=(600, 32))
+    points = np.vstack([points, crowd, crowd[:20]])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    least = least_reachable(range(len(points)), lambda a, b: linked[a, b])
+    found = embedding_groups(vectors(spark, enumerate(points.tolist())), window=16).collect()
+    assert sum(row.n_links for row in found) == linked.sum() - len(points)
+    expected = [(n, row.sum() - 1, least[n], least[n] == n) for n, row in enumerate(linked)]
+    assert sorted(found) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     chain = [(20, at_angle(0)), (21, at_angle(15)), (22, at_angle(30)), (23, at_angle(30))]
