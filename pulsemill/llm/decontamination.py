@@ -2,7 +2,8 @@
 
 Items and documents become templates, in which those are typed placeholders. Windows of the
 templates are joined by their hashes, and an overlap counts if its placeholders are filled
-consistently. Everything here runs as built-in Spark expressions.
+consistently. A new value may have another number of words, so a second search folds each run of
+numbers or names into one token. Everything here runs as built-in Spark expressions.
 """
 
 from dataclasses import dataclass
@@ -41,6 +42,11 @@ _OPENERS = """
     let of on she so that the their then there these they this to we what when where which who why
     with you
 """.split()
+_WORD_END = r"(?![\p{L}\p{M}])"
+_NUMBER_TOKEN = rf"(?=[0-9]|(?i:{'|'.join(_NUMERALS)}){_WORD_END})(?:{_TOKEN})"
+_NO_NAMES = "|".join([*_NUMERALS, *_UNITS, *_OPENERS])
+_NAME_TOKEN = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{_NO_NAMES}){_WORD_END})(?:{_TOKEN})"
+_FOLDED_TOKEN = f"{_NUMBER_TOKEN}(?: {_NUMBER_TOKEN})*+|{_NAME_TOKEN}(?: {_NAME_TOKEN})*+|{_TOKEN}"
 _ALIGNMENT = [*KEY, "item", "shift"]
 
 
@@ -65,12 +71,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Equal items count once, under their least id. Slots are consistent if whatever the item repeats
     the document repeats too, and different names stay different. If any slot is changed, at least
     half of the tokens must be the same, or every list of numbers would match every other.
+
+    Where a slot has another number of words than in the item, as with "Mary Jane" for "Ann", each
+    run of numbers or of names counts as one token, also in ``shift``.
     """
-    texts = keyed_texts(docs)
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = distinct.select("item_id", F.xxhash64("text").alias("item"), tokens().alias("tokens"))
-    items = spill(items.where(F.size("tokens") >= overlap.shortest_item))
-    return _check_slots(spill(_alignments(texts, items, overlap)), texts, items)
+    texts, items = keyed_texts(docs), benchmark.select("item_id", "text")
+    # Names are not folded in a copy in a single case, so that form has tokens of its own.
+    forms = items.withColumn("text", F.explode(F.array("text", F.lower("text"))))
+    resized = _search(texts, forms, _folded_tokens(), overlap).where("resized").distinct()
+    return _search(texts, items, tokens(), overlap).union(resized).drop("resized")
 
 
 def flag_contaminated(
@@ -110,15 +119,22 @@ def tokens() -> Column:
     return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
 
 
+def _folded_tokens() -> Column:
+    """Like ``tokens``, but numbers or names with only spaces or hyphens between them are one."""
+    spaced = F.regexp_replace("text", r"[\s\p{Z}-]+", " ")
+    return F.regexp_extract_all(spaced, F.lit(_FOLDED_TOKEN), 0)
+
+
 def template() -> Column:
     """``tokens`` with placeholders for numbers, units and capitalised names, all in lower case."""
 
-    def among(words: list[str]) -> str:
-        return f"lower(token) IN ({', '.join(map(repr, words))})"
+    def among(words: list[str], word: str = "token") -> str:
+        return f"lower({word}) IN ({', '.join(map(repr, words))})"
 
+    first_word = "substring_index(token, ' ', 1)"
     return F.expr(
         rf"""transform(tokens, token -> CASE
-            WHEN token < 'A' OR {among(_NUMERALS)} THEN '{NUMBER}'
+            WHEN token < 'A' OR {among(_NUMERALS, first_word)} THEN '{NUMBER}'
             WHEN {among(_UNITS)} THEN '{UNIT}'
             WHEN token = lower(token) THEN token
             WHEN token RLIKE r'^\p{{Lu}}\p{{Ll}}' AND NOT {among(_OPENERS)} THEN '{NAME}'
@@ -127,6 +143,14 @@ def template() -> Column:
     )
 
 
+def _search(texts: DataFrame, benchmark: DataFrame, split: Column, overlap: Overlap) -> DataFrame:
+    """The leaks that show when ``split`` makes the tokens of items and documents."""
+    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    items = distinct.select("item_id", F.xxhash64("text").alias("item"), split.alias("tokens"))
+    items = spill(items.where(F.size("tokens") >= overlap.shortest_item))
+    return _check_slots(spill(_alignments(texts, items, split, overlap)), texts, items, split)
+
+
 def _windows(rows: DataFrame, width: Column) -> DataFrame:
     """Per row of ``tokens``, the hash of the template ``window`` that begins ``at`` each token."""
     last = F.size("template") - width
@@ -137,7 +161,7 @@ def _windows(rows: DataFrame, width: Column) -> DataFrame:
     )
 
 
-def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
+def _alignments(texts: DataFrame, items: DataFrame, split: Column, overlap: Overlap) -> DataFrame:
     """Where enough windows of an item match at one ``shift``, and the item's ``places`` in them."""
     # A copy in a single case shows no names, so each item is also looked for in that form.
     forms = F.array("tokens", F.transform("tokens", lambda token: F.lower(token)))
@@ -147,7 +171,7 @@ def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFra
     listed = variants.select("window", "item", F.col("at").alias("first"), *sizes)
     wanted = broadcast_if_small(listed.distinct())
     widths = {overlap.window, *(row.width for row in wanted.select("width").distinct().collect())}
-    tokenised = texts.select(*KEY, tokens().alias("tokens"))
+    tokenised = texts.select(*KEY, split.alias("tokens"))
     windows = reduce(DataFrame.union, (_windows(tokenised, F.lit(n)) for n in sorted(widths)))
     place = F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
     return (
@@ -159,7 +183,9 @@ def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFra
     )
 
 
-def _check_slots(alignments: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+def _check_slots(
+    alignments: DataFrame, texts: DataFrame, items: DataFrame, split: Column
+) -> DataFrame:
     def beside(place: Column) -> Column:
         given, found = F.col("tokens")[place], F.col("found")[place + F.col("shift")]
         values = F.lower(given).alias("given"), F.lower(found).alias("found")
@@ -168,6 +194,14 @@ def _check_slots(alignments: DataFrame, texts: DataFrame, items: DataFrame) -> D
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
+    def spaces(token: Column) -> Column:
+        return F.regexp_count(token, F.lit(" "))
+
+    def delimited(place: Column) -> Column:
+        """A run at either end of the overlap may have taken in words from outside it."""
+        inner = (place > F.array_min("places")) & (place < F.array_max("places"))
+        return inner | (spaces(beside(place)["given"]) + spaces(beside(place)["found"]) == 0)
+
     match = F.struct("item_id", "shift", "places", "tokens", template().alias("kinds"))
     matches = alignments.join(items, "item").groupBy(KEY).agg(
         F.collect_list(match).alias("matches")
@@ -176,16 +210,19 @@ def _check_slots(alignments: DataFrame, texts: DataFrame, items: DataFrame) -> D
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     changed = F.size(F.filter(slots, lambda slot: slot["given"] != slot["found"]))
     filled = F.filter(
-        F.transform("places", beside), lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT)
+        F.transform(F.filter("places", delimited), beside),
+        lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT),
     )
+    resized = F.exists(slots, lambda slot: spaces(slot["given"]) != spaces(slot["found"]))
+    measures = size.alias("tokens"), changed.alias("changed_slots"), resized.alias("resized")
     return (
         texts.join(broadcast_if_small(alignments.select(KEY)), KEY, "left_semi")
         .join(matches, KEY)
-        .select(*KEY, "matches", tokens().alias("found"))
+        .select(*KEY, "matches", split.alias("found"))
         .select(*KEY, "found", F.inline("matches"))
         .withColumn("slots", filled)
         .where(distinct(slots) == distinct(slots["given"]))
         .where(distinct(names) == distinct(names["found"]))
         .where(2 * changed <= size)
-        .select(*KEY, "item_id", "shift", size.alias("tokens"), changed.alias("changed_slots"))
+        .select(*KEY, "item_id", "shift", *measures)
     )

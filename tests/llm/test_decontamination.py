@@ -45,6 +45,23 @@ def test_leaks_are_caught_with_consistent_slots_only(spark):
         assert (row.contaminated, row.leaked_items, row.reparameterised) == expected[row.text]
 
 
+def test_a_slot_may_get_another_number_of_words(spark):
+    # The question and the altered copies are made up for the test.
+    pears = "If Mary Jane buys twenty five pears and eats two of them, how many pears are left?"
+    cases = [
+        (WALK.replace("Ann", "Mary Jane"), [1], True),
+        (WALK.replace("3", "twenty five").replace("4.5", "Sixty-two"), [1], True),
+        ("Exercise\n" + WALK.replace("Ann", "Mary\nJane"), [1], True),
+        (pears.replace("Mary Jane", "Raj").replace("twenty five", "9"), [8], True),
+        (pears.replace("twenty five", "9").upper(), [8], True),
+        (f"Exercise {WALK}", [1], False),
+        (WALK.replace("Ann", "Mary Jane", 1).replace("Ann", "Mary Lou"), [], False),
+    ]
+    docs = documents(spark, [(n, content) for n, (content, _, _) in enumerate(cases)])
+    found = flag_contaminated(docs, benchmark(spark, [*ITEMS, (8, pears)])).orderBy("doc_id")
+    assert [(row.text, row.leaked_items, row.reparameterised) for row in found.collect()] == cases
+
+
 def test_an_item_without_an_id_drops_just_the_rows_that_hold_it(spark):
     docs = documents(spark, [(1, WALK), (1, "clean"), (None, WALK), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(None, WALK)]))
