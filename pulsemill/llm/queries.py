@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pulsemill.llm.decontamination import flag_contaminated
 from pulsemill.llm.embeddings import embedding_groups
 from pulsemill.llm.language import fit_language_model, identify_language
+from pulsemill.llm.likelihood import fit_suffix_tree, score_texts
 from pulsemill.llm.line_dedup import remove_similar_lines
 from pulsemill.llm.packing import pack_documents
 from pulsemill.llm.passage_dedup import remove_repeated_passages
 from pulsemill.llm.quality import fit_quality_model, score_quality
+from pulsemill.llm.search import search
 from pulsemill.llm.simhash import simhash_groups
 from pulsemill.llm.suffix_dedup import remove_repeated_strings
 from pulsemill.llm.tokens import Vocabulary
@@ -109,6 +111,21 @@ def toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", F.col("toxic").cast("int").alias("predicted"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability, with contexts and without. A fifth is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = fit_suffix_tree(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def _n_spans() -> Column:
     return F.size("removed_spans").cast("long").alias("n_spans")
 

@@ -30,3 +30,31 @@ SELECT doc_id, count(*) FILTER (removed) AS n_removed,
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
+
+BEST_DOCUMENTS_PER_ITEM = r"""
+WITH terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), weighed AS (
+    SELECT doc_id, term, tf,
+        floor(1000 * ln(
+            (2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        10 + 90 * sum(tf) OVER (PARTITION BY doc_id) * n_docs // n_terms AS norm
+    FROM postings, (SELECT count(DISTINCT doc_id) AS n_docs, sum(tf) AS n_terms FROM postings)
+), scores AS (
+    SELECT item_id, doc_id,
+        sum(weight * (1000000000 * tf // (1000 * tf + 8 * norm)))::BIGINT AS score
+    FROM weighed JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""

@@ -72,7 +72,8 @@ def least_reachable(nodes: Sequence, linked) -> dict:
 
 
 def run_sql(folder: Path, query: str) -> list[tuple]:
-    """The sorted rows of DuckDB SQL over a warehouse's ``documents``."""
+    """The sorted rows of DuckDB SQL over a warehouse's ``documents`` and ``benchmark``."""
     with duckdb.connect() as database:
-        database.sql(f"CREATE VIEW documents AS FROM '{folder / 'documents.parquet'}'")
+        for name in ("documents", "benchmark"):
+            database.sql(f"CREATE VIEW {name} AS FROM '{folder / name}.parquet'")
         return sorted(database.sql(query).fetchall())
