@@ -1,14 +1,17 @@
 """Folders on whichever file system a path names."""
 
+import re
 import secrets
 from collections.abc import Iterator
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The entries of a folder that Spark would read; none if the folder does not exist."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if not file_system.exists(path):
         return
     entries = file_system.listStatusIterator(path)
@@ -25,13 +28,36 @@ def has_data(spark: SparkSession, path: str) -> bool:
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob pattern."""
-    file_system, path = _locate(spark, pattern)
+    file_system, path = locate(spark, pattern)
     return bool(file_system.globStatus(path))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a glob pattern, hidden ones included."""
+    file_system, path = locate(spark, f"{_literally(folder)}/{pattern}")
+    found = file_system.globStatus(path)
+    if not found:
+        return []
+    # One text crosses over from the JVM far faster than many paths.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
+
+
+def path_of(uri: str) -> str:
+    """What to give a Spark reader so that it reads just the file with this URI."""
+    return _literally(unquote(uri))
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    """The whole of a small UTF-8 file."""
+    file_system, path = locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Make an empty file, and its folder, unless it exists."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     file_system.createNewFile(path)
 
 
@@ -44,6 +70,11 @@ def own_attempt() -> dict[str, int]:
     return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
 
 
-def _locate(spark: SparkSession, name: str) -> tuple:
+def locate(spark: SparkSession, name: str) -> tuple:
+    """Hadoop's file system for a path, and the path as its object."""
     path = spark._jvm.org.apache.hadoop.fs.Path(name)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -40,6 +40,12 @@ class SchemaError(ValueError):
 
 def require_columns(found: StructType, declared: StructType, where: str) -> None:
     """Raise a ``SchemaError`` naming every missing or mistyped column. Extra columns are fine."""
+    if problems := column_problems(found, declared):
+        raise SchemaError(f"{where}: {problems}")
+
+
+def column_problems(found: StructType, declared: StructType) -> str:
+    """A text on every missing or mistyped column, which is empty if there is none."""
     stored = {field.name: field.dataType.simpleString() for field in found}
     problems = []
     for field in declared:
@@ -48,5 +54,4 @@ def require_columns(found: StructType, declared: StructType, where: str) -> None
             problems.append(f"{field.name} is missing")
         elif stored[field.name] != wanted:
             problems.append(f"{field.name} is {stored[field.name]}, not {wanted}")
-    if problems:
-        raise SchemaError(f"{where}: {'; '.join(problems)}")
+    return "; ".join(problems)

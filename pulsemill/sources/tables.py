@@ -43,7 +43,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._read([self.path] if has_data(self.spark, self.path) else [])
+        return self.read_folders([self.path] if has_data(self.spark, self.path) else [])
 
     def days(self) -> list[date]:
         """The days that a table kept by day holds, from its folder names alone."""
@@ -53,7 +53,14 @@ class Table:
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of some days, without even listing the files of the others."""
         held = sorted(set(days).intersection(self.days()))
-        return self._read([f"{self.path}/{DAY_FOLDER}{day}" for day in held])
+        return self.read_folders([f"{self.path}/{DAY_FOLDER}{day}" for day in held])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(self.columns)
 
     def replace_partitions(self, rows: DataFrame, sort_by: Sequence[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
@@ -88,13 +95,6 @@ class Table:
         """Append rows, whatever the table holds."""
         self._write(self._arranged(rows), "append", **own_attempt())
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            # The limit tells the optimiser that there are no rows, so joins to them disappear.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(self.columns)
-
     def _write(self, rows: DataFrame, mode: str, **options: str | int) -> None:
         self._require_layout()
         rows.write.options(**options).parquet(self.path, mode, list(self.partition_by))
@@ -116,6 +116,11 @@ class Table:
             raise ValueError(f"{self.path} is not partitioned by {self.partition_by[0]}")
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The optimiser knows it to be so, and joins to it disappear."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def save_results(folder: str, run: str, **results: DataFrame) -> None:
     """Store the small result tables of a report or study under their names, sorted, all at once.
 

@@ -3,16 +3,17 @@
 Spark infers a schema from one file, and reads a column that another file lacks as nulls.
 """
 
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pulsemill.sources.schemas import require_columns
+from pulsemill.scratch import pin
+from pulsemill.sources.files import path_of
+from pulsemill.sources.footers import stored_schema, stored_type
+from pulsemill.sources.schemas import column_problems, require_columns
 
 # So few files are not worth a job that sorts them by layout first.
 _FEW_FILES = 4
@@ -28,16 +29,28 @@ _ABSENT = {
 def check_files(spark: SparkSession, files: Sequence[str], declared: StructType) -> None:
     """Raise a ``SchemaError`` if any of the files lacks or mistypes a declared column.
 
-    Executors read the footers, and one file of each layout is then checked as Spark reads it.
+    Executors read the footers, on any file system, and one file of each layout is then checked as
+    Spark reads it. A layout is how a file stores the declared columns, whatever else it holds. So
+    there are few, and the number of jobs does not grow with that of the files.
     """
     if len(files) > _FEW_FILES:
         listed = spark.createDataFrame(pa.table({"file": list(files)}))
-        layouts = listed.mapInArrow(_with_layouts, "file string, layout string")
-        files = [row[1] for row in layouts.groupBy("layout").agg(F.min("file")).collect()]
-    for file in sorted(map(unquote, files)):
+        files = _examples(_with_layouts(listed, declared)).values()
+    for file in sorted(map(path_of, files)):
         require_columns(spark.read.parquet(file).schema, declared, file)
 
 
+def file_problems(files: DataFrame, declared: StructType) -> DataFrame:
+    """Each ``file`` that ``check_files`` would stop at, with its ``problem``."""
+    spark, layouts = files.sparkSession, pin(_with_layouts(files, declared))
+    problems = [
+        (layout, column_problems(spark.read.parquet(path_of(file)).schema, declared))
+        for layout, file in _examples(layouts).items()
+    ]
+    judged = spark.createDataFrame(problems, "layout STRING, problem STRING")
+    return layouts.join(F.broadcast(judged), "layout").where("problem != ''").drop("layout")
+
+
 def marking_absent_columns(declared: StructType) -> StructType:
     """A schema under which a column that a file lacks can be told from a column of nulls."""
     marked = StructType()
@@ -61,18 +74,16 @@ def _absent(field: StructField) -> str:
     return _ABSENT[field.dataType.simpleString()]
 
 
-def _with_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout(file) for file in batch["file"].to_pylist()]
-        yield batch.append_column("layout", pa.array(layouts, pa.string()))
+def _with_layouts(files: DataFrame, declared: StructType) -> DataFrame:
+    spark = files.sparkSession
+    types = [stored_type(F.col("schema"), name) for name in declared.names]
+    return (
+        # Without a shuffle, Spark would work off a list that it was handed in its own process.
+        files.repartition(spark.sparkContext.defaultParallelism, "file")
+        .withColumn("schema", stored_schema(spark, F.col("file")))
+        .select("file", F.concat_ws(";", *types).alias("layout"))
+    )
 
 
-def _layout(file: str) -> str:
-    """A file that only Spark can open counts as a layout of its own, so it is still checked."""
-    try:
-        columns = pq.read_metadata(file).schema
-    except (OSError, pa.ArrowException):
-        return file
-    return str(
-        [(column.path, column.physical_type, str(column.logical_type)) for column in columns]
-    )
+def _examples(layouts: DataFrame) -> dict[str, str]:
+    return dict(layouts.groupBy("layout").agg(F.min("file")).collect())

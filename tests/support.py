@@ -4,10 +4,11 @@ import itertools
 import math
 import os
 import time
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -93,6 +94,22 @@ def stopped_at_write(number: int) -> Iterator[None]:
             yield
 
 
+def jobs_run_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def make_unreadable(file: str | Path) -> None:
+    """Damage a file for a test, keeping its size, so that whatever opens it fails."""
+    Path(file).write_bytes(bytes(os.path.getsize(file)))
+
+
 def data_files(folder: str) -> set[Path]:
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
@@ -109,12 +126,13 @@ class Tables:
             os.makedirs(self.warehouse.path(name))
             self.add(name, [])
 
-    def add(self, name: str, rows: list[dict], declared: str | None = None) -> None:
+    def add(self, name: str, rows: list[dict], declared: str | None = None) -> str:
         """Land a file. Each is dated after the last, since streams take files oldest first."""
         self.files += 1
         path = f"{self.warehouse.path(name)}/part-{self.files:04}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, arrow_schema(declared or SCHEMAS[name])), path)
         os.utime(path, (self.began + self.files,) * 2)
+        return path
 
     def rows(self, name: str) -> list[dict]:
         return pq.read_table(self.warehouse.path(name)).to_pylist()
