@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulsemill.periods import ALL_DAYS, Buckets, Days
+from pulsemill.sources.file_catalog import FileCatalog
 from pulsemill.sources.files import any_match, has_data, visible_names
 from pulsemill.sources.schemas import FEED, MESSAGES, SCHEMAS
 from pulsemill.sources.tables import BY_DAY, DAY_FOLDER, Table
@@ -27,12 +28,13 @@ class Warehouse:
     Every file that is read is checked against the declared schema, so a job stops before it writes
     anything if a column is missing or mistyped. The logs come with an ``event_date`` column; where
     they are stored by day it is the partition column, and a period lists only its own folders.
-    Store large logs that way: Spark does not use Parquet's statistics on zone-less timestamps to
-    skip data.
+    Spark does not use Parquet's statistics on zone-less timestamps to skip data. So store large
+    logs that way, or name a ``catalog`` of their files: a period then opens only its own.
     """
 
     spark: SparkSession
     folder: str
+    catalog: str | None = None
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -73,11 +75,7 @@ class Warehouse:
         It may still be empty, and files may only ever be added to it. Those that have landed are
         checked now; a later one stops its batch if it lacks or mistypes a column that is used.
         """
-        if any_match(self.spark, f"{self.path(name)}/{DAY_FOLDER}*/origin={COLLECTED}"):
-            raise ValueError(
-                f"The days of {self.path(name)} get replaced, and a stream would count them again. "
-                "Stream from the folder in which the collector's files land."
-            )
+        self.require_append_only(name)
         declared, landed = StructType.fromDDL(SCHEMAS[name]), self.landed(name)
         if landed is not None:
             check_files(self.spark, landed.inputFiles(), declared)
@@ -89,12 +87,22 @@ class Warehouse:
         rows = rows.select(*stopping_at_absent_columns(rows), _landed_at())
         return _with_event_date(rows) if name in (FEED, MESSAGES) else rows
 
+    def require_append_only(self, name: str) -> None:
+        """Refuse a table that a job which goes by files must not read."""
+        if any_match(self.spark, f"{self.path(name)}/{DAY_FOLDER}*/origin={COLLECTED}"):
+            raise ValueError(
+                f"The days of {self.path(name)} get replaced, and this job would count them again. "
+                "Point it at the folder in which the collector's files land."
+            )
+
     def _checked(self, name: str, days: Days) -> DataFrame:
         path, declared = self.path(name), StructType.fromDDL(SCHEMAS[name])
         if next(visible_names(self.spark, path), "").startswith(DAY_FOLDER):
             declared = StructType([field for field in declared if field.name not in BY_DAY])
             table = Table(self.spark, path, f"{declared.toDDL()}, event_date DATE", BY_DAY)
             stored = table.read_days([day for day in table.days() if day in days])
+        elif self.catalog and name in (FEED, MESSAGES) and has_data(self.spark, path):
+            return FileCatalog(self.spark, self.catalog).read(name, path, days)
         else:
             stored = self.spark.read.schema(declared).parquet(path).select(declared.names)
         check_files(self.spark, stored.inputFiles(), declared)
