@@ -1,33 +1,61 @@
-"""The lifetime table of users, which spares reports a scan of the whole history."""
+"""Tables about users: their lifetimes, which spare reports the whole history, and their visits."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsemill.functions.times import moment
 from pulsemill.operators.lifetimes import LIFETIMES, describe_lifetimes, lifetimes, merge_lifetimes
+from pulsemill.operators.sessions import LONGEST_PAUSE, SESSIONS, user_sessions
 from pulsemill.sources.journal import Head, Journal
+from pulsemill.sources.progress import file_manifest, unread_rows
+from pulsemill.sources.schemas import FEED, MESSAGES
+from pulsemill.sources.versions import VersionedDays
 from pulsemill.sources.warehouse import Warehouse
 
 
 def user_registry(spark: SparkSession, path: str) -> Journal:
     """The table that ``merge_user_registry`` keeps at ``path``."""
-    return Journal(spark, path, LIFETIMES, merge_lifetimes, large=True)
+    return Journal(spark, f"{path}/users", LIFETIMES, merge_lifetimes, large=True)
 
 
 def merge_user_registry(warehouse: Warehouse, target: str, until: datetime) -> DataFrame:
-    """Merge the events that arrived since the last load, and before ``until``, into the registry.
+    """Merge the events that arrived before ``until``, and are not in it yet, into the registry.
 
-    A load writes only the users that it met, and counts from the moment its end is published. So a
-    rerun, or a retry after a stop, counts no row twice. Returns all users.
+    A manifest tells how far each file has been merged. So a load opens only new and unfinished
+    files, takes a file that lands late in full, and needs none that it is done with.
+
+    A load writes only the users and files that it met, and both count from the moment its end is
+    published. So a rerun, or a retry after a stop, counts no row twice. Returns all users.
     """
     registry = user_registry(warehouse.spark, target)
+    manifest = file_manifest(warehouse.spark, f"{target}/files")
     last = registry.head()
-    if until > last.until:
-        arrival = F.col("arrived_at")
-        fresh = (arrival >= moment(last.until)) & (arrival < moment(until))
-        load = Head(last.batch_id + 1, until)
-        registry.record(lifetimes(*(log.where(fresh) for log in warehouse.logs())), load.batch_id)
+    load, merged = Head(last.batch_id + 1, max(until, last.until)), manifest.through(last.batch_id)
+    feed, messages = (unread_rows(warehouse, log, merged, load.until) for log in (FEED, MESSAGES))
+    if feed.files or messages.files:
+        registry.record(lifetimes(feed.rows, messages.rows), load.batch_id)
+        manifest.record(feed.entries.union(messages.entries), load.batch_id)
         registry.publish(load)
     return describe_lifetimes(registry.read())
+
+
+def session_table(spark: SparkSession, path: str) -> VersionedDays:
+    """The table that ``store_sessions`` keeps at ``path``, by the day on which each began."""
+    return VersionedDays(spark, path, f"{SESSIONS}, event_date DATE", large=True)
+
+
+def store_sessions(
+    warehouse: Warehouse, target: str, longest_pause: timedelta = LONGEST_PAUSE
+) -> DataFrame:
+    """Cut each user's events in both logs into visits, and make those the target's rows.
+
+    Late rows can join two visits and renumber all later ones, so every day is replaced, in one
+    commit. Returns the sessions as stored.
+    """
+    table = session_table(warehouse.spark, target)
+    seen = table.version()
+    sessions = user_sessions(*warehouse.logs(), longest_pause)
+    dated = sessions.withColumn("event_date", F.col("start_ts").cast("date"))
+    table.replace_days(dated, seen, emptied=table.days(seen))
+    return table.read().drop("event_date")

@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.jobs.users import merge_user_registry
+from pulsemill.jobs.users import merge_user_registry, store_sessions
 from pulsemill.operators import audience, engagement, lifetimes
 from pulsemill.periods import Days
 from pulsemill.plans.defaults import LOGGING_BEGAN, TODAY, YESTERDAY
@@ -54,3 +54,8 @@ def user_registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (YESTERDAY, TODAY):
         merge_user_registry(warehouse, target, datetime.combine(day, time()))
     return merge_user_registry(warehouse, target, datetime.max)
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's visits over both services, each ended by a pause of over 30 minutes."""
+    return store_sessions(Warehouse(spark, data_dir), new_folder(spark, "sessions"))

@@ -103,3 +103,22 @@ USER_REGISTRY_MERGE = f"""
         count(*) FILTER (action = 'like') AS likes,
         count(*) FILTER (service = 'messages') AS messages_sent
     FROM user_events GROUP BY user_id"""
+
+USER_SESSIONS = f"""
+    WITH events AS (
+        SELECT user_id, event_time, action, true AS in_feed FROM feed_actions
+        UNION ALL SELECT user_id, event_time, NULL, false FROM message_actions),
+    marked AS (
+        SELECT *, event_time > INTERVAL 30 MINUTE
+            + lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS resumes
+        FROM events WHERE user_id IS NOT NULL),
+    numbered AS (
+        SELECT *, 1 + count(*) FILTER (resumes) OVER (PARTITION BY user_id ORDER BY event_time)
+            AS session_no
+        FROM marked)
+    SELECT user_id, session_no, start_ts, end_ts, feed_rows, views, likes, messages_sent
+    FROM (
+        SELECT user_id, session_no, min(event_time) AS start_ts, max(event_time) AS end_ts,
+            count(*) FILTER (in_feed) AS feed_rows, {ACTION_COUNTS},
+            count(*) FILTER (NOT in_feed) AS messages_sent
+        FROM numbered GROUP BY ALL)"""

@@ -51,8 +51,13 @@ class Journal:
         absorbed = _live_batches(batch_id - 1) - _live_batches(batch_id)
         if absorbed:
             rows = self.combine(self._of_batches(self._table.read(), absorbed).unionByName(rows))
-        stamps = {"batch_id": F.lit(batch_id).cast("bigint"), "slot": F.lit(_slot(batch_id))}
-        self._table.replace_partitions(rows.withColumns(stamps))
+        rows, slot = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")), _slot(batch_id)
+        if BY_DAY[0] in self._table.partition_by:
+            self._table.replace_partitions(rows.withColumn("slot", F.lit(slot)))
+        else:
+            # This also clears what a stopped attempt wrote if the next one has no rows at all.
+            folder = f"{self._table.path}/slot={slot}"
+            Table(self.spark, folder, f"{self.schema}, batch_id BIGINT").replace(rows)
 
     def through(self, batch_id: int, days: Collection[date] | None = None) -> DataFrame:
         """The rows of that batch and all before it, not yet combined, on some days or on all."""
