@@ -1,16 +1,15 @@
 """SQL databases over JDBC. The address and credentials always come from the caller."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import date, timedelta
+from datetime import date
 from typing import Self
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.periods import Days
 from pulsemill.scratch import pin
 from pulsemill.session import runs_in_one_process
 from pulsemill.sources.schemas import SchemaError
@@ -24,13 +23,15 @@ class Database:
     """A JDBC address, a database name and options such as ``user`` and ``password``.
 
     ``{db}`` in the address, a table name or a query stands for the database name. No more than
-    ``connections`` tasks talk to the database at once.
+    ``connections`` tasks talk to the database at once. ``exact_text`` is SQL, such as ``hex({})``,
+    that tells any two texts apart; the kinds of database in ``collations`` need none.
     """
 
     url: str = field(repr=False)
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    exact_text: str | None = None
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Self | None:
@@ -41,7 +42,8 @@ class Database:
             if key.startswith(SETTINGS_PREFIX)
         }
         url, name = options.pop("url", None), options.pop("name", "")
-        return cls(url, name, options) if url else None
+        tuning = int(options.pop("connections", cls.connections)), options.pop("exactText", None)
+        return cls(url, name, options, *tuning) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession, name: str) -> Self:
@@ -53,6 +55,11 @@ class Database:
         )
         return cls("jdbc:derby:memory:{db};create=true", name)
 
+    @property
+    def kind(self) -> str:
+        """The kind of database that the address names, such as ``postgresql``."""
+        return self.url.split(":")[1].lower()
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Add rows to a table, creating it from their types if need be."""
         self._save(rows, table, "append")
@@ -98,13 +105,6 @@ class Database:
             raise SchemaError(f"{table}: {', '.join(missing)} is missing")
         return [self._dialect(spark).quoteIdentifier(stored[name.lower()]) for name in columns]
 
-    def read_parts(self, spark: SparkSession, table: str, conditions: Sequence[str]) -> DataFrame:
-        """The rows of a table that meet any of some disjoint conditions, fetched in parallel."""
-        options = {"fetchsize": "10000", **self._options(table)}
-        url, name = options.pop("url"), options.pop("dbtable")
-        parts = spark.read.jdbc(url, name, predicates=list(conditions), properties=options)
-        return parts.coalesce(self.connections)
-
     def read(self, spark: SparkSession, query: str, split_by: str | None = None) -> DataFrame:
         """The result of a query.
 
@@ -112,7 +112,9 @@ class Database:
         one task fetches everything.
         """
         options = self._options(f"({query}) result_rows")
-        reader = spark.read.format("jdbc").option("fetchsize", 10_000).options(**options)
+        # Filters on the result stay in Spark, since the database may compare text otherwise.
+        tuning = {"fetchsize": 10_000, "pushDownPredicate": False}
+        reader = spark.read.format("jdbc").options(**tuning | options)
         whole = reader.load()
         if split_by is None:
             return whole
@@ -147,19 +149,3 @@ class Database:
     def _options(self, table: str) -> dict[str, str]:
         named = {"url": self.url, "dbtable": table}
         return {**self.options, **{k: v.replace("{db}", self.name) for k, v in named.items()}}
-
-
-def read_feed(
-    spark: SparkSession, database: Database, table: str, days: Days, arms: Collection[int]
-) -> DataFrame:
-    """The arm, user and action of a table's feed events. The database picks the days and arms.
-
-    Actions are left for Spark to compare, since a database may ignore case or trailing spaces.
-    """
-    time, arm, *_ = database.quoted(spark, table, ["event_time", "exp_group", "user_id", "action"])
-    in_arms = f"{arm} IN ({', '.join(str(int(number)) for number in arms)})"
-    parts = [
-        f"{time} >= '{day} 00:00:00' AND {time} < '{day + timedelta(1)} 00:00:00' AND {in_arms}"
-        for day in days.dates()
-    ]
-    return database.read_parts(spark, table, parts).select("exp_group", "user_id", "action")

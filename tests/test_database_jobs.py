@@ -9,7 +9,9 @@ from pulsemill.jobs.slices import load_slices_into_database
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans.defaults import TODAY, YESTERDAY
-from pulsemill.sources.database import Database, read_feed
+from pulsemill.sources.database import Database
+from pulsemill.sources.database_counts import unit_counts
+from pulsemill.sources.database_logs import DatabaseLog
 from pulsemill.sources.schemas import FEED, SLICE_LOADS
 from tests.support import feed_row, frame, tuples
 
@@ -52,8 +54,9 @@ def test_a_study_fetches_only_its_days_and_arms(spark, tables, database, out):
     others = [feed_row(when, 9) for when in ("2022-07-12 23:59:59.999999", "2022-07-15")]
     tables.add(FEED, [*wanted, *others, feed_row("2022-07-13", 9, exp_group=2)])
     database.replace(tables.warehouse.table(FEED), "events")
-    fetched = read_feed(spark, database, "events", days, [0, 1])
-    assert (fetched.count(), fetched.rdd.getNumPartitions()) == (len(wanted), 2)
+    fetched = unit_counts(DatabaseLog(spark, database, "events", FEED), days, [0, 1])
+    assert tuples(fetched, "user_id", "likes", "views") == [(n, int(n == 1), 1) for n in range(4)]
+    assert fetched.rdd.getNumPartitions() > 1
     tests = report_from_database(spark, database, "events", days, [Pair(0, 1)], out)
     assert tuples(tests, "n_control", "n_treatment", "effect", "t", "df") == [(2, 2, 0.5, -1, 1)]
     assert spark.read.parquet(f"{out}/database_arm_sizes").count() == 2
