@@ -10,8 +10,18 @@ from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsemill.jobs import alerts, experiments, handover, ingestion, reports, sketches, slices
-from pulsemill.jobs.users import merge_user_registry
+from pulsemill.jobs import (
+    alerts,
+    database,
+    experiments,
+    handover,
+    ingestion,
+    landing,
+    reports,
+    sketches,
+    slices,
+    users,
+)
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans.catalog import named_queries
@@ -21,9 +31,9 @@ from pulsemill.sources.exports import FORMATS, ExportFormat
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming import alerts as live_alerts
 from pulsemill.streaming import metrics as live_metrics
-from pulsemill.streaming.clock import send_heartbeat
 from pulsemill.streaming.experiments import monitor_experiments
 from pulsemill.streaming.exports import follow_exports
+from pulsemill.streaming.heartbeats import send_heartbeat
 from pulsemill.streaming.outages import watch_outages
 from pulsemill.streaming.pace import Pace
 
@@ -43,6 +53,8 @@ def query(warehouse: Warehouse, name: str, output: str | None = None) -> DataFra
 
 
 JOBS = (
+    landing.catalog_files,
+    landing.find_unfit_files,
     ingestion.store_logs,
     ingestion.load_exports,
     ingestion.check_exports,
@@ -54,8 +66,10 @@ JOBS = (
     slices.backfill_slices,
     slices.refresh_slices,
     slices.repair_slices,
+    slices.export_slices,
     sketches.store_user_sketches,
-    merge_user_registry,
+    users.merge_user_registry,
+    users.store_sessions,
     reports.report_feed,
     reports.report_product,
     experiments.check_split,
@@ -66,10 +80,14 @@ JOBS = (
     alerts.alert_on_gaps,
     alerts.study_forecast,
     alerts.backtest_forecast,
+    database.summarise_database_events,
+    database.report_database_events,
+    database.alert_on_database_events,
     live_metrics.track_intraday_metrics,
     live_metrics.track_daily_kpis,
     live_metrics.track_user_activity,
     live_metrics.publish_closed_buckets,
+    live_metrics.correct_closed_buckets,
     live_alerts.watch_gaps,
     live_alerts.watch_quartiles,
     live_alerts.watch_forecasts,
@@ -139,7 +157,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"pulsemill {job.__name__}", settings)
     wanted = inspect.signature(job).parameters
     if "warehouse" in wanted:
-        options["warehouse"] = Warehouse(spark, options["warehouse"])
+        options["warehouse"] = Warehouse(spark, options["warehouse"], options.pop("catalog"))
     if "spark" in wanted:
         options["spark"] = spark
     if "pace" in wanted:
@@ -162,6 +180,7 @@ def _add_options(command: argparse.ArgumentParser, function: Callable[..., Any])
             _add_options(command, Pace)
         elif kind is Warehouse:
             command.add_argument("--warehouse", required=True, help="the folder of input tables")
+            command.add_argument("--catalog", help="an index of its log files, for dated jobs")
         elif kind not in (SparkSession, Database):
             read, shown = _READERS[get_args(kind)[0] if isinstance(kind, UnionType) else kind]
             required = parameter.default is parameter.empty

@@ -31,6 +31,11 @@ def epoch_seconds(timestamp: Column) -> Column:
     return (timestamp - moment(EPOCH)).cast("bigint")
 
 
+def from_epoch_seconds(column: str) -> Column:
+    """The inverse of ``epoch_seconds``."""
+    return moment(EPOCH) + F.col(column) * F.lit(timedelta(seconds=1))
+
+
 def instant(timestamp: Column) -> Column:
     """Watermarks need a zoned timestamp; this one does not depend on the session's zone."""
     return F.timestamp_seconds(epoch_seconds(timestamp))

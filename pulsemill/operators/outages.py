@@ -4,42 +4,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import total
-from pulsemill.functions.times import QUARTER_HOUR, minute_label, moment
-from pulsemill.operators.events import FEED_SERVICE, MESSAGE_SERVICE
-from pulsemill.periods import Buckets
+from pulsemill.functions.times import QUARTER_HOUR, minute_label
 
-SERVICE_BUCKET = ("service", "ts")
 
+def with_recovered_rows(buckets: DataFrame) -> DataFrame:
+    """One row per outage, with the ``late_rows`` of its buckets as ``recovered_rows``.
 
-def service_verdicts(deliveries: DataFrame, buckets: Buckets) -> DataFrame:
-    """For both services and every bucket, whether it is ``down``: without any ``prompt_rows``."""
-    slots = deliveries.sparkSession.range((buckets.end - buckets.start) // buckets.width)
-    grid = slots.select(
-        F.explode(F.lit([FEED_SERVICE, MESSAGE_SERVICE])).alias("service"),
-        (moment(buckets.start) + F.col("id") * F.lit(buckets.width)).alias("ts"),
-    )
-    down = (F.zeroifnull("prompt_rows") == 0).alias("down")
-    return grid.join(deliveries, list(SERVICE_BUCKET), "left").select(*SERVICE_BUCKET, down)
-
-
-def outages(verdicts: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each service's longest runs of down buckets, with their late rows as ``recovered_rows``.
-
-    ``end_ts`` is exclusive, and null for a run that includes the last verdict.
+    A bucket with which an outage began tells ``until`` when that is known to have lasted, and
+    whether it has ``ended``. In the result ``end_ts`` is exclusive, and null for an open outage.
     """
-    series = Window.partitionBy("service").orderBy("ts")
-    around = {"run": F.count_if(~F.col("down")).over(series), "next": F.lead("ts").over(series)}
+    own = F.when(F.col("until").isNotNull(), F.struct("ts", "until", "ended"))
+    outage = F.col("outage")
     return (
-        verdicts.join(deliveries, list(SERVICE_BUCKET), "left")
-        .withColumns(around)
-        .where("down")
-        .groupBy("service", "run")
-        .agg(
-            F.min("ts").alias("start_ts"),
-            F.max_by("next", "ts").alias("end_ts"),
-            total("late_rows").alias("recovered_rows"),
-        )
-        .drop("run")
+        buckets.withColumn("outage", F.max(own).over(Window.partitionBy("service").orderBy("ts")))
+        .where(F.col("ts") < outage.until)
+        .withColumns({"start_ts": outage.ts, "end_ts": F.when(outage.ended, outage.until)})
+        .groupBy("service", "start_ts", "end_ts")
+        .agg(total("late_rows").alias("recovered_rows"))
     )
 
 

@@ -13,6 +13,7 @@ from pulsemill.streaming.alerts import watch_forecasts, watch_gaps, watch_quarti
 from pulsemill.streaming.experiments import monitor_experiments
 from pulsemill.streaming.exports import follow_exports
 from pulsemill.streaming.metrics import (
+    correct_closed_buckets,
     publish_closed_buckets,
     track_daily_kpis,
     track_intraday_metrics,
@@ -49,6 +50,13 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_user_activity(Warehouse(spark, data_dir), folder, pace=IN_STEPS)
 
 
+def stream_bucket_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true feed metrics of each quarter hour that had closed before some of its rows came."""
+    warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
+    publish_closed_buckets(warehouse, folder, NOW, pace=IN_STEPS)
+    return correct_closed_buckets(warehouse, folder)
+
+
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-over-day alerts, each judged at its bucket's end on what had arrived by then."""
     warehouse, folder = Warehouse(spark, data_dir), new_folder(spark, "stream")
@@ -75,7 +83,8 @@ def stream_outage_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_experiment_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test on user CTR for every registered comparison, after the last event."""
-    return monitor_experiments(Warehouse(spark, data_dir), new_folder(spark, "stream"), IN_STEPS)
+    folder = new_folder(spark, "stream")
+    return monitor_experiments(Warehouse(spark, data_dir), folder, pace=IN_STEPS)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

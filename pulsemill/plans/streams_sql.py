@@ -27,6 +27,13 @@ STREAM_CLOSED_BUCKETS = f"""
         AND ts + INTERVAL 75 MINUTE <= TIMESTAMP '2022-07-21 19:07'
     GROUP BY ts"""
 
+STREAM_BUCKET_CORRECTIONS = f"""
+    SELECT ts, count(DISTINCT user_id) AS feed_users, {ACTION_COUNTS},
+        likes / nullif(views, 0) AS ctr,
+        count(*) FILTER (arrived_at >= ts + INTERVAL 75 MINUTE) AS late_rows
+    FROM (SELECT *, {QUARTER_HOUR} AS ts FROM feed_actions)
+    GROUP BY ts HAVING late_rows > 0"""
+
 STREAM_DAILY_KPIS = f"""
     WITH {SERVICE_DAYS}
     SELECT event_date, dau, mau, likes, views, ctr, stickiness FROM days WHERE service = 'feed'"""

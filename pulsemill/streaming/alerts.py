@@ -1,6 +1,7 @@
 """Live alerts: each quarter hour is tested once, when it ends, on what has arrived by then.
 
-``now`` is a heartbeat: it closes the buckets up to that time even if no later row has come.
+``now`` is a heartbeat: it closes the buckets up to that time even if no later row has come. Rows
+that a verdict did not see are kept in the folder's ``set_aside_table``.
 """
 
 from datetime import datetime, timedelta
@@ -31,7 +32,7 @@ from pulsemill.sources.schemas import FEED, MESSAGES
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
-from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
+from pulsemill.streaming.pace import CATCH_UP, Pace
 
 _GAP_ALERTS = "metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, day_ago_value DOUBLE, diff DOUBLE"
 _QUARTILE_ALERTS = """
@@ -85,7 +86,7 @@ def watch_gaps(
         )
         _announce(alerts, table, outbox, channel, link)
 
-    clock.run({"gap_alerts": each_batch(readings, detect)}, now)
+    clock.run("gap_alerts", readings, detect, now)
     return table.read()
 
 
@@ -113,7 +114,7 @@ def watch_quartiles(
             alerts = alerts_only(iqr_anomalies(series, multiple, ["os", "metric"])).where("due")
             table.append_missing(alerts, ["os", "metric", "ts"])
 
-    clock.run({"quartile_alerts": each_batch(points, detect)}, now)
+    clock.run("quartile_alerts", points, detect, now)
     return table.read()
 
 
@@ -153,7 +154,7 @@ def watch_forecasts(
             alerts = alerts_only(scored).where(F.col("training_points") >= min_training_points)
             _announce(pin(alerts), table, outbox, channel, link)
 
-    clock.run({"forecast_alerts": each_batch(points, detect)}, now)
+    clock.run("forecast_alerts", points, detect, now)
     return table.read()
 
 
@@ -165,7 +166,6 @@ def _with_history(
     closed: DataFrame, path: str, batch_id: int, lookback_days: int
 ) -> DataFrame | None:
     """Store newly closed points, if any, and return them as ``due`` among the days before."""
-    closed = pin(closed)
     journal = Journal(closed.sparkSession, path, closed.schema.toDDL())
     journal.record(closed, batch_id)
     days = {day - timedelta(back) for day in days_of(closed) for back in range(lookback_days + 1)}

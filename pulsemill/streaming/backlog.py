@@ -27,8 +27,8 @@ class Backlog:
         self.names, self.files = names, None
         schema = "log STRING, landed_at BIGINT, last_arrival TIMESTAMP_NTZ"
         self.done = Table(warehouse.spark, path, schema)
-        logs = {name: rows for name in names if batch and (rows := warehouse.landed(name))}
-        if any(len(rows.inputFiles()) > batch for rows in logs.values()):
+        if takes_several_batches(warehouse, names, batch):
+            logs = {name: rows for name in names if (rows := warehouse.landed(name))}
             through = dict(self.done.read().groupBy("log").max("landed_at").collect())
             surveys = (_survey(name, rows, through.get(name, -1)) for name, rows in logs.items())
             self.files = pin(reduce(DataFrame.union, surveys))
@@ -61,6 +61,12 @@ class Backlog:
         return self.files.groupBy("log").agg(*latest)
 
 
+def takes_several_batches(warehouse: Warehouse, names: Sequence[str], batch: int | None) -> bool:
+    """Whether one of the logs has more files than a batch may take."""
+    logs = (warehouse.landed(name) for name in names if batch)
+    return any(len(rows.inputFiles()) > batch for rows in logs if rows)
+
+
 def _survey(name: str, rows: DataFrame, through: int) -> DataFrame:
     arrivals = F.min("arrived_at").alias("first_arrival"), F.max("arrived_at").alias("last_arrival")
     fresh = rows.where(F.col("landed_at") > through)

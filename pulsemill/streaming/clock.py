@@ -4,38 +4,42 @@ A watermark on event time cannot be trusted: one device whose clock runs three d
 close three days of buckets. Arrival times come from the collector, so they drive the watermark.
 """
 
-from collections.abc import Mapping
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulsemill.functions.times import instant, moment, seconds
-from pulsemill.sources.tables import Table
+from pulsemill.functions.times import QUARTER_HOUR, bucket_start, instant, moment, seconds
+from pulsemill.operators.events import FEED_SERVICE, MESSAGE_SERVICE
+from pulsemill.scratch import pin
+from pulsemill.sources.schemas import FEED, MESSAGES
+from pulsemill.sources.tables import no_rows
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.backlog import Backlog
-from pulsemill.streaming.pace import Pace
+from pulsemill.streaming.frontier import Frontier, reason_missed, set_aside_table
+from pulsemill.streaming.heartbeats import Heartbeats
+from pulsemill.streaming.pace import Pace, checkpoint_of, each_batch
 
 CLOSES_AT = "closes_at"
+_SERVICES = {FEED: FEED_SERVICE, MESSAGES: MESSAGE_SERVICE}
 
 
 class ArrivalClock:
     """The latest arrival of the slowest of some ``logs``, or the latest heartbeat if that is later.
 
     Files that have landed when the job starts may be in any order, since the clock never passes an
-    arrival that is still unread among them. Later files must land in order of arrival, give or take
-    the pace's ``disorder``; one that brings rows for a closed bucket fails the job. A heartbeat
-    says that everything which arrived before it has landed; it keeps time moving while a log is
-    silent.
+    arrival that is still unread among them. Later files should land in order of arrival, give or
+    take the pace's ``disorder``. Rows that find their bucket closed are set aside.
     """
 
     def __init__(self, warehouse: Warehouse, folder: str, pace: Pace, *names: str):
-        self.spark, self.folder, self.pace = warehouse.spark, folder, pace
+        self.spark, self.folder, self.pace, self.names = warehouse.spark, folder, pace, names
         self.logs = pace.streams(warehouse, *names)
         self.backlog = Backlog(warehouse, names, f"{folder}/backlogs", pace.files_per_batch)
-        self.heartbeats = _heartbeats(self.spark, folder)
+        self.heartbeats = Heartbeats(self.spark, folder)
 
     def in_time(self, rows: DataFrame, deadline: Column) -> DataFrame:
         """The rows that arrived before their deadline, which becomes the column ``closes_at``.
@@ -54,39 +58,62 @@ class ArrivalClock:
         timed = [_union(branch, beats).withWatermark(CLOSES_AT, delay) for branch in branches]
         return reduce(_union, timed).where(arrival < F.col(CLOSES_AT))
 
-    def run(self, sinks: Mapping[str, DataStreamWriter], now: datetime | None = None) -> None:
-        """Run the sinks and, given ``now``, close everything that is due by then."""
+    def run(
+        self,
+        name: str,
+        closed: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        now: datetime | None = None,
+        grace: timedelta = timedelta(),
+    ) -> None:
+        """Pass each batch of an aggregation's ``closed`` groups, and its number, to ``handle``.
+
+        A quarter hour first closes ``grace`` after its end, and the rows that it lacks then go to
+        the ``set_aside_table``. Given ``now``, everything that is due by then is closed.
+        """
+        checkpoint = checkpoint_of(self.folder, name)
+        sink = self._sink(checkpoint, closed, handle, F.col("ts") + (QUARTER_HOUR + grace))
         if self.backlog:
-            self.pace.until_caught_up().run(self.spark, self.folder, sinks)
-            held_back = self.heartbeats.read().unionByName(self.backlog.clock_at_end())
-            self.heartbeats.append(held_back.agg(F.max("arrived_at").alias("arrived_at")).dropna())
+            self.pace.until_caught_up().run(self.spark, checkpoint, sink)
+            beats = self.heartbeats.table
+            held_back = beats.read().unionByName(self.backlog.clock_at_end())
+            beats.append(held_back.agg(F.max("arrived_at").alias("arrived_at")).dropna())
             self.backlog.mark_done()
         if now is not None:
-            _beat(self.heartbeats, now)
-        self.pace.run(self.spark, self.folder, sinks)
+            self.heartbeats.send(now)
+        self.pace.run(self.spark, checkpoint, sink)
+
+    def _sink(
+        self, checkpoint: str, closed: DataFrame, handle: Callable, deadline: Column
+    ) -> DataStreamWriter:
+        """The events pass by the aggregation as well, so that one batch settles both."""
+        frontier = Frontier(self.spark, checkpoint)
+        events = [
+            rows.withColumns({"service": F.lit(_SERVICES[log]), "ts": bucket_start()})
+            for log, rows in zip(self.names, self.logs)
+        ]
+        both = reduce(_union, events, closed.select(F.struct("*").alias("closed")))
+
+        def settle(batch: DataFrame, batch_id: int) -> None:
+            table = set_aside_table(batch.sparkSession, self.folder)
+            closed_until = frontier.before(batch_id)
+            marked = batch.withColumn("reason", reason_missed(deadline, closed_until))
+            kept = pin(marked.dropna(how="all", subset=["closed", "reason"]))
+            stamps = {"closed_until": moment(closed_until), "batch_id": F.lit(batch_id)}
+            missed = kept.dropna(subset="reason").withColumns(stamps)
+            table.replace_partitions(_union(no_rows(table.spark, table.schema), missed))
+            handle(kept.dropna(subset="closed").select("closed.*"), batch_id)
+
+        return each_batch(both, settle)
 
     def _beats(self) -> DataFrame:
         """Heartbeats sent so far would overtake a backlog, so they count only once it is read."""
-        table = self.heartbeats
-        beats = self.spark.readStream.schema(table.schema).parquet(f"{table.path}/*.parquet")
+        beats = self.heartbeats.stream()
         if not self.backlog:
             return beats
-        sent = [file.rpartition("/")[2] for file in table.read().inputFiles()]
+        sent = [file.rpartition("/")[2] for file in self.heartbeats.table.read().inputFiles()]
         return beats.where(~F.col("_metadata.file_name").isin(sent)).select("arrived_at")
 
 
-def send_heartbeat(warehouse: Warehouse, folder: str, now: datetime) -> None:
-    """Tell the stream in ``folder`` that everything which arrived before ``now`` has landed."""
-    _beat(_heartbeats(warehouse.spark, folder), now)
-
-
-def _heartbeats(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/heartbeats", "arrived_at TIMESTAMP_NTZ")
-
-
-def _beat(heartbeats: Table, now: datetime) -> None:
-    heartbeats.append(heartbeats.spark.range(0, 1, 1, 1).select(moment(now).alias("arrived_at")))
-
-
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.unionByName(others, allowMissingColumns=True)

@@ -1,9 +1,12 @@
 """A running verdict on every registered comparison."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.measures import ctr, total, totals
+from pulsemill.functions.measures import ctr, totals
+from pulsemill.functions.times import DAY, day, seconds
 from pulsemill.operators.events import feed_counts
 from pulsemill.operators.registry import PLAN, on_plan_sides
 from pulsemill.operators.significance import (
@@ -13,61 +16,94 @@ from pulsemill.operators.significance import (
     welch_from_moments,
 )
 from pulsemill.operators.units import enrolled
+from pulsemill.periods import days_of
 from pulsemill.scratch import pin
 from pulsemill.sources.journal import Journal
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED
 from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
+from pulsemill.streaming.memory import FORGET_AT, KEEP_STATE, Memory
 from pulsemill.streaming.pace import CATCH_UP, Pace
 
 _RESULTS = """
     plan_id BIGINT, n_control BIGINT, n_treatment BIGINT, mean_control DOUBLE,
     mean_treatment DOUBLE, t DOUBLE, df DOUBLE, p_value DOUBLE, edition STRING"""
 _CELLS = "plan_id BIGINT, treated BOOLEAN, likes BIGINT, views BIGINT, units BIGINT"
+_UNITS = """
+    event_date DATE, plan_id BIGINT, treated BOOLEAN, user_id BIGINT, likes BIGINT, views BIGINT"""
 _SIDE, _COUNTERS = [*PLAN, "treated"], ["likes", "views"]
+# A unit's ``event_date`` is the last day of its plan, or this day for a plan without an end.
+_UNIT, _ENDLESS = ["event_date", *_SIDE, "user_id"], date(5000, 1, 1)
 
 
-def monitor_experiments(warehouse: Warehouse, folder: str, pace: Pace = CATCH_UP) -> DataFrame:
+def monitor_experiments(
+    warehouse: Warehouse, folder: str, keep_state: timedelta = KEEP_STATE, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep Welch's test on user CTR current for every plan, counting rows however late they are.
 
-    The state is two counters per plan and unit. Beside it, each side's units are counted by their
-    likes and views. A batch moves just its own units from their old count to their new one, and the
-    tests follow exactly from that small table, so other units are never read.
+    The state is two counters per plan and unit, until ``keep_state`` after the plan's last day.
+    Every batch also stores what it adds to them, so later rows find their units' counters there.
+
+    Each side's units are counted by their likes and views. A batch moves just its own units from
+    their old count to their new one, and the tests follow exactly from that small table.
 
-    The plans are read at the start. A changed set of plans is a new ``edition``, which reads the
-    log from its beginning, since a new plan may reach into the past.
+    The plans are read at the start. Other plans, or another ``keep_state``, are a new ``edition``,
+    which reads the log from its beginning, since a new plan may reach into the past.
     """
-    plans = pin(warehouse.table(EXPERIMENT_PLANS).drop("title"))
-    (edition,) = plans.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(*plans.columns))))).first()
-    table = Table(warehouse.spark, f"{folder}/experiment_results", _RESULTS, ("edition",))
-    cells = Journal(warehouse.spark, f"{folder}/editions/{edition}/cells", _CELLS, _add_up)
-    (feed,) = pace.streams(warehouse, FEED)
-    added = on_plan_sides(feed_counts(enrolled(feed)), plans).select(*_SIDE, "user_id", *_COUNTERS)
-    so_far = added.groupBy(*_SIDE, "user_id").agg(*totals(_COUNTERS))
-    updates = so_far.withColumn("so_far", F.lit(True)).union(
-        added.withColumn("so_far", F.lit(False))
-    )
+    spark, plans = warehouse.spark, pin(warehouse.table(EXPERIMENT_PLANS).drop("title"))
+    digests = F.xxhash64(*plans.columns, F.lit(seconds(keep_state)))
+    (edition,) = plans.agg(F.hex(F.zeroifnull(F.bit_xor(digests)))).first()
+    own = f"{folder}/editions/{edition}"
+    table = Table(spark, f"{folder}/experiment_results", _RESULTS, ("edition",))
+    cells = Journal(spark, f"{own}/cells", _CELLS, _add_up_cells)
+    counters = Journal(spark, f"{own}/counters", _UNITS, _add_up_units, large=True)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        cells.record(_moves(batch), batch_id)
-        counted = _add_up(cells.through(batch_id)).withColumn("ctr", ctr())
+        held = [F.sum(f"held_{name}").alias(f"held_{name}") for name in _COUNTERS]
+        units = pin(batch.groupBy(*_UNIT).agg(*totals(_COUNTERS), *held))
+        ending = units.where(F.col("event_date") < day(_ENDLESS))
+        counters.record(ending.select(*_UNIT, *_COUNTERS), batch_id)
+        forgotten = days_of(units.where(F.col("held_views").isNull())) if batch_id else []
+        cells.record(_moves(units, counters.through(batch_id - 1, forgotten)), batch_id)
+        counted = _add_up_cells(cells.through(batch_id)).withColumn("ctr", ctr())
         tests = welch_from_moments(weighted_moments(counted, "ctr", "units", _SIDE), PLAN)
         results = for_every(plans.select(PLAN), tests)
         table.replace_partitions(results.withColumn("edition", F.lit(edition)))
 
-    pace.run_updates(updates, refresh, f"{folder}/editions/{edition}")
+    pace.run_updates(_updates(*pace.streams(warehouse, FEED), plans, keep_state), refresh, own)
     return table.read().where(F.col("edition") == edition).select(*PLAN, *WELCH_COLUMNS_WITH_MEANS)
 
 
-def _moves(batch: DataFrame) -> DataFrame:
-    """Each touched unit leaves the cell of its counters less this batch, and enters its new one."""
-    so_far = F.col("so_far")
-    new = [total(name, so_far).alias(name) for name in _COUNTERS]
-    old = [(total(name, so_far) - total(name, ~so_far)).alias(name) for name in _COUNTERS]
-    moves = [F.struct(*cell, F.lit(sign).alias("units")) for cell, sign in ((new, 1), (old, -1))]
-    units = batch.groupBy(*_SIDE, "user_id").agg(F.array(*moves).alias("moves"))
-    return _add_up(units.select(*_SIDE, F.inline("moves")).where(F.col("views") > 0))
+def _updates(feed: DataFrame, plans: DataFrame, keep_state: timedelta) -> DataFrame:
+    """What each row adds to its units, and the ``held_`` totals of those that the state has."""
+    memory = Memory(F.col("event_date").cast("timestamp_ntz") + DAY, keep_state)
+    added = (
+        on_plan_sides(feed_counts(enrolled(feed)), plans)
+        .withColumn("event_date", F.least("end_date", day(_ENDLESS)))
+        .select(*_UNIT, *_COUNTERS)
+    )
+    sums = [F.sum(name).alias(f"held_{name}") for name in _COUNTERS]
+    held = memory.recent(added, pulse=feed).groupBy(FORGET_AT, *_UNIT).agg(*sums).drop(FORGET_AT)
+    return held.unionByName(added, allowMissingColumns=True)
+
+
+def _moves(units: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each unit of a batch leaves the cell of its counters before it, and enters its new one."""
+    wanted = stored.join(units.where(F.col("held_views").isNull()), _UNIT, "left_semi")
+    earlier = _add_up_units(wanted).toDF(*_UNIT, *(f"stored_{name}" for name in _COUNTERS))
+    new = {n: F.coalesce(f"held_{n}", F.zeroifnull(f"stored_{n}") + F.col(n)) for n in _COUNTERS}
+    old = {name: new[name] - F.col(name) for name in _COUNTERS}
+    moves = [
+        F.struct(*(cell[name].alias(name) for name in _COUNTERS), F.lit(sign).alias("units"))
+        for cell, sign in ((new, 1), (old, -1))
+    ]
+    moved = units.join(earlier, _UNIT, "left").select(*_SIDE, F.inline(F.array(*moves)))
+    return _add_up_cells(moved.where(F.col("views") > 0))
+
+
+def _add_up_units(units: DataFrame) -> DataFrame:
+    return units.groupBy(*_UNIT).agg(*totals(_COUNTERS))
 
 
-def _add_up(cells: DataFrame) -> DataFrame:
+def _add_up_cells(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_SIDE, *_COUNTERS).agg(*totals(["units"])).where(F.col("units") != 0)

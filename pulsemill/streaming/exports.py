@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pulsemill.jobs.ingestion import EventStore
 from pulsemill.sources.exports import ExportFormat
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace, each_batch
+from pulsemill.streaming.pace import CATCH_UP, Pace, checkpoint_of, each_batch
 
 
 def follow_exports(
@@ -19,5 +19,5 @@ def follow_exports(
     store = EventStore(warehouse.spark, target)
     deliveries = warehouse.stream(service.deliveries, pace.files_per_batch).drop("landed_at")
     sink = each_batch(deliveries, lambda batch, _: store.add_exports(batch, service))
-    pace.run(warehouse.spark, target, {service.deliveries: sink})
+    pace.run(warehouse.spark, checkpoint_of(target, service.deliveries), sink)
     return store.ledger(service).read()

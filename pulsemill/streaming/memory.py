@@ -6,17 +6,18 @@ follows the batches' own times, so no order of files can make it drop a row.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsemill.functions.times import instant
+from pulsemill.functions.times import instant, moment
 
 FORGET_AT = "forget_at"
 KEEP_STATE = timedelta(days=7)
 # Allows for a wall clock that is set back.
 _MARGIN = "1 hour"
+_END_OF_TIME = datetime(9999, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -30,10 +31,23 @@ class Memory:
         """On a stream the current time is that of the batch, and a replay gets the same again."""
         return instant(self.end + self.keep) > F.current_timestamp()
 
-    def recent(self, rows: DataFrame) -> DataFrame:
-        """The rows to aggregate in state, by ``forget_at`` too. They get their ``batch_time``."""
+    def recent(self, rows: DataFrame, pulse: DataFrame | None = None) -> DataFrame:
+        """The rows to aggregate in state, by ``forget_at`` too. They get their ``batch_time``.
+
+        By themselves they let a period go only once a later one has had rows. Where none may
+        follow, name a stream as the ``pulse``: any row of it then lets all that is due go.
+        """
         times = {FORGET_AT: instant(self.end + self.keep), "batch_time": F.current_timestamp()}
-        return rows.where(self.holds()).withColumns(times).withWatermark(FORGET_AT, _MARGIN)
+        held = rows.where(self.holds()).withColumns(times)
+        if pulse is None:
+            return held.withWatermark(FORGET_AT, _MARGIN)
+        # The watermark is the least of two branches'. Marks at the end of time take the first out
+        # of the running, and the second keeps the time. Neither's marks reach the state.
+        never = instant(moment(_END_OF_TIME))
+        marked = held.unionByName(pulse.select(never.alias(FORGET_AT)), allowMissingColumns=True)
+        clock = self.passing(pulse).select(FORGET_AT)
+        both = marked.withWatermark(FORGET_AT, _MARGIN).unionByName(clock, allowMissingColumns=True)
+        return both.where((F.col(FORGET_AT) > F.current_timestamp()) & (F.col(FORGET_AT) < never))
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """All rows, for a branch without state. A query needs it, as it keeps the time."""

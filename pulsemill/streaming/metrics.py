@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from pulsemill.functions.measures import ctr, percent, signed_in
 from pulsemill.functions.times import DAY, HOUR, QUARTER_HOUR, bucket_start
 from pulsemill.operators.activity import MEASURES, addressed
-from pulsemill.operators.events import COUNTS, event_counts, feed_counts
+from pulsemill.operators.events import COUNTS, FEED_SERVICE, event_counts, feed_counts
 from pulsemill.operators.intraday import USER_COUNTS, in_both_logs, metrics_per
-from pulsemill.periods import days_of
+from pulsemill.periods import ALL_DAYS, Days, days_of, on_days
 from pulsemill.scratch import pin
 from pulsemill.sources.journal import Head, Journal
 from pulsemill.sources.schemas import FEED, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
+from pulsemill.sources.versions import VersionedDays
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.calendars import add_up_days, calendar_updates, daily_changes
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
+from pulsemill.streaming.frontier import set_aside_table
 from pulsemill.streaming.memory import KEEP_STATE, Memory
 from pulsemill.streaming.pace import CATCH_UP, Pace
 from pulsemill.streaming.tally import Tally
@@ -121,25 +123,40 @@ def publish_closed_buckets(
 ) -> DataFrame:
     """Append each quarter hour's feed metrics once, ``grace`` after it ends, never to change.
 
-    Rows that arrive later go to the ``too_late`` table, for a backfill.
+    Rows that arrive later, or whose file lands later, go to the folder's ``set_aside_table``, from
+    which ``correct_closed_buckets`` backfills.
     """
     table = Table(warehouse.spark, f"{folder}/closed_buckets", _FEED_BUCKETS, BY_DAY)
     clock = ArrivalClock(warehouse, folder, pace, FEED)
-    rows = clock.logs[0].drop("landed_at").withColumn("ts", bucket_start())
-    deadline = F.col("ts") + (QUARTER_HOUR + grace)
-
-    accepted = clock.in_time(feed_counts(rows), deadline)
+    rows = feed_counts(*clock.logs).withColumn("ts", bucket_start())
+    accepted = clock.in_time(rows, F.col("ts") + (QUARTER_HOUR + grace))
     closed = metrics_per(accepted, [CLOSES_AT, "event_date", "ts"]).select(table.columns)
-    published = closed.repartition(*BY_DAY).writeStream.partitionBy(*BY_DAY)
-    set_aside = rows.where(F.col("arrived_at") >= deadline).writeStream
-    sinks = {
-        "closed_buckets": published.format("parquet").option("path", table.path),
-        "too_late": set_aside.format("parquet").option("path", f"{folder}/too_late"),
-    }
-    clock.run(sinks, now)
+
+    def publish(buckets: DataFrame, _batch_id: int) -> None:
+        table.append_missing(buckets, ["ts"])
+
+    clock.run("closed_buckets", closed, publish, now, grace)
     return table.read().drop("event_date")
 
 
+def correct_closed_buckets(warehouse: Warehouse, folder: str, days: Days = ALL_DAYS) -> DataFrame:
+    """Count anew, from the log, the quarter hours for which a stream has set feed rows aside.
+
+    They are stored as ``corrected_buckets``, with their number of ``late_rows``, and what has been
+    published stays as it is. Only the days that have such rows are read. Returns those buckets.
+    """
+    spark, schema = warehouse.spark, f"{_FEED_BUCKETS}, late_rows BIGINT"
+    table = VersionedDays(spark, f"{folder}/corrected_buckets", schema)
+    seen, of_feed = table.version(), (F.col("service") == FEED_SERVICE) & days.covers()
+    set_aside = set_aside_table(spark, folder).read().where(of_feed)
+    late = pin(set_aside.groupBy("event_date", "ts").agg(F.count("*").alias("late_rows")))
+    if touched := days_of(late):
+        feed = warehouse.feed(Days(touched[0], touched[-1])).where(on_days(touched))
+        recounted = metrics_per(feed_counts(feed).withColumn("ts", bucket_start()), ["ts"])
+        table.replace_days(late.join(recounted, "ts"), seen)
+    return table.read(touched).drop("event_date")
+
+
 def _settled_days(
     changes: DataFrame, add_up: Callable[[DataFrame], DataFrame], path: str, batch_id: int
 ) -> DataFrame:

@@ -1,26 +1,39 @@
 """Live notices when a log stops delivering, which the metric detectors cannot see."""
 
 import time
+from collections.abc import Iterator
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pulsemill.functions.measures import totals
-from pulsemill.functions.times import QUARTER_HOUR, bucket_start
-from pulsemill.operators.events import event_counts
-from pulsemill.operators.outages import SERVICE_BUCKET, outage_notices, outages, service_verdicts
-from pulsemill.periods import Buckets
+from pulsemill.functions.times import (
+    EPOCH,
+    QUARTER_HOUR,
+    bucket_start,
+    epoch_seconds,
+    from_epoch_seconds,
+    seconds,
+)
+from pulsemill.operators.events import FEED_SERVICE, MESSAGE_SERVICE, event_counts
+from pulsemill.operators.outages import outage_notices, with_recovered_rows
 from pulsemill.scratch import pin
 from pulsemill.sources.journal import Head, Journal
 from pulsemill.sources.outbox import ALERTS_CHANNEL, Outbox
 from pulsemill.sources.schemas import FEED, MESSAGES
-from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
-from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.backlog import takes_several_batches
+from pulsemill.streaming.heartbeats import Heartbeats
+from pulsemill.streaming.pace import CATCH_UP, Pace, checkpoint_of, each_batch
+from pulsemill.streaming.silence import NEWS, STATE, SilenceDetector
 
-_DELIVERIES = "service STRING, ts TIMESTAMP_NTZ, prompt_rows BIGINT, late_rows BIGINT"
-_VERDICTS = "service STRING, ts TIMESTAMP_NTZ, down BOOLEAN"
+_BUCKETS = "service STRING, ts TIMESTAMP_NTZ, late_rows BIGINT, until TIMESTAMP_NTZ, ended BOOLEAN"
+_DELIVERIES = "service STRING, at BIGINT, prompt_rows BIGINT, late_rows BIGINT"
+_COUNTS = ["prompt_rows", "late_rows"]
 
 
 def watch_outages(
@@ -37,35 +50,78 @@ def watch_outages(
     A log is down in a quarter hour unless one of its rows both happened and arrived in it. Rows
     that turn up afterwards are counted as ``recovered_rows`` and never withdraw a verdict.
 
-    Silence moves no watermark. So whenever the streams have caught up, the quarter hours from
-    ``since`` are judged up to ``now``, by default the wall clock, less the pace's ``disorder``.
+    Once the files that have landed are read, the quarter hours from ``since`` are judged up to
+    ``now``, by default the wall clock, less the pace's ``disorder``. In a stream that runs on, time
+    passes from there, and a timer has each quarter hour judged even if no file lands. A batch
+    writes only what it changes, and reads no earlier verdict.
     """
-    spark = warehouse.spark
-    deliveries = Journal(spark, f"{folder}/deliveries", _DELIVERIES, _add_up)
-    verdicts = Table(spark, f"{folder}/verdicts", _VERDICTS)
+    spark, now = warehouse.spark, now or datetime.now()
+    offset = seconds(now - EPOCH) - int(time.time())
+    heartbeats, journal = Heartbeats(spark, folder), _journal(spark, folder)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        times = {"ts": from_epoch_seconds("at"), "until": from_epoch_seconds("until")}
+        news = pin(batch.withColumns(times))
+        begun = news.where("new").withColumnRenamed("ts", "start_ts")
+        if not begun.isEmpty():
+            Outbox(batch.sparkSession, outbox).queue(outage_notices(begun), channel)
+        journal.record(_combine(news), batch_id)
+        journal.publish(Head(batch_id))
+
+    def run(pace: Pace) -> None:
+        live = pace.every is not None
+        times = seconds(since - EPOCH), seconds(pace.disorder), offset if live else None
+        services = _signs_of_life(warehouse, heartbeats, pace).groupBy("service")
+        timer = GroupStateTimeout.ProcessingTimeTimeout
+        detect = SilenceDetector(*times).update
+        news = services.applyInPandasWithState(detect, NEWS, STATE, "update", timer)
+        pace.run(spark, checkpoint_of(folder, "outages"), each_batch(news, record, "update"), live)
+
+    if takes_several_batches(warehouse, (FEED, MESSAGES), pace.files_per_batch):
+        run(pace.until_caught_up())
+    heartbeats.send(now)
+    # From here on a batch takes every file that has landed, so that no verdict overtakes one.
+    run(replace(pace, files_per_batch=None))
+    return outage_table(spark, folder)
+
+
+def outage_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The outages that ``watch_outages`` has found so far in ``folder``."""
+    return with_recovered_rows(_journal(spark, folder).read())
+
+
+def _journal(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/buckets", _BUCKETS, _combine)
+
+
+def _combine(buckets: DataFrame) -> DataFrame:
+    latest = [F.max(name).alias(name) for name in ("until", "ended")]
+    return buckets.groupBy("service", "ts").agg(*totals(["late_rows"]), *latest)
+
+
+def _signs_of_life(warehouse: Warehouse, heartbeats: Heartbeats, pace: Pace) -> DataFrame:
+    """Per service, the heartbeats and the prompt and late rows of each bucket."""
     arrival, ts = F.col("arrived_at"), F.col("ts")
     late = arrival >= ts + QUARTER_HOUR
-    counts = {"prompt_rows": ((arrival >= ts) & ~late).cast("int"), "late_rows": late.cast("int")}
-    events = event_counts(*pace.streams(warehouse, FEED, MESSAGES))
-    rows = events.withColumn("ts", bucket_start()).withColumns(counts)
+    events = event_counts(*pace.streams(warehouse, FEED, MESSAGES)).withColumn("ts", bucket_start())
+    flags = (flag.cast("bigint") for flag in ((arrival >= ts) & ~late, late))
+    rows = events.select("service", epoch_seconds(ts), *flags).toDF("service", "at", *_COUNTS)
+    deliveries = rows.mapInArrow(_sum_in_task, _DELIVERIES)
+    beats = heartbeats.stream().select(
+        F.explode(F.lit([FEED_SERVICE, MESSAGE_SERVICE])).alias("service"),
+        epoch_seconds(arrival).alias("at"),
+        *(F.lit(0).alias(name) for name in _COUNTS),
+        F.lit(True).alias("heartbeat"),
+    )
+    return deliveries.withColumn("heartbeat", F.lit(False)).unionByName(beats)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        deliveries.record(_add_up(batch), batch_id)
-        deliveries.publish(Head(batch_id))
-
-    while True:
-        ended = Buckets.closed_at((now or datetime.now()) - pace.disorder).end
-        pace.until_caught_up().run_updates(rows.select(*SERVICE_BUCKET, *counts), record, folder)
-        delivered = pin(deliveries.read())
-        watched = Buckets(min(Buckets.closed_at(since).end, ended), ended)
-        verdicts.append_missing(service_verdicts(delivered, watched), SERVICE_BUCKET)
-        found = pin(outages(verdicts.read(), delivered))
-        Outbox(spark, outbox).queue(outage_notices(found), channel)
-        if pace.every is None:
-            return found
-        time.sleep(pace.every.total_seconds())
-        now = None
-
-
-def _add_up(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*SERVICE_BUCKET).agg(*totals(["prompt_rows", "late_rows"]))
+
+def _sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark allows no aggregation before keyed state, and there are only two keys to send to."""
+
+    def summed(rows: pa.Table) -> pa.Table:
+        groups = rows.group_by(["service", "at"], use_threads=False)
+        return groups.aggregate([(n, "sum") for n in _COUNTS]).rename_columns(rows.column_names)
+
+    if parts := [summed(pa.table(batch)) for batch in batches]:
+        yield from summed(pa.concat_tables(parts)).to_batches()

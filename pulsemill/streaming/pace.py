@@ -1,13 +1,13 @@
 """Starting streams, either to work off what has landed or to run on."""
 
 import threading
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from pulsemill.functions.times import seconds
 from pulsemill.session import runs_in_one_process, using_settings
@@ -22,17 +22,15 @@ _PREFERRED = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every stream here relies on this default of Spark's.
-_REQUIRED = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
+# Every stream here relies on these defaults of Spark's.
+_REQUIRED = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
+}
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
-_POLL_SECONDS = 10
 _starting = threading.Lock()
 
 
-class MissedRowsError(RuntimeError):
-    """A file landed so far out of order that some of its rows found their buckets closed."""
-
-
 @dataclass(frozen=True)
 class Pace:
     """How a stream is cut into batches.
@@ -58,40 +56,34 @@ class Pace:
         self, updates: DataFrame, handle: Callable[[DataFrame, int], None], folder: str
     ) -> None:
         """Pass each batch of a stream in update mode, and its number, to ``handle``."""
-        sinks = {"updates": each_batch(updates, handle, "update")}
-        self.run(updates.sparkSession, folder, sinks, closing=False)
+        sink = each_batch(updates, handle, "update")
+        self.run(updates.sparkSession, checkpoint_of(folder, "updates"), sink, timed=False)
 
     def run(
-        self,
-        spark: SparkSession,
-        folder: str,
-        sinks: Mapping[str, DataStreamWriter],
-        closing: bool = True,
+        self, spark: SparkSession, checkpoint: str, sink: DataStreamWriter, timed: bool = True
     ) -> None:
-        """Run the named sinks side by side. If one fails, stop the others and raise its error.
-
-        Sinks that are ``closing`` buckets also get a batch when only the watermark has moved.
-        """
-        settings = _stream_settings(spark) | {_BATCHES_WITHOUT_DATA: str(closing).lower()}
+        """Run a stream. If it is ``timed``, a watermark or a timer alone may start a batch."""
+        settings = _stream_settings(spark) | {_BATCHES_WITHOUT_DATA: str(timed).lower()}
         trigger = {"availableNow": True}
         if self.every is not None:
             trigger = {"processingTime": f"{seconds(self.every)} seconds"}
-        queries = []
+        # A stream copies the session's settings as it starts, so they are needed no longer.
+        with _starting, using_settings(spark, settings):
+            query = sink.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
-            # A stream copies the session's settings as it starts, so they are needed no longer.
-            with _starting, using_settings(spark, settings):
-                for name, sink in sinks.items():
-                    checkpoint = f"{folder}/checkpoints/{name}"
-                    queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
-            _watch(queries)
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 CATCH_UP = Pace()
 
 
+def checkpoint_of(folder: str, name: str) -> str:
+    """Where a job's folder has the checkpoint of its stream."""
+    return f"{folder}/checkpoints/{name}"
+
+
 def each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> DataStreamWriter:
@@ -108,20 +100,6 @@ def each_batch(
     return rows.writeStream.outputMode(mode).foreachBatch(adaptively)
 
 
-def _watch(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end, and fail on rows that a watermark would drop in silence."""
-    running = queries
-    while running:
-        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        for batch in (progress for query in queries for progress in query.recentProgress):
-            if any(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                raise MissedRowsError(
-                    f"Batch {batch.batchId} had rows for buckets that had closed by "
-                    f"{batch.eventTime['watermark']}. Those buckets lack them: backfill them, or "
-                    "start again in a new folder, and allow for more disorder."
-                )
-
-
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     preferred = dict(_PREFERRED)
     if runs_in_one_process(spark):

@@ -6,7 +6,7 @@ from pulsemill import cli
 from pulsemill.operators.units import Pair
 from pulsemill.periods import Days
 from pulsemill.plans import engagement_sql, slices_sql, streams_sql
-from pulsemill.sources.schemas import FEED
+from pulsemill.sources.schemas import FEED, MESSAGES
 from tests.support import assert_same_rows, feed_row, run_sql
 
 
@@ -39,11 +39,10 @@ def test_bad_commands_exit_with_an_error(spark, command):
 @pytest.mark.parametrize(
     ("command", "table", "expected"),
     [
-        ("load-daily-slices --run-date 2022-07-21 --target", "", slices_sql.DAILY_SLICES_ETL),
         ("query --name daily_feed_kpis --output", "", engagement_sql.DAILY_FEED_KPIS),
         ("follow-exports --service feed --target", "feed_ledger", streams_sql.STREAM_EXPORT_INGEST),
     ],
-    ids=["job", "query", "stream"],
+    ids=["query", "stream"],
 )
 def test_commands_write_their_tables(spark, awkward_tables, out, command, table, expected):
     cli.main([*command.split(), out, "--warehouse", awkward_tables.folder])
@@ -51,6 +50,19 @@ def test_commands_write_their_tables(spark, awkward_tables, out, command, table,
     assert_same_rows(spark.read.parquet(f"{out}/{table}").select(rows.column_names), rows)
 
 
+def test_a_day_is_catalogued_loaded_and_exported(spark, awkward_tables, out):
+    feed, messages = map(awkward_tables.warehouse.path, (FEED, MESSAGES))
+    indexed = f"--warehouse {awkward_tables.folder} --catalog {out}/files"
+    for command in (
+        f"catalog-files --feed-folder {feed} --message-folder {messages} --target {out}/files",
+        f"load-daily-slices {indexed} --run-date 2022-07-21 --target {out}/slices",
+        f"export-slices --target {out}/slices --output {out}/plain",
+    ):
+        cli.main(command.split())
+    rows = run_sql(awkward_tables.folder, slices_sql.DAILY_SLICES_ETL)
+    assert_same_rows(spark.read.parquet(f"{out}/plain").select(rows.column_names), rows)
+
+
 def test_a_refresh_prints_the_days_that_it_reloaded(tables, out, capsys):
     tables.add(FEED, [feed_row(day, 1) for day in ("2022-07-19", "2022-07-20", "2022-07-21")])
     cli.main(["refresh-slices", "--warehouse", tables.folder, "--target", out, "--now=2022-07-21"])

@@ -1,12 +1,34 @@
+import threading
+import time
 from datetime import timedelta
 from functools import partial
+from itertools import groupby
+from pathlib import Path
+
+import pyarrow.parquet as pq
+from hypothesis import given
+from hypothesis import strategies as st
 
 from pulsemill.functions.times import HOUR, QUARTER_HOUR
 from pulsemill.jobs.alerts import alert_on_latest
+from pulsemill.plans.defaults import LOGGING_BEGAN, NOW
+from pulsemill.plans.streams_sql import STREAM_OUTAGE_NOTICES
 from pulsemill.sources.outbox import Outbox
 from pulsemill.sources.schemas import FEED, MESSAGES
 from pulsemill.streaming.outages import watch_outages
-from tests.support import at, feed_row, message_row, stopped_at_write, tuples
+from pulsemill.streaming.pace import Pace
+from pulsemill.streaming.silence import Watch
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    feed_row,
+    make_unreadable,
+    message_row,
+    run_sql,
+    stopped_at_write,
+    tuples,
+)
 
 NOON = at("2022-07-20 12:00")
 QUARTERS = [NOON + n * QUARTER_HOUR for n in range(8)]
@@ -40,3 +62,63 @@ def test_an_alert_run_can_report_a_dead_log(spark, tables, out):
     assert queued(QUARTERS[4], silent_for=HOUR) == queued(QUARTERS[7]) == []
     notice = [("The feed log has delivered nothing since 2022-07-20 12:15",)]
     assert queued(QUARTERS[5], silent_for=HOUR) == queued(QUARTERS[6], silent_for=HOUR) == notice
+
+
+@given(st.lists(st.booleans(), min_size=1, max_size=30), st.lists(st.integers(0, 30 * 900)))
+def test_verdicts_do_not_depend_on_when_the_clock_is_read(heard, readings):
+    end = len(heard) * 900
+    watch, found = Watch(0, None, []).hearing([900 * n for n, up in enumerate(heard) if up]), {}
+    for now in [*readings, end]:
+        watch, outages = watch.judged(min(now, end))
+        found |= {outage.at: outage for outage in outages}
+    spells = groupby(range(0, end, 900), lambda start: heard[start // 900])
+    runs = [list(run) for up, run in spells if not up]
+    assert list(found.values()) == [(run[0], run[-1] + 900, run[-1] + 900 < end) for run in runs]
+    assert watch.heard == []
+
+
+def test_a_backlog_in_any_order_is_judged_only_once_it_is_read(spark, awkward_tables, tables, out):
+    for name in (FEED, MESSAGES):
+        for part in range(2):
+            tables.add(name, awkward_tables.rows(name)[part::2])
+    watch = partial(watch_outages, tables.warehouse, out, f"{out}/outbox", LOGGING_BEGAN, NOW)
+    with stopped_at_write(4):
+        watch(pace=Pace(files_per_batch=1))
+    outages = watch(pace=Pace(files_per_batch=1))
+    assert_same_rows(outages, run_sql(tables.folder, STREAM_OUTAGE_NOTICES))
+    assert spark.read.parquet(f"{out}/outbox").count() == outages.count()
+
+
+def test_a_tick_after_a_long_history_reads_none_of_it(spark, tables, out):
+    times = [NOON - n * HOUR for n in range(1, 5_000)]
+    tables.add(FEED, [feed_row(when, 1) for when in times])
+    watch = partial(watch_outages, tables.warehouse, out, f"{out}/outbox", times[-1])
+    assert watch(NOON).count() == 5_000
+    history = data_files(f"{out}/buckets/rows") | data_files(f"{out}/outbox")
+    for file in history:
+        make_unreadable(file)
+    watch(NOON + QUARTER_HOUR)
+    (written,) = data_files(f"{out}/buckets/rows") - history
+    assert pq.read_metadata(written).num_rows == 2
+    state = spark.read.format("statestore").load(f"{out}/checkpoints/outages")
+    assert tuples(state.select("value.groupState.heard")) == [([],), ([],)]
+
+
+def test_a_timer_finds_an_outage_although_nothing_lands(spark, tables, out):
+    tables.add(FEED, [feed_row(NOON, 1)])
+    places = tables.warehouse, out, f"{out}/outbox"
+    times = NOON, QUARTERS[1] - timedelta(seconds=8)
+    live = {"pace": Pace(every=timedelta(seconds=1))}
+    job = threading.Thread(target=watch_outages, args=(*places, *times), kwargs=live)
+    job.start()
+    try:
+        give_up = time.monotonic() + 120
+        while not Path(out, "outbox", "version=1").exists():
+            assert job.is_alive() and time.monotonic() < give_up
+            time.sleep(0.2)
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        job.join()
+    queued = tuples(spark.read.parquet(f"{out}/outbox"), "message_key")
+    assert queued == [("outage-messages/2022-07-20 12:00",)]

@@ -33,7 +33,7 @@ from pulsemill.streaming.metrics import (
     track_intraday_metrics,
     track_user_activity,
 )
-from pulsemill.streaming.pace import MissedRowsError, Pace
+from pulsemill.streaming.pace import Pace
 from tests.support import (
     assert_same_rows,
     at,
@@ -167,8 +167,8 @@ def test_buckets_are_appended_once_and_late_rows_set_aside(spark, awkward_tables
     too_late = """
         FROM feed_actions
         WHERE arrived_at >= time_bucket(INTERVAL 15 MINUTE, event_time) + INTERVAL 75 MINUTE"""
-    set_aside = spark.read.parquet(f"{out}/too_late").drop("event_date", "ts")
-    assert_same_rows(set_aside, run_sql(tables.folder, too_late))
+    set_aside, expected = spark.read.parquet(f"{out}/too_late"), run_sql(tables.folder, too_late)
+    assert_same_rows(set_aside.select(expected.column_names), expected)
 
 
 def test_only_arrivals_and_heartbeats_close_a_bucket(spark, tables, out):
@@ -196,13 +196,12 @@ def test_a_backlog_in_any_order_loses_nothing_under_a_cap(spark, tables, out, or
     published = publish_closed_buckets(tables.warehouse, out, pace=ONE_BY_ONE)
     assert tuples(published, "ts", "views") == [(NOON + 2 * n * HOUR, 1) for n in range(4)]
     assert tuples(spark.read.parquet(f"{out}/too_late"), "user_id") == [(2,)] * 4
-    batches = Path(out, "closed_buckets", "_spark_metadata").glob("[0-9]*")
-    closed_on_the_way = sum("parquet" in batch.read_text() for batch in batches) > 1
+    closed_on_the_way = len(data_files(f"{out}/closed_buckets")) > 1
     assert closed_on_the_way == (order[-1] > 0)
 
 
 @pytest.mark.parametrize("disorder", [timedelta(), 2 * HOUR], ids=str)
-def test_a_file_that_lands_out_of_order_counts_or_fails_the_job(tables, out, disorder):
+def test_a_file_that_lands_out_of_order_counts_or_is_set_aside(spark, tables, out, disorder):
     publish = partial(publish_closed_buckets, tables.warehouse, out, pace=Pace(disorder=disorder))
     tables.add(FEED, [feed_row(NOON, 1), feed_row(NOON + 2 * HOUR, 1)])
     publish()
@@ -210,8 +209,9 @@ def test_a_file_that_lands_out_of_order_counts_or_fails_the_job(tables, out, dis
     if disorder:
         assert tuples(publish(NOW), "ts", "views")[0] == (NOON, 2)
     else:
-        with pytest.raises(MissedRowsError):
-            publish(NOW)
+        assert tuples(publish(NOW), "ts", "views")[0] == (NOON, 1)
+        set_aside = spark.read.parquet(f"{out}/too_late")
+        assert tuples(set_aside, "ts", "reason") == [(NOON, "landed_late")]
 
 
 def test_a_live_stream_publishes_as_files_and_heartbeats_land(spark, tables, out):
@@ -221,8 +221,8 @@ def test_a_live_stream_publishes_as_files_and_heartbeats_land(spark, tables, out
     try:
         tables.add(FEED, [feed_row(NOON, 1)])
         send_heartbeat(tables.warehouse, out, NOON + 2 * HOUR)
-        log, give_up = Path(out, "closed_buckets", "_spark_metadata"), time.monotonic() + 120
-        while not any("parquet" in entry.read_text() for entry in log.glob("[0-9]*")):
+        give_up = time.monotonic() + 120
+        while not any(Path(out, "closed_buckets").glob("event_date=*/*.parquet")):
             assert job.is_alive() and time.monotonic() < give_up
             time.sleep(0.2)
     finally:
