@@ -2,52 +2,21 @@
 
 Items and documents become templates, in which those are typed placeholders. Windows of the
 templates are joined by their hashes, and an overlap counts if its placeholders are filled
-consistently. A new value may have another number of words, so a second search folds each run of
-numbers or names into one token. Everything here runs as built-in Spark expressions.
+consistently. Windows of the literal tokens go through the same join and count by themselves, so
+that neither capitals nor an odd slot can hide a copy. Everything runs as built-in expressions.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import KEY, keyed_texts, with_findings, without
+from pulsemill.llm.templates import NAME, NUMBER, UNIT, with_forms, words_at
 from pulsemill.scratch import broadcast_if_small, spill
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-# A word, or a number with its decimal and grouping marks. All other characters only separate these.
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,/][0-9]++){0,8}+"
-# English numerals.
-_NUMERALS = """
-    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion
-""".split()
-# Units of length, mass, volume, time, money and temperature: regular nouns, then other forms.
-_UNIT_NOUNS = """
-    millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile
-    milligram gram kilogram ton tonne ounce pound milliliter millilitre liter litre cup pint quart
-    gallon second minute hour day week month year cent dollar euro rupee peso degree
-""".split()
-_UNITS = [
-    *_UNIT_NOUNS,
-    *(f"{noun}s" for noun in _UNIT_NOUNS),
-    *"inch inches foot feet yen percent".split(),
-    *"mm cm m km ft mph mg g kg oz lb lbs ml l min hr hrs".split(),
-]
-# Words that often open an English sentence and are no names, capital or not.
-_OPENERS = """
-    a after an and as at but by calculate each every find for from he her his how i if in it its
-    let of on she so that the their then there these they this to we what when where which who why
-    with you
-""".split()
-_WORD_END = r"(?![\p{L}\p{M}])"
-_NUMBER_TOKEN = rf"(?=[0-9]|(?i:{'|'.join(_NUMERALS)}){_WORD_END})(?:{_TOKEN})"
-_NO_NAMES = "|".join([*_NUMERALS, *_UNITS, *_OPENERS])
-_NAME_TOKEN = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{_NO_NAMES}){_WORD_END})(?:{_TOKEN})"
-_FOLDED_TOKEN = f"{_NUMBER_TOKEN}(?: {_NUMBER_TOKEN})*+|{_NAME_TOKEN}(?: {_NAME_TOKEN})*+|{_TOKEN}"
-_ALIGNMENT = [*KEY, "item", "shift"]
+_ALIGNMENT = [*KEY, "item", "verbatim", "shift"]
 
 
 @dataclass(frozen=True)
@@ -55,31 +24,35 @@ class Overlap:
     """How much of an item a document must hold.
 
     Matching windows of ``window`` tokens must cover ``tokens`` of the item, or all of a shorter
-    one, at one alignment. An item of fewer than ``shortest_item`` tokens is no evidence.
+    one, at one alignment. A template of fewer than ``shortest_template`` tokens would fit almost
+    anything, so an item that short counts only as it is, with its inner punctuation.
     """
 
     window: int = 8
     tokens: int = 13
-    shortest_item: int = 5
+    shortest_template: int = 5
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Each place where a document holds an item of ``benchmark`` (``item_id``, ``text``).
 
-    A row has the document key, the ``item_id``, the ``shift`` from the item's tokens to the
-    document's, the number of ``tokens`` that match, and how many of those are ``changed_slots``.
-    Equal items count once, under their least id. Slots are consistent if whatever the item repeats
-    the document repeats too, and different names stay different. If any slot is changed, at least
-    half of the tokens must be the same, or every list of numbers would match every other.
+    A row has the document key, the ``item_id``, whether the match is ``verbatim`` or of templates,
+    the ``shift`` from the item's tokens to the document's, the number of ``tokens`` that match, and
+    how many slots are ``changed_slots``. In a template, a run of numbers or of names is one token.
+    Equal items count once, under their least id.
 
-    Where a slot has another number of words than in the item, as with "Mary Jane" for "Ann", each
-    run of numbers or of names counts as one token, also in ``shift``.
+    Slots are consistent if whatever the item repeats the document repeats too, and different names
+    stay different. There may be half as many changes as tokens at most, or every table of figures
+    would match every other.
     """
-    texts, items = keyed_texts(docs), benchmark.select("item_id", "text")
-    # Names are not folded in a copy in a single case, so that form has tokens of its own.
-    forms = items.withColumn("text", F.explode(F.array("text", F.lower("text"))))
-    resized = _search(texts, forms, _folded_tokens(), overlap).where("resized").distinct()
-    return _search(texts, items, tokens(), overlap).union(resized).drop("resized")
+    given = benchmark.select("item_id", "text").dropna(subset="text")
+    distinct = given.groupBy("text").agg(F.min("item_id").alias("item_id"))
+    # A copy in a single case shows no names, so each item also gets the template of that form.
+    cased = distinct.select("item_id", F.posexplode(F.array("text", F.upper("text"))))
+    forms = with_forms(cased.toDF("item_id", "casing", "text"))
+    items = spill(forms.withColumn("item", F.monotonically_increasing_id()))
+    texts = keyed_texts(docs)
+    return _verified(spill(_alignments(texts, items, overlap)), texts, items, overlap)
 
 
 def flag_contaminated(
@@ -87,9 +60,9 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, the ``leaked_items`` by id, and whether one was ``reparameterised``.
 
-    Null and empty texts are clean, null and empty items match nothing, and an item without an id
-    contaminates but is not listed. Each row is judged by its whole text, so ids may be null or
-    repeat.
+    Null and empty texts are clean, items without a letter or digit match nothing, and an item
+    without an id contaminates but is not listed. Each row is judged by its whole text, so ids may
+    be null or repeat.
 
     Texts of any length are read whole. No rows give no rows, and other columns stay unless a result
     has their name.
@@ -115,114 +88,100 @@ def drop_contaminated(
     return without(docs, spill(find_leaks(docs, benchmark, overlap).select(KEY)))
 
 
-def tokens() -> Column:
-    return F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+def _form() -> Column:
+    return F.when(F.col("verbatim"), F.col("literal")).otherwise(F.col("template"))
 
 
-def _folded_tokens() -> Column:
-    """Like ``tokens``, but numbers or names with only spaces or hyphens between them are one."""
-    spaced = F.regexp_replace("text", r"[\s\p{Z}-]+", " ")
-    return F.regexp_extract_all(spaced, F.lit(_FOLDED_TOKEN), 0)
+def _windows(rows: DataFrame) -> DataFrame:
+    """The hash of the ``window``, of a row's form and ``width``, that begins ``at`` each token."""
+    last = F.size(_form()) - F.col("width")
+    window = F.xxhash64("verbatim", F.slice(_form(), F.col("at") + 1, "width"))
+    placed = rows.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    return placed.withColumn("window", window)
 
 
-def template() -> Column:
-    """``tokens`` with placeholders for numbers, units and capitalised names, all in lower case."""
-
-    def among(words: list[str], word: str = "token") -> str:
-        return f"lower({word}) IN ({', '.join(map(repr, words))})"
-
-    first_word = "substring_index(token, ' ', 1)"
-    return F.expr(
-        rf"""transform(tokens, token -> CASE
-            WHEN token < 'A' OR {among(_NUMERALS, first_word)} THEN '{NUMBER}'
-            WHEN {among(_UNITS)} THEN '{UNIT}'
-            WHEN token = lower(token) THEN token
-            WHEN token RLIKE r'^\p{{Lu}}\p{{Ll}}' AND NOT {among(_OPENERS)} THEN '{NAME}'
-            ELSE lower(token)
-        END)"""
-    )
-
-
-def _search(texts: DataFrame, benchmark: DataFrame, split: Column, overlap: Overlap) -> DataFrame:
-    """The leaks that show when ``split`` makes the tokens of items and documents."""
-    distinct = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
-    items = distinct.select("item_id", F.xxhash64("text").alias("item"), split.alias("tokens"))
-    items = spill(items.where(F.size("tokens") >= overlap.shortest_item))
-    return _check_slots(spill(_alignments(texts, items, split, overlap)), texts, items, split)
-
-
-def _windows(rows: DataFrame, width: Column) -> DataFrame:
-    """Per row of ``tokens``, the hash of the template ``window`` that begins ``at`` each token."""
-    last = F.size("template") - width
-    return (
-        rows.withColumn("template", F.transform(template(), lambda token: F.xxhash64(token)))
-        .withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("window", F.xxhash64(F.slice("template", F.col("at") + 1, width)))
-    )
-
-
-def _alignments(texts: DataFrame, items: DataFrame, split: Column, overlap: Overlap) -> DataFrame:
+def _alignments(texts: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """Where enough windows of an item match at one ``shift``, and the item's ``places`` in them."""
-    # A copy in a single case shows no names, so each item is also looked for in that form.
-    forms = F.array("tokens", F.transform("tokens", lambda token: F.lower(token)))
-    width, needed = (F.least(F.size("tokens"), F.lit(n)) for n in (overlap.window, overlap.tokens))
-    variants = _windows(items.select("item", F.explode(forms).alias("tokens")), width)
-    sizes = width.alias("width"), needed.alias("needed")
-    listed = variants.select("window", "item", F.col("at").alias("first"), *sizes)
-    wanted = broadcast_if_small(listed.distinct())
-    widths = {overlap.window, *(row.width for row in wanted.select("width").distinct().collect())}
-    tokenised = texts.select(*KEY, split.alias("tokens"))
-    windows = reduce(DataFrame.union, (_windows(tokenised, F.lit(n)) for n in sorted(widths)))
-    place = F.explode(F.sequence("first", F.col("first") + F.col("width") - 1)).alias("place")
+    length, verbatim = F.size(_form()), F.col("verbatim")
+    searched = F.when(verbatim, (F.col("casing") == 0) & (length > 0))
+    forms = (
+        items.withColumn("verbatim", F.explode(F.lit([True, False])))
+        .where(searched.otherwise(length >= overlap.shortest_template))
+        .withColumn("width", F.least(length, F.lit(overlap.window)))
+        .withColumn("needed", F.least(length, F.lit(overlap.tokens)))
+    )
+    last = (F.col("at") + F.col("width") - 1).alias("last")
+    wanted = _windows(forms).select("window", "item", "needed", F.col("at").alias("first"), last)
+    # There are at most two shapes per width of a window.
+    shapes = {(True, overlap.window), *forms.select(verbatim, "width").distinct().collect()}
+    each_shape = F.stack(*map(F.lit, [len(shapes), *chain(*sorted(shapes))]))
+    windows = _windows(with_forms(texts).select("*", each_shape.alias("verbatim", "width")))
     return (
-        windows.join(wanted, "window")
-        .select(*KEY, "item", (F.col("at") - F.col("first")).alias("shift"), "needed", place)
+        windows.join(broadcast_if_small(wanted), "window")
+        .withColumn("shift", F.col("at") - F.col("first"))
+        .select(*_ALIGNMENT, "needed", F.explode(F.sequence("first", "last")).alias("place"))
         .groupBy(*_ALIGNMENT, "needed")
         .agg(F.collect_set("place").alias("places"))
         .where(F.size("places") >= F.col("needed"))
     )
 
 
-def _check_slots(
-    alignments: DataFrame, texts: DataFrame, items: DataFrame, split: Column
+def _verified(
+    alignments: DataFrame, texts: DataFrame, items: DataFrame, overlap: Overlap
 ) -> DataFrame:
-    def beside(place: Column) -> Column:
-        given, found = F.col("tokens")[place], F.col("found")[place + F.col("shift")]
-        values = F.lower(given).alias("given"), F.lower(found).alias("found")
-        return F.struct(F.col("kinds")[place].alias("kind"), *values)
+    """The alignments that hold up when the item is laid beside the document."""
 
     def distinct(values: Column) -> Column:
         return F.size(F.array_distinct(values))
 
-    def spaces(token: Column) -> Column:
-        return F.regexp_count(token, F.lit(" "))
-
-    def delimited(place: Column) -> Column:
-        """A run at either end of the overlap may have taken in words from outside it."""
-        inner = (place > F.array_min("places")) & (place < F.array_max("places"))
-        return inner | (spaces(beside(place)["given"]) + spaces(beside(place)["found"]) == 0)
-
-    match = F.struct("item_id", "shift", "places", "tokens", template().alias("kinds"))
-    matches = alignments.join(items, "item").groupBy(KEY).agg(
-        F.collect_list(match).alias("matches")
-    )
+    brief = F.size("tokens") < overlap.shortest_template
+    # From the first letter or digit to the last.
+    core = F.regexp_extract("text", r"(?s)[\p{L}0-9](.*[\p{L}0-9])?", 0)
+    phrase = F.when(brief, _squeezed(core)).alias("phrase")
+    item = "item_id", "tokens", "starts", "template", phrase
+    listed = F.collect_list(F.struct(*item, "verbatim", "shift", "places")).alias("matches")
+    matches = alignments.join(items, "item").groupBy(KEY).agg(listed)
+    holders = texts.join(broadcast_if_small(alignments.select(KEY)), KEY, "left_semi")
+    own = [F.col(name).alias(f"own_{name}") for name in ("tokens", "starts")]
     slots, size = F.col("slots"), F.size("places")
     names = F.filter(slots, lambda slot: slot["kind"] == NAME)
     changed = F.size(F.filter(slots, lambda slot: slot["given"] != slot["found"]))
-    filled = F.filter(
-        F.transform(F.filter("places", delimited), beside),
-        lambda slot: slot["kind"].isin(NUMBER, NAME, UNIT),
-    )
-    resized = F.exists(slots, lambda slot: spaces(slot["given"]) != spaces(slot["found"]))
-    measures = size.alias("tokens"), changed.alias("changed_slots"), resized.alias("resized")
     return (
-        texts.join(broadcast_if_small(alignments.select(KEY)), KEY, "left_semi")
-        .join(matches, KEY)
-        .select(*KEY, "matches", split.alias("found"))
-        .select(*KEY, "found", F.inline("matches"))
-        .withColumn("slots", filled)
+        with_forms(holders.join(matches, KEY))
+        .select(*KEY, "matches", *own, _squeezed(F.col("text")).alias("squeezed"))
+        .select("*", F.inline("matches"))
+        .where(F.col("phrase").isNull() | F.contains("squeezed", "phrase"))
+        .withColumn("slots", F.when(~F.col("verbatim"), _slots()).otherwise(F.array()))
         .where(distinct(slots) == distinct(slots["given"]))
         .where(distinct(names) == distinct(names["found"]))
         .where(2 * changed <= size)
-        .select(*KEY, "item_id", "shift", *measures)
+        .withColumns({"tokens": size, "changed_slots": changed})
+        .select(*KEY, "item_id", "verbatim", "shift", "tokens", "changed_slots")
+        .distinct()
     )
+
+
+def _slots() -> Column:
+    """The ``kind`` of each placeholder in a match, with its ``given`` and its ``found`` value."""
+
+    def filled(place: Column) -> Column:
+        def slot(given: Column, found: Column) -> Column:
+            return F.struct(kind.alias("kind"), given.alias("given"), found.alias("found"))
+
+        kind = F.col("template")[place]
+        given = words_at(place, "tokens", "starts")
+        found = words_at(place + F.col("shift"), "own_tokens", "own_starts")
+        # A run at either end of the overlap may have taken in words from outside it.
+        inner = (place > F.array_min("places")) & (place < F.array_max("places"))
+        return (
+            F.when(~kind.isin(NUMBER, NAME, UNIT), F.array())
+            .when(F.size(given) == F.size(found), F.zip_with(given, found, slot))
+            .when(inner, F.array(slot(F.array_join(given, " "), F.array_join(found, " "))))
+            .otherwise(F.array())
+        )
+
+    return F.flatten(F.transform("places", filled))
+
+
+def _squeezed(text: Column) -> Column:
+    return F.upper(F.regexp_replace(text, r"[\s\p{Z}]+", ""))

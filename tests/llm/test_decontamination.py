@@ -1,8 +1,9 @@
+import random
 import re
 
-from pulsemill.llm import queries
+from pulsemill.llm import queries, templates
 from pulsemill.llm.decontamination import drop_contaminated, flag_contaminated
-from tests.llm.corpora import documents, kept_clashing_columns, text, with_clashing_columns
+from tests.llm.corpora import documents, kept_clashing_columns, prose, text, with_clashing_columns
 from tests.support import frame
 
 # The questions are made up for the test.
@@ -30,9 +31,10 @@ def test_leaks_are_caught_with_consistent_slots_only(spark):
         (changed.replace("Raj", "Mia"), [], False),
         (changed.replace("km home", "hours home"), [], False),
         (WALK[:45], [], False),
-        (f"{text(3, 60_000)} {CAPITAL} {FIGURES}", [2, 3], False),
+        (f"{text(3, 60_000)} {CAPITAL} {FIGURES}", [2, 3, 7], False),
         ("Scores 21 22 23 24 25 26 27 28 29 30 31 32 33 34", [], False),
-        ("the old town", [], False),
+        ("the old town", [7], False),
+        ("the older town", [], False),
         (None, [], False),
         ("", [], False),
     ]
@@ -62,6 +64,102 @@ def test_a_slot_may_get_another_number_of_words(spark):
     assert [(row.text, row.leaked_items, row.reparameterised) for row in found.collect()] == cases
 
 
+def test_plain_copies_are_caught_however_short_and_in_whatever_case(spark):
+    # The questions are made up for the test.
+    chinese = "一列火车从甲地开往乙地，每小时行驶六十千米，三小时后到达，两地相距多少千米？"
+    planets = "Which of the planets in our solar system has the most moons, and who saw the first?"
+    story = f"{text(4, 20)} with Ann {text(5, 20)}. Where is Ann?"
+    asked = ["Who wrote Middlemarch?", chinese, planets, story, "2+2=?", "Größe", "?!"]
+    cases = [
+        (f"{text(1, 9)} who wrote\nMIDDLEMARCH {text(2, 9)}", [0]),
+        ("Who wrote Hamlet?", []),
+        (f"请看下题{chinese}答案如下", [1]),
+        (chinese[:20], [1]),
+        (chinese[:10], []),
+        (planets.replace("solar system", "Solar System"), [2]),
+        (planets.title(), [2]),
+        (story.replace("Ann?", "Zoe?"), [3]),
+        ("So 2 + 2 = 4.", [4]),
+        ("It ended 2:2?!", []),
+        ("So 12+23=?", []),
+        ("GRÖSSE", [5]),
+    ]
+    docs = documents(spark, [(n, content) for n, (content, _) in enumerate(cases)])
+    found = flag_contaminated(docs, benchmark(spark, enumerate(asked))).orderBy("doc_id")
+    assert [(row.text, row.leaked_items) for row in found.collect()] == cases
+
+
+def plain_template(content: str, verbatim: bool) -> list[tuple[str, list[str]]]:
+    """Each place's word or kind of placeholder, with the words that it stands for."""
+    places = []
+    for token in re.findall(r"[A-Za-z]+|[0-9]+", content):
+        kind = word = token.lower()
+        if not verbatim and (word.isdigit() or word in templates.NUMERALS):
+            kind = "<number>"
+        elif not verbatim and word in templates.UNITS:
+            kind = "<unit>"
+        elif not verbatim and re.match("[A-Z][a-z]", token) and word not in templates.OPENERS:
+            kind = "<name>"
+        if not (kind in ("<number>", "<name>") and places and places[-1][0] == kind):
+            places.append((kind, []))
+        places[-1][1].append(word)
+    return places
+
+
+def fits(item: list, doc: list, shift: int) -> bool:
+    same = [0 <= n + shift < len(doc) and doc[n + shift][0] == own[0] for n, own in enumerate(item)]
+    width = min(8, len(item))
+    firsts = [at for at in range(len(item) - width + 1) if all(same[at : at + width])]
+    places, slots = sorted({at + n for at in firsts for n in range(width)}), []
+    for place in (place for place in places if item[place][0].startswith("<")):
+        (kind, given), (_, found) = item[place], doc[place + shift]
+        if len(given) == len(found):
+            slots += [(kind, *values) for values in zip(given, found)]
+        elif places[0] < place < places[-1]:
+            slots.append((kind, " ".join(given), " ".join(found)))
+    clashes = any(
+        (a[1] == b[1] and a != b) or (a[0] == b[0] == "<name>" and a[2] == b[2] and a != b)
+        for a in slots
+        for b in slots
+    )
+    changed = sum(given != found for _, given, found in slots)
+    return len(places) >= max(min(13, len(item)), 2 * changed) and not clashes
+
+
+def holds(content: str, item: str) -> bool:
+    for form, verbatim in ((item, True), (item, False), (item.upper(), False)):
+        own, doc = plain_template(form, verbatim), plain_template(content, verbatim)
+        shifts = range(-len(own), len(doc)) if verbatim or len(own) >= 5 else []
+        if any(fits(own, doc, shift) for shift in shifts):
+            return True
+    return False
+
+
+def test_randomly_refilled_items_are_judged_as_by_a_plain_matcher(spark):
+    draw = random.Random(5)
+    pools = [["Ann", "Raj", "Mary Jane", "Zoe"], ["3", "12", "twenty five"], ["km", "hours"]]
+
+    def filled(parts: list, steady: bool = True) -> str:
+        values = {part: draw.choice(pools[part % 3]) for part in range(5)}
+        return " ".join(
+            (values[part] if steady else draw.choice(pools[part % 3])) if part in values else part
+            for part in parts
+        )
+
+    sentences = (prose(length, length) for length in range(2, 30))
+    shapes = [[draw.choice([word, word, draw.randrange(5)]) for word in own] for own in sentences]
+    items, texts = [filled(shape) for shape in shapes], []
+    for n in range(250):
+        body = filled(draw.choice(shapes)[draw.choice([0, 0, 3]) :], steady=n % 3 > 0)
+        casing = draw.choice([str, str, str, str.upper, str.title])
+        texts.append(casing(f"{draw.choice(['', 'Exercise', 'see 7'])} {body} {text(n, n % 3)}"))
+    docs = documents(spark, enumerate(texts))
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(items)))
+    expected = [[n for n, item in enumerate(items) if holds(content, item)] for content in texts]
+    assert [row.leaked_items for row in flagged.orderBy("doc_id").collect()] == expected
+    assert 50 < sum(map(bool, expected)) < 200
+
+
 def test_an_item_without_an_id_drops_just_the_rows_that_hold_it(spark):
     docs = documents(spark, [(1, WALK), (1, "clean"), (None, WALK), (None, None)])
     kept = drop_contaminated(docs, benchmark(spark, [(None, WALK)]))
