@@ -26,10 +26,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat earlier ones, and count ``n_chars`` anew. All rows stay."""
+    """Remove lines that nearly repeat earlier ones, and recount any ``n_chars``. All rows stay."""
     removed = unused_name(docs)
-    cleaned = remove_similar_lines(docs, removed_column=removed)
-    return cleaned.drop(removed).withColumn("n_chars", F.length("text").cast("long"))
+    cleaned = remove_similar_lines(docs, removed_column=removed).drop(removed)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def simhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
