@@ -1,38 +1,28 @@
 """Zstandard dictionaries of toxic and ordinary text, and how much better the former compresses.
 
-A toxic text is mostly ordinary words, and an insult saves only a few bytes. To make these show:
-
-- the toxic dictionary is trained on just the words that set toxic texts apart, and the ordinary one
-  on the words of ordinary texts that resemble them;
-- a text is compressed with both, and with the ordinary one and a blank in the other's place, so
-  that ordinary words cost exactly the same on either side;
-- a fence between words, unlike the one in the dictionaries, keeps matches from spanning two words;
-- windows stay under the 64 bytes from which zstandard adds a Huffman table, a jump of 20 bytes.
+Every window of a text is compressed with each dictionary. An insult saves only a few bytes, so
+windows stay under the 64 bytes from which zstandard adds a Huffman table, a jump of 20 bytes.
 """
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 
-from pulsemill.llm.ragged import changes, offsets_of, owners, scramble, window_hashes
-from pulsemill.llm.texts import byte_view, list_array, split_words, word_hashes
+from pulsemill.llm.ragged import offsets_of, scramble, window_hashes
+from pulsemill.llm.segments import SHORTEST_MATCH, rival_contents
+from pulsemill.llm.texts import word_hashes
 
-_WINDOW_BYTES, _STRIDE = 60, 52
+WINDOW_BYTES, STRIDE = 60, 52
 # Evidence is summed over this many windows, about 800 words, wherever in a text it is strongest.
-_STRETCH = 128
-_TEXT_FENCE, _DICTIONARY_FENCE = " \x01 ", " \x02 "
+STRETCH = 96
 # Makes every window compressible, so that none is stored as it is whatever it holds.
-_FILLER = b"\x03" * 24
-_FOLDED = np.frombuffer(
-    bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)).lower(), np.uint8
-)
-_WORDS_PER_SAMPLE = 12
-_LEAST_ODDS_RATIO = 10
+FILLER = b"\x03" * 24
+_FOLDED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation)).lower()
 _SKETCH_SHINGLES = 8
 
 
@@ -42,48 +32,42 @@ class Dictionaries:
     ordinary: bytes
 
     @classmethod
-    def train(
-        cls, texts: pa.Array, toxic: np.ndarray, toxic_bytes: int, ordinary_bytes: int
-    ) -> "Dictionaries":
-        original = _first_of_near_copies(texts)
-        words, offsets = _plain_words(texts.filter(original))
-        text_of, coded = owners(offsets), words.dictionary_encode()
-        codes, toxic = coded.indices.to_numpy(), toxic[original]
-        telling, in_toxic = _telling_words(codes, text_of, toxic)[codes], toxic[text_of]
-        trained = _train(words.filter(telling & in_toxic), toxic_bytes)
-        saving = cls(trained, b"")._saving()
-        distinct = coded.dictionary.cast(pa.binary()).to_pylist()
-        alike = [saving(b" %b " % word) > 0 for word in distinct]
-        resembling = np.array(alike, bool)[codes] & ~telling & ~in_toxic
-        return cls(trained, _train(words.filter(resembling), ordinary_bytes))
+    def train(cls, texts: pa.Array, toxic: np.ndarray, size: int) -> Self:
+        original, plain = _first_of_near_copies(texts), _plain(texts)
+        sides = (list(compress(plain, original & side)) for side in (toxic, ~toxic))
+        return cls(*rival_contents(*sides, size))
 
     def evidence(self, texts: pa.Array) -> pa.Array:
         """Per text, the bytes saved in its strongest stretch, over the root of its windows."""
-        words, offsets = _plain_words(texts)
-        saving, strongest = self._saving(), []
-        for joined in pc.binary_join(list_array(offsets, words), _TEXT_FENCE).cast(pa.binary()):
-            data = b" " + joined.as_py() + b" "
-            starts = range(0, max(len(data) - _WINDOW_BYTES + _STRIDE, 1), _STRIDE)
-            saved = [saving(data[start : start + _WINDOW_BYTES]) for start in starts]
-            totals, stretch = offsets_of(np.maximum(saved, 0)), min(len(saved), _STRETCH)
+        as_toxic, as_ordinary = (compressor(own).compress for own in (self.toxic, self.ordinary))
+        strongest = []
+        for text in _plain(texts):
+            starts = range(0, max(len(text) - WINDOW_BYTES + STRIDE, 1), STRIDE)
+            windows = (text[start : start + WINDOW_BYTES] + FILLER for start in starts)
+            saved = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
+            totals, stretch = offsets_of(np.maximum(saved, 0)), min(len(saved), STRETCH)
             strongest.append((totals[stretch:] - totals[:-stretch]).max() / (stretch + 4) ** 0.5)
         return pa.array(strongest, pa.float64())
 
-    def _saving(self) -> Callable[[bytes], int]:
-        """A function that tells by how many bytes the toxic dictionary shortens a window."""
-        as_toxic = _compressor(self.ordinary + self.toxic).compress
-        as_ordinary = _compressor(self.ordinary + bytes(len(self.toxic))).compress
-        return lambda window: len(as_ordinary(window + _FILLER)) - len(as_toxic(window + _FILLER))
+
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor for windows, with ``content`` as its dictionary."""
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        5, source_size=WINDOW_BYTES + len(FILLER), dict_size=len(content), min_match=SHORTEST_MATCH
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = byte_view(texts)
-    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(_FOLDED[data])]
-    return split_words(pa.Array.from_buffers(pa.string(), len(texts), buffers))
+def _plain(texts: pa.Array) -> list[bytes]:
+    """The texts in lower case, with one space around each word and no ASCII punctuation."""
+    words = (text.translate(_FOLDED).split() for text in texts.cast(pa.binary()).to_pylist())
+    return [b" %b " % b" ".join(own) for own in words]
 
 
 def _first_of_near_copies(texts: pa.Array) -> np.ndarray:
-    """Many copies of one toxic text would make all its words look telling, so one is kept."""
+    """Many copies of one toxic text would make all of it look telling, so one is kept."""
     hashes, offsets = word_hashes(texts)
     seen, first = set(), np.ones(len(texts), bool)
     for row, (start, stop) in enumerate(zip(offsets, offsets[1:])):
@@ -92,38 +76,3 @@ def _first_of_near_copies(texts: pa.Array) -> np.ndarray:
         first[row] = 2 * len(sketch & seen) <= len(sketch)
         seen |= sketch
     return first
-
-
-def _telling_words(codes: np.ndarray, text_of: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Per word, whether its texts are toxic far more often than others, and not by chance.
-
-    Chance is ruled out if, of all the words in as many texts, not one would be expected to be so.
-    """
-    holders = np.sort(text_of << 32 | codes)
-    holders = holders[changes(holders)]
-    word, in_toxic = holders & 0xFFFFFFFF, toxic[holders >> 32]
-    texts, usual = np.bincount(word), (in_toxic.sum() + 1) / (len(in_toxic) + 2)
-    share = (np.bincount(word, in_toxic) / texts).clip(1e-9, 1 - 1e-9)
-    lift, rest = share / usual, (1 - share) / (1 - usual)
-    surprise = texts * (share * np.log(lift) + (1 - share) * np.log(rest))
-    return (lift >= _LEAST_ODDS_RATIO * rest) & (surprise > np.log(np.bincount(texts)[texts]))
-
-
-def _train(words: pa.Array, size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes. Words too few for the trainer are just listed."""
-    if len(words) < 8 * _WORDS_PER_SAMPLE:
-        distinct = words.unique().cast(pa.binary()).to_pylist()
-        return _DICTIONARY_FENCE.encode().join([b"", *distinct, b""])[:size]
-    words = words.take(np.random.default_rng(0).permutation(len(words)))
-    offsets = np.append(np.arange(0, len(words), _WORDS_PER_SAMPLE), len(words))
-    samples = pc.binary_join(list_array(offsets, words), _DICTIONARY_FENCE).cast(pa.binary())
-    return zstandard.train_dictionary(size, samples.to_pylist(), k=64, d=6).as_bytes()
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        5, source_size=_WINDOW_BYTES + len(_FILLER), dict_size=len(content), min_match=6
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)

@@ -34,12 +34,11 @@ def fit_dictionaries(
     docs: DataFrame,
     labels: DataFrame,
     sample: Sample = Sample(rows=4_000, chars=8_000),
-    toxic_bytes: int = 2 << 10,
-    ordinary_bytes: int = 16 << 10,
+    dictionary_bytes: int = 16 << 10,
 ) -> Dictionaries:
     """Train on a bounded ``sample`` of the documents whose ``label`` is 1 (toxic) or 0."""
     texts, marks = sample.draw(docs, labels)
-    dictionaries = Dictionaries.train(texts, marks == 1, toxic_bytes, ordinary_bytes)
+    dictionaries = Dictionaries.train(texts, marks == 1, dictionary_bytes)
     # Arrow would hold on to the training's working memory for the rest of the session.
     pa.default_memory_pool().release_unused()
     return dictionaries
@@ -48,7 +47,8 @@ def fit_dictionaries(
 def calibrate(measured: DataFrame, labels: DataFrame) -> Calibration:
     """From the ``evidence`` of all labelled documents: the threshold with the fewest errors.
 
-    The slope is the one under which the labels are likeliest. No evidence never counts as toxic.
+    Of equally good thresholds the middle one is taken, or the higher of the middle two. The slope
+    is the one under which the labels are likeliest. No evidence never counts as toxic.
     """
     toxic = F.col("label") == 1
     tally = (

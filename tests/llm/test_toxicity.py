@@ -1,6 +1,12 @@
+import random
+import re
+
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from pulsemill.llm import queries
+from pulsemill.llm.dictionaries import FILLER, STRETCH, Dictionaries, compressor
 from pulsemill.llm.toxicity import calibrate, drop_toxic, fit_dictionaries, toxicity_scores
 from tests.llm.corpora import (
     documents,
@@ -35,6 +41,49 @@ def test_the_threshold_makes_the_fewest_errors(spark):
     assert calibrate(measured, labels(spark, enumerate([0, 1, 0, 0, 0, 1, 1, 0, 1]))).threshold == 3
 
 
+def test_a_tie_between_thresholds_goes_to_the_middle_one(spark):
+    measured = frame(spark, enumerate([0, 2, 4, 6, 8, 10]), "doc_id BIGINT, evidence DOUBLE")
+    assert calibrate(measured, labels(spark, enumerate([0, 1, 0, 1, 0, 1]))).threshold == 5
+
+
+def test_a_phrase_of_everyday_words_is_learnt():
+    # The phrase is made up for the test. Each of its words is as common in ordinary texts, so
+    # single words would get half of the texts right. Parts of it turn up by chance in most.
+    phrase = "go back where you came from"
+    everyday = f"{phrase} we they went home after the long day and had some tea".split()
+
+    def written(seed: int, abusive: bool) -> str:
+        draw = random.Random(seed)
+        parts = draw.choices(everyday, k=120) + ([phrase] if abusive else phrase.split())
+        return " ".join(draw.sample(parts, len(parts)))
+
+    marks = np.arange(600) % 2 == 1
+    texts = pa.array([written(n, abusive) for n, abusive in enumerate(marks)])
+    evidence = Dictionaries.train(texts[:400], marks[:400], 1 << 14).evidence(texts).to_numpy()
+    assert np.mean((evidence > np.median(evidence[:400]))[400:] == marks[400:]) > 0.7
+
+
+def test_evidence_equals_compressing_each_window_with_each_dictionary(spark):
+    known = [*map(insulting, range(30)), *(text(n, 64) for n in range(100, 130))]
+    texts = [*known, "", f"{text(1, 2_000)} {insulting(70)}, {text(2, 2_000)} {insulting(71) * 2}"]
+    docs, marks = documents(spark, enumerate(texts)), labels(spark, enumerate([1] * 30 + [0] * 30))
+    trained = fit_dictionaries(docs, marks)
+
+    def evidence(content: str) -> float:
+        data = f" {' '.join(re.findall('[a-z]+', content.lower()))} ".encode()
+        windows = [data[at : at + 60] for at in range(0, max(len(data) - 8, 1), 52)]
+        sizes = [
+            [len(compressor(own).compress(window + FILLER)) for window in windows]
+            for own in (trained.ordinary, trained.toxic)
+        ]
+        saved = [max(ordinary - toxic, 0) for ordinary, toxic in zip(*sizes)]
+        best = max(sum(saved[at : at + STRETCH]) for at in range(len(saved)))
+        return best / (min(len(saved), STRETCH) + 4) ** 0.5
+
+    found = toxicity_scores(docs, marks, trained).orderBy("doc_id").collect()
+    assert [row.evidence for row in found] == pytest.approx(list(map(evidence, texts)))
+
+
 def test_empty_tables(spark):
     none, one = documents(spark, []), documents(spark, [(1, insulting(1))])
     dictionaries = fit_dictionaries(none, labels(spark, []))
