@@ -1,8 +1,11 @@
 """Looking up many 64-bit keys in a table of counts that no task could hold.
 
 Both sides are cut into shards by key range. A block asks for each of its keys once, however often
-it needs it, so the commonest key costs one entry per block. Keys travel as sorted arrays, and the
-counts come back in the same order, without them.
+it needs it. Keys travel as sorted arrays, and the counts come back in the same order, without them.
+
+Nobody writes to more than a fixed number of ranges, or the arrays would shrink to single keys as
+the corpus grows. Where there are more shards than that, a relay merges what many blocks ask of one
+coarse range, asks for it in finer ones, and hands the counts back.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,11 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from pulsemill.llm.ragged import changes, offsets_of, run_offsets
 from pulsemill.llm.texts import gathered, list_array
 
+# An asker writes to at most 2 ** FAN_BITS ranges, and a relay serves as many askers.
+FAN_BITS = 10
 QUESTIONS = "block long, shard long, keys array<long>"
 _ENTRIES = "shard long, keys array<long>, counts array<long>"
 _ANSWERS = "block long, shard long, counts array<long>"
@@ -23,14 +29,14 @@ _ROWS_AT_A_TIME = 1 << 20
 
 @dataclass(frozen=True)
 class Shards:
-    """So many equal ranges of the unsigned 64-bit numbers."""
+    """The ranges of the unsigned 64-bit numbers that differ in their first so many ``bits``."""
 
-    count: int
+    bits: int
 
-    def questions(self, block: int, keys: np.ndarray) -> pa.Table:
+    def questions(self, block: int, keys: np.ndarray, shared_bits: int = 0) -> pa.Table:
         """Inside a task: the rows of ``QUESTIONS`` with which a block asks for its keys."""
         keys = np.sort(keys)
-        rows = self._dealt(keys[changes(keys)])
+        rows = _dealt(keys[changes(keys)], self._finer(shared_bits))
         return pa.table({"block": np.full(len(rows["shard"]), block), **rows})
 
     def answers(
@@ -40,22 +46,35 @@ class Shards:
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in map(pa.Table.from_batches, gathered(batches, _ROWS_AT_A_TIME)):
-                keys = keys_of(rows)
+                keys, counts = keys_of(rows), rows["count"].to_numpy()
                 order = keys.argsort()
-                yield pa.record_batch(self._dealt(keys[order], counts=rows["count"].take(order)))
+                yield pa.record_batch(_dealt(keys[order], self.bits, counts=counts[order]))
+
+        return self._relayed(questions, table.mapInArrow(entries, _ENTRIES), self._finer(0))
+
+    def _relayed(self, questions: DataFrame, entries: DataFrame, bits: int) -> DataFrame:
+        """The answers to questions that were dealt by their keys' first ``bits``."""
+        block, shard = F.col("block"), F.col("shard")
+        if bits == self.bits:
+            asked, held = (self._grouped(side, shard) for side in (questions, entries))
+            return asked.cogroup(held).applyInArrow(_answer, _ANSWERS)
+
+        def merge(asked: pa.Table) -> pa.Table:
+            return self.questions(asked["block"][0].as_py() >> FAN_BITS, _keys(asked), bits)
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _with_counts(asked, counts_of(_keys(asked), answers))
+
+        relays = self._grouped(questions, F.shiftleft(F.shiftright(block, FAN_BITS), bits) + shard)
+        answers = self._relayed(relays.applyInArrow(merge, QUESTIONS), entries, self._finer(bits))
+        own_relay = F.shiftleft(block, bits) + F.shiftright(shard, self._finer(bits) - bits)
+        return relays.cogroup(self._grouped(answers, own_relay)).applyInArrow(hand_back, _ANSWERS)
 
-        asked, held = (
-            side.repartition(self.count, "shard").groupBy("shard")
-            for side in (questions, table.mapInArrow(entries, _ENTRIES))
-        )
-        return asked.cogroup(held).applyInArrow(_answer, _ANSWERS)
+    def _grouped(self, rows: DataFrame, place: Column) -> GroupedData:
+        return rows.withColumn("place", place).repartition(1 << self.bits, "place").groupBy("place")
 
-    def _dealt(self, keys: np.ndarray, **beside: pa.ChunkedArray) -> dict:
-        shards = ((keys >> 32) * self.count >> 32).view(np.int64)
-        offsets = run_offsets(shards)
-        columns = {"keys": keys.view(np.int64), **beside}
-        lists = {name: list_array(offsets, np.asarray(own)) for name, own in columns.items()}
-        return {"shard": shards[offsets[:-1]], **lists}
+    def _finer(self, bits: int) -> int:
+        return min(bits + FAN_BITS, self.bits)
 
 
 def counts_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
@@ -66,15 +85,31 @@ def counts_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     return counts[coded.indices.to_numpy()]
 
 
+def _dealt(keys: np.ndarray, bits: int, **beside: np.ndarray) -> dict:
+    """Sorted keys, and values beside them, as one row of lists per range."""
+    shards = (keys >> 1 >> (63 - bits)).view(np.int64)
+    offsets = run_offsets(shards)
+    columns = {"keys": keys.view(np.int64), **beside}
+    lists = {name: list_array(offsets, values) for name, values in columns.items()}
+    return {"shard": shards[offsets[:-1]], **lists}
+
+
 def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
-    keys, wanted = _flat(held["keys"]), _flat(asked["keys"])
+    keys, wanted = _keys(held), _keys(asked)
     order = keys.argsort()
     places = keys[order].searchsorted(wanted)
     # A last entry without a count stands for everything beyond the greatest key.
-    keys, counts = (np.append(values[order], 0) for values in (keys, _flat(held["counts"])))
-    found = np.where(keys[places] == wanted, counts[places], 0)
+    keys, counts = (np.pad(values[order], (0, 1)) for values in (keys, _flat(held["counts"])))
+    return _with_counts(asked, np.where(keys[places] == wanted, counts[places], 0))
+
+
+def _with_counts(asked: pa.Table, counts: np.ndarray) -> pa.Table:
     offsets = offsets_of(asked["keys"].combine_chunks().value_lengths().to_numpy())
-    return asked.select(["block", "shard"]).append_column("counts", list_array(offsets, found))
+    return asked.select(["block", "shard"]).append_column("counts", list_array(offsets, counts))
+
+
+def _keys(rows: pa.Table) -> np.ndarray:
+    return _flat(rows["keys"]).view(np.uint64)
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:

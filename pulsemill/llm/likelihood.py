@@ -134,7 +134,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
     (size,) = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(width, size // BLOCK_BYTES + 1)
-    shards = Shards(max(width, size // _SHARD_BYTES + model.followers.count() // _SHARD_ROWS))
+    n_shards = max(width, size // _SHARD_BYTES + model.followers.count() // _SHARD_ROWS)
+    shards = Shards((n_shards - 1).bit_length())
 
     def ask(block: pa.Table) -> pa.Table:
         _, keys = states.steps(_tokens(block["text"])[0])
@@ -199,8 +200,7 @@ def _test_contexts(tree: ContextTree, followers: DataFrame, min_divergence: floa
         .where(F.col("parent_count") > 1)
         .groupBy("state")
         .agg(F.sum(count * F.log(ratio)).alias("gain"))
-        .toArrow()
-    )
+    ).toArrow()
     divergence = singles * np.log(np.maximum(kinds - 1, 1) / others)
     divergence[gains["state"].to_numpy()] += gains["gain"].to_numpy()
     return States(tree, kinds, tree.with_ancestors(np.flatnonzero(divergence >= min_divergence)))

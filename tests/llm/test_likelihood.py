@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pulsemill.llm import likelihood, queries
+from pulsemill.llm import count_lookup, likelihood, queries
 from pulsemill.llm.likelihood import Growth, fit_suffix_tree, score_texts
 from tests.llm.corpora import documents, prose, text, with_clashing_columns
 
@@ -67,7 +67,9 @@ def patterned(seed: int) -> str:
     return " ".join(draw.choices(phrases, k=30))
 
 
-def test_odd_rows_score_as_under_a_plain_tree(spark, monkeypatch):
+@pytest.mark.parametrize("fan_bits", [10, 2, 1], ids=["direct", "one-relay", "two-relays"])
+def test_odd_rows_score_as_under_a_plain_tree(spark, monkeypatch, fan_bits):
+    monkeypatch.setattr(count_lookup, "FAN_BITS", fan_bits)
     monkeypatch.setattr(likelihood, "BLOCK_BYTES", 20_000)
     training = [*(patterned(n) for n in range(60)), patterned(0), None, "", "É\x0bé É"]
     rows = [*enumerate(training), (3, patterned(99)), (None, " \t"), (70, text(1, 40_000))]
