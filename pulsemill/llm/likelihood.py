@@ -193,7 +193,7 @@ def _test_contexts(tree: ContextTree, followers: DataFrame, min_divergence: floa
     contexts = join_side(followers.sparkSession.createDataFrame(pa.table(columns)), len(tree))
     after_parent = (F.col("parent_count") - 1) / F.col("parent_others")
     ratio = ((count - 2) / after_parent + F.col("kinds")) / F.col("others")
-    gains = (
+    gains = spill(
         followers.where(F.col("state") != ROOT)
         .join(contexts, "state")
         .join(followers.toDF("parent", "word", "parent_count").hint("merge"), ["parent", "word"])
