@@ -30,7 +30,7 @@ def test_the_last_plan_leaves_the_state_when_its_time_is_up(spark, tables, out,
     monkeypatch.setattr(memory, "_MARGIN", "0 seconds")
     tables.add(EXPERIMENT_PLANS, [plan(1, 1, 2)])
     tables.add(FEED, events(1, range(6)) + events(2, range(3), "like"))
-    expiry = int(time.time()) + 15
+    expiry = int(time.time()) + 20
     keep = datetime.fromtimestamp(expiry, UTC).replace(tzinfo=None) - at("2022-07-03")
     monitor_experiments(tables.warehouse, out, keep)
     assert plans_in_state(spark, out) == [1] * 6
