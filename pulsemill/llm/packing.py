@@ -110,7 +110,8 @@ def pack_documents(
 
     When a document fits none of the ``open_windows``, the fullest is emitted. A document is cut
     only if it exceeds a sequence, or to fill a window that would else go with more than
-    ``max_padding`` free places. One sequence in every 16 partitions may be shorter than that.
+    ``max_padding`` free places. One sequence in every 16 partitions may be shorter than that. A
+    text of any length is tokenised whole, and spans as many sequences as it needs.
 
     A null or empty text is just the end id. Every row is packed, also if its id is null or it
     repeats another row. Other columns are ignored, and no rows give no pieces. The pieces are

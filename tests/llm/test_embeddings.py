@@ -33,6 +33,13 @@ def test_pairs_on_both_sides_of_the_threshold_match_brute_force(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    """The first two have a cosine of exactly one half, and the third falls just short of it."""
+    rows = enumerate([[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1 - 1e-12, -1.0, -1.0, -1.0]])
+    found = embedding_groups(vectors(spark, rows), threshold=0.5)
+    assert sorted(found.collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_a_crowd_far_larger_than_the_window_has_all_its_links(spark):
     random = np.random.default_rng(1)
     points = random.normal(size=(300, 32))

@@ -6,7 +6,12 @@ import pytest
 
 from pulsemill.llm import queries
 from pulsemill.llm.gru import PAD, Network
-from pulsemill.llm.language import byte_windows, fit_language_model, identify_language
+from pulsemill.llm.language import (
+    LanguageModel,
+    byte_windows,
+    fit_language_model,
+    identify_language,
+)
 from pulsemill.llm.training import Sample
 from tests.llm.corpora import documents, kept_clashing_columns, labels, text, with_clashing_columns
 
@@ -30,6 +35,45 @@ def test_backpropagation_through_time_matches_finite_differences():
         weight += nudge
 
 
+def plain_states(network: Network, side: int, symbols: bytes) -> list[np.ndarray]:
+    states = [np.zeros(network.recurrent.shape[-1])]
+    for symbol in symbols:
+        given, recalled = network.inputs[side, :, symbol], states[-1] @ network.recurrent[side]
+        reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+        proposal = np.tanh(given[2] + reset * recalled[2])
+        states.append((1 - update) * states[-1] + update * proposal)
+    return states[1:]
+
+
+def plain_probabilities(network: Network, data: bytes) -> np.ndarray:
+    """The mean over all bytes, each labelled on its own."""
+    chances = []
+    for window in (data[at : at + 64] for at in range(0, len(data), 64)):
+        padded = window.ljust(64, bytes([PAD]))
+        states = plain_states(network, 0, window), plain_states(network, 1, padded[::-1])[::-1]
+        for both in zip(*states):
+            odds = np.exp(np.einsum("slu,su->l", network.outputs, both) + network.bias.ravel())
+            chances.append(odds / odds.sum())
+    return np.mean(chances, axis=0)
+
+
+def test_scores_equal_those_of_a_network_run_byte_by_byte(spark):
+    network = Network(*(4 * weight for weight in Network.untrained(5, 3, np.random.default_rng(2))))
+    texts = ["x", "é" * 32, text(1, 40), text(2, 9).translate(TO_GREEK)]
+    model = LanguageModel(("a", "b", "c"), network)
+    for row in identify_language(documents(spark, enumerate(texts)), model).collect():
+        expected = dict(zip("abc", plain_probabilities(network, row.text.encode())))
+        assert row.lang_probabilities == pytest.approx(expected, abs=1e-5)
+        assert row.lang_pred == max(expected, key=expected.get)
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    blank = Network(*(0 * weight for weight in Network.untrained(2, 2, np.random.default_rng(0))))
+    model = LanguageModel(("de", "en"), blank)
+    row = identify_language(documents(spark, [(1, "word")]), model).first()
+    assert (row.lang_pred, row.lang_score) == ("de", 0.5)
+
+
 def test_windows_hold_every_byte_of_every_text():
     texts = ["", "é" * 100, "x", "y" * 64]
     windows, text_of = byte_windows(pa.array(["cut off", *texts])[1:])

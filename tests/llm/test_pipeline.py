@@ -1,6 +1,10 @@
+from collections import Counter, defaultdict
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pulsemill.llm.queries import word_vocabulary
 from pulsemill.scratch import spill
 from tests.llm.corpora import (
     documents,
@@ -38,8 +42,21 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, out):
         assert sorted((row.doc_id for row in kept), key=str) == ids
         assert docs.dtypes == given.dtypes and kept_clashing_columns(kept)
     assert [row[1:3] for row in kept if row.doc_id == 40] == [("Its own line", 12)]
-    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, out)
-    assert {row.doc_id for row in pieces.collect()} == set(ids)
+
+    packed, filled = defaultdict(bytes), Counter()
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, out).collect()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        packed[piece.doc_id] += piece.ids
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
+    encoded = word_vocabulary().encoder()(pa.array([row.text or "" for row in kept]))
+    assert packed == {row.doc_id: own for row, own in zip(kept, encoded)}
+
+
+def test_line_dedup_adds_no_column(spark, out):
+    docs = documents(spark, [(1, "a line\na line")])
+    assert corpus_pipeline.line_dedup(spark, docs, out).collect() == [(1, "a line")]
 
 
 def test_empty_tables_pass_through_every_stage(spark, out):
