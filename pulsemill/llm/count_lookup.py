@@ -71,12 +71,21 @@ class Shards:
         return relays.cogroup(self._grouped(answers, own_relay)).applyInArrow(hand_back, _ANSWERS)
 
     def _grouped(self, rows: DataFrame, place: Column) -> GroupedData:
-        return rows.withColumn("place", place).repartition(1 << self.bits, "place").groupBy("place")
+        return dealt_to_tasks(rows, place, 1 << self.bits).groupBy("task", "place")
 
     def _finer(self, bits: int) -> int:
         return min(bits + FAN_BITS, self.bits)
 
 
+def dealt_to_tasks(rows: DataFrame, place: Column, tasks: int) -> DataFrame:
+    """Rows with their numbered ``place``, and the ``task`` to which it is dealt in turn.
+
+    By hash, some tasks would get five places and others none.
+    """
+    placed = rows.withColumns({"place": place, "task": (place % tasks).cast("int")})
+    return placed.repartitionById(tasks, "task")
+
+
 def counts_of(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Inside a task: the count of each key that a block asked for, repeats included."""
     coded = pa.array(keys).dictionary_encode()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.context_tree import END, ROOT, ContextTree, pair_keys, tokens_of
-from pulsemill.llm.count_lookup import QUESTIONS, Shards, counts_of
+from pulsemill.llm.count_lookup import QUESTIONS, Shards, counts_of, dealt_to_tasks
 from pulsemill.llm.documents import text_or_empty
 from pulsemill.llm.ragged import offsets_of
 from pulsemill.llm.texts import gathered, text_chunks
@@ -139,22 +139,17 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel) -> DataFrame:
 
     def ask(block: pa.Table) -> pa.Table:
         _, keys = states.steps(_tokens(block["text"])[0])
-        return shards.questions(block["block"][0].as_py(), keys)
+        return shards.questions(block["place"][0].as_py(), keys)
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return pa.table({"doc_id": block["doc_id"], **states.measure(block["text"], answers)})
 
-    blocks = (
-        texts.mapInArrow(_without_nearby_repeats, texts.schema)
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), n_blocks))
-        .repartition(n_blocks, "block")
-        .distinct()
-        .groupBy("block")
-    )
+    number = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
+    fewer = texts.mapInArrow(_without_nearby_repeats, texts.schema)
+    blocks = dealt_to_tasks(fewer, number, n_blocks).distinct().groupBy("task", "place")
     answers = shards.answers(blocks.applyInArrow(ask, QUESTIONS), model.followers, _stored_keys)
-    return blocks.cogroup(answers.repartition(n_blocks, "block").groupBy("block")).applyInArrow(
-        score, _SCORES
-    )
+    returned = dealt_to_tasks(answers, F.col("block"), n_blocks).groupBy("task", "place")
+    return blocks.cogroup(returned).applyInArrow(score, _SCORES)
 
 
 def _followers(texts: DataFrame, tree: ContextTree, depth: int) -> DataFrame:
