@@ -64,8 +64,8 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     """Add the ``least`` id among each ``user`` and their ``other``s, without gathering a hub."""
     salted = edges.withColumn("salt", _salt("other"))
     parts = salted.groupBy("user", "salt").agg(F.min("other").alias("least"))
-    overall = F.least("user", F.min("least").over(Window.partitionBy("user")))
-    return salted.join(parts.withColumn("least", overall), ["user", "salt"])
+    overall = parts.groupBy("user").agg(F.least("user", F.min("least")).alias("least"))
+    return salted.join(parts.drop("least").join(overall, "user"), ["user", "salt"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:
