@@ -2,7 +2,7 @@
 
 Each pass writes on which side of 64 random planes a vector lies and sorts all vectors by these
 bits. Close vectors tend to share a long prefix, so each is compared only with its next neighbours.
-Where more vectors share the prefix than a window holds, the window grows to take in all of them.
+Where more vectors share the prefix than a window may hold, ``crowds`` settles their pairs exactly.
 """
 
 import math
@@ -13,14 +13,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsemill.llm.components import component_roots, contract
+from pulsemill.llm.components import component_roots
+from pulsemill.llm.crowds import find_crowds, unclaimed
 from pulsemill.llm.texts import list_array
+from pulsemill.llm.vectors import TALLIES, close_in_tile, tally_links, unit_rows
 from pulsemill.scratch import broadcast_if_small, spill
 
 _MIN_PASSES = 16
 # Each pass shuffles every vector, so this many copies of them are on disk at a time.
 _PASSES_AT_ONCE = 8
+# A window stretches over a run of one prefix that is no longer than a block, and never further.
 _WINDOWS_PER_BLOCK = 8
+# A run meets its rows in stretches of two to the power of this.
+_STRETCH_BITS = 16
 _VECTORS_AT_ONCE = 1024
 
 
@@ -37,7 +42,8 @@ def embedding_groups(
     least id that it can reach) and ``kept`` (whether that is its own). There are enough passes to
     find a pair at the threshold with about probability ``recall``, and every link is verified in
     double precision. Equal vectors are searched for once and always link. The recall also holds
-    in a crowd far larger than ``window``, whose pairs are counted in tiles and never listed.
+    in a crowd far larger than ``window``, whose pairs are counted and never listed. There a link may
+    be proved by the triangle inequality instead, so a tight crowd costs in proportion to its size.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     nor do vectors of different lengths. A row without an id links with nothing and is kept. Rows
@@ -50,8 +56,8 @@ def embedding_groups(
     size = distinct.count()
     passes = range(passes_needed(size, threshold, window, recall))
     windows = _windows(_ranks(distinct, size, passes, seed), size, window)
-    placed = spill(distinct.join(windows, "node"))
-    found = [
+    placed, found = _settle_crowds(spill(distinct.join(windows, "node")), threshold, window)
+    found += [
         spill(_compare(placed, passes[at : at + _PASSES_AT_ONCE], threshold, window))
         for at in passes[::_PASSES_AT_ONCE]
     ]
@@ -104,37 +110,62 @@ def _ranks(distinct: DataFrame, size: int, passes: range, seed: int) -> DataFram
     def signatures(embeddings: pa.Array) -> pa.Array:
         return _signatures(embeddings, passes, seed)
 
-    signed = spill(distinct.select("node", signatures("embedding").alias("signatures")))
+    width = F.size("embedding").alias("width")
+    signed = spill(distinct.select("node", width, signatures("embedding").alias("signatures")))
     # Ties fall differently in every pass, so that a crowd's members meet new neighbours.
-    order = ["turn", "signature", F.xxhash64("node", F.col("turn") + passes.start), "node"]
+    tie = F.xxhash64("node", F.col("turn") + passes.start)
+    order = ["turn", "width", "signature", tie, "node"]
     numbered = spill(
-        signed.select("node", F.posexplode("signatures").alias("turn", "signature"))
+        signed.select("node", "width", F.posexplode("signatures").alias("turn", "signature"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .select("node", "turn", "signature", F.spark_partition_id().alias("part"))
+        .withColumn("part", F.spark_partition_id())
         .withColumn("row", F.monotonically_increasing_id())
     )
     parts = numbered.groupBy("part").agg(F.count("*").alias("rows"), F.min("row").alias("first"))
     before = F.sum("rows").over(Window.orderBy("part")) - F.col("rows")
     shifts = broadcast_if_small(parts.select("part", (before - F.col("first")).alias("shift")))
     rank = F.col("row") + F.col("shift") - F.col("turn").cast("long") * size
-    return numbered.join(shifts, "part").select("node", "turn", "signature", rank.alias("rank"))
+    return numbered.join(shifts, "part").withColumn("rank", rank).drop("part", "row", "shift")
 
 
 def _windows(ranks: DataFrame, size: int, window: int) -> DataFrame:
     """Per node, its ``windows``: in each pass its rank, and the first and last rank that it meets.
 
-    They take in every vector with the prefix that ``passes_needed`` counts on, however many.
+    They take in the run of vectors with the prefix that ``passes_needed`` counts on, unless it is
+    longer than a block. Those are listed as the node's ``runs`` instead.
     """
     bits = int(math.log2(max(size / window, 1)))
     prefix = F.shiftright("signature", 64 - bits) if bits else F.lit(0)
-    ranks, rank = ranks.withColumn("prefix", prefix), F.col("rank")
-    runs = ranks.groupBy("turn", "prefix").agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
-    first = F.least("low", F.greatest(rank - window, F.lit(0))).alias("first")
-    last = F.greatest("high", F.least(rank + window, F.lit(size - 1))).alias("last")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", rank, first, last)))
-    joined = ranks.join(broadcast_if_small(runs), ["turn", "prefix"])
-    return joined.groupBy("node").agg(in_order.alias("windows"))
+    turn, rank, low, high = (F.col(name) for name in ("turn", "rank", "low", "high"))
+    ranks = ranks.withColumns({"prefix": prefix, "stretch": F.shiftright(rank, _STRETCH_BITS)})
+    same_run = ["turn", "width", "prefix"]
+    runs = ranks.groupBy(same_run).agg(F.min(rank).alias("low"), F.max(rank).alias("high"))
+    covered = F.sequence(*(F.shiftright(end, _STRETCH_BITS) for end in (low, high)))
+    stretches = broadcast_if_small(runs.withColumn("stretch", F.explode(covered)))
+
+    length = high - low + 1
+    fits = length <= window * _WINDOWS_PER_BLOCK
+    first = F.least(F.when(fits, low), F.greatest(rank - window, F.lit(0))).alias("first")
+    last = F.greatest(F.when(fits, high), F.least(rank + window, F.lit(size - 1))).alias("last")
+    number = turn.cast("long") * size + low
+    run = F.struct(length.alias("length"), number.alias("run"), (rank - low).alias("place"))
+    return ranks.join(stretches, [*same_run, "stretch"]).groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct(turn, rank, first, last))).alias("windows"),
+        F.sort_array(F.collect_list(F.when(~fits, run))).alias("runs"),
+    )
+
+
+def _settle_crowds(
+    placed: DataFrame, threshold: float, window: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The nodes with the crowds in which they have met others, and the tallies of those links."""
+    crowded, lists = placed.where(F.size("runs") > 0), ["sits", "belongs"]
+    if crowded.isEmpty():
+        return placed.withColumns(dict.fromkeys(lists, F.lit(None).cast("array<long>"))), []
+    crowds = find_crowds(crowded, threshold)
+    seated = placed.drop("runs").join(crowds.seated.select("node", *lists), "node", "left")
+    return spill(seated), [crowds.tallies(window * _WINDOWS_PER_BLOCK)]
 
 
 def _compare(placed: DataFrame, passes: range, threshold: float, window: int) -> DataFrame:
@@ -142,13 +173,14 @@ def _compare(placed: DataFrame, passes: range, threshold: float, window: int) ->
     rows, turn = window * _WINDOWS_PER_BLOCK, F.col("turn")
     own, first, last = (F.floor(F.col(name) / rows) for name in ("rank", "first", "last"))
     tile = F.least(own, "other").alias("lower"), F.greatest(own, "other").alias("upper")
+    vector = ["node", "copies", "embedding", "sits", "belongs"]
     so_far = [F.slice(f"windows.{name}", 1, turn + 1).alias(name) for name in ("rank", "last")]
     return (
         placed.select("*", F.inline(F.slice("windows", passes.start + 1, len(passes))))
         .withColumn("other", F.explode(F.sequence(first, last)))
-        .select("node", "copies", "embedding", turn, own.alias("block"), *tile, *so_far)
+        .select(*vector, turn, own.alias("block"), *tile, *so_far)
         .groupBy("turn", "lower", "upper")
-        .applyInArrow(lambda held: _tally(held, threshold), "node long, linked long, root long")
+        .applyInArrow(lambda held: _tally(held, threshold), TALLIES)
     )
 
 
@@ -161,21 +193,12 @@ def _summarise(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     return joined.select("node", "root", n_links.alias("n_links"))
 
 
-def _unit_rows(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length 1 and padded with zeros, and how many values each has."""
-    sizes = embeddings.value_lengths().to_numpy()
-    rows = np.zeros((len(sizes), sizes.max()))
-    rows[np.arange(sizes.max()) < sizes[:, None]] = embeddings.flatten().to_numpy()
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True), sizes
-
-
 def _signatures(embeddings: pa.Array, passes: range, seed: int) -> pa.Array:
     shape = (embeddings.value_lengths().to_numpy().max(), 64)
     planes = np.hstack([np.random.default_rng([seed, one]).normal(size=shape) for one in passes])
     sides = []
     for first in range(0, len(embeddings), _VECTORS_AT_ONCE):
-        rows, _ = _unit_rows(embeddings[first : first + _VECTORS_AT_ONCE])
+        rows, _ = unit_rows(embeddings[first : first + _VECTORS_AT_ONCE])
         sides.append(np.packbits(rows @ planes[: rows.shape[1]] > 0))
     values = np.concatenate(sides).view(">i8").astype(np.int64)
     return list_array(np.arange(len(embeddings) + 1) * len(passes), values)
@@ -184,26 +207,19 @@ def _signatures(embeddings: pa.Array, passes: range, seed: int) -> pa.Array:
 def _tally(tile: pa.Table, threshold: float) -> pa.Table:
     """Per node with links here: the copies ``linked`` to it, and the least node that it reaches.
 
-    A pair counts only in the first pass in which it meets, so the tallies of all tiles add up.
+    A pair counts only in the first pass in which it meets, and not if it has met in a crowd, so the
+    tallies of all tiles add up.
     """
     tile = tile.sort_by("node")
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
     ranks, lasts = (
-        tile[name].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1).T
+        tile[name].combine_chunks().flatten().to_numpy().reshape(len(tile), -1).T
         for name in ("rank", "last")
     )
-    rows, sizes = _unit_rows(tile["embedding"].combine_chunks())
-    lower, upper = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("lower", "upper"))
-    close = (rows[lower] @ rows[upper].T >= threshold) & (sizes[lower, None] == sizes[upper])
+    lower, upper, close = close_in_tile(tile, threshold)
     close &= ranks[-1, lower, None] < ranks[-1, upper]
     close &= ranks[-1, upper] <= lasts[-1, lower, None]
-    one, other = (side[at] for side, at in zip((lower, upper), np.nonzero(close)))
+    one, other = unclaimed(tile, *(side[at] for side, at in zip((lower, upper), np.nonzero(close))))
     for rank, last in zip(ranks[:-1], lasts[:-1]):
         apart = (rank[one] > last[other]) | (rank[other] > last[one])
         one, other = one[apart], other[apart]
-    linked, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-    np.add.at(linked, one, copies[other])
-    np.add.at(linked, other, copies[one])
-    high, low = (end.to_numpy() for end in contract(np.array([one, other])).columns)
-    roots[high] = nodes[low]
-    return pa.table({"node": nodes, "linked": linked, "root": roots}).filter(linked > 0)
+    return tally_links(tile, one, other)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
+from pulsemill.llm.crowds import Crowds
 from pulsemill.llm.embeddings import embedding_groups, passes_needed
 from tests.llm.corpora import least_reachable, with_clashing_columns
 
@@ -54,6 +55,31 @@ def test_a_crowd_far_larger_than_the_window_has_all_its_links(spark):
     assert sorted(found) == expected
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_vectors(spark, monkeypatch):
+    sent, tiles = [], Crowds._tiles
+    monkeypatch.setattr(Crowds, "_tiles", lambda *given: sent.append(tiles(*given)) or sent[-1])
+    random = np.random.default_rng(2)
+    crowd = random.normal(size=32) + 0.04 * random.normal(size=(2000, 32))
+    found = embedding_groups(vectors(spark, enumerate(crowd.tolist())), window=16)
+    assert sorted(found.collect()) == [(n, 1999, 0, n == 0) for n in range(2000)]
+    assert [rows.count() for rows in sent] == [0]
+
+
+def test_crowds_that_overlap_fade_out_and_fill_a_cone_match_brute_force(spark):
+    random = np.random.default_rng(3)
+    centre = random.normal(size=12)
+    beside = centre + 0.3 * random.normal(size=12)
+    spreads = [(centre, 0.02, 200), (beside, 0.1, 200), (centre, 0.3, 200), (beside, 0.8, 300)]
+    points = np.vstack([at + spread * random.normal(size=(n, 12)) for at, spread, n in spreads])
+    points = np.vstack([points, random.normal(size=(100, 12)), points[::40]])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.95
+    least = least_reachable(range(len(points)), lambda a, b: linked[a, b])
+    expected = [(n, row.sum() - 1, least[n], least[n] == n) for n, row in enumerate(linked)]
+    rows = vectors(spark, enumerate(points.tolist()))
+    assert sorted(embedding_groups(rows, window=8, recall=1 - 1e-7).collect()) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]] * 2
     chain = [(20, at_angle(0)), (21, at_angle(15)), (22, at_angle(30)), (23, at_angle(30))]
