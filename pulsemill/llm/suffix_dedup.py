@@ -6,7 +6,8 @@ strings pick the same place, and neighbouring strings mostly share one, so the s
 form a sparse suffix array that still shows every repeat:
 
 1. Tasks sort their suffixes into runs, settle the copies within a run, and front-code the rest.
-2. Runs are exchanged in ranges, such that suffixes with the same first bytes meet.
+2. Runs are exchanged in ranges, such that suffixes with the same first bytes meet. With many ranges
+   they pass relays, so that no run is cut into parts too short for front coding.
 3. A loser tree merges each range's runs. The common prefixes that it yields, and the few bytes that
    each suffix carries from before its anchor, tell exactly which strings are equal.
 """
@@ -22,7 +23,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.llm import relays
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text_or_empty, with_findings
+from pulsemill.llm.edits import without_bytes
 from pulsemill.llm.ragged import (
     changes,
     fold_windows,
@@ -36,10 +39,11 @@ from pulsemill.llm.suffix_runs import (
     FrontCoded,
     common_prefixes,
     front_code,
+    front_decode,
     merge_runs,
     sorted_order,
 )
-from pulsemill.llm.texts import byte_view, edit_texts, gathered
+from pulsemill.llm.texts import byte_view, gathered
 from pulsemill.scratch import spill
 
 _STRINGS_AT_ONCE = 1 << 17
@@ -51,6 +55,7 @@ _SAMPLE_TILES, _TILE_BYTES, _COMMON_COUNT, _COMMON_BITS = 4096, 512, 8, 22
 _HEAD = np.dtype(
     [("doc", "<i8"), ("variant", "<i4"), ("at", "<i4"), ("before", "<i2"), ("length", "<i2")]
 )
+_RUNS = "range int, run binary"
 _PLACE = ["doc", "variant", "at"]
 _SPAN = np.dtype([("doc", "<i8"), ("variant", "<i4"), ("start", "<i4"), ("stop", "<i4")])
 
@@ -74,7 +79,7 @@ def remove_repeated_strings(
 
     def outputs(found: Column) -> dict[str, Column]:
         whole, spans = text_or_empty().cast("binary"), F.coalesce(found["spans"], F.array())
-        kept = edit_texts(_cut_out, whole, found["spans"], "binary")
+        kept = without_bytes(whole, found["spans"])
         return {
             "text": F.when(F.col("text").isNotNull(), F.make_valid_utf8(kept.cast("string"))),
             "kept_bytes": kept,
@@ -95,12 +100,17 @@ def repeated_spans(docs: DataFrame, span: int, range_bytes: int) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = _SuffixSort(span, max(tasks, size // range_bytes), _common_anchors(texts, size, span))
-    return (
-        texts.sortWithinPartitions(KEY)
-        .mapInArrow(sort.make_runs, "range int, run binary")
-        .groupBy("range")
-        .applyInArrow(lambda runs: sort.merge_range(runs), f"{KEY_SCHEMA}, start int, stop int")
-    )
+    widest, *finer = relays.strides(sort.ranges)
+    in_order = texts.sortWithinPartitions(KEY)
+    runs = in_order.mapInArrow(lambda own: sort.make_runs(own, widest), _RUNS)
+    for stride in finer:
+        runs = _relayed(runs, sort, stride)
+    spans = f"{KEY_SCHEMA}, start int, stop int"
+    return runs.groupBy("range").applyInArrow(lambda own: sort.merge_range(own), spans)
+
+
+def _relayed(runs: DataFrame, sort: "_SuffixSort", stride: int) -> DataFrame:
+    return runs.groupBy("range").applyInArrow(lambda own: sort.relay(own, stride), _RUNS)
 
 
 class _Suffixes(NamedTuple):
@@ -112,13 +122,17 @@ class _Suffixes(NamedTuple):
 
 
 class _Run(NamedTuple):
-    """One range's part of a sorted run, and a share of the repeats found while sorting it."""
+    """A part of a sorted run, and a share of the repeats found while sorting it.
+
+    Each suffix's range is listed only on the way to a relay.
+    """
 
     heads: np.ndarray
     shared: np.ndarray
     tails: np.ndarray
     preceding: np.ndarray
     repeats: np.ndarray
+    ranges: np.ndarray
 
     def to_bytes(self, compressor: zstandard.ZstdCompressor) -> bytes:
         sizes = np.array([part.nbytes for part in self], "<i4")
@@ -128,7 +142,7 @@ class _Run(NamedTuple):
     def from_bytes(cls, packed: bytes, decompressor: zstandard.ZstdDecompressor) -> "_Run":
         data, header = memoryview(decompressor.decompress(packed)), 4 * len(cls._fields)
         bounds = (header + offsets_of(np.frombuffer(data[:header], "<i4"))).tolist()
-        parts = zip((_HEAD, "<i2", "u1", "u1", _SPAN), bounds, bounds[1:])
+        parts = zip((_HEAD, "<i2", "u1", "u1", _SPAN, "<u4"), bounds, bounds[1:])
         return cls(*(np.frombuffer(data[start:stop], kind) for kind, start, stop in parts))
 
 
@@ -143,25 +157,41 @@ class _SuffixSort:
         """How far before its anchor a string can begin."""
         return self.span - _anchor_bytes(self.span)
 
-    def make_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make_runs(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         """Turn texts that come in key order into sorted runs of bounded size."""
-        parts = gathered(self._suffixes(batches), _SUFFIXES_PER_RUN, lambda part: len(part.heads))
-        return map(self._sorted_run, parts)
+        runs = gathered(self._suffixes(batches), _SUFFIXES_PER_RUN, lambda part: len(part.heads))
+        return (self._sorted_run(parts, np.empty(0, _SPAN), stride) for parts in runs)
+
+    def relay(self, packed: pa.Table, stride: int) -> pa.Table:
+        """Make one run of the parts of many, and cut it by a finer stride."""
+        # In a fixed order, so that a task that runs again deals the repeats in the same way.
+        run, _, before = self._unpacked(packed.sort_by("run"))
+        lengths = run.heads["length"]
+        after = front_decode(FrontCoded(lengths, run.shared, run.tails), self.span)
+        behind = _with_length(before[:, :-1], run.heads["before"])
+        rows = np.hstack([*_with_length(after, lengths), *behind])
+        order = np.lexsort([run.heads[name] for name in reversed(_PLACE)])
+        suffixes = _Suffixes(run.heads[order], run.ranges[order], rows[order])
+        return pa.table(self._sorted_run([suffixes], run.repeats, stride))
 
     def merge_range(self, packed: pa.Table) -> pa.Table:
-        decompressor = zstandard.ZstdDecompressor()
-        runs = [_Run.from_bytes(run.as_py(), decompressor) for run in packed["run"]]
-        heads, shared, tails, preceding, repeats = map(np.concatenate, zip(*runs))
-        strings = FrontCoded(heads["length"], shared, tails)
-        order, common = merge_runs(strings, offsets_of([len(run.heads) for run in runs]))
+        (heads, shared, tails, _, repeats, _), offsets, before = self._unpacked(packed)
+        order, common = merge_runs(FrontCoded(heads["length"], shared, tails), offsets)
         alike = common >= _anchor_bytes(self.span)
         alike |= np.roll(alike, -1)
-        before = np.zeros((len(heads), self.reach + 1), np.uint8)
-        before[_leading(heads["before"], self.reach + 1)] = preceding
         found = self._later_strings(heads[order[alike]], common[alike], before[order[alike]])
         spans = np.concatenate([repeats, found])
         return pa.table({name: spans[name].copy() for name in _SPAN.names})
 
+    def _unpacked(self, packed: pa.Table) -> tuple[_Run, np.ndarray, np.ndarray]:
+        """The runs one after the other, their offsets, and the bytes before each suffix as rows."""
+        decompressor = zstandard.ZstdDecompressor()
+        runs = [_Run.from_bytes(run.as_py(), decompressor) for run in packed["run"]]
+        joined = _Run(*map(np.concatenate, zip(*runs)))
+        before = np.zeros((len(joined.heads), self.reach + 1), np.uint8)
+        before[_leading(joined.heads["before"], self.reach + 1)] = joined.preceding
+        return joined, offsets_of([len(run.heads) for run in runs]), before
+
     def _suffixes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Suffixes]:
         handicap = np.zeros(1 << _COMMON_BITS, bool)
         handicap[self.common] = True
@@ -195,7 +225,7 @@ class _SuffixSort:
         rows = np.hstack([*ahead, *_with_length(before[:, ::-1], heads["before"])])
         return _Suffixes(heads, scramble(hashes[anchors]) % self.ranges, rows)
 
-    def _sorted_run(self, parts: list[_Suffixes]) -> pa.RecordBatch:
+    def _sorted_run(self, parts: list[_Suffixes], known: np.ndarray, stride: int) -> pa.RecordBatch:
         """Sort, and send only the first of equal suffixes, so that no passage floods a range."""
         heads, ranges, rows = map(np.concatenate, zip(*parts))
         order = sorted_order(rows)
@@ -204,18 +234,17 @@ class _SuffixSort:
         new = changes(rows.view(f"S{rows.shape[1]}").ravel())
         first = np.flatnonzero(new)
         copies = heads[heads[_PLACE] != heads[first[new.cumsum() - 1]][_PLACE]]
-        bounds = run_offsets(ranges[first])
-        shares = np.array_split(_spans(copies, copies["before"], copies["length"]), len(bounds) - 1)
+        bounds, addresses = relays.cut(ranges[first], stride)
+        repeats = np.concatenate([known, _spans(copies, copies["before"], copies["length"])])
+        shares = np.array_split(repeats, len(addresses))
         compressor, packed = zstandard.ZstdCompressor(level=2), []
-        for members, repeats in zip(np.split(first, bounds[1:-1]), shares):
-            own = heads[members]
+        for members, share in zip(np.split(first, bounds[1:-1]), shares):
+            own, listed = heads[members], ranges[members if stride > 1 else []]
             after, _, before = np.hsplit(rows[members], [self.span, self.span + 2])
             _, shared, tails = front_code(after, own["length"])
             preceding = before[_leading(own["before"], before.shape[1])]
-            packed.append(_Run(own, shared, tails, preceding, repeats).to_bytes(compressor))
-        return pa.record_batch(
-            {"range": ranges[first[bounds[:-1]]].astype(np.int32), "run": packed}
-        )
+            packed.append(_Run(own, shared, tails, preceding, share, listed).to_bytes(compressor))
+        return pa.record_batch({"range": addresses, "run": packed})
 
     def _later_strings(
         self, heads: np.ndarray, common: np.ndarray, before: np.ndarray
@@ -281,8 +310,3 @@ def _with_length(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
 def _spans(heads: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
     columns = [heads["doc"], heads["variant"], heads["at"] - before, heads["at"] + after]
     return np.rec.fromarrays(columns, dtype=_SPAN).view(np.ndarray)
-
-
-def _cut_out(data: bytes, spans: list[dict]) -> bytes:
-    starts, stops = ([span[end] for span in spans] for end in ("start", "stop"))
-    return b"".join(data[begin:end] for begin, end in zip([0, *stops], [*starts, len(data)]))

@@ -40,6 +40,16 @@ def front_code(rows: np.ndarray, lengths: np.ndarray) -> FrontCoded:
     return FrontCoded(lengths, shared, rows[in_tail])
 
 
+def front_decode(strings: FrontCoded, width: int) -> np.ndarray:
+    """The rows that ``front_code`` was given, for any number of runs one after the other."""
+    column = np.arange(width, dtype=strings.lengths.dtype)
+    own = column >= strings.shared[:, None]
+    rows = np.zeros(own.shape, np.uint8)
+    rows[own & (column < strings.lengths[:, None])] = strings.tails
+    holders = np.maximum.accumulate(own * np.arange(len(rows), dtype=np.int32)[:, None])
+    return np.take_along_axis(rows, holders, axis=0)
+
+
 def merge_runs(strings: FrontCoded, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Merge the runs that begin at the offsets ``runs``, without decoding them.
 

@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsemill.llm import queries, suffix_dedup
+from pulsemill.llm import queries, relays, suffix_dedup
 from pulsemill.llm.ragged import offsets_of
 from pulsemill.llm.suffix_dedup import remove_repeated_strings
-from pulsemill.llm.suffix_runs import FrontCoded, front_code, merge_runs
+from pulsemill.llm.suffix_runs import FrontCoded, front_code, front_decode, merge_runs
 from tests.llm.corpora import (
     documents,
     in_corpus_order,
@@ -60,6 +60,7 @@ def test_the_loser_tree_sorts_and_reports_common_prefixes(runs):
     items = [item for run in runs for item in run]
     merged = [items[at] for at in order]
     assert merged == sorted(items)
+    assert front_decode(strings, 5).tobytes() == b"".join(item.ljust(5, b"\0") for item in items)
     assert list(common) == [len(os.path.commonprefix(pair)) for pair in zip([b"", *merged], merged)]
 
 
@@ -74,6 +75,15 @@ def test_dense_overlapping_repeats_across_many_runs(spark, monkeypatch, span, al
     assert_exact(documents(spark, rows), span)
 
 
+@pytest.mark.parametrize(("span", "alphabet"), [(1, "abcdefg"), (15, "a\0é")])
+def test_runs_that_pass_two_relays_lose_no_repeat(spark, monkeypatch, span, alphabet):
+    monkeypatch.setattr(relays, "FAN_OUT", 2)
+    draw = random.Random(span)
+    scraps = ["".join(draw.choices(alphabet, k=draw.randrange(40))) for _ in range(60)]
+    rows = [(n * 37 % 211, "".join(draw.choices(scraps, k=4))) for n in range(200)]
+    assert_exact(documents(spark, rows).repartition(5), span)
+
+
 def test_odd_rows(spark):
     shared, header = text(1, 60), text(2, 9)
     rows = [
