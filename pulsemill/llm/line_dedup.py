@@ -15,12 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import KEY, keyed_texts, with_findings
+from pulsemill.llm.edits import without_lines
 from pulsemill.llm.prefix_index import PLACE, distinct_words, screened_entries
 from pulsemill.llm.set_filters import BITMAP, Threshold
-from pulsemill.llm.texts import edit_texts, list_array, map_texts
+from pulsemill.llm.texts import list_array, map_texts
+from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import spill
 
 _FIRST_POOL, _POOL_GROWTH = 4, 32
+# The entries of a common word meet in tiles with about this many on each side.
+_TILE_ENTRIES = 2048
 
 
 def remove_similar_lines(
@@ -45,7 +49,7 @@ def remove_similar_lines(
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
-            "text": edit_texts(_drop_lines, F.col("text"), found["lines"], "string"),
+            "text": without_lines(F.col("text"), found["lines"]),
             removed_column: F.coalesce(found["lines"], F.array()),
         }
 
@@ -58,7 +62,7 @@ def similar_lines(docs: DataFrame, similarity: float) -> DataFrame:
     screened = spill(screened_entries(texts, threshold))
     suspects = screened.where("NOT copy")
     shared = suspects.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    entries = spill(suspects.join(spill(shared), "token"))
+    entries = spill(tiled_join(suspects, spill(shared), ["token"]))
     matches = _match(entries, spill(_word_sets(texts, entries)), threshold)
     return reduce(DataFrame.union, matches, screened.where("copy").select(PLACE))
 
@@ -92,9 +96,9 @@ def _match(entries: DataFrame, sets: DataFrame, threshold: Threshold) -> Iterato
         draw = F.xxhash64(own["place"])
         seat = F.when(holders <= pool, draw).otherwise(F.pmod(draw, pool))
         seated = entries.where(holders > met).groupBy("token", seat)
-        pairs = (
-            unsettled.where(holders > met)
-            .join(seated.agg(F.min(own).alias("partner")), "token")
+        partners = spill(seated.agg(F.min(own).alias("partner")).select("token", partner))
+        pairs = spill(
+            tiled_join(unsettled.where(holders > met), partners, ["token"], _TILE_ENTRIES)
             .where(threshold.passes_filters(own, partner) & (partner["place"] < own["place"]))
             .select(own["place"].alias("place"), partner["place"].alias("earlier"))
             .distinct()
@@ -108,7 +112,7 @@ def _match(entries: DataFrame, sets: DataFrame, threshold: Threshold) -> Iterato
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     overlap = F.size(F.array_intersect("words", "earlier_words"))
     return (
-        pairs.join(sets.toDF("earlier", "earlier_words"), "earlier")
+        tiled_join(pairs, sets.toDF("earlier", "earlier_words"), ["earlier"])
         .join(sets, "place")
         .where(threshold.reached(overlap, F.size("words"), F.size("earlier_words")))
         .select("place")
@@ -118,8 +122,3 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFr
 def _sets(lines: pa.Array) -> pa.Array:
     words, offsets = distinct_words(lines, levels=np.zeros(1, np.uint8))
     return list_array(offsets, words.view(np.int64))
-
-
-def _drop_lines(text: str, numbers: list[int]) -> str:
-    dropped = set(numbers)
-    return "\n".join(line for at, line in enumerate(text.split("\n")) if at not in dropped)

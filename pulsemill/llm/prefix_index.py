@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from pulsemill.llm import relays
 from pulsemill.llm.documents import KEY, KEY_SCHEMA
 from pulsemill.llm.ragged import (
     changes,
@@ -46,6 +47,8 @@ _ENTRY = np.dtype(
         ("kind", "i1"),
     ]
 )
+# Each entry's own bucket is listed only on the way to a relay.
+_BLOCKS = "bucket int, entries binary, buckets binary"
 _ROWS = f"{KEY_SCHEMA}, line int, token int, size short, position short, low long, high long"
 
 
@@ -58,12 +61,13 @@ def screened_entries(texts: DataFrame, threshold: Threshold) -> DataFrame:
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(tasks, threshold.prefix_lengths(words) // _ENTRIES_AT_ONCE)
     index = _PrefixIndex(threshold, spark.sparkContext.broadcast(levels), buckets)
-    return (
-        texts.sortWithinPartitions(KEY)
-        .mapInArrow(index.blocks, "bucket int, entries binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda blocks: index.screen(blocks), f"{_ROWS}, copy boolean")
-    )
+    widest, *finer = relays.strides(buckets)
+    in_order = texts.sortWithinPartitions(KEY)
+    blocks = in_order.mapInArrow(lambda own: index.blocks(own, widest), _BLOCKS)
+    for stride in finer:
+        blocks = _relayed(blocks, stride)
+    screened = f"{_ROWS}, copy boolean"
+    return blocks.groupBy("bucket").applyInArrow(lambda own: index.screen(own), screened)
 
 
 def distinct_words(lines: pa.Array, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +87,7 @@ class _PrefixIndex:
     levels: Broadcast
     buckets: int
 
-    def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(self, batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         """Send each entry to the bucket of its word, but spread copies and crowds over all buckets.
 
         One entry of a crowd still goes to its word's bucket, to tell the others there.
@@ -96,10 +100,10 @@ class _PrefixIndex:
             spread = crowded & ~changes(entries["token"])
             home = np.where(spread, entries["digest"], entries["token"])
             bucket = np.concatenate([home, copies["doc"] + copies["line"]]) % self.buckets
-            yield _in_blocks(np.concatenate([entries, copies]), bucket.astype(np.int32))
+            yield _in_blocks(np.concatenate([entries, copies]), bucket.astype(np.int32), stride)
 
     def screen(self, blocks: pa.Table) -> pa.Table:
-        received = np.frombuffer(b"".join(blocks["entries"].to_pylist()), _ENTRY)
+        received = _unpacked(blocks["entries"], _ENTRY)
         settled = received["kind"] == _COPY
         entries, copies = _without_copies(received.compress(~settled))
         words = run_offsets(entries["token"])
@@ -151,12 +155,29 @@ class _PrefixIndex:
         return owners(offsets_of(counts)), 1 << ranges(fewest, counts)
 
 
-def _in_blocks(entries: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+def _relayed(blocks: DataFrame, stride: int) -> DataFrame:
+    def recut(own: pa.Table) -> pa.Table:
+        entries, buckets = _unpacked(own["entries"], _ENTRY), _unpacked(own["buckets"], np.int32)
+        return pa.table(_in_blocks(entries, buckets, stride))
+
+    return blocks.groupBy("bucket").applyInArrow(recut, _BLOCKS)
+
+
+def _in_blocks(entries: np.ndarray, bucket: np.ndarray, stride: int) -> pa.RecordBatch:
     order = bucket.argsort()
-    bounds = run_offsets(bucket[order])
-    parts = (bounds * _ENTRY.itemsize).astype(np.int32), entries.take(order).view(np.uint8)
-    blocks = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, parts)])
-    return pa.record_batch({"bucket": bucket[order[bounds[:-1]]], "entries": blocks})
+    bounds, addresses = relays.cut(bucket[order], stride)
+    listed = _packed(bucket[order], bounds * (stride > 1))
+    blocks = _packed(entries.take(order), bounds)
+    return pa.record_batch({"bucket": addresses, "entries": blocks, "buckets": listed})
+
+
+def _packed(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    parts = (bounds * items.itemsize).astype(np.int32), items.view(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, parts)])
+
+
+def _unpacked(blocks: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks.to_pylist()), kind)
 
 
 def _without_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 import random
 from fractions import Fraction
 
-from pulsemill.llm import prefix_index, queries
+from pulsemill.llm import line_dedup, prefix_index, queries, relays
 from pulsemill.llm.line_dedup import remove_similar_lines
 from pulsemill.llm.queries_sql import LINES_REMOVED_AS_SIMILAR
 from tests.llm.corpora import (
@@ -68,6 +68,14 @@ def test_crowds_of_near_copies_and_few_words_lose_no_match(spark, monkeypatch):
     assert_exact(documents(spark, [(n * 13 % 701, line) for n, line in enumerate(lines)]), 0.7)
 
 
+def test_a_small_vocabulary_loses_no_match_in_tiles_and_relays(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_TILE_ENTRIES", 16)
+    monkeypatch.setattr(relays, "FAN_OUT", 2)
+    lines = [" ".join(prose(n, 12, 16)) for n in range(400)]
+    rows = assert_exact(documents(spark, enumerate(lines)).repartition(5), 0.8)
+    assert 0 < sum(len(row.removed_lines) for row in rows) < len(lines) - 50
+
+
 def test_no_documents(spark):
     assert remove_similar_lines(documents(spark, [])).collect() == []
 
