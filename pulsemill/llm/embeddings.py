@@ -42,8 +42,8 @@ def embedding_groups(
     least id that it can reach) and ``kept`` (whether that is its own). There are enough passes to
     find a pair at the threshold with about probability ``recall``, and every link is verified in
     double precision. Equal vectors are searched for once and always link. The recall also holds
-    in a crowd far larger than ``window``, whose pairs are counted and never listed. There a link may
-    be proved by the triangle inequality instead, so a tight crowd costs in proportion to its size.
+    in a crowd far larger than ``window``, whose pairs are counted and never listed. There a link
+    may be proved by the triangle inequality, so a tight crowd costs in proportion to its size.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing,
     nor do vectors of different lengths. A row without an id links with nothing and is kept. Rows

@@ -8,7 +8,6 @@
    meet the other earlier holders of their min-hashes in an exact join.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -20,19 +19,26 @@ from pyspark.sql import functions as F
 
 from pulsemill.llm.compact_windows import compact_windows, compare_passages
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
+from pulsemill.llm.edits import without_words
 from pulsemill.llm.passage_join import PassageJoin
 from pulsemill.llm.ragged import offsets_of, owners, ranges, run_offsets, scramble, window_hashes
 from pulsemill.llm.set_filters import Threshold
 from pulsemill.llm.spans import covered, merged_per_document, total_length
-from pulsemill.llm.texts import edit_texts, list_array, map_texts, text_chunks, word_hashes
+from pulsemill.llm.texts import list_array, map_texts, text_chunks, word_hashes
+from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import spill
 
-_WORD_AND_SPACE = re.compile(r"\s*\S+\s*", re.ASCII)
 _STARTS = [*KEY, "start", "stop"]
 _SOURCE_KEY = [f"source_{name}" for name in KEY]
 _STARTS_SCHEMA = f"{KEY_SCHEMA}, start int, stop int"
 # How a window stands to those of its chunk that have the same min-hash.
 _ALONE, _FIRST, _LATER = range(3)
+_WINDOWS = f"{_STARTS_SCHEMA}, min_hash long, role byte, via int"
+# A min-hash gets this role if one document in so many shows it so often. That only balances tasks.
+_COMMON, _PROBE_ONE_IN, _COMMON_SIGHTINGS = 3, 2048, 8
+_MOST_COMMON = 100_000
+# A task compares about this many documents with one source.
+_PAIRS_PER_SOURCE = 1024
 # Longer stretches are dealt into several excerpts, which bounds the work on one pair of them.
 _STARTS_PER_EXCERPT = 256
 
@@ -136,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     def outputs(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["spans"], F.array())
         return {
-            "text": edit_texts(_cut_out, F.col("text"), found["spans"], "string"),
+            "text": without_words(F.col("text"), found["spans"]),
             "removed_spans": spans,
             "n_removed": total_length(spans),
         }
@@ -148,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
 def repeated_passages(docs: DataFrame, passages: Passages) -> DataFrame:
     """Per document key, overlapping spans that cover just the words to remove."""
     texts = keyed_texts(docs)
-    links = spill(_links(texts, passages))
+    links = _links(texts, passages)
     pairs = spill(_candidates(links, passages))
     keys = pairs.select(KEY).union(pairs.select(_SOURCE_KEY))
     involved = texts.join(keys.distinct(), KEY, "left_semi")
@@ -164,23 +170,43 @@ def repeated_passages(docs: DataFrame, passages: Passages) -> DataFrame:
 def _links(texts: DataFrame, passages: Passages) -> DataFrame:
     """Each window that is not the first with its min-hash, with the first as its ``source``.
 
-    Only the first window of each chunk asks for the source. It then tells the others of its chunk,
-    so a passage that a third of the documents share never gathers its windows in one task.
+    Only the first window of each chunk asks for the source, and then tells the others of its chunk.
+    A common min-hash would still gather a window from every chunk in one task. So its windows stay
+    with their chunk, and its source is found by aggregation.
     """
-    schema = f"{_STARTS_SCHEMA}, min_hash long, role byte, via int"
-    own, role = F.struct(*_STARTS), F.col("role")
-    askers = ["min_hash", F.when(role == _LATER, F.col("via"))]
-    return (
+    own, role, source = F.struct(*_STARTS), F.col("role"), F.col("source")
+    common = _common_min_hashes(texts, passages).withColumn("common", F.lit(True))
+    scattered = {
+        "role": F.when(F.col("common"), _COMMON).otherwise(role).cast("byte"),
+        "via": F.when(F.col("common") & (role == _ALONE), F.hash(*KEY)).otherwise(F.col("via")),
+    }
+    askers = ["min_hash", F.when(role >= _LATER, F.col("via"))]
+    linked = spill(
         texts.sortWithinPartitions(KEY)
-        .mapInArrow(passages.windows, schema)
+        .mapInArrow(passages.windows, _WINDOWS)
+        .join(F.broadcast(common), "min_hash", "left")
+        .withColumns(scattered)
+        .drop("common")
         # Shuffling before the window keeps its computed columns out of the exchange.
         .repartition(*askers)
         .withColumn("source", F.min(own).over(Window.partitionBy(*askers)))
-        .where((role != _ALONE) | (F.col("source") != own))
-        .withColumn("source", F.min("source").over(Window.partitionBy("min_hash", "via")))
-        .where(F.col("source") != own)
-        .select(*_STARTS, "min_hash", "source")
+        .where((role != _ALONE) | (source != own))
+        .withColumn("source", F.min(source).over(Window.partitionBy("min_hash", "via")))
+        .where((role == _COMMON) | (source != own))
+        .select(*_STARTS, "min_hash", "source", (role == _COMMON).alias("common"))
     )
+    crowded = linked.where("common")
+    firsts = crowded.groupBy("min_hash").agg(F.min(source).alias("source"))
+    told = crowded.drop("source").join(F.broadcast(firsts), "min_hash").where(source != own)
+    return linked.where("NOT common").unionByName(spill(told)).drop("common")
+
+
+def _common_min_hashes(texts: DataFrame, passages: Passages) -> DataFrame:
+    """Up to ``_MOST_COMMON`` min-hashes that very many windows have. Any list gives equal links."""
+    probed = texts.where(F.pmod(F.xxhash64("doc"), _PROBE_ONE_IN) == 0)
+    sightings = probed.mapInArrow(passages.windows, _WINDOWS).groupBy("min_hash").count()
+    often = sightings.where(F.col("count") >= _COMMON_SIGHTINGS)
+    return spill(often.orderBy(F.desc("count")).limit(_MOST_COMMON).select("min_hash"))
 
 
 def _candidates(links: DataFrame, passages: Passages) -> DataFrame:
@@ -196,11 +222,13 @@ def _candidates(links: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _verify(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
-    for side in ("source_", ""):
+    def cut_to_excerpt(rows: DataFrame, side: str) -> DataFrame:
         start, stop, own = F.col(f"{side}start"), F.col(f"{side}stop"), f"{side}words"
-        texts = words.toDF(*(side + name for name in words.columns))
-        excerpt = F.slice(own, start + 1, stop - start + passages.words - 1)
-        pairs = pairs.join(texts, [side + name for name in KEY]).withColumn(own, excerpt)
+        return rows.withColumn(own, F.slice(own, start + 1, stop - start + passages.words - 1))
+
+    sources = words.toDF(*_SOURCE_KEY, "source_words")
+    pairs = cut_to_excerpt(tiled_join(pairs, sources, _SOURCE_KEY, _PAIRS_PER_SOURCE), "source_")
+    pairs = cut_to_excerpt(pairs.join(words, KEY), "")
     return pairs.mapInArrow(passages.verify, f"{_STARTS_SCHEMA}, verbatim boolean")
 
 
@@ -273,10 +301,3 @@ def _roles(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = order[runs[run]]
     role = np.where(first < np.arange(len(values)), _LATER, _FIRST)
     return first, np.where(np.diff(runs)[run] > 1, role, _ALONE).astype(np.int8)
-
-
-def _cut_out(text: str, spans: list[dict]) -> str:
-    words = _WORD_AND_SPACE.findall(text)
-    for span in spans:
-        words[span["start"] : span["stop"]] = [""] * (span["stop"] - span["start"])
-    return "".join(words)

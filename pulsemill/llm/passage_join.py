@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pulsemill.llm.documents import KEY, KEY_SCHEMA
 from pulsemill.llm.ragged import changes, offsets_of, ranges
 from pulsemill.llm.set_filters import Threshold
+from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import spill
 
 _EXCERPT = [*KEY, "excerpt"]
@@ -24,6 +25,8 @@ _RUN_SCHEMA = f"{KEY_SCHEMA}, excerpt long, start int, stop int"
 _LIST = ["token", "size", "reach"]
 _FIRST_POOL, _POOL_GROWTH = 4, 32
 _PASSAGES_AT_ONCE = 16_384
+# The entries of a long list meet in tiles with about this many on each side.
+_TILE_ENTRIES = 2048
 
 
 @dataclass(frozen=True)
@@ -167,7 +170,7 @@ def _pairs(requests: DataFrame, entries: DataFrame, pool: int) -> DataFrame:
     asked = entries.join(requests.select(*_LIST, "holders").distinct(), _LIST)
     seated = asked.groupBy(*_LIST, seat.alias("seat")).agg(F.min(entry).alias("source"))
     return (
-        requests.join(seated, _LIST)
+        tiled_join(requests, spill(seated.drop("seat")), _LIST, _TILE_ENTRIES)
         .where(F.col("source.key") < F.struct(*KEY))
         .groupBy("excerpt", F.col("source.excerpt").alias("source_excerpt"))
         .agg(

@@ -56,17 +56,6 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     return from_text(text_or_empty())
 
 
-def edit_texts(function: Callable, text: Column, edits: Column, result_type: str) -> Column:
-    """``function(text, edits)`` where ``edits`` is not null. Other texts stay in the JVM."""
-
-    @F.arrow_udf(result_type)
-    def edited(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        rows = ((own.as_py(), listed.as_py()) for own, listed in zip(texts, lists))
-        return pa.array((own and function(own, listed) for own, listed in rows), texts.type)
-
-    return F.coalesce(edited(F.when(edits.isNotNull(), text), edits), text)
-
-
 def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """What stands between line feeds, blank lines too, and each text's offset among the lines."""
     lines = pc.split_pattern(texts, "\n")

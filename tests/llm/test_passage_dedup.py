@@ -4,9 +4,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pulsemill.llm import queries
+from pulsemill.llm import passage_dedup, passage_join, queries
 from pulsemill.llm.compact_windows import compact_windows
-from pulsemill.llm.passage_dedup import remove_repeated_passages
+from pulsemill.llm.documents import keyed_texts
+from pulsemill.llm.passage_dedup import Passages, remove_repeated_passages
 from pulsemill.llm.ragged import offsets_of, scramble
 from tests.llm.corpora import (
     documents,
@@ -116,6 +117,22 @@ def test_near_copies_are_found_behind_a_first_holder_that_does_not_match(spark):
     assert len(found) == len(near) and found == near
 
 
+def test_a_passage_in_a_third_of_the_documents_is_split_without_loss(spark, monkeypatch):
+    middles = [text(7, 70) if n % 3 == 2 else text(900 + n, 70) for n in range(150)]
+    rows = [(n, f"{text(100 + n, 9)} {own} {text(500 + n, 9)}") for n, own in enumerate(middles)]
+    docs = documents(spark, rows).repartition(5)
+    texts = keyed_texts(docs)
+    gathered = sorted(passage_dedup._links(texts, Passages()).collect())
+
+    monkeypatch.setattr(passage_dedup, "_PROBE_ONE_IN", 2)
+    monkeypatch.setattr(passage_dedup, "_PAIRS_PER_SOURCE", 8)
+    monkeypatch.setattr(passage_join, "_TILE_ENTRIES", 8)
+    assert passage_dedup._common_min_hashes(texts, Passages()).count() >= Passages().hashes
+    assert sorted(passage_dedup._links(texts, Passages()).collect()) == gathered
+    verbatim, near = brute_force(in_corpus_order(docs))
+    assert verbatim and verbatim <= removed_words(remove_repeated_passages(docs).collect()) <= near
+
+
 def test_no_documents(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
