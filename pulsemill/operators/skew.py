@@ -61,7 +61,7 @@ def _hot_keys(
     marked = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     counts = F.count_if("_left").alias("_left"), F.count_if(~F.col("_left")).alias("_right")
     most = F.greatest("_left", "_right")
-    large = spill(marked.groupBy(*on).agg(*counts).where(most > tile_rows))
+    large = marked.groupBy(*on).agg(*counts).where(most > tile_rows)
     (total,) = large.agg(F.sum(most)).first()
     if total is None:
         return None
@@ -69,4 +69,4 @@ def _hot_keys(
         F.greatest(F.ceil(F.col(f"_{side}") / tile_rows), F.lit(1)).alias(f"_{side}_parts")
         for side in _SIDES
     ]
-    return large.where(most > total // BROADCAST_ROWS).select(*on, *parts)
+    return spill(large.where(most > total // BROADCAST_ROWS).select(*on, *parts))
