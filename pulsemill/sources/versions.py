@@ -20,6 +20,8 @@ from pulsemill.sources.files import has_data, locate, matching
 from pulsemill.sources.tables import BY_DAY, DAY_FOLDER, Table, no_rows
 
 VERSION_FOLDER = "version="
+# So many commits make a bundle, and so many bundles a larger one.
+BUNDLE_SIZE = 32
 
 
 class ConflictError(RuntimeError):
@@ -31,6 +33,10 @@ class VersionedRows:
     """A table that only grows. Any Parquet reader can read it, and gets each row's ``version``.
 
     Files that lie directly in the folder count as version 0.
+
+    A commit every quarter hour makes 35,000 small folders a year. So writers also copy each run of
+    commits into a hidden bundle, and runs of bundles into larger ones. The folders that a read
+    opens, and the copies of a row, then grow with the logarithm of the number of commits.
     """
 
     spark: SparkSession
@@ -45,15 +51,19 @@ class VersionedRows:
         """The rows as of a version, by default the latest."""
         return self.history(version).drop("version")
 
-    def history(self, version: int | None = None) -> DataFrame:
-        """Like ``read``, with the ``version`` that added each row."""
-        version = self.version() if version is None else version
-        if not has_data(self.spark, self.path):
-            return no_rows(self.spark, f"{self.schema}, version INT")
-        number = F.regexp_extract("_metadata.file_path", rf"/{VERSION_FOLDER}(\d+)/[^/]*$", 1)
-        rows = self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
-        numbered = rows.withColumn("version", F.zeroifnull(number.try_cast("int")))
-        return numbered.where(F.col("version") <= version)
+    def history(self, version: int | None = None, first: int = 0) -> DataFrame:
+        """Like ``read``, with the ``version`` that added each row, from version ``first`` on.
+
+        Only the folders that hold such versions are opened.
+        """
+        last = self.version() if version is None else version
+        bundles = [own for own in self._bundles() if own.start <= last and first < own.stop]
+        rows = self._unbundled(range(first, last + 1), bundles)
+        if not bundles:
+            return rows
+        reader = self.spark.read.schema(self._with_version)
+        bundled = reader.parquet(*map(self._folder_of, bundles), recursiveFileLookup=True)
+        return rows.union(bundled.where(F.col("version").between(first, last)))
 
     def append(self, additions: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Commit what ``additions`` makes of the stored rows, and return it. None is no commit.
@@ -62,6 +72,7 @@ class VersionedRows:
         """
         while True:
             seen = self.version()
+            self._bundle_up(seen)
             with _drafting(self.spark, self.path) as draft:
                 staged = Table(self.spark, draft.path, self.schema)
                 staged.append(additions(self.read(seen)))
@@ -70,6 +81,49 @@ class VersionedRows:
                 if draft.publish(seen + 1):
                     return Table(self.spark, draft.path, self.schema).read()
 
+    @property
+    def _with_version(self) -> str:
+        return f"{self.schema}, version INT"
+
+    def _unbundled(self, wanted: range, bundles: list[range]) -> DataFrame:
+        """The rows of the ``wanted`` versions that are in none of the bundles."""
+
+        def needed(name: str) -> bool:
+            number = _number(name) if name.startswith(VERSION_FOLDER) else 0
+            return number in wanted and not any(number in bundle for bundle in bundles)
+
+        names = [found.rpartition("/")[2] for found in matching(self.spark, self.path, "[^_.]*")]
+        paths = [f"{self.path}/{name}" for name in names if needed(name)]
+        if not paths:
+            return no_rows(self.spark, self._with_version)
+        number = F.regexp_extract("_metadata.file_path", rf"/{VERSION_FOLDER}(\d+)/[^/]*$", 1)
+        rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows.withColumn("version", F.zeroifnull(number.try_cast("int")))
+
+    def _bundles(self) -> list[range]:
+        """The versions in each stored bundle that is not part of a larger one, oldest first."""
+        found = matching(self.spark, f"{self.path}/_bundles", f"size=*/{VERSION_FOLDER}*")
+        stored = [map(_number, path.split("/")[-2:]) for path in found]
+        spans = [range(last - size + 1, last + 1) for size, last in stored]
+        widest = []
+        for span in sorted(spans, key=lambda span: (span.start, -span.stop)):
+            if not widest or span.start >= widest[-1].stop:
+                widest.append(span)
+        return widest
+
+    def _bundle_up(self, version: int) -> None:
+        """Store the bundles that are due. Writers that race make equal ones, and one is kept."""
+        for due in _due_bundles(version):
+            if any(own.start <= due.start and due.stop <= own.stop for own in self._bundles()):
+                continue
+            with _drafting(self.spark, self._folder_of(due).rpartition("/")[0]) as draft:
+                rows = self.history(due[-1], first=due.start)
+                Table(self.spark, draft.path, self._with_version).append(rows)
+                draft.publish(due[-1])
+
+    def _folder_of(self, bundle: range) -> str:
+        return _numbered(f"{self.path}/_bundles/size={len(bundle)}", bundle[-1])
+
 
 @dataclass(frozen=True)
 class VersionedDays:
@@ -177,5 +231,18 @@ def _numbered(table: str, version: int) -> str:
 
 
 def _latest(spark: SparkSession, table: str) -> int:
-    folders = matching(spark, table, f"{VERSION_FOLDER}*")
-    return max((int(folder.rpartition("=")[2]) for folder in folders), default=0)
+    return max(map(_number, matching(spark, table, f"{VERSION_FOLDER}*")), default=0)
+
+
+def _number(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _due_bundles(version: int) -> list[range]:
+    """The fewest whole bundles that hold the versions up to this one, newest first."""
+    due, size = [], BUNDLE_SIZE
+    while size <= version:
+        starts = range(version - version % (size * BUNDLE_SIZE), version - version % size, size)
+        due += [range(start + 1, start + size + 1) for start in reversed(starts)]
+        size *= BUNDLE_SIZE
+    return due
