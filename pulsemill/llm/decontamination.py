@@ -85,7 +85,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows that ``flag_contaminated`` finds clean, unchanged."""
-    return without(docs, spill(find_leaks(docs, benchmark, overlap).select(KEY)))
+    return without(docs, find_leaks(docs, benchmark, overlap))
 
 
 def _form() -> Column:

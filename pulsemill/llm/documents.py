@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulsemill.scratch import join_side, spill
+
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant int"
 _LAST_ID = 2**63 - 1
@@ -43,17 +45,30 @@ def with_findings(
     """Add columns to ``docs`` from ``findings``, which has at most one row per document key.
 
     ``outputs`` makes the columns from that row, given as a struct that is null if there is none.
+    Findings have no bound in number or size, so they are joined by a merge, which can spill. The
+    key is taken before the shuffle, and a text moves only if the caller goes on to read it.
     """
-    name = unused_name(docs)
-    return _join(docs, findings, name, "left").withColumns(outputs(F.col(name))).drop(name)
+    key = unused_name(docs)
+    keyed = docs.withColumn(key, F.struct(*key_columns()))
+    found = unused_name(keyed)
+    same_key = [F.col(key)[field] == F.col(found)[field] for field in KEY]
+    boxed = findings.select(F.struct("*").alias(found)).hint("merge")
+    return keyed.join(boxed, same_key, "left").withColumns(outputs(F.col(found))).drop(key, found)
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose document key is not in ``keys``."""
-    return _join(docs, keys.select(KEY), unused_name(docs), "left_anti")
+    return _filtered(docs, keys, "left_anti")
+
 
+def among(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose document key is in ``keys``."""
+    return _filtered(docs, keys, "left_semi")
 
-def _join(docs: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
-    """Findings grow with the corpus, so they are shuffled. Hashing spares sorting the texts."""
+
+def _filtered(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The keys are counted. While they are few they go to the texts, which stay where they are."""
+    name = unused_name(docs)
     same_key = [F.col(name)[field] == own for field, own in zip(KEY, key_columns())]
-    return docs.join(findings.select(F.struct("*").alias(name)).hint("shuffle_hash"), same_key, how)
+    stored = spill(keys.select(F.struct(*KEY).alias(name)).distinct())
+    return docs.join(join_side(stored, stored.count()), same_key, how)
