@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.dictionaries import Dictionaries
-from pulsemill.llm.documents import key_columns, without
+from pulsemill.llm.documents import key_columns, unused_name
 from pulsemill.llm.ragged import offsets_of
 from pulsemill.llm.texts import map_texts
 from pulsemill.llm.training import Sample
@@ -86,5 +86,11 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, dictionaries: Dictionari
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """The rows that ``toxicity_scores`` does not find toxic, unchanged."""
-    return without(docs, toxicity_scores(docs, labels, dictionaries).where("toxic"))
+    """The rows that ``toxicity_scores`` does not find toxic, unchanged.
+
+    Each row is stored beside its evidence until the threshold is known, so no text is shuffled.
+    """
+    evidence = unused_name(docs)
+    measured = spill(docs.withColumn(evidence, map_texts(dictionaries.evidence, "double")))
+    calibration = calibrate(measured.select("doc_id", F.col(evidence).alias("evidence")), labels)
+    return measured.where(calibration.probability(F.col(evidence)) < 0.5).drop(evidence)
