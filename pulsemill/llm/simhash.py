@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.llm.components import component_roots
-from pulsemill.llm.documents import key_columns, unused_name
+from pulsemill.llm.documents import among, key_columns, unused_name, without
 from pulsemill.llm.ragged import offsets_of, owners, ranges
 from pulsemill.llm.texts import hash_strings, list_array, map_texts, split_words
 from pulsemill.scratch import spill
@@ -75,14 +75,26 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, unchanged, of each group of ``simhash_groups``: its first document's.
 
-    Among repeated rows of that document, a hash of the whole row makes the choice repeatable.
+    Among repeated rows of that document, a hash of the whole row makes the choice repeatable. Only
+    those rows are ranked; all others are kept or dropped by their key.
     """
-    groups = _groups(_fingerprint_table(docs, shingle_words), max_distance)
+    prints = _fingerprint_table(docs, shingle_words)
+    firsts = _groups(prints, max_distance).groupBy("root").agg(F.min("key").alias("key"))
+    surplus = spill(
+        prints.groupBy("key")
+        .agg(F.count("*").alias("copies"))
+        .join(firsts.hint("merge"), "key", "left")
+        .select("key.*", "copies", F.col("root").isNotNull().alias("stays"))
+        .where("copies > 1 OR NOT stays")
+    )
+    return without(docs, surplus).union(_one_row_each(among(docs, surplus.where("stays"))))
+
+
+def _one_row_each(docs: DataFrame) -> DataFrame:
     key = unused_name(docs)
-    firsts = groups.groupBy("root").agg(F.min("key").alias(key)).select(key)
-    kept = docs.withColumn(key, F.struct(*key_columns())).join(firsts, key, "left_semi")
+    keyed = docs.withColumn(key, F.struct(*key_columns()))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
-    return kept.withColumn(key, F.row_number().over(repeats)).where(F.col(key) == 1).drop(key)
+    return keyed.withColumn(key, F.row_number().over(repeats)).where(F.col(key) == 1).drop(key)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
