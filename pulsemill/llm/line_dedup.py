@@ -20,7 +20,7 @@ from pulsemill.llm.prefix_index import PLACE, distinct_words, screened_entries
 from pulsemill.llm.set_filters import BITMAP, Threshold
 from pulsemill.llm.texts import list_array, map_texts
 from pulsemill.operators.skew import tiled_join
-from pulsemill.scratch import spill
+from pulsemill.scratch import join_side, spill
 
 _FIRST_POOL, _POOL_GROWTH = 4, 32
 # The entries of a common word meet in tiles with about this many on each side.
@@ -70,10 +70,12 @@ def similar_lines(docs: DataFrame, similarity: float) -> DataFrame:
 def _word_sets(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """The hashed ``words`` of each line with entries, and the most ``holders`` that one has."""
     lines = entries.groupBy(PLACE).agg(F.max("holders").alias("holders"))
-    wanted = lines.groupBy(KEY).agg(F.collect_list(F.struct("line", "holders")).alias("wanted"))
+    listed = F.collect_list(F.struct("line", "holders")).alias("wanted")
+    wanted = spill(lines.groupBy(KEY).agg(listed))
     words = map_texts(_sets, "array<long>").alias("words")
     return (
-        texts.join(wanted, KEY)
+        texts.join(join_side(wanted.select(KEY), wanted.count()), KEY, "left_semi")
+        .join(wanted.hint("merge"), KEY)
         .select(*KEY, "wanted", F.split("text", "\n").alias("lines"))
         .select(*KEY, "lines", F.inline("wanted"))
         .select(*PLACE, "holders", F.col("lines")[F.col("line")].alias("text"))
