@@ -18,7 +18,7 @@ from pulsemill.llm.documents import KEY, keyed_texts, with_findings
 from pulsemill.llm.edits import without_lines
 from pulsemill.llm.prefix_index import PLACE, distinct_words, screened_entries
 from pulsemill.llm.set_filters import BITMAP, Threshold
-from pulsemill.llm.texts import list_array, map_texts
+from pulsemill.llm.texts import list_array, map_texts, small_batches
 from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import join_side, spill
 
@@ -59,7 +59,8 @@ def remove_similar_lines(
 def similar_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """The document key and ``line`` number of every line that has an earlier match."""
     texts, threshold = keyed_texts(docs), Threshold.of(similarity)
-    screened = spill(screened_entries(texts, threshold))
+    with small_batches(docs.sparkSession):
+        screened = spill(screened_entries(texts, threshold))
     suspects = screened.where("NOT copy")
     shared = suspects.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     entries = spill(tiled_join(suspects, spill(shared), ["token"]))

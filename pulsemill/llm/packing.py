@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulsemill.llm.documents import text_or_empty
-from pulsemill.llm.texts import text_chunks
+from pulsemill.llm.texts import small_batches, text_chunks
 from pulsemill.llm.tokens import ID_BYTES, Vocabulary
 from pulsemill.scratch import spill
 
@@ -139,7 +139,8 @@ def pack_documents(
 
     schema = from_arrow_schema(_ROWS)
     text = F.make_valid_utf8(text_or_empty()).alias("text")
-    pieces = spill(docs.select(F.col("doc_id").cast("long"), text).mapInArrow(pack, schema))
+    with small_batches(docs.sparkSession):
+        pieces = spill(docs.select(F.col("doc_id").cast("long"), text).mapInArrow(pack, schema))
     neighbours = F.floor(F.shiftright("sequence_id", _COUNTER_BITS) / _PARTITIONS_PER_MERGE)
     leftovers = pieces.where("leftover").withColumn("neighbours", neighbours)
     merged = leftovers.groupBy("neighbours").applyInArrow(merge, schema)

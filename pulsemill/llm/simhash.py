@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulsemill.llm.components import component_roots
 from pulsemill.llm.documents import among, key_columns, unused_name, without
 from pulsemill.llm.ragged import offsets_of, owners, ranges
-from pulsemill.llm.texts import hash_strings, list_array, map_texts, split_words
+from pulsemill.llm.texts import hash_strings, list_array, map_texts, small_batches, split_words
 from pulsemill.scratch import spill
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(float)
@@ -114,7 +114,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
 def _fingerprint_table(docs: DataFrame, shingle_words: int) -> DataFrame:
     key = F.struct(*key_columns()).alias("key")
-    return spill(docs.select("doc_id", key, fingerprint(shingle_words).alias("fingerprint")))
+    with small_batches(docs.sparkSession):
+        return spill(docs.select("doc_id", key, fingerprint(shingle_words).alias("fingerprint")))
 
 
 def _groups(prints: DataFrame, max_distance: int) -> DataFrame:

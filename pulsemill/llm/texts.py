@@ -1,17 +1,19 @@
 """Texts inside a task: Arrow batches cut to a workable size, and split into bytes or words."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import text_or_empty
 from pulsemill.llm.ragged import offsets_of, owners, portions, positions, scramble
+from pulsemill.session import using_settings
 
 # Working arrays are several times the size of their text, so a task takes this much at a time.
 CHUNK_BYTES = 2 << 20
@@ -27,10 +29,20 @@ def byte_view(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark sends texts to Python about a chunk at a time. No text is cut.
+
+    It would else send 10,000 at once, and buffer them several times outside the executor's heap.
+    """
+    return using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)})
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of ``text``. No text is cut."""
+    _release_memory()
     for batch in batches:
         yield from (batch[rows] for rows in _chunk_rows(batch["text"]))
+    _release_memory()
 
 
 def gathered(parts: Iterable, limit: int, size: Callable[..., int] = len) -> Iterator[list]:
@@ -102,5 +114,11 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def _release_memory() -> None:
+    """A Python worker outlives its tasks, and would keep what Arrow and NumPy have freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _chunk_rows(texts: pa.Array) -> Iterator[slice]:
     return portions(byte_view(texts)[1], CHUNK_BYTES)

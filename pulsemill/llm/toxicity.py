@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulsemill.llm.dictionaries import Dictionaries
 from pulsemill.llm.documents import key_columns, unused_name
 from pulsemill.llm.ragged import offsets_of
-from pulsemill.llm.texts import map_texts
+from pulsemill.llm.texts import map_texts, small_batches
 from pulsemill.llm.training import Sample
 from pulsemill.scratch import spill
 
@@ -80,7 +80,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, dictionaries: Dictionari
     are ignored.
     """
     evidence = map_texts(dictionaries.evidence, "double").alias("evidence")
-    measured = spill(docs.select("doc_id", *key_columns(), evidence))
+    with small_batches(docs.sparkSession):
+        measured = spill(docs.select("doc_id", *key_columns(), evidence))
     score = calibrate(measured, labels).probability(F.col("evidence"))
     return measured.withColumns({"score": score, "toxic": score >= 0.5})
 
@@ -91,6 +92,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, dictionaries: Dictionaries) -
     Each row is stored beside its evidence until the threshold is known, so no text is shuffled.
     """
     evidence = unused_name(docs)
-    measured = spill(docs.withColumn(evidence, map_texts(dictionaries.evidence, "double")))
+    with small_batches(docs.sparkSession):
+        measured = spill(docs.withColumn(evidence, map_texts(dictionaries.evidence, "double")))
     calibration = calibrate(measured.select("doc_id", F.col(evidence).alias("evidence")), labels)
     return measured.where(calibration.probability(F.col(evidence)) < 0.5).drop(evidence)
