@@ -4,13 +4,14 @@
 that a verdict did not see are kept in the folder's ``set_aside_table``.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import totals
-from pulsemill.functions.times import DAY, QUARTER_HOUR, bucket_start, moment
+from pulsemill.functions.times import DAY, QUARTER_HOUR, bucket_start, moment, seconds
 from pulsemill.operators.detectors import (
     IQR_MULTIPLE,
     THRESHOLD,
@@ -19,10 +20,10 @@ from pulsemill.operators.detectors import (
     iqr_anomalies,
     relative_gap,
 )
-from pulsemill.operators.events import event_counts, feed_counts
+from pulsemill.operators.events import COUNTS, event_counts, feed_counts
 from pulsemill.operators.forecast import INTERVAL, LOOKBACK_DAYS, one_step_anomalies
 from pulsemill.operators.incidents import with_notices
-from pulsemill.operators.intraday import METRICS, in_both_logs, metrics_per
+from pulsemill.operators.intraday import METRICS, in_both_logs
 from pulsemill.operators.shapes import by_metric
 from pulsemill.periods import days_of
 from pulsemill.scratch import pin
@@ -33,6 +34,7 @@ from pulsemill.sources.tables import Table
 from pulsemill.sources.warehouse import Warehouse
 from pulsemill.streaming.clock import CLOSES_AT, ArrivalClock
 from pulsemill.streaming.pace import CATCH_UP, Pace
+from pulsemill.streaming.visitors import READING, START, Visitors
 
 _GAP_ALERTS = "metric STRING, ts TIMESTAMP_NTZ, value DOUBLE, day_ago_value DOUBLE, diff DOUBLE"
 _QUARTILE_ALERTS = """
@@ -64,18 +66,12 @@ def watch_gaps(
     """
     table = Table(warehouse.spark, f"{folder}/gap_alerts", _GAP_ALERTS)
     clock = ArrivalClock(warehouse, folder, pace, FEED, MESSAGES)
-    baseline, ts, value = F.col("baseline"), F.col("ts"), F.col("value")
-    rows = (
-        event_counts(*clock.logs)
-        .withColumn("ts", bucket_start())
-        .withColumn("baseline", F.explode(F.lit([False, True])))
-        .withColumn("ts", F.when(baseline, ts + DAY).otherwise(ts))
-    )
-    readings = metrics_per(clock.in_time(rows, _bucket_end()), [CLOSES_AT, "ts", "baseline"])
+    baseline, ts, value = F.col(READING) == 1, F.col("ts"), F.col("value")
 
     def detect(closed: DataFrame, _batch_id: int) -> None:
         alerts = pin(
-            by_metric(closed.where(in_both_logs()), ["ts", "baseline"], METRICS)
+            by_metric(closed.where(in_both_logs()), ["ts", READING], METRICS)
+            .withColumn("ts", F.when(baseline, ts + DAY).otherwise(ts))
             .groupBy("metric", "ts")
             .agg(
                 F.max(F.when(~baseline, value)).alias("value"),
@@ -86,7 +82,8 @@ def watch_gaps(
         )
         _announce(alerts, table, outbox, channel, link)
 
-    clock.run("gap_alerts", readings, detect, now)
+    end = F.col(START) + seconds(QUARTER_HOUR)
+    _run_readings(clock, "gap_alerts", [end, end + seconds(DAY)], detect, now)
     return table.read()
 
 
@@ -138,26 +135,38 @@ def watch_forecasts(
     """
     table = Table(warehouse.spark, f"{folder}/forecast_alerts", _FORECAST_ALERTS)
     clock = ArrivalClock(warehouse, folder, pace, FEED, MESSAGES)
-    age = F.col("age_days")
-    rows = event_counts(*clock.logs).withColumn("ts", bucket_start())
-    rows = rows.withColumn("age_days", F.explode(F.lit([0, *_RECOUNT_DAYS])))
-    midnight = F.date_add("event_date", age).cast("timestamp_ntz")
-    counted = clock.in_time(rows, F.greatest(_bucket_end(), midnight))
-    key = ["event_date", "ts", "age_days"]
-    points = by_metric(metrics_per(counted, [CLOSES_AT, *key]).where(in_both_logs()), key, METRICS)
+    age, ages = F.col("age_days"), [0, *_RECOUNT_DAYS]
+    end, midnight = F.col(START) + seconds(QUARTER_HOUR), F.col(START) - F.pmod(START, seconds(DAY))
+    deadlines = [F.greatest(end, midnight + seconds(days * DAY)) for days in ages]
     wanted = F.col("due") & (age == 0) & (F.col("ts") >= moment(since or datetime.min))
 
     def detect(closed: DataFrame, batch_id: int) -> None:
-        series = _with_history(closed, f"{folder}/history", batch_id, LOOKBACK_DAYS)
+        aged = closed.where(in_both_logs()).withColumn("age_days", F.lit(ages)[F.col(READING)])
+        points = by_metric(aged, ["event_date", "ts", "age_days"], METRICS)
+        series = _with_history(points, f"{folder}/history", batch_id, LOOKBACK_DAYS)
         if series is not None:
             scored = one_step_anomalies(series.withColumn("held_out", wanted), interval)
             alerts = alerts_only(scored).where(F.col("training_points") >= min_training_points)
             _announce(pin(alerts), table, outbox, channel, link)
 
-    clock.run("forecast_alerts", points, detect, now)
+    _run_readings(clock, "forecast_alerts", deadlines, detect, now)
     return table.read()
 
 
+def _run_readings(
+    clock: ArrivalClock,
+    name: str,
+    deadlines: Sequence[Column],
+    handle: Callable[[DataFrame, int], None],
+    now: datetime | None,
+) -> None:
+    """Pass a bucket's metrics to ``handle`` at each of its rising deadlines, as a ``reading``."""
+    rows = event_counts(*clock.logs).withColumn("ts", bucket_start())
+    visitors = Visitors(f"{clock.folder}/visitors/{name}", deadlines)
+    readings = clock.in_time_for_readings(rows, visitors).groupBy(CLOSES_AT, "ts", READING)
+    clock.run(name, readings.agg(*totals(COUNTS)), handle, now, visitors=visitors)
+
+
 def _bucket_end() -> Column:
     return F.col("ts") + QUARTER_HOUR
 

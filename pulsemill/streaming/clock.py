@@ -22,8 +22,10 @@ from pulsemill.streaming.backlog import Backlog
 from pulsemill.streaming.frontier import Frontier, reason_missed, set_aside_table
 from pulsemill.streaming.heartbeats import Heartbeats
 from pulsemill.streaming.pace import Pace, checkpoint_of, each_batch
+from pulsemill.streaming.visitors import READING, Visitors, with_start
 
 CLOSES_AT = "closes_at"
+_ARRIVAL = "arrival"
 _SERVICES = {FEED: FEED_SERVICE, MESSAGES: MESSAGE_SERVICE}
 
 
@@ -48,15 +50,13 @@ class ArrivalClock:
         reaches it. Spark's watermark is the least of a query's branches, so each log adds a branch
         whose deadline is the arrival itself: it holds the watermark back and passes no row on.
         """
-        arrival = instant(F.col("arrived_at"))
-        beats = self._beats().withColumn(CLOSES_AT, arrival)
-        branches = [rows.withColumn(CLOSES_AT, instant(deadline))]
-        for log, first_unread in zip(self.logs, self.backlog.first_unread_arrivals()):
-            reached = F.least(arrival, instant(first_unread))
-            branches.append(log.select("arrived_at", reached.alias(CLOSES_AT)))
-        delay = f"{seconds(self.pace.disorder)} seconds"
-        timed = [_union(branch, beats).withWatermark(CLOSES_AT, delay) for branch in branches]
-        return reduce(_union, timed).where(arrival < F.col(CLOSES_AT))
+        return self._timed(_with_arrival(rows).withColumn(CLOSES_AT, instant(deadline)))
+
+    def in_time_for_readings(self, rows: DataFrame, visitors: Visitors) -> DataFrame:
+        """Like ``in_time``, with each row once for every ``reading`` that it arrived before."""
+        deadlines = F.array(*map(F.timestamp_seconds, visitors.deadlines))
+        readings = F.posexplode(deadlines).alias(READING, CLOSES_AT)
+        return self._timed(_with_arrival(with_start(rows)).select("*", readings))
 
     def run(
         self,
@@ -65,14 +65,17 @@ class ArrivalClock:
         handle: Callable[[DataFrame, int], None],
         now: datetime | None = None,
         grace: timedelta = timedelta(),
+        visitors: Visitors | None = None,
     ) -> None:
         """Pass each batch of an aggregation's ``closed`` groups, and its number, to ``handle``.
 
         A quarter hour first closes ``grace`` after its end, and the rows that it lacks then go to
-        the ``set_aside_table``. Given ``now``, everything that is due by then is closed.
+        the ``set_aside_table``. Given ``now``, everything that is due by then is closed. Given
+        ``visitors``, the groups are their readings, and come with their users counted.
         """
         checkpoint = checkpoint_of(self.folder, name)
-        sink = self._sink(checkpoint, closed, handle, F.col("ts") + (QUARTER_HOUR + grace))
+        deadline = F.col("ts") + (QUARTER_HOUR + grace)
+        sink = self._sink(checkpoint, closed, handle, deadline, visitors)
         if self.backlog:
             self.pace.until_caught_up().run(self.spark, checkpoint, sink)
             beats = self.heartbeats.table
@@ -84,7 +87,12 @@ class ArrivalClock:
         self.pace.run(self.spark, checkpoint, sink)
 
     def _sink(
-        self, checkpoint: str, closed: DataFrame, handle: Callable, deadline: Column
+        self,
+        checkpoint: str,
+        closed: DataFrame,
+        handle: Callable,
+        deadline: Column,
+        visitors: Visitors | None,
     ) -> DataStreamWriter:
         """The events pass by the aggregation as well, so that one batch settles both."""
         frontier = Frontier(self.spark, checkpoint)
@@ -98,14 +106,29 @@ class ArrivalClock:
             table = set_aside_table(batch.sparkSession, self.folder)
             closed_until = frontier.before(batch_id)
             marked = batch.withColumn("reason", reason_missed(deadline, closed_until))
-            kept = pin(marked.dropna(how="all", subset=["closed", "reason"]))
+            keep = F.col("closed").isNotNull() | F.col("reason").isNotNull()
+            if visitors:
+                kept = visitors.record(marked, batch_id, closed_until, keep)
+            else:
+                kept = pin(marked.where(keep))
             stamps = {"closed_until": moment(closed_until), "batch_id": F.lit(batch_id)}
             missed = kept.dropna(subset="reason").withColumns(stamps)
             table.replace_partitions(_union(no_rows(table.spark, table.schema), missed))
-            handle(kept.dropna(subset="closed").select("closed.*"), batch_id)
+            groups = kept.dropna(subset="closed").select("closed.*")
+            handle(visitors.counted(groups, batch_id) if visitors else groups, batch_id)
 
         return each_batch(both, settle)
 
+    def _timed(self, rows: DataFrame) -> DataFrame:
+        arrival, branches = F.col(_ARRIVAL), [rows]
+        beats = _with_arrival(self._beats()).withColumn(CLOSES_AT, arrival)
+        for log, first_unread in zip(self.logs, self.backlog.first_unread_arrivals()):
+            reached = F.least(arrival, instant(first_unread))
+            branches.append(_with_arrival(log).select(arrival, reached.alias(CLOSES_AT)))
+        delay = f"{seconds(self.pace.disorder)} seconds"
+        timed = [_union(branch, beats).withWatermark(CLOSES_AT, delay) for branch in branches]
+        return reduce(_union, timed).where(arrival < F.col(CLOSES_AT)).drop(_ARRIVAL)
+
     def _beats(self) -> DataFrame:
         """Heartbeats sent so far would overtake a backlog, so they count only once it is read."""
         beats = self.heartbeats.stream()
@@ -115,5 +138,9 @@ class ArrivalClock:
         return beats.where(~F.col("_metadata.file_name").isin(sent)).select("arrived_at")
 
 
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ARRIVAL, instant(F.col("arrived_at")))
+
+
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.unionByName(others, allowMissingColumns=True)

@@ -291,6 +291,33 @@ def test_forecasts_learn_from_the_rows_of_a_stalled_collector(tables, out):
     assert min(tuples(alerts, "yhat"))[0] > 8
 
 
+@pytest.mark.parametrize(
+    ("watch", "name", "open_readings"),
+    [(watch_forecasts, "forecast_alerts", 3), (watch_gaps, "gap_alerts", 2)],
+)
+def test_alert_state_does_not_grow_with_the_users(spark, tables, out, watch, name, open_readings):
+    tables.add(FEED, [feed_row(NOON, user) for user in range(200)])
+    watch(tables.warehouse, out, f"{out}/outbox")
+    checkpoint = f"{out}/checkpoints/{name}"
+    operators = (int(folder.name) for folder in Path(checkpoint, "state").iterdir())
+    assert sum(state_rows(spark, checkpoint, operator) for operator in operators) == open_readings
+
+
+def test_a_user_counts_once_from_the_first_reading_that_saw_them(spark, tables, out):
+    yesterday, late = NOON - timedelta(1), NOON - HOUR
+    tables.add(FEED, [feed_row(yesterday, user) for user in (1, 2, None)])
+    tables.add(MESSAGES, [message_row(yesterday, 1, 2)])
+    watch_gaps(tables.warehouse, out, f"{out}/outbox", yesterday + HOUR)
+    stragglers = [feed_row(yesterday, user, arrived=late) for user in (2, 3, 3, None)]
+    tables.add(FEED, [*stragglers, feed_row(NOON, 1), feed_row(NOON, 2, arrived=NOON + HOUR)])
+    tables.add(MESSAGES, [message_row(NOON, 5, 2)])
+    alerts = watch_gaps(tables.warehouse, out, f"{out}/outbox", NOW)
+    found = tuples(alerts, "metric", "value", "day_ago_value")
+    assert found == [("feed_users", 1, 3), ("views", 1, 7)]
+    set_aside = tuples(spark.read.parquet(f"{out}/too_late"), "user_id")
+    assert set_aside == [(None,), (2,), (2,), (3,), (3,)]
+
+
 def test_exports_delivered_again_in_later_batches_load_once(spark, awkward_tables, tables, out):
     deliveries = awkward_tables.rows(FEED_EXPORTS)
     for part in (deliveries[:15], deliveries[10:30], deliveries[25:]):
