@@ -1,5 +1,6 @@
 """Metrics per quarter hour, and the gaps and revisions in them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +21,7 @@ from pulsemill.periods import Buckets
 METRICS = ("feed_users", "likes", "views", "ctr", "message_users", "messages_sent")
 USER_COUNTS = {"feed_users": "feed_rows", "message_users": "message_rows"}
 BOTH_SERVICES = "both"
+SEGMENT_EVENTS_PER_TASK = 500_000
 
 
 def bucketed(rows: DataFrame, buckets: Buckets) -> DataFrame:
@@ -71,9 +73,15 @@ def intraday_series(feed: DataFrame, messages: DataFrame, buckets: Buckets) -> D
 
 
 def segment_grid(counts: DataFrame, buckets: Buckets) -> DataFrame:
-    """The six metrics in every bucket for each segment seen in the period, silence as zeros."""
-    # Shuffling by user and bucket before the rows are tripled moves a third of the data.
-    profiles = user_totals(bucketed(counts, buckets), ["ts", *PROFILE]).repartition("user_id", "ts")
+    """The six metrics in every bucket for each segment seen in the period, silence as zeros.
+
+    The period's events are counted first, so that more of them make more tasks, not larger ones.
+    """
+    events, cores = bucketed(counts, buckets), counts.sparkSession.sparkContext.defaultParallelism
+    # Shuffling by user and bucket before the rows are tripled moves a third of the data. Spark
+    # would size the tasks by that shuffle, which is a small part of what they then have to hold.
+    tasks = max(cores, math.ceil(events.count() / SEGMENT_EVENTS_PER_TASK))
+    profiles = user_totals(events, ["ts", *PROFILE]).repartition(tasks, "user_id", "ts")
     metrics = metrics_per(by_segment(profiles), [*SEGMENT, "ts"])
     return full_grid(metrics, buckets, SEGMENT).select(*SEGMENT, "ts", *METRICS)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pulsemill import scratch
 from pulsemill.jobs import ingestion
 from pulsemill.jobs.ingestion import load_exports, store_logs
+from pulsemill.operators import intraday
 from pulsemill.plans.catalog import named_queries
 from pulsemill.sources.exports import FEED_FORMAT
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES
@@ -108,6 +109,17 @@ def test_a_side_is_counted_before_it_is_broadcast(spark, monkeypatch, plan_of, r
     assert join in plan_of(spark.range(99).join(side, "id"))
 
 
+@pytest.mark.parametrize("name", ["segment_intraday_grid"])
+def test_more_events_make_more_segment_tasks(spark, tables, monkeypatch, plan_of, name):
+    tasks = spark.sparkContext.defaultParallelism + 3
+    tables.add(FEED, [feed_row("2022-07-21 18:50", n // 2, age=n % 3) for n in range(10 * tasks)])
+    expected = QUERIES[name](spark, tables.folder).toArrow()
+    monkeypatch.setattr(intraday, "SEGMENT_EVENTS_PER_TASK", 10)
+    rows = QUERIES[name](spark, tables.folder)
+    assert re.search(rf"hashpartitioning\(user_id#\w+, ts#\w+, {tasks}\), \w+_NUM", plan_of(rows))
+    assert_same_rows(rows, expected)
+
+
 def test_a_crowded_day_is_written_by_several_tasks(spark, out):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
