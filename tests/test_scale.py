@@ -109,7 +109,7 @@ def test_a_side_is_counted_before_it_is_broadcast(spark, monkeypatch, plan_of, r
     assert join in plan_of(spark.range(99).join(side, "id"))
 
 
-@pytest.mark.parametrize("name", ["segment_intraday_grid"])
+@pytest.mark.parametrize("name", ["segment_intraday_grid", "segment_forecast_alerts"])
 def test_more_events_make_more_segment_tasks(spark, tables, monkeypatch, plan_of, name):
     tasks = spark.sparkContext.defaultParallelism + 3
     tables.add(FEED, [feed_row("2022-07-21 18:50", n // 2, age=n % 3) for n in range(10 * tasks)])
