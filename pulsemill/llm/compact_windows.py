@@ -5,9 +5,8 @@ that lies in the subtree and holds the node has that min-hash, so one window sta
 """
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from pulsemill.llm.ragged import GOLDEN, changes, offsets_of, window_hashes
+from pulsemill.llm.ragged import GOLDEN, changes, first_places, offsets_of, window_hashes
 
 # Equal hashes are ordered by their position times this, which keeps the tree shallow.
 _SHUFFLE = np.uint32(GOLDEN >> 32)
@@ -47,32 +46,56 @@ def compare_passages(
     Nearly means that the sets of shingles have a Jaccard similarity of at least ``threshold`` when
     the texts are aligned at the passage's first or last shared shingle.
     """
-    verbatim = _find(window_hashes(own, width), window_hashes(source, width)) >= 0
+    shingles = np.concatenate([source, own])
+    first = first_places(shingles).astype(np.uint32)
+    new = first == np.arange(len(first))
+    # From here on a shingle is the place where it first occurs, counted from the source's start.
+    source, own = first[: len(source)], first[len(source) :]
+    in_source = own < len(source)
+    shared = np.flatnonzero(in_source)
+    foreign = _counts(new[len(source) :], width)
+    if new[: len(source)].all():
+        in_step = in_source[1:] & (own[1:] - own[:-1] == 1)
+        verbatim = in_source[: len(foreign)] & (_counts(in_step, width - 1) == width - 1)
+    else:
+        verbatim = _occur_before(window_hashes(shingles, width), len(source), width)
     similar = np.zeros_like(verbatim)
-    found = _find(own, source)
-    shared = np.flatnonzero(found >= 0)
-    foreign = offsets_of((found < 0) & (_find(own, own) == np.arange(len(own))))
-    best_case = (width - (foreign[width:] - foreign[:-width])) / width
+    best_case = (width - foreign) / width
     hopeful = np.flatnonzero(~verbatim & (best_case >= threshold) & (len(shared) > 0))
-    for first in range(0, len(hopeful), _PASSAGES_AT_ONCE):
-        starts = hopeful[first : first + _PASSAGES_AT_ONCE]
-        passages = sliding_window_view(own, width)[starts]
-        for nearest in shared.searchsorted(starts), shared.searchsorted(starts + width) - 1:
-            anchor = shared.take(nearest, mode="clip")
-            aligned = (starts + found[anchor] - anchor).clip(0, len(source) - width)
-            others = sliding_window_view(source, width)[aligned]
-            union = _distinct(np.hstack([passages, others]))
-            overlap = _distinct(passages) + _distinct(others) - union
-            similar[starts] |= overlap / union >= threshold
+    for begin in range(0, len(hopeful), _PASSAGES_AT_ONCE):
+        starts = hopeful[begin : begin + _PASSAGES_AT_ONCE]
+        nearest = shared.searchsorted(starts), shared.searchsorted(starts + width) - 1
+        anchors = shared.take(nearest, mode="clip")
+        by_first, by_last = (starts + own[anchors] - anchors).clip(0, len(source) - width)
+        similar[starts] = _jaccard(own, starts, source, by_first, width) >= threshold
+        if (again := ~similar[starts] & (by_last != by_first)).any():
+            starts = starts[again]
+            similar[starts] = _jaccard(own, starts, source, by_last[again], width) >= threshold
     return verbatim, similar
 
 
-def _find(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Where each value first occurs ``among`` the others, or -1."""
-    order = among.argsort(kind="stable")
-    nearest = order.take(among[order].searchsorted(values), mode="clip")
-    return np.where(among[nearest] == values, nearest, -1)
+def _counts(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many of every ``width`` consecutive flags are set."""
+    before = offsets_of(flags)
+    return before[width:] - before[: len(before) - width]
 
 
-def _distinct(rows: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(rows)), axis=1) + 1
+def _occur_before(passages: np.ndarray, border: int, width: int) -> np.ndarray:
+    """Which of the passages from ``border`` on equal one that ends before it."""
+    known, own = np.sort(passages[: border - width + 1]), passages[border:]
+    return known.take(known.searchsorted(own), mode="clip") == own
+
+
+def _jaccard(
+    own: np.ndarray, starts: np.ndarray, source: np.ndarray, aligned: np.ndarray, width: int
+) -> np.ndarray:
+    """One sort of both passages gives their union, and with a bit for the side their sizes."""
+    places = np.arange(width)
+    sides = own[starts[:, None] + places] << 1, source[aligned[:, None] + places] << 1 | 1
+    both = np.sort(np.hstack(sides))
+    union = _distinct(both >> 1)
+    return (_distinct(both) - union) / union
+
+
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1) + 1

@@ -15,10 +15,20 @@ def without_lines(text: Column, numbers: Column) -> Column:
 
 
 def without_words(text: Column, spans: Column) -> Column:
-    """The text without the words in ``spans``, each with its space. Null spans remove none."""
+    """The text without the words in ``spans``, each with its space. Null spans remove none.
+
+    The spans are in order and apart.
+    """
+
+    def gaps(words: Column) -> Column:
+        def between(begin: Column, end: Column) -> Column:
+            return F.array_join(F.slice(words, begin + 1, F.greatest(end - begin, F.lit(0))), "")
+
+        begins = F.array_prepend(spans["stop"], 0)
+        return F.zip_with(begins, F.array_append(spans["start"], F.size(words)), between)
+
     words = F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0)
-    numbers = F.flatten(F.transform(spans, lambda span: F.sequence(span.start, span.stop - 1)))
-    return F.when(spans.isNull(), text).otherwise(_rest(words, numbers, ""))
+    return F.when(spans.isNull(), text).otherwise(F.array_join(_computed_once(words, gaps), ""))
 
 
 def without_bytes(data: Column, spans: Column) -> Column:

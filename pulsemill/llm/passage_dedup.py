@@ -21,12 +21,21 @@ from pulsemill.llm.compact_windows import compact_windows, compare_passages
 from pulsemill.llm.documents import KEY, KEY_SCHEMA, keyed_texts, with_findings
 from pulsemill.llm.edits import without_words
 from pulsemill.llm.passage_join import PassageJoin
-from pulsemill.llm.ragged import offsets_of, owners, ranges, run_offsets, scramble, window_hashes
+from pulsemill.llm.ragged import (
+    first_places,
+    offsets_of,
+    owners,
+    ranges,
+    scramble,
+    true_runs,
+    window_hashes,
+)
 from pulsemill.llm.set_filters import Threshold
 from pulsemill.llm.spans import covered, merged_per_document, total_length
 from pulsemill.llm.texts import list_array, map_texts, text_chunks, word_hashes
 from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import spill
+from pulsemill.session import hash_joins_where_small
 
 _STARTS = [*KEY, "start", "stop"]
 _SOURCE_KEY = [f"source_{name}" for name in KEY]
@@ -41,6 +50,7 @@ _MOST_COMMON = 100_000
 _PAIRS_PER_SOURCE = 1024
 # Longer stretches are dealt into several excerpts, which bounds the work on one pair of them.
 _STARTS_PER_EXCERPT = 256
+_WORD_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -93,11 +103,10 @@ class Passages:
         for batch in batches:
             found = [np.empty((0, 4), np.int64)]
             for row, pair in enumerate(zip(batch["words"], batch["source_words"])):
-                own, source = (self._shingle_hashes(words.values.to_numpy()) for words in pair)
+                own, source = (self._shingle_hashes(_unpacked(words)) for words in pair)
                 matches = compare_passages(own, source, self.shingles, self.threshold)
                 for verbatim, matched in zip((True, False), matches):
-                    edges = np.flatnonzero(np.diff(matched, prepend=False, append=False))
-                    found += [(row, *run, verbatim) for run in edges.reshape(-1, 2).tolist()]
+                    found += [(row, *run, verbatim) for run in true_runs(matched)]
             rows, starts, stops, verbatim = np.vstack(found).T.astype(np.int32)
             origin = batch["start"].to_numpy()[rows]
             keys = {name: batch[name].take(rows) for name in KEY}
@@ -147,7 +156,8 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
             "n_removed": total_length(spans),
         }
 
-    repeats = spill(merged_per_document(repeated_passages(docs, passages)))
+    with hash_joins_where_small(docs.sparkSession):
+        repeats = spill(merged_per_document(repeated_passages(docs, passages)))
     return with_findings(docs, repeats, outputs)
 
 
@@ -158,7 +168,7 @@ def repeated_passages(docs: DataFrame, passages: Passages) -> DataFrame:
     pairs = spill(_candidates(links, passages))
     keys = pairs.select(KEY).union(pairs.select(_SOURCE_KEY))
     involved = texts.join(keys.distinct(), KEY, "left_semi")
-    words = spill(involved.select(*KEY, map_texts(_word_lists, "array<int>").alias("words")))
+    words = spill(involved.select(*KEY, map_texts(_packed_words, "binary").alias("words")))
     verified = spill(_verify(pairs, words, passages))
     unsettled = spill(_unsettled(links, verified, passages))
     excerpts = _excerpts(texts, _holders(links, unsettled, verified, passages), passages)
@@ -180,7 +190,9 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
         "role": F.when(F.col("common"), _COMMON).otherwise(role).cast("byte"),
         "via": F.when(F.col("common") & (role == _ALONE), F.hash(*KEY)).otherwise(F.col("via")),
     }
-    askers = ["min_hash", F.when(role >= _LATER, F.col("via"))]
+    # Spark sorts by radix if the key is one number. These collide no more often than min-hashes do.
+    in_chunk = F.xxhash64("min_hash", "via")
+    askers = F.when(role >= _LATER, in_chunk).otherwise(F.col("min_hash"))
     linked = spill(
         texts.sortWithinPartitions(KEY)
         .mapInArrow(passages.windows, _WINDOWS)
@@ -188,10 +200,10 @@ def _links(texts: DataFrame, passages: Passages) -> DataFrame:
         .withColumns(scattered)
         .drop("common")
         # Shuffling before the window keeps its computed columns out of the exchange.
-        .repartition(*askers)
-        .withColumn("source", F.min(own).over(Window.partitionBy(*askers)))
+        .repartition(askers)
+        .withColumn("source", F.min(own).over(Window.partitionBy(askers)))
         .where((role != _ALONE) | (source != own))
-        .withColumn("source", F.min(source).over(Window.partitionBy("min_hash", "via")))
+        .withColumn("source", F.min(source).over(Window.partitionBy(in_chunk)))
         .where((role == _COMMON) | (source != own))
         .select(*_STARTS, "min_hash", "source", (role == _COMMON).alias("common"))
     )
@@ -224,7 +236,8 @@ def _candidates(links: DataFrame, passages: Passages) -> DataFrame:
 def _verify(pairs: DataFrame, words: DataFrame, passages: Passages) -> DataFrame:
     def cut_to_excerpt(rows: DataFrame, side: str) -> DataFrame:
         start, stop, own = F.col(f"{side}start"), F.col(f"{side}stop"), f"{side}words"
-        return rows.withColumn(own, F.slice(own, start + 1, stop - start + passages.words - 1))
+        length = (stop - start + passages.words - 1) * _WORD_BYTES
+        return rows.withColumn(own, F.col(own).substr(start * _WORD_BYTES + 1, length))
 
     sources = words.toDF(*_SOURCE_KEY, "source_words")
     pairs = cut_to_excerpt(tiled_join(pairs, sources, _SOURCE_KEY, _PAIRS_PER_SOURCE), "source_")
@@ -288,16 +301,21 @@ def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.astype(np.int32), offsets
 
 
-def _word_lists(texts: pa.Array) -> pa.Array:
+def _packed_words(texts: pa.Array) -> pa.Array:
+    """Each text's word codes as bytes, which Spark stores and cuts without visiting every word."""
     words, offsets = _word_codes(texts)
-    return list_array(offsets, words)
+    bounds = pa.array(offsets * _WORD_BYTES, pa.int32()).buffers()
+    return pa.Array.from_buffers(pa.binary(), len(texts), [*bounds, pa.py_buffer(words)])
+
+
+def _unpacked(words: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(words.as_py(), np.int32)
 
 
 def _roles(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each value, the index of its first occurrence, and how it stands to its equals."""
-    order = values.argsort(kind="stable")
-    runs = run_offsets(values[order])
-    run = owners(runs)[order.argsort()]
-    first = order[runs[run]]
-    role = np.where(first < np.arange(len(values)), _LATER, _FIRST)
-    return first, np.where(np.diff(runs)[run] > 1, role, _ALONE).astype(np.int8)
+    first = first_places(values)
+    later = first < np.arange(len(values))
+    role = np.where(later, _LATER, _ALONE).astype(np.int8)
+    role[first[later]] = _FIRST
+    return first, role

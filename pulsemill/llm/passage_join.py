@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulsemill.llm.documents import KEY, KEY_SCHEMA
-from pulsemill.llm.ragged import changes, offsets_of, ranges
+from pulsemill.llm.ragged import changes, offsets_of, ranges, true_runs
 from pulsemill.llm.set_filters import Threshold
 from pulsemill.operators.skew import tiled_join
 from pulsemill.scratch import spill
@@ -27,6 +27,8 @@ _FIRST_POOL, _POOL_GROWTH = 4, 32
 _PASSAGES_AT_ONCE = 16_384
 # The entries of a long list meet in tiles with about this many on each side.
 _TILE_ENTRIES = 2048
+# More than any excerpt has. A place and a count share a number, as pairs are slow to list.
+_PLACES = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,11 @@ class PassageJoin:
         """The excerpts with enough ``shared`` shingles, and how often each of those occurs."""
         tokens = excerpts.select("excerpt", F.posexplode("shingles").alias("at", "token"))
         counts = spill(tokens.groupBy("token").count().where("count > 1"))
+        place_and_count = F.col("count") * _PLACES + F.col("at")
         shared = (
             tokens.join(counts.hint("shuffle_hash"), "token")
             .groupBy("excerpt")
-            .agg(F.collect_list(F.struct("at", "count")).alias("shared"))
+            .agg(F.collect_list(place_and_count).alias("shared"))
             .where(F.size("shared") >= self.threshold.smallest_partner(self.width))
         )
         return excerpts.join(shared, "excerpt")
@@ -70,7 +73,7 @@ class PassageJoin:
         for batch in batches:
             tokens = batch["shingles"].flatten().to_numpy()
             offsets = offsets_of(batch["shingles"].value_lengths().to_numpy())
-            at, count = (field.to_numpy() for field in batch["shared"].flatten().flatten())
+            count, at = np.divmod(batch["shared"].flatten().to_numpy(), _PLACES)
             counts = np.ones(len(tokens), np.int64)
             counts[at + np.repeat(offsets[:-1], batch["shared"].value_lengths().to_numpy())] = count
             order = np.lexsort([tokens, counts])
@@ -123,8 +126,7 @@ class PassageJoin:
             found = [np.empty((0, 3), np.int64)]
             for row, pair in enumerate(zip(batch["shingles"], batch["source_shingles"])):
                 matched = self._similar(*(shingles.values.to_numpy() for shingles in pair))
-                edges = np.flatnonzero(np.diff(matched, prepend=False, append=False))
-                found += [(row, *run) for run in edges.reshape(-1, 2).tolist()]
+                found += [(row, *run) for run in true_runs(matched)]
             rows, starts, stops = np.vstack(found).T.astype(np.int32)
             origin = batch["start"].to_numpy()[rows]
             keys = {name: batch[name].take(rows) for name in _EXCERPT}

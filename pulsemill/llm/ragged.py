@@ -41,6 +41,21 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def true_runs(flags: np.ndarray) -> list[list[int]]:
+    """The start and the stop of each run of set flags."""
+    padded = np.zeros(len(flags) + 2, bool)
+    padded[1:-1] = flags
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2).tolist()
+
+
+def first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, the index of the first that equals it."""
+    order = values.argsort()
+    runs, first = run_offsets(values[order]), np.empty_like(order)
+    first[order] = np.minimum.reduceat(order, runs[:-1]).repeat(runs[1:] - runs[:-1])
+    return first
+
+
 def portions(offsets: np.ndarray, items: int) -> Iterator[slice]:
     """Consecutive lists that hold at most ``items`` together. A longer list comes alone."""
     first = 0

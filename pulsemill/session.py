@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +59,12 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, earlier[key])
+
+
+def hash_joins_where_small(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a join skips its sorts if Spark finds each partition of one side small.
+
+    Small is the session's advisory partition size. Other joins stay merges, which can spill.
+    """
+    small = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return using_settings(spark, {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": small})

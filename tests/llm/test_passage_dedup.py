@@ -1,11 +1,12 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pulsemill.llm import passage_dedup, passage_join, queries
-from pulsemill.llm.compact_windows import compact_windows
+from pulsemill.llm.compact_windows import compact_windows, compare_passages
 from pulsemill.llm.documents import keyed_texts
 from pulsemill.llm.passage_dedup import Passages, remove_repeated_passages
 from pulsemill.llm.ragged import offsets_of, scramble
@@ -58,6 +59,44 @@ def test_compact_windows_give_every_passage_its_min_hash(texts, width):
     ]
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.integers(0, 12), min_size=6, max_size=30),
+    st.lists(st.integers(0, 9), min_size=6, max_size=30) | st.permutations(range(10)),
+    st.integers(1, 6),
+    st.sampled_from([0.3, 0.6, 1]),
+)
+def test_passages_are_compared_as_sets_at_both_alignments(edits, source, width, threshold):
+    own = edits[:3] + source[1:] + edits[3:]
+    others = [source[at : at + width] for at in range(len(source) - width + 1)]
+    expected = []
+    for start in range(len(own) - width + 1):
+        passage = own[start : start + width]
+        places = [source.index(token) - at for at, token in enumerate(passage) if token in source]
+        aligned = [set(others[np.clip(at, 0, len(others) - 1)]) for at in places[:1] + places[-1:]]
+        scores = [len(other & set(passage)) / len(other | set(passage)) for other in aligned]
+        verbatim = passage in others
+        expected.append((verbatim, not verbatim and max(scores, default=0) >= threshold))
+    hashes = (scramble(np.array(tokens, np.uint64) + 1) for tokens in (own, source))
+    assert list(zip(*compare_passages(*hashes, width, threshold))) == expected
+
+
+def test_an_edited_passage_is_sorted_once_and_a_verbatim_one_never(monkeypatch):
+    source = scramble(np.arange(1, 301, dtype=np.uint64))
+    own = np.where(np.arange(300) == 150, 0, source)
+    sort, sizes = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda values: sizes.append(values.size) or sort(values))
+    verbatim, similar = compare_passages(own, source, 46, 0.8)
+    assert (verbatim.sum(), similar.sum()) == (209, 46)
+    assert sum(sizes) <= similar.sum() * 2 * 46
+
+
+def test_words_are_stored_as_four_bytes_each():
+    packed = passage_dedup._packed_words(pa.array(["One two", "", " é\tone "])).to_pylist()
+    assert [len(words) for words in packed] == [8, 0, 8]
+    assert packed[0][:4] == packed[2][4:] != packed[0][4:]
+
+
 def test_odd_rows(spark):
     passage, edited = text(1, 50), prose(2, 200)
     edited[60], edited[130] = "changed", "two words"

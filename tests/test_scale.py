@@ -11,6 +11,7 @@ from pulsemill.jobs import ingestion
 from pulsemill.jobs.ingestion import load_exports, store_logs
 from pulsemill.operators import intraday
 from pulsemill.plans.catalog import named_queries
+from pulsemill.session import hash_joins_where_small
 from pulsemill.sources.exports import FEED_FORMAT
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
@@ -109,6 +110,17 @@ def test_a_side_is_counted_before_it_is_broadcast(spark, monkeypatch, plan_of, r
     assert join in plan_of(spark.range(99).join(side, "id"))
 
 
+@pytest.mark.parametrize(("size", "join"), [(100, "ShuffledHashJoin"), (500_000, "SortMergeJoin")])
+def test_a_join_skips_its_sorts_only_if_a_side_is_small(spark, plan_of, size, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with hash_joins_where_small(session):
+        rows = session.range(600_000).join(session.range(size), "id").groupBy().count()
+        assert rows.collect() == [(size,)]
+    assert join in plan_of(rows).partition("Initial Plan")[0]
+
+
 @pytest.mark.parametrize("name", ["segment_intraday_grid", "segment_forecast_alerts"])
 def test_more_events_make_more_segment_tasks(spark, tables, monkeypatch, plan_of, name):
     tasks = spark.sparkContext.defaultParallelism + 3
