@@ -4,15 +4,15 @@ A watermark on event time cannot be trusted: one device whose clock runs three d
 close three days of buckets. Arrival times come from the collector, so they drive the watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulsemill.functions.times import QUARTER_HOUR, bucket_start, instant, moment, seconds
+from pulsemill.functions.times import EPOCH, QUARTER_HOUR, bucket_start, instant, moment, seconds
 from pulsemill.operators.events import FEED_SERVICE, MESSAGE_SERVICE
 from pulsemill.scratch import pin
 from pulsemill.sources.schemas import FEED, MESSAGES
@@ -46,16 +46,16 @@ class ArrivalClock:
     def in_time(self, rows: DataFrame, deadline: Column) -> DataFrame:
         """The rows that arrived before their deadline, which becomes the column ``closes_at``.
 
-        An aggregation grouped by that column finishes a group, and drops its state, once the clock
-        reaches it. Spark's watermark is the least of a query's branches, so each log adds a branch
-        whose deadline is the arrival itself: it holds the watermark back and passes no row on.
+        An aggregation grouped by that column and given to ``run`` finishes a group, and drops its
+        state, once the clock reaches it.
         """
         return self._timed(_with_arrival(rows).withColumn(CLOSES_AT, instant(deadline)))
 
     def in_time_for_readings(self, rows: DataFrame, visitors: Visitors) -> DataFrame:
         """Like ``in_time``, with each row once for every ``reading`` that it arrived before."""
         deadlines = F.array(*map(F.timestamp_seconds, visitors.deadlines))
-        readings = F.posexplode(deadlines).alias(READING, CLOSES_AT)
+        # Outer keeps ``reading`` nullable, so the state has one schema with or without heartbeats.
+        readings = F.posexplode_outer(deadlines).alias(READING, CLOSES_AT)
         return self._timed(_with_arrival(with_start(rows)).select("*", readings))
 
     def run(
@@ -96,11 +96,10 @@ class ArrivalClock:
     ) -> DataStreamWriter:
         """The events pass by the aggregation as well, so that one batch settles both."""
         frontier = Frontier(self.spark, checkpoint)
-        events = [
-            rows.withColumns({"service": F.lit(_SERVICES[log]), "ts": bucket_start()})
-            for log, rows in zip(self.names, self.logs)
-        ]
-        both = reduce(_union, events, closed.select(F.struct("*").alias("closed")))
+        # Spark resumes only with as many sources as a checkpoint lists. These are never scanned.
+        spare = [log.select("arrived_at").limit(0) for log in self.logs]
+        branches = [closed.select(F.struct("*").alias("closed")), *self._events(), *spare]
+        both = reduce(_union, branches)
 
         def settle(batch: DataFrame, batch_id: int) -> None:
             table = set_aside_table(batch.sparkSession, self.folder)
@@ -119,16 +118,28 @@ class ArrivalClock:
 
         return each_batch(both, settle)
 
+    def _events(self) -> Iterator[DataFrame]:
+        """Each log's rows with their ``service`` and ``ts``, among heartbeats that have neither.
+
+        Spark's watermark is the least of a query's branches, also of those beside the aggregation.
+        These go by arrival, so they hold it back to the clock without another scan of the logs.
+        """
+        unread = self.backlog.first_unread_arrivals()
+        for name, log, first_unread in zip(self.names, self.logs, unread):
+            reached = F.least(instant(F.col("arrived_at")), instant(first_unread))
+            labels = {"service": F.lit(_SERVICES[name]), CLOSES_AT: reached}
+            yield self._watermarked(_with_bucket(log).withColumns(labels)).drop(CLOSES_AT)
+
     def _timed(self, rows: DataFrame) -> DataFrame:
-        arrival, branches = F.col(_ARRIVAL), [rows]
-        beats = _with_arrival(self._beats()).withColumn(CLOSES_AT, arrival)
-        for log, first_unread in zip(self.logs, self.backlog.first_unread_arrivals()):
-            reached = F.least(arrival, instant(first_unread))
-            branches.append(_with_arrival(log).select(arrival, reached.alias(CLOSES_AT)))
+        return self._watermarked(rows).where(F.col(_ARRIVAL) < F.col(CLOSES_AT)).drop(_ARRIVAL)
+
+    def _watermarked(self, rows: DataFrame) -> DataFrame:
+        """The rows and the heartbeats, as a branch whose time is their latest ``closes_at``."""
+        beats = _with_arrival(self._beats).withColumn(CLOSES_AT, F.col(_ARRIVAL))
         delay = f"{seconds(self.pace.disorder)} seconds"
-        timed = [_union(branch, beats).withWatermark(CLOSES_AT, delay) for branch in branches]
-        return reduce(_union, timed).where(arrival < F.col(CLOSES_AT)).drop(_ARRIVAL)
+        return _union(rows, beats).withWatermark(CLOSES_AT, delay).select(rows.columns)
 
+    @cached_property
     def _beats(self) -> DataFrame:
         """Heartbeats sent so far would overtake a backlog, so they count only once it is read."""
         beats = self.heartbeats.stream()
@@ -142,5 +153,12 @@ def _with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_ARRIVAL, instant(F.col("arrived_at")))
 
 
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    """Add ``ts``. A window would drop the rows without an event time, whose arrivals count too."""
+    filled = F.coalesce("event_time", moment(EPOCH))
+    marked = rows.withColumns({"has_time": F.isnotnull("event_time"), "event_time": filled})
+    return marked.withColumn("ts", F.when(F.col("has_time"), bucket_start())).drop("has_time")
+
+
 def _union(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.unionByName(others, allowMissingColumns=True)

@@ -2,8 +2,10 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from pulsemill.functions.times import DAY, HOUR, QUARTER_HOUR
 from pulsemill.sources.schemas import FEED, MESSAGES
@@ -83,3 +85,43 @@ def test_a_late_message_is_set_aside_whole(spark, tables, out):
     watch_gaps(tables.warehouse, out, f"{out}/outbox")
     (row,) = set_aside_table(spark, out).read().collect()
     assert row.service == "messages" and tables.rows(MESSAGES)[0].items() <= row.asDict().items()
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_log_is_read_once_for_the_sums_and_once_for_the_sink(tables, out, monkeypatch, name):
+    batches, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(
+        StreamingQuery, "stop", lambda query: batches.extend(query.recentProgress) or stop(query)
+    )
+    tables.add(FEED, [feed_row(NOON, user) for user in range(10)])
+    tables.add(MESSAGES, [message_row(NOON, 1, 2)])
+    STREAMS[name](tables.warehouse, out, f"{out}/outbox")
+    logged = 11 if name in ("gaps", "forecasts") else 10
+    assert sum(batch.numInputRows for batch in batches) == 2 * logged
+
+
+def test_rows_that_lack_a_time_count_nowhere_but_their_arrivals_move_the_clock(spark, tables, out):
+    times, never_arrived = [NOON - DAY, NOON, NOON], {**feed_row(NOON, 3), "arrived_at": None}
+    tables.add(FEED, [*(feed_row(when, None) for when in times), never_arrived])
+    tables.add(MESSAGES, [message_row(when, 1, 2) for when in times])
+    tables.add(FEED, [feed_row(None, 2, arrived=LATER)])
+    tables.add(MESSAGES, [message_row(None, 1, 2, arrived=LATER)])
+    assert tuples(STREAMS["gaps"](tables.warehouse, out, f"{out}/outbox")) == [(NOON, 2)]
+    assert set_aside_table(spark, out).read().isEmpty()
+
+
+def test_a_stream_keeps_the_sources_that_its_stored_checkpoints_list(tables, out):
+    watch_gaps(tables.warehouse, out, f"{out}/outbox")
+    entry = Path(out, "checkpoints/gap_alerts/offsets/0").read_text()
+    _version, _settings, *offsets = entry.splitlines()
+    unsent_heartbeats = [place for place, offset in enumerate(offsets) if offset == "-"]
+    assert (len(offsets), unsent_heartbeats) == (9, [2, 4, 6])
+
+
+def test_a_stream_that_began_without_heartbeats_resumes_with_one(tables, out):
+    times = [NOON - DAY, NOON, NOON]
+    tables.add(FEED, [feed_row(when, 1) for when in times])
+    tables.add(MESSAGES, [message_row(when, 1, 2) for when in times])
+    run = partial(STREAMS["gaps"], tables.warehouse, out, f"{out}/outbox")
+    assert tuples(run()) == []
+    assert tuples(run(LATER)) == [(NOON, 2)]
