event_log_quality: find repeats in tasks of bounded size

Symptom: Counting repeats grouped by the whole row. Nearly all rows differ, so a task held its whole file split before the shuffle and its whole partition after it, and both spilled.
Evidence: On 0.17 GB the first grouping shrank 11,809,267 feed rows only to 11,527,195, at 134 MB a task. A separate local run (3 GB, 8 cores, 8 partitions, default splits) spilled 512 MB.
Fix: Number the copies by a sort, with one task per 500,000 rows. A count over two columns sizes those tasks and finds floods of one event, which are still summed before the shuffle.
Effect: at 1 GB of input CPU 679 -> 494 s, shuffle 3.59 -> 3.56 GB, spill 2.15 -> 0.00 GB, read 1.71 -> 2.62 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 2920 -> 2168 s, shuffle 21.39 -> 21.86 GB, spill 12.01 -> 0.00 GB, read 10.28 -> 15.76 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 600 -> 517 s, shuffle 3.56 -> 3.53 GB, spill 2.20 -> 0.00 GB, read 1.68 -> 2.57 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -1,12 +1,18 @@
 """Checks on the raw logs, to run before their metrics are trusted."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsemill.functions.measures import is_like, is_view, signed_in, total, totals
 from pulsemill.functions.times import HOUR
 from pulsemill.operators.events import FEED_SERVICE, MESSAGE_SERVICE, event_counts
 
+ROWS_PER_TASK = 500_000
+# Rows are counted in this many lots, by a hash that all copies of an event share.
+_LOTS = 1024
+
 
 def log_inventory(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per service and day: rows, users, the first and last event, and the last arrival."""
@@ -36,18 +42,43 @@ def log_quality(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _defects(log: DataFrame, service: str, bad_content: Column) -> DataFrame:
-    happened, arrived = F.col("event_time"), F.col("arrived_at")
-    events = log.groupBy(log.drop("arrived_at").columns).agg(
-        F.count("*").alias("copies"),
-        F.count_if(arrived > happened + HOUR).alias("late"),
-        F.count_if(happened > arrived).alias("ahead"),
-    )
+    events = _with_repeats(log)
     no_attribute = F.col("age").isNull() | F.col("gender").isNull() | F.col("os").isNull()
     return events.groupBy(F.lit(service).alias("service"), "event_date").agg(
         total("copies").alias("row_count"),
         total("copies", ~signed_in()).alias("no_user"),
         total("copies", bad_content).alias("bad_content"),
         total("copies", no_attribute).alias("no_attribute"),
-        total(F.col("copies") - 1).alias("repeated"),
-        *totals(["late", "ahead"]),
+        *totals(["repeated", "late", "ahead"]),
+    )
+
+
+def _with_repeats(log: DataFrame) -> DataFrame:
+    """Rows that each stand for some ``copies``, so many of them ``repeated``, ``late``, ``ahead``.
+
+    Nearly all events come once, so grouping them would hold a whole file split in memory and shrink
+    nothing. They are sorted in tasks of bounded size instead. Only a flood of copies, which would
+    all meet in one task, is summed before its shuffle.
+    """
+    event = log.drop("arrived_at").columns
+    happened, arrived = F.col("event_time"), F.col("arrived_at")
+    timing = {"late": arrived > happened + HOUR, "ahead": happened > arrived}
+    rows = log.select(*event, *(flag.cast("int").alias(name) for name, flag in timing.items()))
+    tasks, flooded = _tasks_and_floods(log)
+    is_repeat = F.row_number().over(Window.partitionBy(event).orderBy("late")) > 1
+    numbered = (
+        rows.where(~flooded)
+        .repartition(tasks, *event)
+        .withColumns({"copies": F.lit(1), "repeated": is_repeat.cast("int")})
     )
+    summed = rows.where(flooded).groupBy(event).agg(F.count("*").alias("copies"), *totals(timing))
+    return numbered.unionByName(summed.withColumn("repeated", F.col("copies") - 1))
+
+
+def _tasks_and_floods(log: DataFrame) -> tuple[int, Column]:
+    """How many tasks a log calls for, and which rows are in lots a whole task above the mean."""
+    lot = F.pmod(F.hash("event_time", "user_id"), _LOTS)
+    sizes = dict(log.groupBy(lot).count().collect())
+    rows, least = sum(sizes.values()), log.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    floods = [number for number, size in sizes.items() if size > rows / _LOTS + ROWS_PER_TASK]
+    return max(int(least), math.ceil(rows / ROWS_PER_TASK)), lot.isin(floods)

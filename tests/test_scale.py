@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pulsemill import scratch
 from pulsemill.jobs import ingestion
 from pulsemill.jobs.ingestion import load_exports, store_logs
-from pulsemill.operators import intraday
+from pulsemill.operators import intraday, quality
+from pulsemill.plans import ingestion_sql
 from pulsemill.plans.catalog import named_queries
 from pulsemill.session import hash_joins_where_small
 from pulsemill.sources.exports import FEED_FORMAT
 from pulsemill.sources.schemas import EXPERIMENT_PLANS, FEED, FEED_EXPORTS, MESSAGES
 from pulsemill.sources.tables import BY_DAY, Table
-from tests.support import Tables, assert_same_rows, at, data_files, feed_row, message_row
+from tests.support import Tables, assert_same_rows, at, data_files, feed_row, message_row, run_sql
 
 QUERIES = named_queries()
 ONE_SCAN_OF_EACH_LOG = [
@@ -132,6 +133,37 @@ def test_more_events_make_more_segment_tasks(spark, tables, monkeypatch, plan_of
     assert_same_rows(rows, expected)
 
 
+def test_repeats_are_found_in_tasks_of_bounded_size(spark, tables, monkeypatch, plan_of):
+    tables.add(FEED, [feed_row("2022-07-20", n % 150) for n in range(200)])
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 10)
+    rows = QUERIES["event_log_quality"](spark, tables.folder)
+    plan = plan_of(rows)
+    assert re.search(r"hashpartitioning\(event_time#.*action#.*, 20\), \w+_NUM", plan)
+    assert not re.search(r"Keys \[\d+\]: .*event_time", plan)
+    assert rows.select("row_count", "repeated").collect() == [(200, 50)]
+
+
+def test_a_flood_of_one_event_is_summed_before_any_shuffle(spark, tables, monkeypatch, plan_of):
+    arrivals = ["2022-07-19", "2022-07-20", "2022-07-21"] * 1000
+    tables.add(FEED, [feed_row("2022-07-20", None, None, when, os=None) for when in arrivals])
+    tables.add(FEED, [feed_row("2022-07-20", n % 150) for n in range(200)])
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", 500)
+    rows = QUERIES["event_log_quality"](spark, tables.folder)
+    assert [row[2:] for row in rows.collect()] == [(3200, 3000, 3000, 3000, 3049, 1000, 1000)]
+    moved = re.findall(r"QueryStage .*rowCount=([\d.E+]+)", plan_of(rows))
+    assert 0 < max(map(float, moved)) <= 200
+
+
+@pytest.mark.parametrize("rows_per_task", [5, 500])
+def test_repeats_with_nulls_count_alike_sorted_or_summed(spark, tables, monkeypatch, rows_per_task):
+    for name, row in {FEED: feed_row("2022-07-20", 1), MESSAGES: message_row(None, 1, 1)}.items():
+        gaps = [{**row, column: None} for column in row]
+        tables.add(name, [row, {**row, "os": ""}, *gaps, dict.fromkeys(row)] * 2)
+    monkeypatch.setattr(quality, "ROWS_PER_TASK", rows_per_task)
+    expected = run_sql(tables.folder, ingestion_sql.EVENT_LOG_QUALITY)
+    assert_same_rows(QUERIES["event_log_quality"](spark, tables.folder), expected)
+
+
 def test_a_crowded_day_is_written_by_several_tasks(spark, out):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
